@@ -29,7 +29,7 @@ def stream_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load transaction files as they appear in a watched folder; gives the appended transactions."""
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts, TRANSACTIONS, CARDS, LEDGER)
-    replay_files(partial(loads.watch_landing_folder, store, clock=lambda: LOAD_RUN), extracts.read(LANDING_FILES))
+    replay_files(partial(loads.watch_transaction_files, store, clock=lambda: LOAD_RUN), extracts.read(LANDING_FILES))
     return store.read_loaded(TRANSACTIONS)
 
 

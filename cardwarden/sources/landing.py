@@ -19,6 +19,8 @@ from cardwarden.operators.sequences import with_running_sum
 
 # File sources report names percent-encoded, but leave a plus sign as it is.
 _SOURCE_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+# Feed files have no Hadoop checksums, and looking for one on a mounted folder fails if the name has a colon.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class FeedFiles:
     def load(self, source_format: str, **options: str) -> DataFrame:
         """The source's own columns and ``file_name``. Other files are pruned before any is opened."""
         pattern = f"{self.feed.prefix}*{self.feed.suffix}"
-        rows = self.spark.read.load(self.folder, source_format, pathGlobFilter=pattern, **options)
+        rows = self.spark.read.load(self.folder, source_format, pathGlobFilter=pattern, **_NO_CHECKSUMS, **options)
         if self.names is not None:
             rows = rows.where(is_among(_SOURCE_FILE_NAME, self.names))
         return rows.withColumn("file_name", source_file_name())

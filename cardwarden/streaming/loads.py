@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from cardwarden.schemas import TRANSACTION_FEED, TRANSACTION_FIELDS, Table
 from cardwarden.scratch import materialize
 from cardwarden.sources.landing import source_file_name
 from cardwarden.streaming.sink import earliest_day, into_store
-from cardwarden.warehouse.loads import TERMINAL_LOADER, TRANSACTION_LOADER, Loader, load_landing_folder, load_rows
+from cardwarden.warehouse.loads import TERMINAL_LOADER, TRANSACTION_LOADER, load_landing_folder, load_rows
 from cardwarden.warehouse.store import Change, TableStore
 
 Clock = Callable[[], datetime]
@@ -24,19 +24,18 @@ FIRST_DELIVERIES = Table("first_deliveries", {**TRANSACTION_FEED.columns, "deliv
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_landing_folder(
-    store: TableStore, folder: str, loaders: Sequence[Loader] = (TRANSACTION_LOADER,), clock: Clock = datetime.now
-) -> DataStreamWriter:
-    """Load files as they appear in ``folder``; each must appear whole, as by a rename.
+def watch_transaction_files(store: TableStore, folder: str, clock: Clock = datetime.now) -> DataStreamWriter:
+    """Load transaction files as they appear in ``folder``; each must appear whole, as by a rename.
 
     The stream carries only names. The files are then read, judged and recorded as in the daily job.
     """
     arrivals = store.spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA)
 
     def load(change: Change, files: DataFrame) -> None:
-        load_landing_folder(change, folder, clock(), loaders, files)
+        # Spark reports a batch's files twice if one of their names looks like a glob pattern.
+        load_landing_folder(change, folder, clock(), [TRANSACTION_LOADER], files.distinct())
 
-    return into_store(arrivals.select(source_file_name().alias("file_name")), store, "landing_folder", load)
+    return into_store(arrivals.select(source_file_name().alias("file_name")), store, "transaction_files", load)
 
 
 def follow_terminal_snapshots(store: TableStore, snapshots: DataFrame, clock: Clock = datetime.now) -> DataStreamWriter:

@@ -89,7 +89,8 @@ def load_landing_folder(
     pending = unjudged.toArrow()
 
     def judge(loader: Loader) -> Admission | None:
-        own = pending.filter(pc.field("feed") == loader.feed.name)
+        # createDataFrame stops reading at the first empty chunk, which the filter can leave behind.
+        own = pending.filter(pc.field("feed") == loader.feed.name).combine_chunks()
         if not own.num_rows:
             return None
         scanned = loader.scan(FeedFiles(spark, folder, loader.feed, own["file_name"].to_pylist()))
