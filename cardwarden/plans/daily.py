@@ -16,7 +16,7 @@ from cardwarden.plans.setting import FIRST_RUN, LOAD_RUN, printable_history, res
 from cardwarden.schemas import BLACKLIST, CARDS, FILE_VERDICTS, FRAUD_REPORT, LEDGER, TERMINALS, TRANSACTIONS, Table
 from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.audit import table_status
-from cardwarden.warehouse.bootstrap import DIMENSIONS, bootstrap
+from cardwarden.warehouse.bootstrap import DIMENSIONS, FED_TABLES, bootstrap
 from cardwarden.warehouse.daily import RunSummary, run_daily
 from cardwarden.warehouse.loads import (
     BLACKLIST_LOADER,
@@ -28,8 +28,6 @@ from cardwarden.warehouse.loads import (
 )
 from cardwarden.warehouse.store import TableStore
 
-_FED_TABLES = (TRANSACTIONS, TERMINALS, BLACKLIST, LEDGER)
-
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the warehouse, load the landing folder and run the rules; gives the stored fraud report."""
@@ -135,11 +133,11 @@ class _DrillStop(Exception):
 
 
 def _daily_job(extracts: Extracts) -> tuple[TableStore, Callable[..., RunSummary]]:
-    store = scratch_warehouse(extracts, *_FED_TABLES)
+    store = scratch_warehouse(extracts, *FED_TABLES)
     return store, partial(run_daily, extracts.spark, restored_landing_folder(extracts), store.root, LOAD_RUN, extracts)
 
 
 def _load_all_feeds(extracts: Extracts) -> tuple[TableStore, str]:
-    store, folder = scratch_warehouse(extracts, CARDS, *_FED_TABLES), restored_landing_folder(extracts)
+    store, folder = scratch_warehouse(extracts, CARDS, *FED_TABLES), restored_landing_folder(extracts)
     load_landing_folder(store, folder, LOAD_RUN, LOADERS)
     return store, folder
