@@ -7,30 +7,29 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.bank import card_owners, with_owner
+from cardwarden.fraud.bank import card_owners
 from cardwarden.functions.banking import OPERATION_TYPES, money_total, rejected, spent_money, succeeded
 from cardwarden.functions.columns import total, union_all
 from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import day_of
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.versions import current_rows
-from cardwarden.operators.windows import trailing_totals
+from cardwarden.operators.windows import with_trailing_totals
 from cardwarden.schemas import ACCOUNTS, CLIENTS, TRANSACTIONS, TableSource
 
 _HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
 
 
-def with_velocity(transactions: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the card's activity in the hour and the day up to each transaction, that instant included."""
+def with_velocity(transactions: DataFrame) -> DataFrame:
+    """Timed card transactions with the card's activity in the hour and the day up to and including that instant."""
     measures = {
         "count_1h": (F.lit(1), _HOUR),
         "rejects_1h": (rejected().cast("int"), _HOUR),
         "count_24h": (F.lit(1), _DAY),
         "spent_24h": (F.when(spent_money(), F.col("amt")), _DAY),
     }
-    totals = trailing_totals(transactions, "card_num", "trans_date", measures)
-    totals = totals.withColumn("spent_24h", F.col("spent_24h").cast("decimal(26,2)"))
-    return lookup(transactions, totals, ["card_num", "trans_date"], how)
+    measured = with_trailing_totals(transactions, "card_num", "trans_date", measures, row_id="trans_id")
+    return measured.withColumn("spent_24h", F.col("spent_24h").cast("decimal(26,2)"))
 
 
 def daily_turnover(transactions: DataFrame, owners: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def daily_turnover(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("account_num").orderBy("day")
     return (
-        with_owner(per_card, owners)
+        per_card.join(owners, "card_num")
         .groupBy("account_num", "account_valid_to", "day")
         .agg(money_total("inflow").alias("inflow"), money_total("outflow").alias("outflow"))
         .withColumn("running_net", F.sum(F.col("inflow") - F.col("outflow")).over(so_far).cast("decimal(38,2)"))
@@ -66,7 +65,7 @@ def documents_due(tables: TableSource, today: date, notice: timedelta) -> DataFr
     parts = [
         clients.select("client_id", passport.alias("paper")),
         lookup(accounts, clients, "client_id", "left_semi").select("client_id", account.alias("paper")),
-        with_owner(per_card, card_owners(tables)).withColumn("paper", F.explode(F.array(passport, account))),
+        per_card.join(card_owners(tables), "card_num").withColumn("paper", F.explode(F.array(passport, account))),
     ]
     return (
         union_all(parts)

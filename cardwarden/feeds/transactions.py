@@ -108,7 +108,7 @@ def control_totals(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _with_line_faults(lines: DataFrame, stored: TableSource) -> DataFrame:
     """Add the first ``reason`` for which a typed line could not load even if it came alone."""
     marked = lines.withColumn("reason", RULES.first_fault())
-    marked = with_presence(marked, stored.read(CARDS), "card_num", "card_known")
+    marked = with_presence(marked, stored.read(CARDS), "card_num", "card_known", salt_by="transaction_id")
     marked = with_presence(marked, _stored_ids_near(lines, stored), "trans_id", "id_stored")
     key_fault = first_label(
         {

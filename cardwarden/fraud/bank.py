@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.banking import full_name
@@ -46,8 +46,9 @@ def card_owners(tables: TableSource) -> DataFrame:
     return lookup(lookup(cards, accounts, "account_num"), clients, "client_id")
 
 
-def with_owner(transactions: DataFrame, owners: DataFrame, how: str = "inner") -> DataFrame:
-    return lookup(transactions, owners, "card_num", how)
+def with_owner(transactions: DataFrame, owners: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+    """Join single transactions to anything that has one row per card. A pooled card is a hot key here."""
+    return lookup(transactions, owners, "card_num", how, where, salt_by="trans_id")
 
 
 def with_blacklist_date(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -63,9 +64,10 @@ def terminal_places(history: DataFrame) -> DataFrame:
 
 def with_place(transactions: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
     """Add the terminal's present type and city."""
-    return lookup(transactions, terminal_places(history), "terminal", how)
+    return lookup(transactions, terminal_places(history), "terminal", how, salt_by="trans_id")
 
 
 def with_place_at_the_time(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Add the terminal version that held at ``trans_date``; all its columns are null if none did."""
-    return join_as_of(transactions, history.withColumnRenamed("terminal_id", "terminal"), "terminal", "trans_date")
+    versions = history.withColumnRenamed("terminal_id", "terminal")
+    return join_as_of(transactions, versions, "terminal", "trans_date", salt_by="trans_id")

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.bank import terminal_places, with_place
+from cardwarden.fraud.bank import terminal_places, with_owner
 from cardwarden.fraud.rules import RULES, Rule
 from cardwarden.functions.banking import money_total, succeeded
 from cardwarden.functions.columns import first_label, total, union_all
@@ -101,7 +101,7 @@ def exposure_rollup(hits: DataFrame, transactions: DataFrame, history: DataFrame
     nothing = transactions.sparkSession.range(1).select(F.col("id").alias("transactions"))
     level = first_label({"city_type": F.grouping_id() == 0, "city": F.grouping_id() == 1}, otherwise="total")
     return (
-        union_all([with_place(per_terminal, history, "left"), nothing])
+        union_all([lookup(per_terminal, terminal_places(history), "terminal", "left"), nothing])
         .rollup("terminal_city", "terminal_type")
         .agg(
             level.alias("level"),
@@ -158,12 +158,9 @@ def blind_spots(tables: TableSource) -> DataFrame:
     clients = current_rows(tables.read(CLIENTS)).select(F.col("client_id").alias("client"))
     accounts = with_presence(current_rows(tables.read(ACCOUNTS)), clients, "client", "has_client")
     cards = lookup(current_rows(tables.read(CARDS)), accounts.select("account_num", "has_client"), "account_num", "left")
-    traced = lookup(
-        with_presence(tables.read(TRANSACTIONS), terminal_places(tables.read(TERMINALS)), "terminal", "has_terminal"),
-        cards.select("card_num", "has_client", F.lit(True).alias("has_card")),
-        "card_num",
-        "left",
-    )
+    in_service = terminal_places(tables.read(TERMINALS))
+    placed = with_presence(tables.read(TRANSACTIONS), in_service, "terminal", "has_terminal", salt_by="trans_id")
+    traced = with_owner(placed, cards.select("card_num", "has_client", F.lit(True).alias("has_card")), "left")
     reason = first_label(
         {
             "no_card": F.isnull("has_card"),

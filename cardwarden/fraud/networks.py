@@ -32,7 +32,7 @@ def common_purchase_points(
     )
     shortly_before = (F.col("trans_date") < F.col("fraud_time")) & (gap("trans_date", "fraud_time") <= interval(lead_time))
     return (
-        lookup(timed.where(all_filled("terminal")), first_frauds, "card_num", "left")
+        lookup(timed.where(all_filled("terminal")), first_frauds, "card_num", "left", salt_by="trans_id")
         .groupBy("terminal", "card_num")
         .agg(F.bool_or(shortly_before).alias("is_victim"))
         .groupBy("terminal")
@@ -65,8 +65,8 @@ def fraud_rings(
     Cards are connected by an owner, by their owners' passport or phone, or by being *companions*: used one
     after the other at the same terminals more than chance explains. A ring is named after its smallest card.
     """
-    cards = materialize(with_owner(hits.groupBy("card_num").agg(F.count("*").alias("hits")), owners))
-    pairs = materialize(companions(lookup(transactions, cards, "card_num", "left_semi"), within, max_chance))
+    cards = materialize(lookup(hits.groupBy("card_num").agg(F.count("*").alias("hits")), owners, "card_num"))
+    pairs = materialize(companions(with_owner(transactions, cards, "left_semi"), within, max_chance))
 
     client_node = F.concat(F.lit("client:"), "client_id")
     first, second = (cards.select(F.col("card_num").alias(card), client_node.alias(end)) for card, end in _PAIR_ENDS)

@@ -19,6 +19,8 @@ from cardwarden.functions.columns import first_label, union_all
 from cardwarden.functions.times import interval, on_or_after
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import first_rows
+from cardwarden.operators.skew import fits_broadcast
+from cardwarden.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -80,15 +82,19 @@ def document_hits(transactions: DataFrame, owners: DataFrame, rules: Sequence[Ru
     """
     earliest = F.least(*(_FIRST_BAD_DAY[rule] for rule in rules), F.lit(None))
     at_risk = owners.withColumn("first_bad_day", earliest).where(F.isnotnull("first_bad_day"))
+    if not fits_broadcast(at_risk):
+        # Most documents outlast every transaction. Without them the rest may be small enough after all.
+        newest = transactions.agg(F.max("trans_date")).scalar()
+        at_risk = materialize(at_risk.where(on_or_after(newest, "first_bad_day")))
     codes = F.array(*(F.when(on_or_after("trans_date", _FIRST_BAD_DAY[rule]), rule.code) for rule in rules))
-    flagged = lookup(transactions, at_risk, "card_num", where=on_or_after("trans_date", "first_bad_day"))
+    flagged = with_owner(transactions, at_risk, where=on_or_after("trans_date", "first_bad_day"))
     return _as_hits(flagged.withColumn("code", F.explode(codes)).where(F.isnotnull("code")), F.col("code"))
 
 
 def blacklist_matches(transactions: DataFrame, owners: DataFrame, entries: DataFrame) -> DataFrame:
     """The transactions that the given blacklist entries flag, with the columns of both owner and entry."""
     blocked_cards = lookup(owners, entries, "passport_num")
-    return lookup(transactions, blocked_cards, "card_num", where=on_or_after("trans_date", "entry_dt"))
+    return with_owner(transactions, blocked_cards, where=on_or_after("trans_date", "entry_dt"))
 
 
 def city_hop_hits(
@@ -101,6 +107,8 @@ def city_hop_hits(
     quick = F.col("gap") <= interval(travel.HOP_LIMIT) if settings.elapsed_gaps else travel.passes_hour_test()
     visited = travel.visits(transactions, owners.drop("fio", "phone"), history)
     hops = travel.moves(visited, remember=["card_num"]).where(quick)
+    if settings.first_hop_only:
+        hops = first_rows(hops, ["prev_card_num_1"], TIME_ORDER)
     # Names are wide, so they join the few hops rather than travel through the sort with every visit.
     named = lookup(hops, owners.select(F.col("card_num").alias("prev_card_num_1"), "fio", "phone"), "prev_card_num_1")
     if settings.first_hop_only:
@@ -113,7 +121,8 @@ def amount_probing_hits(
 ) -> DataFrame:
     """Successful probes. A card has one owner, so owners are joined to the few findings only."""
     gap_test = probing.within_retry_time if settings.elapsed_gaps else probing.passes_minute_test
-    return _as_hits(with_owner(probing.probed_successes(transactions, gap_test), owners), F.lit(AMOUNT_PROBING.code))
+    probes = probing.probed_successes(transactions, gap_test)
+    return _as_hits(lookup(probes, owners, "card_num"), F.lit(AMOUNT_PROBING.code))
 
 
 def as_report_rows(hits: DataFrame) -> DataFrame:

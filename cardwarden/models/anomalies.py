@@ -15,7 +15,7 @@ from cardwarden.fraud.bank import with_place
 from cardwarden.functions.banking import OPERATION_RESULTS, TIME_ORDER, log_amount
 from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import gap, whole_seconds
-from cardwarden.operators.joins import lookup, null_safe_join
+from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import with_previous
 from cardwarden.scratch import materialize
 
@@ -35,19 +35,17 @@ def _buckets(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Each transaction's bucket in every facet; null where a facet does not apply."""
     placed = materialize(
         with_place(transactions, history, "left").select(
-            *TIME_ORDER, "card_num", "oper_type", "oper_result", "terminal_city", F.floor(100 * log_amount()).alias("size")
+            *TIME_ORDER,
+            "card_num",
+            "oper_type",
+            "oper_result",
+            F.coalesce("terminal_city", F.lit("")).alias("city"),
+            F.floor(100 * log_amount()).alias("size"),
         )
     )
-    types = placed.groupBy("oper_type").agg(_exact_mean("size").alias("type_size"))
-    cards = placed.groupBy("card_num").agg(
-        F.count("*").alias("card_uses"),
-        _exact_mean("size").alias("card_size"),
-        (whole_seconds(gap(F.min("trans_date"), F.max("trans_date"))) / F.count("*")).alias("usual_pause"),
-    )
-    habits = lookup(placed.groupBy("card_num", "terminal_city").agg(F.count("*").alias("city_uses")), cards, "card_num")
-
-    rows = with_previous(placed, "card_num", TIME_ORDER, ["trans_date"])
-    rows = null_safe_join(lookup(rows, materialize(types), "oper_type", "left"), habits, ["card_num", "terminal_city"], "inner")
+    types = materialize(placed.groupBy("oper_type").agg(F.try_divide(F.sum("size"), F.count("size")).alias("type_size")))
+    rows = lookup(placed, materialize(_habits(placed)), ["card_num", "city"], salt_by="trans_id")
+    rows = lookup(with_previous(rows, "card_num", TIME_ORDER, ["trans_date"]), types, "oper_type", "left")
     pause = whole_seconds(gap("prev_trans_date_1", "trans_date"))
     facets = {
         "hour": F.hour("trans_date"),
@@ -55,11 +53,34 @@ def _buckets(transactions: DataFrame, history: DataFrame) -> DataFrame:
         "amount_for_type": (F.col("size") - F.col("type_size")) / 25,
         "amount_for_card": (F.col("size") - F.col("card_size")) / 25,
         "pace_for_card": F.log2((F.col("usual_pause") + 1) / (pause + 1)),
-        "city_for_card": F.when(all_filled("terminal_city"), 2 * F.log2(F.col("card_uses") / F.col("city_uses"))),
+        "city_for_card": F.when(F.col("city") != "", -2 * F.log2("city_share")),
     }
     return rows.select("trans_id", *(F.floor(facets[name]).cast("int").alias(name) for name in _FACETS))
 
 
+def _habits(placed: DataFrame) -> DataFrame:
+    """Per card and city: the city's share of the card's use, and the card's usual amount and pause."""
+    card = Window.partitionBy("card_num")
+    uses = F.sum("uses").over(card)
+    return (
+        placed.groupBy("card_num", "city")
+        .agg(
+            F.count("*").alias("uses"),
+            F.sum("size").alias("sizes"),
+            F.count("size").alias("amounts"),
+            F.min("trans_date").alias("first"),
+            F.max("trans_date").alias("last"),
+        )
+        .select(
+            "card_num",
+            "city",
+            (F.col("uses") / uses).alias("city_share"),
+            F.try_divide(F.sum("sizes").over(card), F.sum("amounts").over(card)).alias("card_size"),
+            (whole_seconds(gap(F.min("first").over(card), F.max("last").over(card))) / uses).alias("usual_pause"),
+        )
+    )
+
+
 def _learn(buckets: DataFrame) -> dict[str, Column]:
     """Per facet, a literal map from bucket to surprise. Buckets are logarithmic, so there are a few hundred."""
     facet = Window.partitionBy("facet")
@@ -76,7 +97,3 @@ def _learn(buckets: DataFrame) -> dict[str, Column]:
         .orderBy("facet")
     )
     return {name: F.create_map(*(F.lit(part) for entry in entries for part in entry)) for name, entries in histograms.collect()}
-
-
-def _exact_mean(whole_numbers: str) -> Column:
-    return F.try_divide(F.sum(whole_numbers), F.count(whole_numbers))

@@ -8,12 +8,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.analytics.activity import with_velocity
-from cardwarden.fraud.bank import Bank, with_blacklist_date, with_owner, with_place
+from cardwarden.fraud.bank import Bank, terminal_places, with_blacklist_date, with_place
 from cardwarden.functions.banking import TIME_ORDER, rejected
-from cardwarden.functions.times import gap, on_or_after, whole_seconds
+from cardwarden.functions.predicates import all_filled
+from cardwarden.functions.times import gap, interval, on_or_after, whole_seconds
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import with_previous
+from cardwarden.scratch import materialize
 
 FEATURES = (
     "amount",
@@ -22,9 +23,8 @@ FEATURES = (
     "is_rejected",
     "is_withdrawal",
     "is_deposit",
-    "count_1h",
-    "rejects_1h",
-    "count_24h",
+    "recent_uses",
+    "recent_rejects",
     "minutes_since_previous",
     "follows_reject",
     "amount_fell",
@@ -33,6 +33,9 @@ FEATURES = (
     "has_invalid_document",
 )
 
+# Recent uses and rejects are counted among the card's last three transactions, up to an hour back.
+_RECENT = 3
+_RECENT_FOR = timedelta(hours=1)
 # The pause that stands for "no earlier transaction", and how long a city counts as new to a card.
 _LONG_PAUSE = timedelta(days=7)
 _NEW_CITY_FOR = timedelta(hours=6)
@@ -42,20 +45,23 @@ _TRAINING_ROWS_PER_TASK = 250_000
 def transaction_features(bank: Bank) -> DataFrame:
     """``trans_id``, ``trans_date`` and ``FEATURES`` for every transaction with a time."""
     timed = bank.transactions.where(F.isnotnull("trans_date"))
+    first_uses = timed.groupBy("card_num", "terminal").agg(F.min("trans_date").alias("arrived"))
     arrivals = (
-        with_place(timed.groupBy("card_num", "terminal").agg(F.min("trans_date").alias("arrived")), bank.terminals)
-        .groupBy("card_num", "terminal_city")
+        lookup(first_uses, terminal_places(bank.terminals), "terminal", "left")
+        .groupBy("card_num", _city().alias("city"))
         .agg(F.min("arrived").alias("arrived"))
     )
     documents = with_blacklist_date(bank.owners, bank.blacklist).select(
         "card_num", F.least("entry_dt", "passport_valid_to", "account_valid_to").alias("first_bad_day")
     )
-    rows = with_owner(with_place(with_velocity(timed, "left"), bank.terminals, "left"), documents, "left")
-    rows = lookup(rows, arrivals, ["card_num", "terminal_city"], "left")
-    rows = with_previous(rows, "card_num", TIME_ORDER, ["card_num", "trans_date", "amt", "oper_result", "terminal_city"])
+    background = lookup(arrivals, documents, "card_num", "left")
+    placed = with_place(timed, bank.terminals, "left").withColumn("city", _city())
+    rows = lookup(placed, materialize(background), ["card_num", "city"], "left", salt_by="trans_id")
+    rows = with_previous(rows, "card_num", TIME_ORDER, ["trans_date", "amt", "oper_result", "terminal_city"], _RECENT)
 
-    has_previous = F.isnotnull("prev_card_num_1")
-    pause = F.when(has_previous, whole_seconds(gap("prev_trans_date_1", "trans_date")))
+    has_previous = all_filled("card_num", "prev_trans_date_1")
+    pauses = {n: F.when(has_previous, gap(f"prev_trans_date_{n}", "trans_date")) for n in range(1, _RECENT + 1)}
+    recent = {n: pause <= interval(_RECENT_FOR) for n, pause in pauses.items()}
     derived = {
         "amount": F.col("amt"),
         "is_round_amount": F.col("amt") % 100 == 0,
@@ -63,14 +69,16 @@ def transaction_features(bank: Bank) -> DataFrame:
         "is_rejected": rejected(),
         "is_withdrawal": F.col("oper_type") == "WITHDRAW",
         "is_deposit": F.col("oper_type") == "DEPOSIT",
-        "minutes_since_previous": F.least(pause, F.lit(_LONG_PAUSE.total_seconds())) / 60,
+        "recent_uses": sum(_number(is_recent) for is_recent in recent.values()),
+        "recent_rejects": sum(_number(is_recent & rejected(f"prev_oper_result_{n}")) for n, is_recent in recent.items()),
+        "minutes_since_previous": whole_seconds(F.least(pauses[1], interval(_LONG_PAUSE))) / 60,
         "follows_reject": has_previous & rejected("prev_oper_result_1"),
         "amount_fell": has_previous & (F.col("amt") < F.col("prev_amt_1")),
         "city_changed": has_previous & (F.col("terminal_city") != F.col("prev_terminal_city_1")),
-        "is_new_city": has_previous & (whole_seconds(gap("arrived", "trans_date")) < _NEW_CITY_FOR.total_seconds()),
+        "is_new_city": has_previous & (gap("arrived", "trans_date") < interval(_NEW_CITY_FOR)),
         "has_invalid_document": on_or_after("trans_date", "first_bad_day"),
     }
-    return rows.withColumns(derived).select("trans_id", "trans_date", *(_number(name) for name in FEATURES))
+    return rows.select("trans_id", "trans_date", *(_number(derived[name]).alias(name) for name in FEATURES))
 
 
 def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
@@ -79,5 +87,10 @@ def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def _number(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
+def _city() -> Column:
+    """The terminal's city as a join key; all unknown places count as one."""
+    return F.coalesce("terminal_city", F.lit(""))
+
+
+def _number(value: Column) -> Column:
+    return F.coalesce(value.cast("double"), F.lit(0.0))

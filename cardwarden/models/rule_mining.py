@@ -28,10 +28,9 @@ CONDITIONS = (
     "is_rejected = 1",
     "is_withdrawal = 1",
     "is_deposit = 0",
-    "count_1h >= 3",
-    "rejects_1h >= 1",
-    "rejects_1h >= 2",
-    "count_24h <= 12",
+    "recent_uses >= 2",
+    "recent_rejects >= 1",
+    "recent_rejects >= 2",
     "minutes_since_previous <= 10",
     "minutes_since_previous <= 60",
     "follows_reject = 1",

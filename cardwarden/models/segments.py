@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.concurrency import side_by_side
-from cardwarden.fraud.bank import with_owner
 from cardwarden.functions.banking import at_night, log_amount
 from cardwarden.models.features import in_fixed_order
 from cardwarden.scratch import materialize
@@ -32,7 +31,7 @@ def client_habits(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     }
     per_card = transactions.groupBy("card_num").agg(*(value.alias(name) for name, value in sums.items()))
     return (
-        with_owner(per_card, owners)
+        per_card.join(owners, "card_num")
         .groupBy("client_id")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .select(

@@ -26,13 +26,10 @@ def preempted_batches(claims: DataFrame) -> DataFrame:
     refused = []
     while True:
         first_in_line = claims.groupBy("key").agg(F.min("batch").alias("ahead"))
-        waits = materialize(
-            lookup(claims, first_in_line, "key", where=F.col("ahead") < F.col("batch"))
-            .select("batch", "ahead")
-            .distinct()
-        )
+        queued = lookup(claims, first_in_line, "key", where=F.col("ahead") < F.col("batch"))
+        waits = queued.select("batch", "ahead").distinct()
         waiting = waits.select(F.col("batch").alias("ahead")).distinct()
-        outcome = (
+        outcome = materialize(
             with_presence(waits, waiting, "ahead", "ahead_waits")
             .groupBy("batch")
             .agg(F.bool_and("ahead_waits").alias("undecided"))

@@ -49,12 +49,12 @@ def disjoint_spans(history: DataFrame, key: str) -> DataFrame:
     return own.select(*columns).unionByName(resumed.select(*columns))
 
 
-def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str, many_versions: int = 32) -> DataFrame:
+def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str, salt_by: str | None = None, many_versions: int = 32) -> DataFrame:
     """Give every row the columns of the version that held at its ``time``, or nulls if none did.
 
     A row is compared with each span of its key. To keep that cheap for keys with more than
     ``many_versions``, their timeline is cut into cells that become part of the join key. Any other key
-    has one cell, with the same result.
+    has one cell, with the same result. ``salt_by`` is as in ``lookup``.
     """
     grids = F.broadcast(_time_grids(history, key, many_versions))
     spans = (
@@ -65,7 +65,7 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str, many_ve
     )
     placed = rows.join(grids, key, "left").withColumn("_cell", _cell(time)).drop(*_GRID_COLUMNS)
     holds = F.col(time).between(F.col("span_from"), F.col("span_to"))
-    return lookup(placed, spans, [key, "_cell"], "left", holds).drop("_cell", "span_from", "span_to")
+    return lookup(placed, spans, [key, "_cell"], "left", holds, salt_by).drop("_cell", "span_from", "span_to")
 
 
 def _time_grids(history: DataFrame, key: str, many_versions: int) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.columns import union_all
+from cardwarden.functions.columns import total, union_all
 from cardwarden.operators.joins import lookup
 from cardwarden.scratch import materialize
 
 _STEPS_PER_JOB = 5
+_RANKS = ("rank", "next_rank")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,36 +76,42 @@ def two_sided_pagerank(edges: DataFrame, sources: DataFrame, damping: float, ite
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     edges = materialize(edges.select("src", "dst").distinct())
-    degrees = {side: edges.groupBy(F.col(side).alias("node")).count() for side in ("src", "dst")}
-    seeds = materialize(lookup(degrees["src"], sources, "node", "left_semi").select("node"))
-    seeds = seeds.withColumn("start", F.lit(1 / max(seeds.count(), 1)))
-    nodes = {
-        "src": materialize(lookup(degrees["src"], seeds, "node", "left").fillna({"start": 0.0})),
-        "dst": materialize(degrees["dst"].withColumn("start", F.lit(0.0))),
-    }
-    restart = (1 - damping) * F.col("start")
+    # The iterations run on numbers, which are far cheaper to hash, sort and ship than names.
+    nodes = {side: _numbered_nodes(edges, side) for side in ("src", "dst")}
+    numbered = edges
+    for side, table in nodes.items():
+        numbered = lookup(numbered, table.selectExpr(f"node as {side}", f"id as {side}_id"), side)
+    numbered = materialize(numbered.select("src_id", "dst_id"))
+
+    seeds = materialize(lookup(nodes["src"], sources, "node", "left_semi").select("id"))
+    start = 1 / max(seeds.count(), 1)
+    restarts = seeds.withColumns(dict.fromkeys(_RANKS, F.lit((1 - damping) * start)))
+
+    def gathered(side: str, *inflows: DataFrame) -> DataFrame:
+        everything = union_all([nodes[side].select("id", "degree"), *inflows])
+        return everything.groupBy("id").agg(*(total(name).alias(name) for name in ("degree", *_RANKS)))
 
     here, there = "src", "dst"
-    ranks = {here: nodes[here].withColumns({"rank": F.col("start"), "next_rank": restart})}
+    ranks = {here: gathered(here, restarts.withColumn("rank", F.lit(start)))}
     for steps_left in reversed(range(iterations)):
-        sent = lookup(edges, ranks[here].withColumnRenamed("node", here), here).select(
-            F.col(there).alias("node"),
-            *((damping * F.col(name) / F.col("count")).alias(name) for name in ("rank", "next_rank")),
-        )
-        kept = nodes[there].select("node", "count", restart.alias("rank"), restart.alias("next_rank"))
-        received = (
-            union_all([sent, kept])
-            .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("count", "rank", "next_rank")))
+        shares = ranks[here].select(
+            F.col("id").alias(f"{here}_id"), *((damping * F.col(name) / F.col("degree")).alias(name) for name in _RANKS)
         )
+        sent = lookup(numbered, shares, f"{here}_id").selectExpr(f"{there}_id as id", *_RANKS)
+        received = gathered(there, sent, restarts) if there == "src" else gathered(there, sent)
         ranks[there] = materialize(received) if steps_left % _STEPS_PER_JOB == 1 else received
         here, there = there, here
     return union_all(
-        ranks[side].select(F.lit(side).alias("side"), "node", F.col(column).alias("rank"))
-        for side, column in ((here, "rank"), (there, "next_rank"))
+        nodes[side].join(ranks[side], "id").select(F.lit(side).alias("side"), "node", F.col(name).alias("rank"))
+        for side, name in zip((here, there), _RANKS, strict=True)
     )
 
 
+def _numbered_nodes(edges: DataFrame, side: str) -> DataFrame:
+    degrees = edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))
+    return materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) as (src, dst)")
 

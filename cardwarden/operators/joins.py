@@ -1,4 +1,4 @@
-"""Joins whose hot keys adaptive execution can always split."""
+"""Joins that stay balanced when a key is hot."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import all_of
 from cardwarden.functions.predicates import all_filled
+from cardwarden.operators.skew import HotKeys, fits_broadcast
 
 
 def lookup(
@@ -17,16 +18,28 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Join on equally named keys, where null matches nothing; ``where`` narrows the match further.
 
-    Nothing is hinted: Spark broadcasts a side that it measures to be small, and otherwise spreads the
-    partition of a hot key over many tasks. It skips that split when the dimension comes straight from
-    an aggregate on the key, or when a later step could reuse the join's partitioning. Matching with
-    ``<=>`` hashes on an expression that no other step shares, which rules out both cases.
+    Nothing is hinted: Spark broadcasts a side that it measures to be small, and otherwise splits a very
+    large partition over many tasks. It skips that split when the dimension comes straight from an
+    aggregate on the key, or when a later step could reuse the join's partitioning. Matching with ``<=>``
+    hashes on an expression that no other step shares, which rules out both cases.
+
+    Where the first key is known to be uneven, name the rows' id in ``salt_by``. Unless the dimension is
+    broadcast, hot values are then looked for beforehand and salted: their rows are dealt out over several
+    partitions, and only their dimension rows are copied to each.
     """
     keys = [on] if isinstance(on, str) else on
-    return null_safe_join(rows, dimension.where(all_filled(*keys)), keys, how, where)
+    dimension = dimension.where(all_filled(*keys))
+    if salt_by is None or fits_broadcast(dimension):
+        return null_safe_join(rows, dimension, keys, how, where)
+
+    pieces, scatter = HotKeys.of(rows, keys[0], salt_by).piece_count(), F.xxhash64(salt_by)
+    salted = rows.withColumn("_salt", F.when(all_filled(*keys), F.pmod(scatter, pieces)).otherwise(scatter))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces.cast("bigint") - 1)))
+    return null_safe_join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def null_safe_join(
@@ -39,9 +52,9 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
-def with_presence(rows: DataFrame, unique_keys: DataFrame, key: str, name: str) -> DataFrame:
+def with_presence(rows: DataFrame, unique_keys: DataFrame, key: str, name: str, salt_by: str | None = None) -> DataFrame:
     """Add the boolean ``name``: whether the row's key occurs in ``unique_keys``."""
-    marked = lookup(rows, unique_keys.select(key, F.lit(True).alias(name)), key, "left")
+    marked = lookup(rows, unique_keys.select(key, F.lit(True).alias(name)), key, "left", salt_by=salt_by)
     return marked.withColumn(name, F.col(name).isNotNull())
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import ColumnOrName
 from cardwarden.operators.joins import null_safe_join
+from cardwarden.operators.skew import shuffle_partitions
 from cardwarden.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
@@ -72,14 +73,13 @@ def _with_rows_ahead(
     """
     depth = max(offset for _, offset in wanted.values())
     opens_slice = F.monotonically_increasing_id() % _POSITIONS_PER_PARTITION < depth
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ahead = Window.partitionBy(key, "_slice").orderBy(*ordering)
     return (
         rows.repartitionByRange(key, *ordering)
         .sortWithinPartitions(key, *ordering)
         .withColumns({"_home": F.spark_partition_id(), "_loans": F.when(opens_slice, depth).otherwise(0)})
         .withColumn("_slice", F.explode(F.sequence(F.col("_home") - F.col("_loans"), "_home")))
-        .repartitionById(slices, "_slice")
+        .repartitionById(shuffle_partitions(rows), "_slice")
         .withColumns({name: F.lead(column, offset).over(ahead) for name, (column, offset) in wanted.items()})
         .where(F.col("_slice") == F.col("_home"))
         .drop("_home", "_loans", "_slice")

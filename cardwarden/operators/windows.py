@@ -1,53 +1,48 @@
 """Totals over stretches of time per key: trailing windows and sessions.
 
-Both sum the rows per small unit of time before any sort, so what one task sees of a hot key is limited
+Both sum a hot key's rows per small unit of time before any sort, so what one task sees of it is limited
 by the clock and not by the key's traffic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.predicates import all_filled
-from cardwarden.functions.times import day_of, gap, interval, midnight
+from cardwarden.functions.times import day_of, gap, interval, moment
+from cardwarden.operators.joins import lookup
+from cardwarden.operators.skew import HotKeys
 
 _MICROSECOND = timedelta(microseconds=1)
 
+Measures = Mapping[str, tuple[Column, timedelta]]
 
-def trailing_totals(
-    rows: DataFrame, key: str, time: str, measures: Mapping[str, tuple[Column, timedelta]]
-) -> DataFrame:
-    """One row per key and distinct time, with each measure summed over its own trailing length.
 
-    Both ends of the window count. A sliding frame would add up every window afresh, which is quadratic
-    for a busy key; the difference of two running sums is linear. Each day is worked out separately,
-    together with a copy of as many earlier days as the longest window reaches.
+def with_trailing_totals(rows: DataFrame, key: str, time: str, measures: Measures, row_id: str) -> DataFrame:
+    """The rows that have a key and a time, with each measure summed over its own trailing length.
+
+    Both ends of the window count. Ordinary keys take one shuffle. A hot key is reduced to one row per
+    instant and worked out day by day, each day with a copy of as many earlier days as a window reaches.
     """
+    rows = rows.where(all_filled(key, time))
+    is_hot = HotKeys.of(rows, key, row_id).is_hot()
     reach = ceil(max(length for _, length in measures.values()) / timedelta(days=1))
     instants = (
-        rows.where(all_filled(key, time))
+        rows.where(is_hot)
         .groupBy(key, time)
         .agg(*(F.sum(value).alias(name) for name, (value, _) in measures.items()))
         .withColumn("_days_back", F.explode(F.lit(list(range(reach + 1)))))
         .withColumn("_day", F.date_add(day_of(time), "_days_back"))
-        .withColumn("_clock", (gap(midnight("_day"), time).cast("decimal(18,6)") * 1_000_000).cast("bigint"))
     )
-    one_day = Window.partitionBy(key, "_day").orderBy("_clock")
-
-    def sum_until(name: str, microseconds_back: int) -> Column:
-        frame = one_day.rangeBetween(Window.unboundedPreceding, -microseconds_back)
-        return F.coalesce(F.sum(name).over(frame), F.lit(0))
-
-    totals = {
-        name: sum_until(name, 0) - sum_until(name, length // _MICROSECOND + 1)
-        for name, (_, length) in measures.items()
-    }
-    return instants.withColumns(totals).where(F.col("_days_back") == 0).select(key, time, *measures)
+    per_instant = {name: (F.col(name), length) for name, (_, length) in measures.items()}
+    hot_totals = _trail(instants, [key, "_day"], time, per_instant).where(F.col("_days_back") == 0)
+    hot_rows = lookup(rows.where(is_hot), hot_totals.select(key, time, *measures), [key, time])
+    return _trail(rows.where(~is_hot), [key], time, measures).unionByName(hot_rows)
 
 
 def session_pieces(
@@ -82,3 +77,19 @@ def merge_sessions(pieces: DataFrame, key: str, pause: timedelta, totals: Sequen
         )
         .drop("_session")
     )
+
+
+def _trail(rows: DataFrame, groups: Sequence[str], time: str, measures: Measures) -> DataFrame:
+    """Subtract two running sums. A sliding frame would add up every window afresh, which is quadratic."""
+    microseconds = (gap(moment(date(1970, 1, 1)), time).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    in_order = Window.partitionBy(*groups).orderBy("_clock")
+
+    def sum_until(name: str, microseconds_back: int) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, -microseconds_back)
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
+
+    values = {name: value for name, (value, _) in measures.items()}
+    totals = {
+        name: sum_until(name, 0) - sum_until(name, length // _MICROSECOND + 1) for name, (_, length) in measures.items()
+    }
+    return rows.withColumns({"_clock": microseconds, **values}).withColumns(totals).drop("_clock")

@@ -15,7 +15,7 @@ from cardwarden.feeds.delivery import Delivery
 from cardwarden.fraud import probing, rules, travel
 from cardwarden.fraud.bank import Bank, card_owners, with_blacklist_date, with_owner
 from cardwarden.functions.times import gap, minute_part
-from cardwarden.operators.joins import unseen_rows
+from cardwarden.operators.joins import lookup, unseen_rows
 from cardwarden.plans.setting import REPORT_RUN, scratch_warehouse
 from cardwarden.schemas import BLACKLIST, BLACKLIST_FEED, FRAUD_REPORT, TERMINAL_FEED, TERMINALS, TRANSACTION_FEED, TRANSACTIONS
 from cardwarden.scratch import materialize
@@ -119,7 +119,7 @@ def city_hops_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_probing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole probing runs of any length on owned cards, by true elapsed time."""
     attempts, owners = _traffic(spark, data_dir)
-    return with_owner(probing.probing_runs(attempts), owners, "left_semi")
+    return lookup(probing.probing_runs(attempts), owners, "card_num", "left_semi")
 
 
 def join_owner(spark: SparkSession, data_dir: str) -> DataFrame:

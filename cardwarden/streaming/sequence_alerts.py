@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.fraud import probing, travel
-from cardwarden.fraud.bank import with_owner
 from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import day_of, moment
+from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import first_rows
 from cardwarden.schemas import Table
 from cardwarden.streaming.sink import earliest_day, into_store, partition_day
@@ -104,7 +104,8 @@ def alert_on_amount_probing(store: TableStore, transactions: DataFrame, owners:
     """Keep in ``PROBING_ALERTS`` the transactions that the report's probing rule flags."""
 
     def detect(attempts: DataFrame) -> DataFrame:
-        return with_owner(probing.probed_successes(attempts), owners).withColumnRenamed("trans_date", "event_dt")
+        probes = probing.probed_successes(attempts).withColumnRenamed("trans_date", "event_dt")
+        return lookup(probes, owners, "card_num")
 
     standing = StandingAlerts(_ATTEMPTS, PROBING_ALERTS, "card_num", probing.REJECTS, detect)
     return into_store(transactions, store, PROBING_ALERTS.name, standing.update)

@@ -39,6 +39,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, confi
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_balances_hot_and_null_keys_without_changing_the_result(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(30_000).selectExpr("id", "case id % 3 when 0 then 'hot' when 1 then string(id % 500) end as key")
+    dimension = frame(spark, "key string, value int", [("hot", -1), (None, -2), *((str(n), n) for n in range(400))])
+    salted = lookup(rows, dimension, "key", how, salt_by="id")
+    assert_same_rows(salted, rows.join(dimension, "key", how).select(*salted.columns))
+    sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 @pytest.mark.parametrize("many_versions", [0, 1000])
 def test_as_of_join_picks_the_latest_starting_live_version(spark, many_versions):
     chance = random.Random(5)
@@ -57,5 +68,5 @@ def test_as_of_join_picks_the_latest_starting_live_version(spark, many_versions)
         for key, time in probes
     ]
     history = frame(spark, "key string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg int", versions)
-    joined = join_as_of(frame(spark, "key string, time timestamp_ntz", probes), history, "key", "time", many_versions)
+    joined = join_as_of(frame(spark, "key string, time timestamp_ntz", probes), history, "key", "time", many_versions=many_versions)
     assert_same_rows(joined.select("key", "time", "effective_from"), expected)

@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardwarden.operators.sequences import with_next, with_previous, with_running_sum
-from cardwarden.operators.windows import merge_sessions, session_pieces, trailing_totals
+from cardwarden.operators.skew import HotKeys
+from cardwarden.operators.windows import merge_sessions, session_pieces, with_trailing_totals
 from tests.support.results import assert_same_rows
 from tests.support.tables import frame
 
@@ -50,20 +51,22 @@ def timed_rows():
     rows, time = [], datetime(1969, 12, 20)
     for _ in range(150):
         time += timedelta(seconds=chance.choice(steps))
-        rows.append((chance.choice("aaab"), time, chance.choice([1, 5, None])))
+        rows.append((chance.choice("aab"), time, chance.choice([1, 5, None])))
     return rows
 
 
-def test_trailing_totals_equal_adding_up_each_window(spark):
+def test_trailing_totals_equal_adding_up_each_window_for_hot_and_ordinary_keys(spark, monkeypatch):
+    monkeypatch.setattr(HotKeys, "of", lambda *_: HotKeys("key", {"a": 2}))
     rows = timed_rows()
     lengths = {"hour": timedelta(hours=1), "days": timedelta(days=2, hours=1)}
+
+    def added_up(key, end, length):
+        return sum(value or 0 for other, time, value in rows if other == key and end - length <= time <= end)
+
     data = frame(spark, "key string, time timestamp_ntz, value int", [*rows, (None, rows[0][1], 1), ("a", None, 1)])
-    expected = {
-        (key, time, *(sum(v or 0 for k, t, v in rows if k == key and time - length <= t <= time) for length in lengths.values()))
-        for key, time, _ in rows
-    }
     measures = {name: (F.col("value"), length) for name, length in lengths.items()}
-    assert_same_rows(trailing_totals(data, "key", "time", measures), expected)
+    expected = [(*row, *(added_up(*row[:2], length) for length in lengths.values())) for row in rows]
+    assert_same_rows(with_trailing_totals(data, "key", "time", measures, row_id="time"), expected)
 
 
 def test_sessions_equal_walking_through_the_rows(spark):
