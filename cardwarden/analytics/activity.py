@@ -53,12 +53,18 @@ def daily_turnover(transactions: DataFrame, owners: DataFrame) -> DataFrame:
 def documents_due(tables: TableSource, today: date, notice: timedelta) -> DataFrame:
     """Passports and account agreements that run out after ``today`` within ``notice``, and their use so far."""
     clients = current_rows(tables.read(CLIENTS))
-    accounts = current_rows(tables.read(ACCOUNTS)).withColumnsRenamed({"client": "client_id", "valid_to": "account_valid_to"})
+    accounts = current_rows(tables.read(ACCOUNTS)).withColumnsRenamed(
+        {"client": "client_id", "valid_to": "account_valid_to"}
+    )
     per_card = tables.read(TRANSACTIONS).groupBy("card_num").agg(
         F.count("*").alias("transactions"), F.max("trans_date").alias("last_trans_date")
     )
     passport, account = (
-        F.struct(F.lit(kind).alias("document"), F.col(f"{kind}_num").alias("document_num"), F.col(f"{kind}_valid_to").alias("expires_on"))
+        F.struct(
+            F.lit(kind).alias("document"),
+            F.col(f"{kind}_num").alias("document_num"),
+            F.col(f"{kind}_valid_to").alias("expires_on"),
+        )
         for kind in ("passport", "account")
     )
     # The documents themselves come first, so that unused ones appear too.

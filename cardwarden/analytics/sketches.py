@@ -46,7 +46,9 @@ def amount_quantiles(transactions: DataFrame, quantiles: Mapping[str, float]) ->
     """
     cents = (F.col("amt") * 100).cast("bigint")
     estimates = {
-        name: (F.kll_sketch_get_quantile_bigint("cents", F.lit(share)).cast("decimal(18,0)") / 100).cast("decimal(16,2)")
+        name: (
+            F.kll_sketch_get_quantile_bigint("cents", F.lit(share)).cast("decimal(18,0)") / 100
+        ).cast("decimal(16,2)")
         for name, share in quantiles.items()
     }
     return (

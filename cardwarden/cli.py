@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.fraud.rules import RuleSettings
 from cardwarden.plans.catalog import PLANS
+from cardwarden.schemas import Table
 from cardwarden.session import build_session
 from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.audit import table_status
@@ -51,9 +52,13 @@ def _status(options: Namespace) -> None:
 def _table(options: Namespace) -> None:
     """Show or export a stored table."""
     store = _existing_store(options)
-    if options.name not in store.tables():
-        raise SystemExit(f"No table {options.name}. The warehouse has: {', '.join(sorted(store.tables()))}")
-    _output(store.read(store.tables()[options.name]), options)
+    _output(store.read(_stored_table(store, options.name)), options)
+
+
+def _compact(options: Namespace) -> None:
+    """Rewrite a stored table into few, well-sized files."""
+    store = _existing_store(options)
+    store.compact(_stored_table(store, options.name))
 
 
 def _unlisted(options: Namespace) -> None:
@@ -80,6 +85,13 @@ def _existing_store(options: Namespace) -> TableStore:
     return store
 
 
+def _stored_table(store: TableStore, name: str) -> Table:
+    tables = store.tables()
+    if name not in tables:
+        raise SystemExit(f"No table {name}. The warehouse has: {', '.join(sorted(tables))}")
+    return tables[name]
+
+
 def _output(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -91,18 +103,19 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cardwarden", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_daily, _adopt, _status, _table, _unlisted, _plans, _plan):
+    for action in (_daily, _adopt, _status, _table, _compact, _unlisted, _plans, _plan):
         commands[action] = subparsers.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__)
         commands[action].set_defaults(action=action)
 
-    for action in (_daily, _adopt, _status, _table, _unlisted):
+    for action in (_daily, _adopt, _status, _table, _compact, _unlisted):
         commands[action].add_argument("--warehouse", required=True, help="the warehouse's folder")
     for action in (_adopt, _plan):
         commands[action].add_argument("--extracts", required=True, help="a folder of Parquet extracts")
     for action in (_table, _plan):
         commands[action].add_argument("--rows", type=int, default=20, help="how many rows to show")
         commands[action].add_argument("--output", help="write all rows to this new Parquet folder instead")
-    commands[_table].add_argument("name")
+    for action in (_table, _compact):
+        commands[action].add_argument("name", help="the table's name")
     commands[_plan].add_argument("name", choices=PLANS, metavar="name")
 
     daily = commands[_daily]

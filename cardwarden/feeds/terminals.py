@@ -63,7 +63,14 @@ def judge_days(history: DataFrame, delivery: Delivery) -> pa.Table:
         delivery.rows.select("feed_date", RULES.first_fault().alias("reason")),
         delivery.rows.groupBy("feed_date", "terminal_id").count().select("feed_date", key_fault.alias("reason")),
     ]
-    return union_all(findings).distinct().groupBy("feed_date").agg(F.min("reason").alias("reason")).toArrow().combine_chunks()
+    return (
+        union_all(findings)
+        .distinct()
+        .groupBy("feed_date")
+        .agg(F.min("reason").alias("reason"))
+        .toArrow()
+        .combine_chunks()
+    )
 
 
 def accepted_days(judged: pa.Table) -> list[date]:

@@ -105,11 +105,17 @@ def control_totals(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def stored_ids_near(lines: DataFrame, stored: TableSource) -> DataFrame:
+    """Stored ids within the lines' range. Ids grow with time, so Parquet statistics skip most history."""
+    lowest, highest = lines.agg(F.min("trans_id"), F.max("trans_id")).first()
+    return stored.read(TRANSACTIONS).where(F.col("trans_id").between(F.lit(lowest), F.lit(highest)))
+
+
 def _with_line_faults(lines: DataFrame, stored: TableSource) -> DataFrame:
     """Add the first ``reason`` for which a typed line could not load even if it came alone."""
     marked = lines.withColumn("reason", RULES.first_fault())
     marked = with_presence(marked, stored.read(CARDS), "card_num", "card_known", salt_by="transaction_id")
-    marked = with_presence(marked, _stored_ids_near(lines, stored), "trans_id", "id_stored")
+    marked = with_presence(marked, stored_ids_near(lines, stored), "trans_id", "id_stored")
     key_fault = first_label(
         {
             "null_id": F.isnull("trans_id"),
@@ -120,11 +126,5 @@ def _with_line_faults(lines: DataFrame, stored: TableSource) -> DataFrame:
     return marked.withColumn("reason", F.coalesce("reason", key_fault)).drop("card_known", "id_stored")
 
 
-def _stored_ids_near(lines: DataFrame, stored: TableSource) -> DataFrame:
-    """Stored ids within the lines' range. Ids grow with time, so Parquet statistics skip most history."""
-    lowest, highest = lines.agg(F.min("trans_id"), F.max("trans_id")).first()
-    return stored.read(TRANSACTIONS).where(F.col("trans_id").between(F.lit(lowest), F.lit(highest)))
-
-
 def _repeated_ids(lines: DataFrame) -> DataFrame:
     return lines.groupBy("trans_id").count().where(F.col("count") > 1)

@@ -26,15 +26,14 @@ class Bank:
 
     @classmethod
     def of(cls, tables: TableSource) -> Bank:
-        """The owners are worked out once here, as every rule needs them."""
-        owners = materialize(card_owners(tables))
-        return cls(tables.read(TRANSACTIONS), owners, tables.read(TERMINALS), tables.read(BLACKLIST))
+        return cls(tables.read(TRANSACTIONS), card_owners(tables), tables.read(TERMINALS), tables.read(BLACKLIST))
 
 
 def card_owners(tables: TableSource) -> DataFrame:
     """One row per current card that leads through a current account to a current client.
 
     Joining the three dimensions first means that the transactions are shuffled once, not three times.
+    The result is written out, as Spark cannot estimate a join's size and would never broadcast it.
     """
     clients = current_rows(tables.read(CLIENTS)).select(
         "client_id", full_name().alias("fio"), "passport_num", "passport_valid_to", "phone"
@@ -43,10 +42,12 @@ def card_owners(tables: TableSource) -> DataFrame:
         "account_num", F.col("valid_to").alias("account_valid_to"), F.col("client").alias("client_id")
     )
     cards = current_rows(tables.read(CARDS)).select("card_num", "account_num")
-    return lookup(lookup(cards, accounts, "account_num"), clients, "client_id")
+    return materialize(lookup(lookup(cards, accounts, "account_num"), clients, "client_id"))
 
 
-def with_owner(transactions: DataFrame, owners: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+def with_owner(
+    transactions: DataFrame, owners: DataFrame, how: str = "inner", where: Column | None = None
+) -> DataFrame:
     """Join single transactions to anything that has one row per card. A pooled card is a hot key here."""
     return lookup(transactions, owners, "card_num", how, where, salt_by="trans_id")
 

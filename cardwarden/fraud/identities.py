@@ -18,20 +18,9 @@ from cardwarden.scratch import materialize
 PLACEHOLDER_PHONE = "+7 000 000-00-00"
 
 
-def identifiers() -> Column:
-    """A client's passport and phone as graph nodes, leaving out those that link nobody."""
-    passport, phone = F.col("passport_num"), F.col("phone")
-    return F.array_compact(
-        F.array(
-            F.when(passport != "", F.concat(F.lit("passport:"), passport)),
-            F.when(~phone.isin("", PLACEHOLDER_PHONE), F.concat(F.lit("phone:"), phone)),
-        )
-    )
-
-
 def clusters(clients: DataFrame) -> DataFrame:
     """Each client's cluster, named after its smallest ``client_id``, and that cluster's size."""
-    holdings = _shared_holdings(clients)
+    holdings = shared_holdings(clients)
     members = materialize(
         lookup(holdings, connected_components(_bridges(holdings)), "node", "left")
         .select("client_id", F.coalesce("component", "node").alias("component"))
@@ -50,7 +39,7 @@ def blacklist_distances(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     listed = lookup(clients, blacklist, "passport_num", "left_semi").select(
         "client_id", F.col("client_id").alias("source")
     )
-    holdings = _shared_holdings(clients)
+    holdings = shared_holdings(clients)
     reached = nearest_sources(_bridges(holdings), holdings.join(listed, "client_id"))
     through_links = lookup(holdings, reached, "node").withColumn("distance", F.col("distance") + 1)
     return (
@@ -61,13 +50,24 @@ def blacklist_distances(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     )
 
 
-def _shared_holdings(clients: DataFrame) -> DataFrame:
+def shared_holdings(clients: DataFrame) -> DataFrame:
     """``client_id`` and ``node`` for every identifier that more than one client holds."""
-    holdings = clients.select("client_id", F.explode(identifiers()).alias("node"))
+    holdings = clients.select("client_id", F.explode(_identifiers()).alias("node"))
     shared = holdings.groupBy("node").count().where(F.col("count") > 1)
     return materialize(lookup(holdings, shared, "node", "left_semi"))
 
 
+def _identifiers() -> Column:
+    """A client's passport and phone as graph nodes, leaving out those that link nobody."""
+    passport, phone = F.col("passport_num"), F.col("phone")
+    return F.array_compact(
+        F.array(
+            F.when(passport != "", F.concat(F.lit("passport:"), passport)),
+            F.when(~phone.isin("", PLACEHOLDER_PHONE), F.concat(F.lit("phone:"), phone)),
+        )
+    )
+
+
 def _bridges(holdings: DataFrame) -> DataFrame:
     ends = holdings.groupBy("client_id").agg(F.min("node").alias("src"), F.max("node").alias("dst"))
     return ends.where(F.col("src") != F.col("dst"))

@@ -15,6 +15,7 @@ from cardwarden.functions.times import day_of
 from cardwarden.operators.joins import lookup, with_presence
 from cardwarden.operators.versions import current_rows
 from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, TableSource
+from cardwarden.scratch import materialize
 
 
 def verdicts(labels: DataFrame) -> DataFrame:
@@ -157,10 +158,14 @@ def blind_spots(tables: TableSource) -> DataFrame:
     """Transactions and money per delivery day, by the first missing link that hides them from the rules."""
     clients = current_rows(tables.read(CLIENTS)).select(F.col("client_id").alias("client"))
     accounts = with_presence(current_rows(tables.read(ACCOUNTS)), clients, "client", "has_client")
-    cards = lookup(current_rows(tables.read(CARDS)), accounts.select("account_num", "has_client"), "account_num", "left")
+    cards = lookup(
+        current_rows(tables.read(CARDS)), accounts.select("account_num", "has_client"), "account_num", "left"
+    )
     in_service = terminal_places(tables.read(TERMINALS))
     placed = with_presence(tables.read(TRANSACTIONS), in_service, "terminal", "has_terminal", salt_by="trans_id")
-    traced = with_owner(placed, cards.select("card_num", "has_client", F.lit(True).alias("has_card")), "left")
+    traced = with_owner(
+        placed, materialize(cards.select("card_num", "has_client", F.lit(True).alias("has_card"))), "left"
+    )
     reason = first_label(
         {
             "no_card": F.isnull("has_card"),

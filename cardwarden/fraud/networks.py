@@ -1,22 +1,16 @@
-"""What the links between cards and terminals reveal: skimming sites, guilt by association and rings."""
+"""What the links between cards and terminals reveal: skimming sites and risk by association."""
 
 from __future__ import annotations
 
 from datetime import timedelta
-from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.fraud.bank import with_owner
-from cardwarden.fraud.identities import identifiers
-from cardwarden.functions.banking import TIME_ORDER
-from cardwarden.functions.columns import total, union_all
 from cardwarden.functions.predicates import all_filled
-from cardwarden.functions.times import day_of, gap, interval
-from cardwarden.operators.graphs import connected_components, two_sided_pagerank
-from cardwarden.operators.joins import lookup
-from cardwarden.operators.sequences import with_next
+from cardwarden.functions.times import gap, interval
+from cardwarden.operators.graphs import two_sided_pagerank
 from cardwarden.scratch import materialize
 
 
@@ -25,14 +19,16 @@ def common_purchase_points(
 ) -> DataFrame:
     """Terminals that several cards used within ``lead_time`` before their first confirmed fraud."""
     timed = transactions.where(all_filled("card_num", "trans_date"))
-    first_frauds = (
+    first_frauds = materialize(
         timed.join(labels.where(F.col("is_fraud") == 1), "trans_id", "left_semi")
         .groupBy("card_num")
         .agg(F.min("trans_date").alias("fraud_time"))
     )
-    shortly_before = (F.col("trans_date") < F.col("fraud_time")) & (gap("trans_date", "fraud_time") <= interval(lead_time))
+    shortly_before = (
+        (F.col("trans_date") < F.col("fraud_time")) & (gap("trans_date", "fraud_time") <= interval(lead_time))
+    )
     return (
-        lookup(timed.where(all_filled("terminal")), first_frauds, "card_num", "left", salt_by="trans_id")
+        with_owner(timed.where(all_filled("terminal")), first_frauds, "left")
         .groupBy("terminal", "card_num")
         .agg(F.bool_or(shortly_before).alias("is_victim"))
         .groupBy("terminal")
@@ -42,7 +38,9 @@ def common_purchase_points(
     )
 
 
-def spread_risk(transactions: DataFrame, risky_cards: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+def spread_risk(
+    transactions: DataFrame, risky_cards: DataFrame, damping: float = 0.85, iterations: int = 20
+) -> DataFrame:
     """Each card's and terminal's share of a random walk that keeps restarting at the risky cards."""
     uses = transactions.where(all_filled("card_num", "terminal")).selectExpr("card_num as src", "terminal as dst")
     ranks = two_sided_pagerank(uses, risky_cards.selectExpr("card_num as node"), damping, iterations)
@@ -51,76 +49,3 @@ def spread_risk(transactions: DataFrame, risky_cards: DataFrame, damping: float
         F.col("node").alias("node_id"),
         F.col("rank").alias("risk"),
     )
-
-
-def fraud_rings(
-    hits: DataFrame,
-    transactions: DataFrame,
-    owners: DataFrame,
-    within: timedelta = timedelta(minutes=15),
-    max_chance: float = 0.05,
-) -> DataFrame:
-    """One row per flagged card in a ring: a connected group of flagged cards of at least two clients.
-
-    Cards are connected by an owner, by their owners' passport or phone, or by being *companions*: used one
-    after the other at the same terminals more than chance explains. A ring is named after its smallest card.
-    """
-    cards = materialize(lookup(hits.groupBy("card_num").agg(F.count("*").alias("hits")), owners, "card_num"))
-    pairs = materialize(companions(with_owner(transactions, cards, "left_semi"), within, max_chance))
-
-    client_node = F.concat(F.lit("client:"), "client_id")
-    first, second = (cards.select(F.col("card_num").alias(card), client_node.alias(end)) for card, end in _PAIR_ENDS)
-    holdings = cards.select(client_node.alias("src"), F.explode(identifiers()).alias("dst")).distinct()
-    shared = holdings.groupBy("dst").count().where(F.col("count") > 1)
-    links = union_all([lookup(holdings, shared, "dst", "left_semi"), lookup(lookup(pairs, first, "card_a"), second, "card_b")])
-
-    companion_counts = pairs.select(F.explode(F.array("card_a", "card_b")).alias("card_num")).groupBy("card_num").count()
-    members = materialize(
-        lookup(cards.withColumn("node", client_node), connected_components(links), "node")
-        .join(companion_counts, "card_num", "left")
-        .select("component", "card_num", "client_id", "hits", F.coalesce("count", F.lit(0)).alias("companions"))
-    )
-    rings = members.groupBy("component").agg(
-        F.min("card_num").alias("ring_id"),
-        F.count("*").alias("ring_cards"),
-        F.count_distinct("client_id").alias("ring_clients"),
-        total("hits").alias("ring_hits"),
-    )
-    return lookup(members, rings, "component").select(
-        "ring_id", "card_num", "client_id", "hits", "companions", "ring_cards", "ring_clients", "ring_hits"
-    )
-
-
-_PAIR_ENDS = (("card_a", "src"), ("card_b", "dst"))
-
-
-def companions(transactions: DataFrame, within: timedelta, max_chance: float) -> DataFrame:
-    """Pairs of cards that followed each other at a terminal ``within`` a short time, beyond chance.
-
-    Only direct neighbours in a terminal's queue meet, so there are never more meetings than transactions.
-    A meeting's chance is the share of time in which the terminal has just been used. A pair's chance is the
-    product over its terminals and days, times the opportunities that its busier card had. Queuing at a
-    crowded till, or behind a pooled corporate card, thus proves nothing.
-    """
-    uses = materialize(
-        transactions.select("card_num", "terminal", *TIME_ORDER).where(all_filled("card_num", "terminal", "trans_date"))
-    )
-    days_observed = uses.agg(F.count_distinct(day_of("trans_date"))).scalar()
-    busy_share = F.least(F.col("count") * (within / timedelta(days=1)) / days_observed, F.lit(1.0))
-    terminals = uses.groupBy("terminal").count().select("terminal", F.log(busy_share).alias("log_chance"))
-    meetings = (
-        with_next(uses, "terminal", TIME_ORDER, ["card_num", "trans_date"])
-        .where((F.col("card_num") != F.col("next_card_num")) & (gap("trans_date", "next_trans_date") <= interval(within)))
-        .select(
-            F.least("card_num", "next_card_num").alias("card_a"),
-            F.greatest("card_num", "next_card_num").alias("card_b"),
-            "terminal",
-            day_of("trans_date").alias("day"),
-        )
-        .distinct()
-    )
-    pairs = lookup(meetings, terminals, "terminal").groupBy("card_a", "card_b").agg(F.sum("log_chance").alias("log_chance"))
-    for card, _ in _PAIR_ENDS:
-        pairs = lookup(pairs, uses.groupBy(F.col("card_num").alias(card)).agg(F.count("*").alias(f"{card}_uses")), card)
-    log_opportunities = F.log(F.greatest("card_a_uses", "card_b_uses"))
-    return pairs.where(F.col("log_chance") + log_opportunities <= log(max_chance)).select("card_a", "card_b")

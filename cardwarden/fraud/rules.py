@@ -93,7 +93,7 @@ def document_hits(transactions: DataFrame, owners: DataFrame, rules: Sequence[Ru
 
 def blacklist_matches(transactions: DataFrame, owners: DataFrame, entries: DataFrame) -> DataFrame:
     """The transactions that the given blacklist entries flag, with the columns of both owner and entry."""
-    blocked_cards = lookup(owners, entries, "passport_num")
+    blocked_cards = materialize(lookup(owners, entries, "passport_num"))
     return with_owner(transactions, blocked_cards, where=on_or_after("trans_date", "entry_dt"))
 
 

@@ -43,7 +43,9 @@ def _buckets(transactions: DataFrame, history: DataFrame) -> DataFrame:
             F.floor(100 * log_amount()).alias("size"),
         )
     )
-    types = materialize(placed.groupBy("oper_type").agg(F.try_divide(F.sum("size"), F.count("size")).alias("type_size")))
+    types = materialize(
+        placed.groupBy("oper_type").agg(F.try_divide(F.sum("size"), F.count("size")).alias("type_size"))
+    )
     rows = lookup(placed, materialize(_habits(placed)), ["card_num", "city"], salt_by="trans_id")
     rows = lookup(with_previous(rows, "card_num", TIME_ORDER, ["trans_date"]), types, "oper_type", "left")
     pause = whole_seconds(gap("prev_trans_date_1", "trans_date"))
@@ -96,4 +98,7 @@ def _learn(buckets: DataFrame) -> dict[str, Column]:
         .agg(F.collect_list("entry"))
         .orderBy("facet")
     )
-    return {name: F.create_map(*(F.lit(part) for entry in entries for part in entry)) for name, entries in histograms.collect()}
+    return {
+        name: F.create_map(*(F.lit(part) for entry in entries for part in entry))
+        for name, entries in histograms.collect()
+    }

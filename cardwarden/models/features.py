@@ -70,7 +70,9 @@ def transaction_features(bank: Bank) -> DataFrame:
         "is_withdrawal": F.col("oper_type") == "WITHDRAW",
         "is_deposit": F.col("oper_type") == "DEPOSIT",
         "recent_uses": sum(_number(is_recent) for is_recent in recent.values()),
-        "recent_rejects": sum(_number(is_recent & rejected(f"prev_oper_result_{n}")) for n, is_recent in recent.items()),
+        "recent_rejects": sum(
+            _number(is_recent & rejected(f"prev_oper_result_{n}")) for n, is_recent in recent.items()
+        ),
         "minutes_since_previous": whole_seconds(F.least(pauses[1], interval(_LONG_PAUSE))) / 60,
         "follows_reject": has_previous & rejected("prev_oper_result_1"),
         "amount_fell": has_previous & (F.col("amt") < F.col("prev_amt_1")),

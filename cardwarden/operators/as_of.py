@@ -49,7 +49,9 @@ def disjoint_spans(history: DataFrame, key: str) -> DataFrame:
     return own.select(*columns).unionByName(resumed.select(*columns))
 
 
-def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str, salt_by: str | None = None, many_versions: int = 32) -> DataFrame:
+def join_as_of(
+    rows: DataFrame, history: DataFrame, key: str, time: str, salt_by: str | None = None, many_versions: int = 32
+) -> DataFrame:
     """Give every row the columns of the version that held at its ``time``, or nulls if none did.
 
     A row is compared with each span of its key. To keep that cheap for keys with more than
@@ -57,7 +59,7 @@ def join_as_of(rows: DataFrame, history: DataFrame, key: str, time: str, salt_by
     has one cell, with the same result. ``salt_by`` is as in ``lookup``.
     """
     grids = F.broadcast(_time_grids(history, key, many_versions))
-    spans = (
+    spans = materialize(
         disjoint_spans(history, key)
         .join(grids, key, "left")
         .withColumn("_cell", F.explode(F.sequence(_cell("span_from"), _cell("span_to"))))

@@ -52,7 +52,9 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
-def with_presence(rows: DataFrame, unique_keys: DataFrame, key: str, name: str, salt_by: str | None = None) -> DataFrame:
+def with_presence(
+    rows: DataFrame, unique_keys: DataFrame, key: str, name: str, salt_by: str | None = None
+) -> DataFrame:
     """Add the boolean ``name``: whether the row's key occurs in ``unique_keys``."""
     marked = lookup(rows, unique_keys.select(key, F.lit(True).alias(name)), key, "left", salt_by=salt_by)
     return marked.withColumn(name, F.col(name).isNotNull())

@@ -38,6 +38,7 @@ documents as (
     select client, 'account', account_num, valid_to, trans_id, trans_date
     from accounts left join owned using (account_num) where client in (select client_id from clients)
 )
-select client_id, document, document_num, expires_on, count(trans_id) as transactions, max(trans_date) as last_trans_date
+select client_id, document, document_num, expires_on,
+    count(trans_id) as transactions, max(trans_date) as last_trans_date
 from documents where expires_on - date '2024-02-22' between 1 and 30 group by all
 """

@@ -27,7 +27,21 @@ from cardwarden.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (daily, landing, loads, rules, insights, quality, terminals, activity, networks, scoring, streams, load_steps, rule_steps)
+MODULES = (
+    daily,
+    landing,
+    loads,
+    rules,
+    insights,
+    quality,
+    terminals,
+    activity,
+    networks,
+    scoring,
+    streams,
+    load_steps,
+    rule_steps,
+)
 
 PLANS: dict[str, Plan] = {
     name: member

@@ -63,7 +63,10 @@ def resume_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         FRAUD_REPORT: "event_dt",
         LEDGER: "run_ts",
     }
-    days = (tagged(store.read(table).select(day_of(column).alias("day")), table_name=table.name) for table, column in dated_by.items())
+    days = (
+        tagged(store.read(table).select(day_of(column).alias("day")), table_name=table.name)
+        for table, column in dated_by.items()
+    )
     return union_all(days).groupBy("table_name", "day").agg(F.count("*").alias("row_count"))
 
 

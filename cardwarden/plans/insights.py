@@ -10,7 +10,6 @@ from cardwarden.feeds.delivery import Delivery
 from cardwarden.fraud import insights, rules, travel
 from cardwarden.fraud.bank import Bank, card_owners
 from cardwarden.schemas import BLACKLIST_FEED, FRAUD_LABELS, TERMINAL_FEED, TERMINALS, TRANSACTIONS
-from cardwarden.scratch import materialize
 from cardwarden.sources.extracts import Extracts
 
 _RANKED_CLIENTS = 100
@@ -67,10 +66,11 @@ def backdated_blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-hop hits that appear, vanish or shift only because the terminal snapshots are applied."""
     extracts = Extracts(spark, data_dir)
-    owners = materialize(card_owners(extracts))
+    owners = card_owners(extracts)
     updated = terminals.admit(Delivery.of_rows(extracts.read(TERMINAL_FEED)), extracts).rows
     before, after = (
-        rules.city_hop_hits(extracts.read(TRANSACTIONS), owners, history) for history in (extracts.read(TERMINALS), updated)
+        rules.city_hop_hits(extracts.read(TRANSACTIONS), owners, history)
+        for history in (extracts.read(TERMINALS), updated)
     )
     return insights.hit_differences(before, after)
 

@@ -5,7 +5,8 @@ from cardwarden.plans.shared_sql import FIRST_HOPS, HITS, IN_SERVICE, MOVES, NEW
 FRAUD_DAILY_SUMMARY = f"""
 with {HITS},
 dated as (
-    select *, event_dt::date as day, min(event_dt::date) over (partition by event_code, client_id) as first_day from hits
+    select *, event_dt::date as day, min(event_dt::date) over (partition by event_code, client_id) as first_day
+    from hits
 )
 select day, event_code, count(*) as hits, count(distinct client_id) as clients,
     count(distinct client_id) filter (day = first_day) as new_clients,
@@ -20,7 +21,8 @@ suspects as (
         min(event_dt) as first_event_dt, max(event_dt) as last_event_dt
     from hits group by client_id
 )
-select client_id, (row_number() over (order by rules desc, hits desc, client_id))::int as "position", * exclude (client_id)
+select client_id, (row_number() over (order by rules desc, hits desc, client_id))::int as "position",
+    * exclude (client_id)
 from suspects qualify "position" <= 100
 """
 
@@ -94,7 +96,8 @@ with recursive {merged_history()},
 earlier as (with {_FIRST_HOPS}),
 later as (with terminal_history as (select * from merged_history), {_FIRST_HOPS})
 select coalesce(a.passport, b.passport) as passport, coalesce(a.fio, b.fio) as fio, coalesce(a.phone, b.phone) as phone,
-    case when a.trans_date is null then 'appeared' when b.trans_date is null then 'vanished' else 'shifted' end as effect,
+    case when a.trans_date is null then 'appeared'
+        when b.trans_date is null then 'vanished' else 'shifted' end as effect,
     a.trans_date as event_dt_before, b.trans_date as event_dt_after
 from earlier a full join later b
     on a.passport is not distinct from b.passport and a.fio = b.fio and a.phone is not distinct from b.phone

@@ -91,7 +91,9 @@ def materialize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def versions_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored open versions that those changes supersede, and when."""
-    marked = DAILY_MERGE.with_superseding_time(Extracts(spark, data_dir).read(TERMINALS), materialize_changes(spark, data_dir))
+    marked = DAILY_MERGE.with_superseding_time(
+        Extracts(spark, data_dir).read(TERMINALS), materialize_changes(spark, data_dir)
+    )
     return marked.where(F.isnotnull("superseded_at")).select("terminal_id", "effective_from", "superseded_at")
 
 

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwarden.feeds import terminals, transactions
 from cardwarden.feeds.delivery import Delivery
 from cardwarden.plans.setting import LOAD_RUN, printable_history, scratch_warehouse
-from cardwarden.schemas import BLACKLIST, BLACKLIST_FEED, CARDS, TERMINAL_FEED, TERMINALS, TRANSACTION_FEED, TRANSACTIONS
+from cardwarden.schemas import (
+    BLACKLIST,
+    BLACKLIST_FEED,
+    CARDS,
+    TERMINAL_FEED,
+    TERMINALS,
+    TRANSACTION_FEED,
+    TRANSACTIONS,
+)
 from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.audit import table_status
 from cardwarden.warehouse.loads import (

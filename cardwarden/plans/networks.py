@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.fraud import identities, networks
+from cardwarden.fraud import identities, networks, rings
 from cardwarden.fraud.bank import Bank, card_owners
 from cardwarden.fraud.rules import all_hits
 from cardwarden.operators.joins import lookup
@@ -40,4 +40,4 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of flagged cards that share owners or turn up at the same terminals together."""
     bank = Bank.of(Extracts(spark, data_dir))
-    return networks.fraud_rings(all_hits(bank), bank.transactions, bank.owners)
+    return rings.fraud_rings(all_hits(bank), bank.transactions, bank.owners)

@@ -5,9 +5,11 @@ from cardwarden.plans.shared_sql import IS_CURRENT
 _LINKS = f"""
 clients as (select * from bank_clients where {IS_CURRENT}),
 links as (
-    select a.client_id as a, b.client_id as b from clients a join clients b using (passport_num) where passport_num <> ''
+    select a.client_id as a, b.client_id as b from clients a join clients b using (passport_num)
+    where passport_num <> ''
     union
-    select a.client_id, b.client_id from clients a join clients b using (phone) where phone not in ('', '+7 000 000-00-00')
+    select a.client_id, b.client_id from clients a join clients b using (phone)
+    where phone not in ('', '+7 000 000-00-00')
 )"""
 
 IDENTITY_CLUSTERS = f"""
@@ -39,7 +41,8 @@ with uses as (
     where card_num is not null and trans_date is not null
 )
 select terminal,
-    count(distinct card_num) filter (trans_date < fraud_time and trans_date >= fraud_time - interval 7 day) as victim_cards,
+    count(distinct card_num)
+        filter (trans_date < fraud_time and trans_date >= fraud_time - interval 7 day) as victim_cards,
     count(distinct card_num) as all_cards, victim_cards / all_cards as victim_share
 from uses where terminal is not null group by terminal having victim_cards >= 2
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwarden.analytics import feed_health
 from cardwarden.feeds import blacklist, terminals, transactions
@@ -63,7 +62,8 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and repeated keys in the feeds, and transaction ids that are already stored, as exact text."""
     extracts = Extracts(spark, data_dir)
-    stored = {TRANSACTION_FEED: extracts.read(TRANSACTIONS).select(F.col("trans_id").cast("string").alias("key_value"))}
+    stored_ids = transactions.stored_ids_near(transactions.typed(extracts.read(TRANSACTION_FEED)), extracts)
+    stored = {TRANSACTION_FEED: stored_ids.selectExpr("string(trans_id) as key_value")}
     reports = []
     for feed, (key, scope) in _KEYS.items():
         keys = extracts.read(feed).selectExpr(f"{scope} as scope", f"{key} as key_value")

@@ -8,7 +8,8 @@ def _bad_values(*checks: tuple[str, str, str]) -> str:
     sources = {"transaction_feed": "typed_lines"}
     return f"with {TYPED_LINES}" + " union all ".join(
         f"""
-        select '{table}' as table_name, file_name, '{column}' as column_name, {column} as bad_value, count(*) as row_count
+        select '{table}' as table_name, file_name, '{column}' as column_name,
+            {column} as bad_value, count(*) as row_count
         from {sources.get(table, table)} where {column} is not null and {fault} group by all
         """
         for table, column, fault in checks

@@ -114,4 +114,6 @@ def _gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gap_histogram(gaps: DataFrame, part: Column, wraps_at: int) -> DataFrame:
-    return gaps.groupBy(part).agg(F.count("*").alias("gaps"), F.count_if(times.whole_seconds("gap") >= wraps_at).alias("wrapped"))
+    return gaps.groupBy(part).agg(
+        F.count("*").alias("gaps"), F.count_if(times.whole_seconds("gap") >= wraps_at).alias("wrapped")
+    )

@@ -17,7 +17,15 @@ from cardwarden.fraud.bank import Bank, card_owners, with_blacklist_date, with_o
 from cardwarden.functions.times import gap, minute_part
 from cardwarden.operators.joins import lookup, unseen_rows
 from cardwarden.plans.setting import REPORT_RUN, scratch_warehouse
-from cardwarden.schemas import BLACKLIST, BLACKLIST_FEED, FRAUD_REPORT, TERMINAL_FEED, TERMINALS, TRANSACTION_FEED, TRANSACTIONS
+from cardwarden.schemas import (
+    BLACKLIST,
+    BLACKLIST_FEED,
+    FRAUD_REPORT,
+    TERMINAL_FEED,
+    TERMINALS,
+    TRANSACTION_FEED,
+    TRANSACTIONS,
+)
 from cardwarden.scratch import materialize
 from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.report import extend_report
@@ -53,7 +61,9 @@ def unreported_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     def admitted(feed):
         return materialize(feeds[feed](Delivery.of_rows(extracts.read(feed)), extracts).rows)
 
-    before, appended, history, listed = side_by_side(spark, [partial(Bank.of, extracts), *(partial(admitted, feed) for feed in feeds)])
+    before, appended, history, listed = side_by_side(
+        spark, [partial(Bank.of, extracts), *(partial(admitted, feed) for feed in feeds)]
+    )
     after = replace(
         before,
         transactions=before.transactions.unionByName(appended),

@@ -108,7 +108,9 @@ from pairs
 """
 
 _EARLIER = ", ".join(
-    f"lag({column}, {n}) over card as prev_{column}_{n}" for n in (1, 2, 3) for column in ("amt", "trans_date", "oper_result")
+    f"lag({column}, {n}) over card as prev_{column}_{n}"
+    for n in (1, 2, 3)
+    for column in ("amt", "trans_date", "oper_result")
 )
 
 PREVIOUS_EVENTS = f"""

@@ -40,4 +40,6 @@ def discover_fraud_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short rules for confirmed fraud that the five rules miss, with their precision on held-out verdicts."""
     extracts = Extracts(spark, data_dir)
     bank = Bank.of(extracts)
-    return rule_mining.discover_rules(transaction_features(bank), all_hits(bank), extracts.read(FRAUD_LABELS), TRAINING_ENDS)
+    return rule_mining.discover_rules(
+        transaction_features(bank), all_hits(bank), extracts.read(FRAUD_LABELS), TRAINING_ENDS
+    )

@@ -38,4 +38,8 @@ def restored_landing_folder(extracts: Extracts) -> str:
 
 def printable_history(history: DataFrame) -> DataFrame:
     """Give ``effective_to`` as text, as the year 2999 is beyond what pandas and many BI tools can hold."""
-    return history.select(*history.drop("effective_to", "deleted_flg").columns, as_text("effective_to").alias("effective_to"), "deleted_flg")
+    return history.select(
+        *history.drop("effective_to", "deleted_flg").columns,
+        as_text("effective_to").alias("effective_to"),
+        "deleted_flg",
+    )

@@ -170,7 +170,8 @@ snapshots as (
     where not exists (select 1 from terminal_history where effective_from >= feed_date)
 ),
 terminal_turns(turn, terminal_id, held, in_service, change_type) as (
-    select 0::bigint, terminal_id, [terminal_type, terminal_city, terminal_address], effective_from is not null, null::varchar
+    select 0::bigint, terminal_id, [terminal_type, terminal_city, terminal_address],
+        effective_from is not null, null::varchar
     from (select terminal_id from terminal_history union select terminal_id from terminal_feed)
     left join (with {IN_SERVICE} select * from in_service) using (terminal_id)
     union all

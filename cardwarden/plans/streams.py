@@ -19,7 +19,6 @@ from cardwarden.schemas import (
     TRANSACTION_FEED,
     TRANSACTIONS,
 )
-from cardwarden.scratch import materialize
 from cardwarden.sources.extracts import Extracts
 from cardwarden.streaming import bursts, document_alerts, loads, sequence_alerts
 from cardwarden.streaming.replay import replay_files, replay_tables
@@ -53,7 +52,9 @@ def stream_document_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for blacklisted passports, expired passports and expired accounts, as transactions arrive."""
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts)
-    job = partial(document_alerts.alert_on_documents, store, owners=_owners(extracts), listed=extracts.read(BLACKLIST))
+    job = partial(
+        document_alerts.alert_on_documents, store, owners=card_owners(extracts), listed=extracts.read(BLACKLIST)
+    )
     replay_tables(job, extracts.read(TRANSACTIONS))
     return store.read(document_alerts.DOCUMENT_ALERTS)
 
@@ -62,7 +63,7 @@ def stream_blacklist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches between a transaction stream and a blacklist stream, whichever side arrives first."""
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts, BLACKLIST)
-    job = partial(document_alerts.alert_on_blacklist, store, owners=_owners(extracts))
+    job = partial(document_alerts.alert_on_blacklist, store, owners=card_owners(extracts))
     replay_tables(job, extracts.read(TRANSACTIONS), extracts.read(BLACKLIST_FEED))
     return store.read(document_alerts.BLACKLIST_ALERTS)
 
@@ -71,7 +72,9 @@ def stream_city_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts on changes of city within an hour, corrected as late rows arrive."""
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts)
-    job = partial(sequence_alerts.alert_on_city_hops, store, owners=_owners(extracts), history=extracts.read(TERMINALS))
+    job = partial(
+        sequence_alerts.alert_on_city_hops, store, owners=card_owners(extracts), history=extracts.read(TERMINALS)
+    )
     replay_tables(job, extracts.read(TRANSACTIONS))
     return store.read(sequence_alerts.HOP_ALERTS).drop("day")
 
@@ -80,7 +83,7 @@ def stream_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts on amount probing, also where the attempts span batches or arrive late."""
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts)
-    job = partial(sequence_alerts.alert_on_amount_probing, store, owners=_owners(extracts))
+    job = partial(sequence_alerts.alert_on_amount_probing, store, owners=card_owners(extracts))
     replay_tables(job, extracts.read(TRANSACTIONS))
     return store.read(sequence_alerts.PROBING_ALERTS).drop("day")
 
@@ -99,7 +102,3 @@ def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_warehouse(extracts)
     replay_tables(partial(bursts.track_card_sessions, store), extracts.read(TRANSACTIONS))
     return store.read(bursts.CARD_SESSIONS).drop("day")
-
-
-def _owners(extracts: Extracts) -> DataFrame:
-    return materialize(card_owners(extracts))

@@ -39,7 +39,8 @@ from windowed group by all having rejects >= 3
 
 STREAM_CARD_SESSIONS = f"""
 with marked as (
-    select *, trans_date > lag(trans_date) over (partition by card_num order by trans_date) + interval 20 minute as opens
+    select *,
+        trans_date > lag(trans_date) over (partition by card_num order by trans_date) + interval 20 minute as opens
     from card_transactions where card_num is not null and trans_date is not null
 ),
 numbered as (select *, count(*) filter (opens) over (partition by card_num order by trans_date) as n from marked)

@@ -56,7 +56,9 @@ def terminal_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivered snapshot, taken alone, would add, change or remove."""
     snapshots = as_snapshots(Extracts(spark, data_dir).read(TERMINAL_FEED))
     sides = [
-        F.col(side)[name].alias(name.replace("terminal", side)) for side in ("old", "new") for name in TERMINAL_ATTRIBUTES
+        F.col(side)[name].alias(name.replace("terminal", side))
+        for side in ("old", "new")
+        for name in TERMINAL_ATTRIBUTES
     ]
     differences = DAILY_MERGE.preview(_history(spark, data_dir), snapshots)
     return differences.select(F.col("snapshot_time").cast("date").alias("feed_date"), _KEY, "change_type", *sides)
@@ -66,7 +68,9 @@ def join_terminal_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's terminal as it was at the time, next to the city it stands in now."""
     history = _history(spark, data_dir)
     placed_now = with_place(Extracts(spark, data_dir).read(TRANSACTIONS), history, "left")
-    traced = with_place_at_the_time(placed_now.selectExpr("trans_id", "trans_date", "terminal", "terminal_city as city_now"), history)
+    traced = with_place_at_the_time(
+        placed_now.selectExpr("trans_id", "trans_date", "terminal", "terminal_city as city_now"), history
+    )
     return traced.selectExpr(
         "trans_id",
         "terminal",

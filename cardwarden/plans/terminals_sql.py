@@ -69,7 +69,8 @@ with {IN_SERVICE},
 stored as (select * from in_service join (select distinct feed_date from terminal_feed) on true),
 listed as (select distinct * exclude (file_name) from terminal_feed where terminal_id is not null)
 select feed_date, terminal_id,
-    case when s.terminal_id is null then 'new' when l.terminal_id is null then 'deleted' else 'changed' end as change_type,
+    case when s.terminal_id is null then 'new'
+        when l.terminal_id is null then 'deleted' else 'changed' end as change_type,
     s.terminal_type as old_type, s.terminal_city as old_city, s.terminal_address as old_address,
     l.terminal_type as new_type, l.terminal_city as new_city, l.terminal_address as new_address
 from stored s full join listed l using (feed_date, terminal_id)

@@ -31,16 +31,24 @@ CARD_SESSIONS = Table(
     },
     partition_by="day",
 )
-REJECT_WINDOWS = Table("reject_windows", {"terminal": "string", "window_start": "timestamp_ntz", **_COUNTS, "day": "date"}, "day")
+REJECT_WINDOWS = Table(
+    "reject_windows", {"terminal": "string", "window_start": "timestamp_ntz", **_COUNTS, "day": "date"}, "day"
+)
 _SLOTS = Table("reject_window_slots", {"terminal": "string", "slot": "timestamp_ntz", **_COUNTS, "day": "date"}, "day")
 
 
-def track_card_sessions(store: TableStore, transactions: DataFrame, pause: timedelta = timedelta(minutes=20)) -> DataStreamWriter:
+def track_card_sessions(
+    store: TableStore, transactions: DataFrame, pause: timedelta = timedelta(minutes=20)
+) -> DataStreamWriter:
     """Keep ``CARD_SESSIONS`` up to date. A late row may extend a stored session or unite two.
 
     The sessions are their own state: no transaction is kept or read twice.
     """
-    totals = {"transactions": F.count("*"), "rejects": F.count_if(rejected()), "spent": money_total(where=spent_money())}
+    totals = {
+        "transactions": F.count("*"),
+        "rejects": F.count_if(rejected()),
+        "spent": money_total(where=spent_money()),
+    }
 
     def update(change: Change, batch: DataFrame) -> None:
         if since := earliest_day(batch, partition_day(F.col("trans_date") - interval(pause))):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.feeds import blacklist
@@ -29,14 +28,24 @@ DOCUMENT_ALERTS = Table(
 )
 BLACKLIST_ALERTS = Table(
     "blacklist_alerts",
-    {"trans_id": "bigint", "event_dt": "timestamp_ntz", "client_id": "string", "passport": "string", "entry_dt": "date"},
+    {
+        "trans_id": "bigint",
+        "event_dt": "timestamp_ntz",
+        "client_id": "string",
+        "passport": "string",
+        "entry_dt": "date",
+    },
 )
 _CARD_USES = Table(
-    "blacklist_alerts_card_uses", {"trans_id": "bigint", "trans_date": "timestamp_ntz", "card_num": "string", "day": "date"}, "day"
+    "blacklist_alerts_card_uses",
+    {"trans_id": "bigint", "trans_date": "timestamp_ntz", "card_num": "string", "day": "date"},
+    "day",
 )
 
 
-def alert_on_documents(store: TableStore, transactions: DataFrame, owners: DataFrame, listed: DataFrame) -> DataStreamWriter:
+def alert_on_documents(
+    store: TableStore, transactions: DataFrame, owners: DataFrame, listed: DataFrame
+) -> DataStreamWriter:
     """Append the hits of the three document rules to ``DOCUMENT_ALERTS``, against a standing blacklist."""
     documents = with_blacklist_date(owners, listed)
 
@@ -46,7 +55,9 @@ def alert_on_documents(store: TableStore, transactions: DataFrame, owners: DataF
     return into_store(transactions, store, DOCUMENT_ALERTS.name, alert)
 
 
-def alert_on_blacklist(store: TableStore, transactions: DataFrame, listings: DataFrame, owners: DataFrame) -> DataStreamWriter:
+def alert_on_blacklist(
+    store: TableStore, transactions: DataFrame, listings: DataFrame, owners: DataFrame
+) -> DataStreamWriter:
     """Extend the store's blacklist from ``listings`` and append matches to ``BLACKLIST_ALERTS``.
 
     Each match is made once, when the later of its two sides arrives: new transactions meet the whole

@@ -51,7 +51,14 @@ PROBING_ALERTS = Table(
 _VISITS = Table("hop_visits", {**_EVENT, "passport_num": "string", "terminal_city": "string", "day": "date"}, "day")
 _ATTEMPTS = Table(
     "probing_attempts",
-    {**_EVENT, "card_num": "string", "oper_type": "string", "amt": "decimal(16,2)", "oper_result": "string", "day": "date"},
+    {
+        **_EVENT,
+        "card_num": "string",
+        "oper_type": "string",
+        "amt": "decimal(16,2)",
+        "oper_result": "string",
+        "day": "date",
+    },
     partition_by="day",
 )
 
@@ -90,7 +97,9 @@ class StandingAlerts:
         return change.replace(tails, latest.withColumn("day", day), until)
 
 
-def alert_on_city_hops(store: TableStore, transactions: DataFrame, owners: DataFrame, history: DataFrame) -> DataStreamWriter:
+def alert_on_city_hops(
+    store: TableStore, transactions: DataFrame, owners: DataFrame, history: DataFrame
+) -> DataStreamWriter:
     """Keep in ``HOP_ALERTS`` every change of city within an hour."""
     standing = StandingAlerts(_VISITS, HOP_ALERTS, "passport_num", 1, travel.quick_hops)
 

@@ -47,5 +47,8 @@ def restore_audit(store: TableStore, loads: DataFrame) -> None:
 
 def table_status(store: TableView) -> DataFrame:
     """The audit with each table's ``row_count``."""
-    counts = [store.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")) for table in AUDITED]
+    counts = [
+        store.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        for table in AUDITED
+    ]
     return union_all(counts).join(read_audit(store), "table_name")

@@ -13,7 +13,19 @@ from cardwarden.functions.columns import tagged, union_all, with_defaults
 from cardwarden.operators.constraints import key_problems
 from cardwarden.operators.joins import with_presence
 from cardwarden.operators.versions import version_defaults
-from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, FILE_VERDICTS, LEDGER, LOAD_AUDIT, TERMINALS, TRANSACTIONS, Table, TableSource
+from cardwarden.schemas import (
+    ACCOUNTS,
+    BLACKLIST,
+    CARDS,
+    CLIENTS,
+    FILE_VERDICTS,
+    LEDGER,
+    LOAD_AUDIT,
+    TERMINALS,
+    TRANSACTIONS,
+    Table,
+    TableSource,
+)
 from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.audit import AUDITED, read_audit, record_load
 from cardwarden.warehouse.store import TableStore

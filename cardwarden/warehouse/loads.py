@@ -119,7 +119,11 @@ def landing_report(store: TableView, folder: str, run_time: datetime) -> DataFra
         F.when(loaded, F.col("data_rows")).alias("data_rows"),
     )
     statuses = file_statuses(list_files(store.spark, folder), store.read(LEDGER))
-    return lookup(statuses, verdicts, "file_name", "left").withColumn("status", F.coalesce("verdict", "status")).drop("verdict")
+    return (
+        lookup(statuses, verdicts, "file_name", "left")
+        .withColumn("status", F.coalesce("verdict", "status"))
+        .drop("verdict")
+    )
 
 
 def stage_lines(store: Writable, lines: DataFrame) -> DataFrame:

@@ -130,7 +130,9 @@ class Change(TableView):
             written = [load]
         else:
             # Rebalancing spreads a large day over many tasks and keeps a small one in a single file.
-            table.conform(rows).hint("rebalance", table.partition_by).write.parquet(path, partitionBy=table.partition_by)
+            table.conform(rows).hint("rebalance", table.partition_by).write.parquet(
+                path, partitionBy=table.partition_by
+            )
             days = Folder(self.spark, path).folder_names()
             written = [f"{load}/{day}" for day in sorted(days) if day.startswith(f"{table.partition_by}=")]
         log.debug("Wrote %s", path)
@@ -146,14 +148,15 @@ class TableStore(TableView):
         super().__init__(spark, Folder(spark, location).location, {"version": 0, "tables": {}, "batches": {}})
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._on_write = on_write
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with what another process or instance has published."""
         names = self._manifests.file_names() if self._manifests.exists() else []
         if published := [name for name in names if name.endswith(".json")]:
             self.manifest = json.loads(self._manifests.read_text(max(published)))
 
+    def refresh(self) -> None:
+        """Catch up with what another process or instance has published."""
+        while self._manifests.holds(name := _manifest_name(self.manifest["version"] + 1)):
+            self.manifest = json.loads(self._manifests.read_text(name))
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish everything written inside the block when it ends, and nothing if it fails."""
@@ -161,9 +164,14 @@ class TableStore(TableView):
         yield change
         if change.manifest != before:
             manifest = {**change.manifest, "version": before["version"] + 1}
-            self._manifests.publish_text(f"{manifest['version']:08d}.json", json.dumps(manifest, indent=1))
+            self._manifests.publish_text(_manifest_name(manifest["version"]), json.dumps(manifest, indent=1))
             self.manifest = manifest
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small loads have scattered over many folders."""
+        with self.change() as change:
+            change.replace(table, change.read(table).hint("rebalance"))
+
     def unlisted_folders(self) -> list[str]:
         """Folders that hold only superseded or never published rows, for a retention job to remove."""
         unlisted = []
@@ -181,5 +189,9 @@ class TableStore(TableView):
 Writable = TableStore | Change
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
 def _day(partition_folder: str) -> date:
     return date.fromisoformat(partition_folder.rpartition("=")[2])

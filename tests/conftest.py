@@ -1,21 +1,22 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from cardwarden.plans.catalog import PLANS
 from cardwarden.session import build_session
 from cardwarden.warehouse.store import TableStore
 from tests.support.awkward_bank import awkward_tables
 from tests.support.tables import write_extracts
 
-pytest.register_assert_rewrite("tests.support.results")
-
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "6g",
         # A zone with clock changes exposes any time that passes through the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # Even a handful of rows is then cut into several partitions, as a large table would be.
@@ -24,7 +25,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -58,9 +59,30 @@ def awkward_dir(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
 
 
-@pytest.fixture(scope="session", params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def data_dir(request, folder):
+    return request.getfixturevalue(folder)
+
+
+@pytest.fixture(scope="session")
+def running_plans(request, spark):
+    """Start the plans of all selected tests, a few at a time: on small data they mostly wait."""
+    session = spark.newSession()
+
+    def run(plan, data_dir):
+        return PLANS[plan](session, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    wanted = dict.fromkeys((case["plan"], request.getfixturevalue(case["folder"])) for case in cases)
+    pool = ThreadPoolExecutor(6)
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_plans, plan, data_dir):
+    """The Arrow table that a plan returns, for tests marked with ``checks_plan``."""
+    return running_plans[plan, data_dir].result()
 
 
 @pytest.fixture

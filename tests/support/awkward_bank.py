@@ -24,7 +24,13 @@ _LARGEST = Decimal("99999999999999.99")
 
 _BAD_FIELDS = {
     "transaction_id": ("", " 1", "+1", "1.0", "١٢", "9223372036854775808", None, "5", "0005"),
-    "transaction_date": ("", "2024-02-30 10:00:00", "0000-01-01 00:00:00", "2024-02-22T10:00:00", "2024-02-22 24:00:00"),
+    "transaction_date": (
+        "",
+        "2024-02-30 10:00:00",
+        "0000-01-01 00:00:00",
+        "2024-02-22T10:00:00",
+        "2024-02-22 24:00:00",
+    ),
     "amount": ("", "1,", ",5", "1e3", "1 000", "99999999999999,995", "NaN"),
     "card_num": ("unknown", "card 1 ", "x" * 2000),
     "oper_type": ("payment", "", "PAYMENT    "),
@@ -66,11 +72,18 @@ def _some_day(chance):
 
 def _owners(chance):
     def version(n):
-        closed = ((None, OPEN_END, 1), (CURRENT[0], datetime(2024, 2, 22, 2), 0), (None, None, 0), (None, OPEN_END, None))
+        closed = (
+            (None, OPEN_END, 1),
+            (CURRENT[0], datetime(2024, 2, 22, 2), 0),
+            (None, None, 0),
+            (None, OPEN_END, None),
+        )
         return CURRENT if n == 0 or chance.random() < 0.92 else chance.choice(closed)
 
     def expiry():
-        return chance.choice((None, _some_day(chance), date(2024, 2, 22), date(2024, 2, 23), date(2024, 3, 23), date(2024, 3, 24)))
+        return chance.choice(
+            (None, _some_day(chance), date(2024, 2, 22), date(2024, 2, 23), date(2024, 3, 23), date(2024, 3, 24))
+        )
 
     clients = []
     for n in range(40):
@@ -79,9 +92,17 @@ def _owners(chance):
         names = [chance.choice((name, name, f" {name}", "", None)) for name in ("Иванов", "Иван", "Иванович")]
         clients.append((f"c{n}", *names, None, passport, expiry(), phone, *version(n)))
     # A long chain that starts at a blacklisted passport and alternates between passports and phones.
-    clients += [(f"я{n}", "Цепь", None, None, None, f"p{99 + (n + 1) // 2}", None, f"g{n // 2}", *CURRENT) for n in range(15)]
-    accounts = [(f"a{n}", expiry(), chance.choice([f"c{n % 40}"] * 15 + [None, "gone"]) if n else "c0", *version(n)) for n in range(50)]
-    cards = [(card, chance.choice([f"a{n % 50}"] * 15 + [None, "gone"]) if n else "a0", *version(n)) for n, card in enumerate(_CARDS)]
+    clients += [
+        (f"я{n}", "Цепь", None, None, None, f"p{99 + (n + 1) // 2}", None, f"g{n // 2}", *CURRENT) for n in range(15)
+    ]
+    accounts = [
+        (f"a{n}", expiry(), chance.choice([f"c{n % 40}"] * 15 + [None, "gone"]) if n else "c0", *version(n))
+        for n in range(50)
+    ]
+    cards = [
+        (card, chance.choice([f"a{n % 50}"] * 15 + [None, "gone"]) if n else "a0", *version(n))
+        for n, card in enumerate(_CARDS)
+    ]
     return {schemas.CLIENTS: clients, schemas.ACCOUNTS: accounts, schemas.CARDS: cards}
 
 
@@ -122,9 +143,19 @@ def _history(chance):
         starts = [datetime(2023, 12, 1), *sorted(datetime(2024, 1, 1) + offset for offset in offsets)]
         for start, successor in zip(starts, [*starts[1:], None]):
             sound_end = (successor - timedelta(seconds=1)).replace(microsecond=0) if successor else OPEN_END
-            damaged = (OPEN_END, None, successor, start - timedelta(seconds=1), start + timedelta(days=chance.randrange(20)))
+            damaged = (
+                OPEN_END,
+                None,
+                successor,
+                start - timedelta(seconds=1),
+                start + timedelta(days=chance.randrange(20)),
+            )
             end = sound_end if chance.random() < (0.55 if successor else 0.85) else chance.choice(damaged)
-            attributes = (chance.choice(("ATM", "POS", None)), chance.choice(_CITIES), chance.choice(("д. 1", "д. 2", None)))
+            attributes = (
+                chance.choice(("ATM", "POS", None)),
+                chance.choice(_CITIES),
+                chance.choice(("д. 1", "д. 2", None)),
+            )
             rows.append((terminal, *attributes, start, end, chance.choice([0] * 8 + [1, None])))
     return rows
 
@@ -133,16 +164,28 @@ def _ledger(chance):
     patterns = ("transactions_{}.txt", "terminals_{}_7.xlsx", "passport_blacklist_{}.xlsx", "Transactions_{}.txt")
     names = {chance.choice(patterns).format(f"{_some_day(chance):%d%m%Y}") for _ in range(40)}
     names |= {"transactions_31022024.txt", "terminals_01010000.xlsx", "transactions_.txt", "transactions_21022024.txt"}
-    return [(name, datetime(2024, 1, 2, 2, 0, 0, 5) + timedelta(hours=11 * chance.randrange(30))) for name in sorted(names)]
+    return [
+        (name, datetime(2024, 1, 2, 2, 0, 0, 5) + timedelta(hours=11 * chance.randrange(30))) for name in sorted(names)
+    ]
 
 
 def _transaction_files(chance):
     def line(number, **changes):
         time = f"{_some_day(chance)} {chance.randrange(24):02}:30:00"
-        values = (str(number), time, chance.choice(_CARDS[:12]), "PAYMENT", "12,50", "SUCCESS", chance.choice(_TERMINALS))
+        values = (
+            str(number),
+            time,
+            chance.choice(_CARDS[:12]),
+            "PAYMENT",
+            "12,50",
+            "SUCCESS",
+            chance.choice(_TERMINALS),
+        )
         return tuple((dict(zip(schemas.TRANSACTION_FIELDS, values)) | changes).values())
 
-    changes = [{name: value} for fields in (_BAD_FIELDS, _ODD_FIELDS) for name, values in fields.items() for value in values]
+    changes = [
+        {name: value} for fields in (_BAD_FIELDS, _ODD_FIELDS) for name, values in fields.items() for value in values
+    ]
     contents = [[line(20000 + n), line(30000 + n, **change)] for n, change in enumerate(changes)]
     # Corrected resends of faulty files, an id twice in one file, and files that compete for a few ids.
     contents += [[line(20000)], [line(20001)], [line(40000), line("040000")]]
@@ -153,7 +196,12 @@ def _transaction_files(chance):
 
 
 def _snapshots(chance):
-    faults = {2: ("T1", "ATM", None, None), 4: (None, "ATM", None, None), 5: ("X", "atm", None, None), 7: ("X", None, "я" * 129, None)}
+    faults = {
+        2: ("T1", "ATM", None, None),
+        4: (None, "ATM", None, None),
+        5: ("X", "atm", None, None),
+        7: ("X", None, "я" * 129, None),
+    }
     files = {}
     for n, day in enumerate([date(2024, 1, 5), *(date(2024, 2, 24) + timedelta(days=n) for n in range(11))]):
         rows = [
@@ -181,14 +229,18 @@ def _landing_files(chance, lines, listings, lists):
     files = {}
     for (_, name), rows in lines.items():
         order = chance.sample(range(8), 8)
-        header, *shuffled = ([[*row, 'note; "x"'][place] for place in order] for row in [schemas.TRANSACTION_FIELDS, *rows])
+        header, *shuffled = (
+            [[*row, 'note; "x"'][place] for place in order] for row in [schemas.TRANSACTION_FIELDS, *rows]
+        )
         content = text_file(shuffled, header, chance.choice(("\n", "\r\n", "\n\n")), quote_all=chance.random() < 0.3)
         files[name] = chance.choice((b"", b"\xef\xbb\xbf")) + content
     for (_, name), rows in listings.items():
         files[name] = workbook([row[::-1] for row in [schemas.TERMINAL_FIELDS, *rows]], chance.random() < 0.5)
     for (_, name), rows in lists.items():
         epoch = chance.choice((date(1899, 12, 30), date(1904, 1, 1)))
-        cells = [(day and chance.choice((str(day), (day - epoch).days + 0.75)), "note", passport) for passport, day in rows]
+        cells = [
+            (day and chance.choice((str(day), (day - epoch).days + 0.75)), "note", passport) for passport, day in rows
+        ]
         files[name] = workbook([("date", "reason", "passport"), *cells], chance.random() < 0.5, epoch.year == 1904)
 
     def sound(number):

@@ -43,7 +43,9 @@ def raw_workbook(sheet_rows, shared_items="", counts_from_1904=False):
     """The first sheet is stored second, behind a sheet of notes."""
 
     def links(*targets):
-        items = (f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{_PACKAGE}">{"".join(items)}</Relationships>'
 
     def sheet(rows):

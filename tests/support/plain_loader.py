@@ -15,7 +15,11 @@ from cardwarden import schemas
 from cardwarden.functions.times import OPEN_END
 from tests.support.tables import read_extract
 
-_PATTERNS = {"transactions": r"transactions_(.*)\.txt", "terminals": r"terminals_(.*)\.xlsx", "blacklist": r"passport_blacklist_(.*)\.xlsx"}
+_PATTERNS = {
+    "transactions": r"transactions_(.*)\.txt",
+    "terminals": r"terminals_(.*)\.xlsx",
+    "blacklist": r"passport_blacklist_(.*)\.xlsx",
+}
 
 
 class Rejected(ValueError):
@@ -43,7 +47,9 @@ def read_file(feed, content):
     if feed == "transactions":
         header, *lines = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig")), delimiter=";"))
         require(set(header) >= set(schemas.TRANSACTION_FIELDS) and all(len(line) <= len(header) for line in lines))
-        return [tuple(dict(zip(header, line)).get(name) or None for name in schemas.TRANSACTION_FIELDS) for line in lines]
+        return [
+            tuple(dict(zip(header, line)).get(name) or None for name in schemas.TRANSACTION_FIELDS) for line in lines
+        ]
     epoch, (header, *rows) = _sheet(content)
     wanted = schemas.TERMINAL_FIELDS if feed == "terminals" else ("passport", "date")
     letters = {name: letter for letter, name in header.items()}
@@ -75,7 +81,9 @@ def _sheet(content):
         archive = ZipFile(io.BytesIO(content))
     except BadZipFile as error:
         raise Rejected from error
-    book, links, strings = (archive.read(f"xl/{name}").decode() for name in ("workbook.xml", "_rels/workbook.xml.rels", "sharedStrings.xml"))
+    book, links, strings = (
+        archive.read(f"xl/{name}").decode() for name in ("workbook.xml", "_rels/workbook.xml.rels", "sharedStrings.xml")
+    )
     link = re.search('r:id="(.*?)"', book)[1]
     sheet = archive.read("xl/" + re.search(f'Id="{link}"[^>]*(worksheets/.*?)"', links)[1]).decode()
     shared = re.findall("<si>(.*?)</si>", strings, re.DOTALL)

@@ -4,13 +4,26 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, Row
+
+
+def checks_plan(*names, on=("awkward_dir", "sample_dir")):
+    """Run a test for each plan and folder fixture; it can ask for ``plan``, ``data_dir`` and ``result``."""
+    return pytest.mark.parametrize(("plan", "folder"), [(name, folder) for folder in on for name in names])
+
+
+def as_rows(table):
+    return [Row(**row) for row in table.to_pylist()]
 
 
 def bag(rows):
-    """Count rows, given as a DataFrame, tuples or dicts. Floats are cut to ten significant digits."""
+    """Count rows, given as a DataFrame, an Arrow table, tuples or dicts. Floats are cut to ten significant digits."""
     if isinstance(rows, DataFrame):
-        rows = rows.toArrow().to_pylist()
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        rows = zip(*(column.to_pylist() for column in rows.columns))
     values = (row.values() if isinstance(row, dict) else row for row in rows)
     return Counter(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in values)
 

@@ -16,7 +16,9 @@ CLAIMS = {
 
 
 def pairs(spark, keys_by_batch):
-    return frame(spark, "batch int, key int", [(batch, key) for batch, keys in enumerate(keys_by_batch) for key in keys])
+    return frame(
+        spark, "batch int, key int", [(batch, key) for batch, keys in enumerate(keys_by_batch) for key in keys]
+    )
 
 
 @pytest.mark.parametrize("shape", CLAIMS)

@@ -19,7 +19,9 @@ def test_two_daily_runs(spark, tmp_path, capsys):
         CARDS: [("card", "a", *CURRENT)],
     }
     first_day = {
-        "transactions_29022024.txt": text_file((str(n), f"2024-02-29 10:{n}0:00", "card", "PAYMENT", "1,5", "SUCCESS", f"T{n}") for n in (1, 2)),
+        "transactions_29022024.txt": text_file(
+            (str(n), f"2024-02-29 10:{n}0:00", "card", "PAYMENT", "1,5", "SUCCESS", f"T{n}") for n in (1, 2)
+        ),
         "terminals_29022024.xlsx": workbook([TERMINAL_FIELDS, ("T1", "ATM", "Тверь"), ("T2", "POS", "Омск")]),
     }
     second_day = {
@@ -28,14 +30,19 @@ def test_two_daily_runs(spark, tmp_path, capsys):
     }
     warehouse, seed = f"--warehouse={tmp_path}/warehouse", f"--seed={write_extracts(tmp_path, tables)}"
 
-    main(["daily", warehouse, seed, "--landing", write_files(tmp_path / "in", first_day), "--run-time=2024-03-01T02:00"])
+    main(
+        ["daily", warehouse, seed, "--landing", write_files(tmp_path / "in", first_day), "--run-time=2024-03-01T02:00"]
+    )
     assert "2 files loaded, 0 rejected, 1 new hits" in capsys.readouterr().out
     main(["daily", warehouse, "--landing", write_files(tmp_path / "in", second_day), "--run-time=2024-03-02T02:00"])
     assert "1 files loaded, 1 rejected, 2 new hits" in capsys.readouterr().out
 
     main(["table", "fraud_report", warehouse, f"--output={tmp_path}/report"])
     report = spark.read.parquet(f"{tmp_path}/report").selectExpr("event_code", "minute(event_dt)", "fio", "report_dt")
-    expected = [(code, minute, "Иванов Иван", datetime(2024, 3, day, 2)) for code, minute, day in [(4, 20, 1), (1, 10, 2), (1, 20, 2)]]
+    expected = [
+        (code, minute, "Иванов Иван", datetime(2024, 3, day, 2))
+        for code, minute, day in [(4, 20, 1), (1, 10, 2), (1, 20, 2)]
+    ]
     assert_same_rows(report, expected)
 
     main(["status", warehouse])

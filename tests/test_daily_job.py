@@ -4,11 +4,11 @@ from collections import Counter
 from functools import cache
 from tempfile import TemporaryDirectory
 
-from cardwarden.plans import daily, daily_sql, rules_sql, streams
+from cardwarden.plans import daily_sql, rules_sql
 from cardwarden.plans.setting import LOAD_RUN
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, LEDGER, TERMINALS, TRANSACTIONS
 from tests.support.plain_loader import PlainWarehouse
-from tests.support.results import assert_same_rows, run_sql
+from tests.support.results import as_rows, assert_same_rows, checks_plan, run_sql
 from tests.support.tables import read_extract, write_extracts
 
 
@@ -22,46 +22,66 @@ def seeded_loaded_and_reported(data_dir):
     seeded = run_sql(data_dir, daily_sql.SEED_DIMENSIONS)
     plain = PlainWarehouse(data_dir, {row["key_value"] for row in seeded if row["table_name"] == "cards"})
     tables = {table: read_extract(data_dir, table) for table in (CLIENTS, ACCOUNTS, CARDS)}
-    tables |= {TRANSACTIONS: plain.stored + plain.appended, TERMINALS: plain.history, BLACKLIST: plain.blacklist.items()}
+    tables |= {
+        TRANSACTIONS: plain.stored + plain.appended,
+        TERMINALS: plain.history,
+        BLACKLIST: plain.blacklist.items(),
+    }
     with TemporaryDirectory() as folder:
         return plain, run_sql(write_extracts(folder, tables), rules_sql.UNION_RULE_HITS)
 
 
-def test_transaction_files(spark, data_dir):
-    assert_same_rows(daily.load_transaction_files(spark, data_dir), loaded(data_dir).appended)
+@checks_plan("load_transaction_files")
+def test_transaction_files(data_dir, result):
+    assert_same_rows(result, loaded(data_dir).appended)
 
 
-def test_streamed_transaction_files(spark, data_dir):
-    assert_same_rows(streams.stream_transaction_files(spark, data_dir), loaded(data_dir).appended)
+@checks_plan("stream_transaction_files")
+def test_streamed_transaction_files(data_dir, result):
+    assert_same_rows(result, loaded(data_dir).appended)
 
 
-def test_terminal_workbooks(spark, data_dir):
-    history = [row | {"effective_to": row["effective_to"] and str(row["effective_to"])[:19]} for row in loaded(data_dir).history]
-    assert_same_rows(daily.load_terminal_workbooks(spark, data_dir), history)
+@checks_plan("load_terminal_workbooks")
+def test_terminal_workbooks(data_dir, result):
+    history = [
+        row | {"effective_to": row["effective_to"] and str(row["effective_to"])[:19]}
+        for row in loaded(data_dir).history
+    ]
+    assert_same_rows(result, history)
 
 
-def test_blacklist_workbooks(spark, data_dir):
-    assert_same_rows(daily.load_blacklist_workbooks(spark, data_dir), loaded(data_dir).blacklist.items())
+@checks_plan("load_blacklist_workbooks")
+def test_blacklist_workbooks(data_dir, result):
+    assert_same_rows(result, loaded(data_dir).blacklist.items())
 
 
-def test_what_became_of_each_file(spark, awkward_dir):
-    assert_same_rows(daily.process_landing_folder(spark, awkward_dir), loaded(awkward_dir).outcomes)
+@checks_plan("process_landing_folder", on=["awkward_dir"])
+def test_what_became_of_each_file(data_dir, result):
+    assert_same_rows(result, loaded(data_dir).outcomes)
 
 
-def test_rejected_files_have_reasons(spark, sample_dir):
-    rejected = daily.rejected_feed_files(spark, sample_dir).collect()
-    assert_same_rows((row[:3] for row in rejected), (row[:3] for row in loaded(sample_dir).outcomes if row[3] == "rejected"))
+@checks_plan("rejected_feed_files", on=["sample_dir"])
+def test_rejected_files_have_reasons(data_dir, result):
+    rejected = as_rows(result)
+    assert_same_rows(
+        (row[:3] for row in rejected), (row[:3] for row in loaded(data_dir).outcomes if row[3] == "rejected")
+    )
     assert {row.reason for row in rejected} >= {"unreadable", "type", "repeat", "stored"}
 
 
-def test_report_of_the_daily_run(spark, data_dir):
+@checks_plan("warehouse_daily_run")
+def test_report_of_the_daily_run(data_dir, result):
     _, hits = seeded_loaded_and_reported(data_dir)
-    assert_same_rows(daily.warehouse_daily_run(spark, data_dir), [(*hit.values(), LOAD_RUN) for hit in hits])
+    assert_same_rows(result, [(*hit.values(), LOAD_RUN) for hit in hits])
 
 
-def test_three_crashes_leave_the_tables_of_an_unbroken_run(spark, sample_dir):
-    plain, hits = seeded_loaded_and_reported(sample_dir)
-    ledger = [row["run_ts"] for row in read_extract(sample_dir, LEDGER)] + [LOAD_RUN for row in plain.outcomes if row[3] == "loaded"]
+@checks_plan("resume_daily_run", on=["sample_dir"])
+def test_three_crashes_leave_the_tables_of_an_unbroken_run(data_dir, result):
+    plain, hits = seeded_loaded_and_reported(data_dir)
+    ledger = (
+        [row["run_ts"] for row in read_extract(data_dir, LEDGER)]
+        + [LOAD_RUN for row in plain.outcomes if row[3] == "loaded"]
+    )
     days = {
         "transactions": [row["feed_date"] for row in plain.stored] + [row[-1] for row in plain.appended],
         "terminals": [row["effective_from"].date() for row in plain.history],
@@ -70,4 +90,4 @@ def test_three_crashes_leave_the_tables_of_an_unbroken_run(spark, sample_dir):
         "ledger": [time.date() for time in ledger],
     }
     expected = [(table, day, count) for table, values in days.items() for day, count in Counter(values).items()]
-    assert_same_rows(daily.resume_daily_run(spark, sample_dir), expected)
+    assert_same_rows(result, expected)

@@ -18,7 +18,12 @@ CONVERSIONS = {
         ["9223372036854775808", "+1", " 1", "1\n", "1.0", "١", "-"],
     ),
     parsing.parse_amount: (
-        {"1046,405": Decimal("1046.41"), "-0.005": Decimal("-0.01"), "5": 5, "99999999999999,9949": Decimal("99999999999999.99")},
+        {
+            "1046,405": Decimal("1046.41"),
+            "-0.005": Decimal("-0.01"),
+            "5": 5,
+            "99999999999999,9949": Decimal("99999999999999.99"),
+        },
         ["99999999999999,995", "1,", ",5", "1e3", "1 250,00", "1,2,3", "NaN"],
     ),
     parsing.parse_timestamp: (
@@ -57,7 +62,9 @@ def test_gap_fields_wrap_around_and_ignore_clock_changes(spark):
     start = SKIPPED_TIME - timedelta(hours=1)
     pairs = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(start, start + timedelta(seconds=s)) for s in cases])
     gap = times.gap("a", "b")
-    assert_same_rows(pairs.select(times.whole_seconds(gap), times.hour_part(gap), times.minute_part(gap)), cases.values())
+    assert_same_rows(
+        pairs.select(times.whole_seconds(gap), times.hour_part(gap), times.minute_part(gap)), cases.values()
+    )
 
 
 def test_closing_time_is_a_whole_second_before(spark):
@@ -68,7 +75,11 @@ def test_closing_time_is_a_whole_second_before(spark):
 
 
 def test_full_name_skips_nulls_but_not_empty_text(spark):
-    names = frame(spark, "last_name string, first_name string, patronymic string", [("А", None, "В"), ("А", "", " В"), (None,) * 3])
+    names = frame(
+        spark,
+        "last_name string, first_name string, patronymic string",
+        [("А", None, "В"), ("А", "", " В"), (None,) * 3],
+    )
     assert_same_rows(names.select(banking.full_name()), [("А В",), ("А   В",), ("",)])
 
 

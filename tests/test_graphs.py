@@ -4,12 +4,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from cardwarden.fraud.networks import fraud_rings
+from cardwarden.fraud.rings import fraud_rings
 from cardwarden.operators.graphs import connected_components, nearest_sources, two_sided_pagerank
-from cardwarden.plans.networks import card_terminal_risk, fraud_ring_communities
 from cardwarden.plans.shared_sql import HITS, OWNED
 from cardwarden.schemas import TRANSACTIONS
-from tests.support.results import assert_same_rows, run_sql
+from tests.support.results import as_rows, assert_same_rows, checks_plan, run_sql
 from tests.support.tables import frame
 
 
@@ -25,7 +24,11 @@ def plain_search(edges, sources):
     neighbours, found, frontier = neighbours_of(edges), {}, {node: (0, node) for node in sources}
     while frontier:
         found |= frontier
-        steps = [((distance + 1, source), other) for node, (distance, source) in frontier.items() for other in neighbours[node]]
+        steps = [
+            ((distance + 1, source), other)
+            for node, (distance, source) in frontier.items()
+            for other in neighbours[node]
+        ]
         frontier = {node: label for label, node in sorted(steps, reverse=True) if node not in found}
     return found
 
@@ -35,13 +38,24 @@ def plain_pagerank(edges, sources, iterations):
     sources = sources & neighbours.keys()
     ranks = start = {node: 1 / len(sources) if node in sources else 0 for node in neighbours}
     for _ in range(iterations):
-        ranks = {node: 0.15 * start[node] + 0.85 * sum(ranks[n] / len(neighbours[n]) for n in near) for node, near in neighbours.items()}
+        ranks = {
+            node: 0.15 * start[node] + 0.85 * sum(ranks[n] / len(neighbours[n]) for n in near)
+            for node, near in neighbours.items()
+        }
     return ranks
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1200)), (400, 401), (401, 402), (402, 400), (401, 400), (500, 500)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((1000, n) for n in range(1001, 1200)),
+        (400, 401),
+        (401, 402),
+        (402, 400),
+        (401, 400),
+        (500, 500),
+    ]
     members = defaultdict(set)
     for node, component in connected_components(frame(spark, "src int, dst int", edges)).collect():
         members[component].add(node)
@@ -52,23 +66,28 @@ def test_search_runs_any_distance_and_prefers_the_smallest_source(spark):
     chance = random.Random(2)
     edges = [(n, n + 1) for n in range(32)] + [(chance.randrange(50, 90), chance.randrange(50, 90)) for _ in range(45)]
     sources = [0, 32, 50, 51, 52, 999]
-    found = nearest_sources(frame(spark, "src int, dst int", edges), frame(spark, "node int, source int", zip(sources, sources)))
+    found = nearest_sources(
+        frame(spark, "src int, dst int", edges), frame(spark, "node int, source int", zip(sources, sources))
+    )
     assert_same_rows(found, [(node, *label) for node, label in plain_search(edges, sources).items()])
 
 
 @pytest.mark.parametrize(("iterations", "sources"), [(1, [1]), (3, [1, 2, 77]), (2, [])])
 def test_pagerank_keeps_equally_named_nodes_of_the_two_sides_apart(spark, iterations, sources):
     edges = [(1, 1), (1, 1), (1, 2), (2, 2), (3, 2), (4, 5)]
-    ranks = two_sided_pagerank(frame(spark, "src int, dst int", edges), frame(spark, "node int", zip(sources)), 0.85, iterations)
+    ranks = two_sided_pagerank(
+        frame(spark, "src int, dst int", edges), frame(spark, "node int", zip(sources)), 0.85, iterations
+    )
     expected = plain_pagerank([(("src", a), ("dst", b)) for a, b in edges], {("src", n) for n in sources}, iterations)
     assert {(side, node): rank for side, node, rank in ranks.collect()} == pytest.approx(expected)
 
 
-def test_risk_spreads_from_the_cards_of_blacklisted_clients(spark, awkward_dir):
-    uses = run_sql(awkward_dir, "select card_num, terminal from card_transactions where card_num || terminal is not null")
-    listed = run_sql(awkward_dir, f"with {OWNED} select card_num from owned join passport_blacklist using (passport_num)")
+@checks_plan("card_terminal_risk", on=["awkward_dir"])
+def test_risk_spreads_from_the_cards_of_blacklisted_clients(data_dir, result):
+    uses = run_sql(data_dir, "select card_num, terminal from card_transactions where card_num || terminal is not null")
+    listed = run_sql(data_dir, f"with {OWNED} select card_num from owned join passport_blacklist using (passport_num)")
     edges = [(("card", use["card_num"]), ("terminal", use["terminal"])) for use in uses]
-    risks = {(kind, node): risk for kind, node, risk in card_terminal_risk(spark, awkward_dir).collect()}
+    risks = {(kind, node): risk for kind, node, risk in as_rows(result)}
     assert risks == pytest.approx(plain_pagerank(edges, {("card", row["card_num"]) for row in listed}, 20), rel=1e-9)
     assert sum(risks.values()) == pytest.approx(1)
 
@@ -78,7 +97,10 @@ def test_rings_are_found_but_not_through_a_crowded_till_or_a_pooled_card(spark):
     crew = [(card, f"atm{day}", start + (1440 * day + n) * minute) for day in range(3) for n, card in enumerate("abc")]
     crowd = [("pool" if n % 2 else f"s{n // 2 % 30}", "till", start + 10 * n * minute) for n in range(1440)]
     unflagged = [("clean", terminal, time + minute / 2) for _, terminal, time in crew]
-    uses = [dict(trans_id=n, card_num=card, terminal=terminal, trans_date=time) for n, (card, terminal, time) in enumerate(crew + crowd + unflagged)]
+    uses = [
+        dict(trans_id=n, card_num=card, terminal=terminal, trans_date=time)
+        for n, (card, terminal, time) in enumerate(crew + crowd + unflagged)
+    ]
     cards = {use["card_num"] for use in uses} | {"d", "second"}
     owners = [(card, "s1" if card == "second" else card, None, "shared" if card in "cd" else "") for card in cards]
 
@@ -87,12 +109,17 @@ def test_rings_are_found_but_not_through_a_crowded_till_or_a_pooled_card(spark):
         frame(spark, TRANSACTIONS, uses),
         frame(spark, "card_num string, client_id string, passport_num string, phone string", owners),
     )
-    assert_same_rows(rings, [("a", card, card, 1, companions, 4, 4, 4) for card, companions in zip("abcd", (1, 2, 1, 0))])
+    assert_same_rows(
+        rings, [("a", card, card, 1, companions, 4, 4, 4) for card, companions in zip("abcd", (1, 2, 1, 0))]
+    )
 
 
-def test_rings_hold_flagged_cards_and_never_part_a_shared_passport(spark, awkward_dir):
-    flagged = run_sql(awkward_dir, f"with {HITS} select card_num, client_id, passport, count(*) as hits from hits group by all")
-    members = {row.card_num: row for row in fraud_ring_communities(spark, awkward_dir).collect()}
+@checks_plan("fraud_ring_communities", on=["awkward_dir"])
+def test_rings_hold_flagged_cards_and_never_part_a_shared_passport(data_dir, result):
+    flagged = run_sql(
+        data_dir, f"with {HITS} select card_num, client_id, passport, count(*) as hits from hits group by all"
+    )
+    members = {row.card_num: row for row in as_rows(result)}
     assert {(card, row.hits) for card, row in members.items()} <= {(row["card_num"], row["hits"]) for row in flagged}
     sharing = [row for row in flagged if row["passport"] == "p1"]
     assert len({row["client_id"] for row in sharing}) > 1

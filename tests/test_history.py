@@ -21,7 +21,11 @@ def versioned(spark, merge, addresses):
     """The history of one key whose daily snapshots list these addresses."""
     listings = [("T", address, day) for address, day in zip(addresses, DAYS) if address is not ABSENT]
     snapshots = frame(spark, "id string, address string, snapshot_time timestamp_ntz", listings)
-    empty = frame(spark, "id string, address string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg int", [])
+    empty = frame(
+        spark,
+        "id string, address string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg int",
+        [],
+    )
     return merge.apply(empty, snapshots, DAYS[: len(addresses)])
 
 
@@ -46,7 +50,9 @@ def test_a_listing_is_compared_with_the_stored_value_across_an_ignored_null(spar
 
 def test_options_see_nulls_and_close_tombstones(spark):
     history = versioned(spark, replace(MERGE, null_safe=True, close_tombstones=True), ["A", None, ABSENT, None])
-    assert_same_rows(history, [version("A", 0, 1), version(None, 1, 2), version(None, 2, 3, deleted=1), version(None, 3)])
+    assert_same_rows(
+        history, [version("A", 0, 1), version(None, 1, 2), version(None, 2, 3, deleted=1), version(None, 3)]
+    )
 
 
 def test_a_repaired_history_is_sound_and_stays_as_it_is(spark, awkward_dir):

@@ -31,7 +31,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(0, 60_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 20 == 0, F.col("id") % 997).otherwise(1))
+    rows = spark.range(0, 60_000, numPartitions=6).withColumn(
+        "key", F.when(F.col("id") % 20 == 0, F.col("id") % 997).otherwise(1)
+    )
     dimension = spark.range(3000).groupBy((F.col("id") % 997).alias("key")).count()
     totals = lookup(rows, dimension, "key", how).groupBy("key").agg(F.sum("id"))
     assert sum(total for _, total in totals.collect()) == sum(range(60_000))
@@ -58,15 +60,31 @@ def test_as_of_join_picks_the_latest_starting_live_version(spark, many_versions)
         return None if tick is None else datetime(2024, 1, 1) + timedelta(hours=tick // 3, microseconds=tick % 3)
 
     versions = [
-        (key, at(start), at(chance.choice([start + chance.randrange(-1, 5), start + chance.randrange(40), None])), chance.choice([0, 0, 0, 1, None]))
+        (
+            key,
+            at(start),
+            at(chance.choice([start + chance.randrange(-1, 5), start + chance.randrange(40), None])),
+            chance.choice([0, 0, 0, 1, None]),
+        )
         for key in "abcde"
         for start in chance.sample(range(100), 25)
     ]
     probes = [(key, at(tick)) for key in [*"abcdez", None] for tick in [*range(-3, 150), None]]
     expected = [
-        (key, time, max((s for k, s, e, deleted in versions if k == key and deleted == 0 and e and time and s <= time <= e), default=None))
+        (
+            key,
+            time,
+            max(
+                (s for k, s, e, deleted in versions if k == key and deleted == 0 and e and time and s <= time <= e),
+                default=None,
+            ),
+        )
         for key, time in probes
     ]
-    history = frame(spark, "key string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg int", versions)
-    joined = join_as_of(frame(spark, "key string, time timestamp_ntz", probes), history, "key", "time", many_versions=many_versions)
+    history = frame(
+        spark, "key string, effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg int", versions
+    )
+    joined = join_as_of(
+        frame(spark, "key string, time timestamp_ntz", probes), history, "key", "time", many_versions=many_versions
+    )
     assert_same_rows(joined.select("key", "time", "effective_from"), expected)

@@ -1,7 +1,6 @@
 """The learned models: held-out accuracy on the sample bank, and sound behaviour on odd rows."""
 
 import json
-import math
 from dataclasses import replace
 from datetime import datetime
 
@@ -20,7 +19,7 @@ from cardwarden.plans.shared_sql import OWNED
 from cardwarden.schemas import FRAUD_LABELS
 from cardwarden.scratch import materialize
 from cardwarden.sources.extracts import Extracts
-from tests.support.results import assert_same_rows, run_sql
+from tests.support.results import assert_same_rows, checks_plan, run_sql
 from tests.support.tables import frame
 
 
@@ -32,8 +31,10 @@ def area_under_roc(scores, is_fraud):
 
 def with_truth(scores, data_dir, scored):
     """Join scores to the transactions that meet ``scored``, which they must cover exactly."""
-    truth = pd.DataFrame(run_sql(data_dir, f"select * from card_transactions left join fraud_labels using (trans_id) where {scored}"))
-    scores = scores.toArrow().to_pandas()
+    truth = pd.DataFrame(
+        run_sql(data_dir, f"select * from card_transactions left join fraud_labels using (trans_id) where {scored}")
+    )
+    scores = scores.to_pandas()
     assert sorted(scores.trans_id) == sorted(truth.trans_id)
     assert np.isfinite(scores.score).all()
     return truth.merge(scores)
@@ -49,8 +50,9 @@ def awkward_features(awkward_bank):
     return materialize(transaction_features(awkward_bank))
 
 
-def test_fraud_scores_separate_held_out_verdicts_better_than_amounts(spark, sample_dir):
-    rows = with_truth(scoring.fraud_score_model(spark, sample_dir), sample_dir, f"trans_date >= '{TRAINING_ENDS}'")
+@checks_plan("fraud_score_model", on=["sample_dir"])
+def test_fraud_scores_separate_held_out_verdicts_better_than_amounts(data_dir, result):
+    rows = with_truth(result, data_dir, f"trans_date >= '{TRAINING_ENDS}'")
     assert rows.score.between(0, 1).all()
     assert area_under_roc(rows.score, rows.is_fraud) > max(0.9, area_under_roc(rows.amt, rows.is_fraud))
 
@@ -79,25 +81,26 @@ def test_one_class_of_verdicts_gives_equal_scores(awkward_features, tmp_path):
     assert scores.select("score").distinct().count() == 1
 
 
-def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir):
-    scores = scoring.transaction_anomaly_scores(spark, sample_dir)
-    rows = with_truth(scores, sample_dir, "card_num is not null and trans_date is not null")
+@checks_plan("transaction_anomaly_scores", on=["sample_dir"])
+def test_anomaly_scores_find_fraud_without_labels(data_dir, result):
+    rows = with_truth(result, data_dir, "card_num is not null and trans_date is not null")
     assert area_under_roc(rows.score, rows.is_fraud) > 0.85
 
 
 def test_anomaly_scores_cover_odd_rows_and_repeat(spark, awkward_dir):
     first, second = (scoring.transaction_anomaly_scores(spark, awkward_dir) for _ in range(2))
-    with_truth(first, awkward_dir, "card_num is not null and trans_date is not null")
+    with_truth(first.toArrow(), awkward_dir, "card_num is not null and trans_date is not null")
     assert sorted(first.collect()) == sorted(second.collect())
 
 
-def test_segments_are_tight_groups_of_exact_habits(spark, data_dir):
+@checks_plan("client_segments")
+def test_segments_are_tight_groups_of_exact_habits(data_dir, result):
     exact = f"""with {OWNED}
         select client_id, ln(count(*)), coalesce(avg(ln(1 + abs(amt::double))), 0),
             count(*) filter (oper_type = 'WITHDRAW') / count(*), count(*) filter (hour(trans_date) < 6) / count(*)
         from owned group by client_id order by client_id"""
     expected = pd.DataFrame(run_sql(data_dir, exact)).set_index("client_id")
-    clients = scoring.client_segments(spark, data_dir).toArrow().to_pandas().set_index("client_id").sort_index()
+    clients = result.to_pandas().set_index("client_id").sort_index()
     habits = clients[list(segments.HABITS)]
     assert list(habits.index) == list(expected.index)
     np.testing.assert_allclose(habits, expected, rtol=1e-12)
@@ -117,11 +120,14 @@ def test_a_planted_rule_is_discovered_and_a_known_one_is_not(spark):
     rows = [(n, datetime(2024, 1 + n % 5, 1), n % 2, n % 3, n % 7) for n in range(2100)]
     features = frame(spark, "trans_id bigint, trans_date timestamp_ntz, a int, b int, c int", rows)
     labels = features.selectExpr("trans_id", "int(a = 0 and b = 0 or c = 0) as is_fraud")
-    rules = rule_mining.discover_rules(features, features.where("c = 0"), labels, datetime(2024, 4, 1), ["a = 0", "b = 0", "c = 0", "c < 6"])
+    rules = rule_mining.discover_rules(
+        features, features.where("c = 0"), labels, datetime(2024, 4, 1), ["a = 0", "b = 0", "c = 0", "c < 6"]
+    )
     assert_same_rows(rules, [(1, "a = 0 and b = 0", 300, 180, 180, 120, 120, 1, 1, 1)])
 
 
-def test_discovered_rules_hold_up_on_later_verdicts(spark, sample_dir):
-    rules = scoring.discover_fraud_rules(spark, sample_dir).toArrow().to_pandas()
+@checks_plan("discover_fraud_rules", on=["sample_dir"])
+def test_discovered_rules_hold_up_on_later_verdicts(result):
+    rules = result.to_pandas()
     assert rules.holdout_frauds.sum() / rules.holdout_verdicts.sum() > 0.7
     assert rules.holdout_recall.sum() > 0.6

@@ -1,34 +1,12 @@
 """Every plan that has a DuckDB statement returns exactly that statement's columns and rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from cardwarden.plans.catalog import PLANS, sql_statement
-from tests.support.results import assert_same_rows, run_sql
-
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """Start the selected plans ahead of their tests, a few at a time: on small data they mostly wait."""
-
-    def run(name, data_dir):
-        return PLANS[name](spark, data_dir).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+from tests.support.results import assert_same_rows, checks_plan, run_sql
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if sql_statement(name)])
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-def test_plan_equals_its_statement(request, results, name, folder):
-    expected = run_sql(request.getfixturevalue(folder), sql_statement(name))
-    actual = results[name, folder].result()
+@checks_plan(*filter(sql_statement, PLANS))
+def test_plan_equals_its_statement(plan, data_dir, result):
+    expected = run_sql(data_dir, sql_statement(plan))
     assert expected, "an empty result would prove nothing"
-    assert actual.column_names == list(expected[0])
-    assert_same_rows(actual.to_pylist(), expected)
+    assert result.column_names == list(expected[0])
+    assert_same_rows(result, expected)

@@ -65,12 +65,21 @@ def hits(spark):
 
     uses = [(time, f"{name}/{card}", *rest) for name, (rows, *_) in CASES.items() for time, card, *rest in rows]
     tables = {
-        CLIENTS: [(name, "Иванов", None, None, None, name, deadline("passport", name), None, *CURRENT) for name in CASES],
-        ACCOUNTS: [(f"{name}/{n}", day, name, *CURRENT) for name in CASES for n, day in ((1, deadline("account", name)), (2, None))],
+        CLIENTS: [
+            (name, "Иванов", None, None, None, name, deadline("passport", name), None, *CURRENT) for name in CASES
+        ],
+        ACCOUNTS: [
+            (f"{name}/{n}", day, name, *CURRENT)
+            for name in CASES
+            for n, day in ((1, deadline("account", name)), (2, None))
+        ],
         CARDS: [(f"{name}/{n}", f"{name}/{n}", *CURRENT) for name in CASES for n in (1, 2)],
         BLACKLIST: [(name, deadline("blacklisted", name)) for name in CASES],
         TERMINALS: [
-            *((key, "ATM", city, None, *CURRENT) for key, city in (("tver", "Тверь"), ("omsk", "Омск"), ("null", None))),
+            *(
+                (key, "ATM", city, None, *CURRENT)
+                for key, city in (("tver", "Тверь"), ("omsk", "Омск"), ("null", None))
+            ),
             ("gone", "ATM", "Орёл", None, MIDNIGHT, OPEN_END, 1),
         ],
         TRANSACTIONS: [(n, *row, DEADLINE) for n, row in enumerate(uses)],

@@ -18,7 +18,10 @@ def whole_key():
 
 def events(spark, count):
     chance = random.Random(count)
-    rows = [(chance.choice(["hot"] * 6 + ["a", "b", "", None]), chance.randrange(5), n, chance.choice([n, None])) for n in range(count)]
+    rows = [
+        (chance.choice(["hot"] * 6 + ["a", "b", "", None]), chance.randrange(5), n, chance.choice([n, None]))
+        for n in range(count)
+    ]
     return frame(spark, "key string, time int, id int, value int", rows)
 
 

@@ -5,12 +5,12 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from cardwarden.analytics.sketches import amount_quantiles
-from cardwarden.plans import activity
 from cardwarden.plans.shared_sql import IN_SERVICE
-from tests.support.results import assert_same_rows, run_sql
+from tests.support.results import as_rows, assert_same_rows, checks_plan, run_sql
 
 
-def test_distinct_cards_are_within_three_percent(spark, data_dir):
+@checks_plan("approx_active_cards")
+def test_distinct_cards_are_within_three_percent(data_dir, result):
     exact = run_sql(
         data_dir,
         f"""with {IN_SERVICE},
@@ -22,7 +22,7 @@ def test_distinct_cards_are_within_three_percent(spark, data_dir):
         select *, (select count(distinct card_num) from uses u
             where u.city is not distinct from d.city and d.day - u.day between 0 and 6) as weekly from days d""",
     )
-    estimates = {row[:2]: row for row in activity.approx_active_cards(spark, data_dir).collect()}
+    estimates = {row[:2]: row for row in as_rows(result)}
     assert len(estimates) == len(exact)
     for truth in exact:
         estimate = estimates[truth["city"], truth["day"]]
@@ -30,12 +30,14 @@ def test_distinct_cards_are_within_three_percent(spark, data_dir):
         assert estimate[3:] == pytest.approx((truth["cards"], truth["weekly"]), rel=0.03, abs=1)
 
 
-def test_quantiles_are_real_amounts_at_nearly_the_right_rank(spark, data_dir):
+@checks_plan("approx_amount_quantiles")
+def test_quantiles_are_real_amounts_at_nearly_the_right_rank(data_dir, result):
     groups = run_sql(
         data_dir,
-        "select oper_type, oper_result, list(amt order by amt) as amounts from card_transactions where amt is not null group by all",
+        """select oper_type, oper_result, list(amt order by amt) as amounts
+        from card_transactions where amt is not null group by all""",
     )
-    estimates = {row[:2]: row[2:] for row in activity.approx_amount_quantiles(spark, data_dir).collect()}
+    estimates = {row[:2]: row[2:] for row in as_rows(result)}
     assert len(estimates) == len(groups)
     for kind, result, amounts in (group.values() for group in groups):
         count, *values = estimates[kind, result]
@@ -46,14 +48,17 @@ def test_quantiles_are_real_amounts_at_nearly_the_right_rank(spark, data_dir):
 
 
 def test_quantiles_stay_accurate_once_the_sketch_has_to_compact(spark):
-    amounts = spark.range(0, 2_000_000, numPartitions=16).selectExpr("'' as oper_type", "'' as oper_result", "cast(id as decimal(16,2)) as amt")
+    amounts = spark.range(0, 2_000_000, numPartitions=16).selectExpr(
+        "'' as oper_type", "'' as oper_result", "cast(id as decimal(16,2)) as amt"
+    )
     estimate = amount_quantiles(amounts, {"median": 0.5, "top": 0.999}).first()
     assert (estimate.median, estimate.top) == pytest.approx((1_000_000, 1_998_000), abs=1000)
 
 
-def test_heavy_hitters_are_exactly_the_values_above_the_share(spark, data_dir):
+@checks_plan("approx_heavy_hitters")
+def test_heavy_hitters_are_exactly_the_values_above_the_share(data_dir, result):
     exact = """
         with keys as (unpivot (select card_num as card, terminal from card_transactions) on card, terminal)
         select name, value, count(*) as uses, sum(count(*)) over (partition by name) as total
         from keys group by name, value qualify uses > 0.002 * total"""
-    assert_same_rows(activity.approx_heavy_hitters(spark, data_dir), run_sql(data_dir, exact))
+    assert_same_rows(result, run_sql(data_dir, exact))

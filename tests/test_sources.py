@@ -6,14 +6,13 @@ import pytest
 
 from cardwarden.feeds import blacklist
 from cardwarden.feeds.delivery import data_rows
-from cardwarden.plans import landing
 from cardwarden.schemas import LANDING_FILES
 from cardwarden.sources.delimited import read_delimited
 from cardwarden.sources.landing import BLACKLIST_FILES, Feed, FeedFiles, list_files, restore_files
 from cardwarden.sources.workbooks import read_workbooks
 from tests.support import plain_loader
 from tests.support.files import raw_workbook, text_file, workbook, write_files
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, checks_plan
 from tests.support.tables import frame, read_extract
 
 ANY_FILE = Feed("any", "", "")
@@ -78,7 +77,10 @@ def test_cells_keep_their_places_and_characters(spark, tmp_path):
     files = {"shared": workbook(rows), "inline": workbook(rows, shared_strings=False), "formatted": formatted}
     cells = read_workbooks(FeedFiles(spark, write_files(tmp_path, files), ANY_FILE), ["a", "b"], allow_others=False)
     expected = [(name, *row) for name in ("shared", "inline") for row in [(None, " <&> "), ("12", None), ("я", None)]]
-    assert_same_rows(data_rows(cells).selectExpr("file_name", "a.text as a", "b.text as b"), [*expected, ("formatted", "bold", "x\r_x0041_")])
+    assert_same_rows(
+        data_rows(cells).selectExpr("file_name", "a.text as a", "b.text as b"),
+        [*expected, ("formatted", "bold", "x\r_x0041_")],
+    )
 
 
 def test_an_unreadable_workbook_gives_no_rows(spark, tmp_path):
@@ -96,7 +98,14 @@ def test_an_unreadable_workbook_gives_no_rows(spark, tmp_path):
 
 
 def test_blacklist_dates_come_from_date_cells_or_iso_text(spark, tmp_path):
-    rows = [("date", "note", "passport"), (43890, None, "a"), ("2024-03-01", None, "b"), ("43890", None, "c"), (None, "x", None), (None, None, "d")]
+    rows = [
+        ("date", "note", "passport"),
+        (43890, None, "a"),
+        ("2024-03-01", None, "b"),
+        ("43890", None, "c"),
+        (None, "x", None),
+        (None, None, "d"),
+    ]
     folder = write_files(tmp_path, {"passport_blacklist_1.xlsx": workbook(rows, counts_from_1904=True)})
     entries = data_rows(blacklist.scan(FeedFiles(spark, folder, BLACKLIST_FILES))).drop("file_name")
     day = date(2024, 3, 1)
@@ -111,9 +120,7 @@ def test_restored_files_have_their_exact_bytes_and_stay_in_the_folder(spark, tmp
         restore_files(frame(spark, LANDING_FILES, [("../escaped", b"")]), str(tmp_path))
 
 
-@pytest.mark.parametrize(
-    ("feed", "scan"),
-    [("transactions", landing.scan_transactions_csv), ("terminals", landing.scan_terminals_xlsx), ("blacklist", landing.scan_blacklist_xlsx)],
-)
-def test_scans_equal_reading_file_by_file(spark, data_dir, feed, scan):
-    assert_same_rows(scan(spark, data_dir), plain_loader.scan(feed, read_extract(data_dir, LANDING_FILES)))
+@checks_plan("scan_transactions_csv", "scan_terminals_xlsx", "scan_blacklist_xlsx")
+def test_scans_equal_reading_file_by_file(plan, data_dir, result):
+    _, feed, _ = plan.split("_")
+    assert_same_rows(result, plain_loader.scan(feed, read_extract(data_dir, LANDING_FILES)))

@@ -54,6 +54,17 @@ def test_partitions_are_replaced_from_a_day_on(spark, store, capsys):
     assert "PartitionFilters: [isnotnull(day" in capsys.readouterr().out
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, store):
+    rows = [(MONDAY, 1), (MONDAY, 1), (TUESDAY, 2)]
+    for row in rows:
+        with store.change() as change:
+            change.append(DAILY, frame(spark, DAILY, [row]))
+    store.compact(DAILY)
+    assert_same_rows(store.read(DAILY), rows)
+    assert len(store.read(DAILY).inputFiles()) == 2
+    assert len(store.unlisted_folders()) == 3
+
+
 def test_a_table_keeps_its_layout(store):
     with store.change() as change:
         change.create(NUMBERS)
@@ -81,6 +92,8 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert scratch.shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/x"})) == "hdfs:/x"
+    assert scratch.shared_root(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/x"})
+    ) == "hdfs:/x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))

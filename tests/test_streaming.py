@@ -82,7 +82,12 @@ def test_first_deliveries_survive_reversed_order_and_a_repeated_batch(spark, sto
     lines = Inbox(spark, tmp_path / "lines", TRANSACTION_FEED)
     job = partial(loads.keep_first_deliveries, store, lines.stream)
     for batch, day in enumerate((3, 1, 2)):
-        lines.deliver(*(dict(transaction_id=key, feed_date=date(2024, 1, day), file_name="f", line_no=n) for n, key in enumerate(("x", str(day)))))
+        lines.deliver(
+            *(
+                dict(transaction_id=key, feed_date=date(2024, 1, day), file_name="f", line_no=n)
+                for n, key in enumerate(("x", str(day)))
+            )
+        )
         catch_up(job())
         if batch == 1:
             # As if the job had died after publishing the batch but before Spark noted that.

@@ -6,7 +6,6 @@ import pytest
 
 from cardwarden import schemas
 from cardwarden.functions.times import NEVER_LOADED, OPEN_END
-from cardwarden.plans.loads import audit_touch
 from cardwarden.plans.setting import LOAD_RUN
 from cardwarden.plans.shared_sql import APPENDED, NEW_ENTRIES, merged_history
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, FRAUD_REPORT, LEDGER, TERMINALS, TRANSACTIONS
@@ -16,7 +15,7 @@ from cardwarden.warehouse.bootstrap import SeedError, bootstrap
 from cardwarden.warehouse.report import extend_report
 from cardwarden.warehouse.store import TableStore
 from tests.support.files import workbook, write_files
-from tests.support.results import assert_same_rows, run_sql
+from tests.support.results import as_rows, assert_same_rows, checks_plan, run_sql
 from tests.support.tables import InMemory, frame
 
 DAY = date(2024, 3, 1)
@@ -73,11 +72,15 @@ def test_seed_rows_without_history_columns_become_current(spark, store):
 def test_staging_holds_only_the_last_lines(spark, store):
     loads.stage_lines(store, lines(spark, "1", "2"))
     loads.stage_lines(store, lines(spark, "3", "x"))
-    assert_same_rows(store.read(schemas.STAGED_TRANSACTIONS).select("trans_id", "malformed"), [(3, False), (None, True)])
+    assert_same_rows(
+        store.read(schemas.STAGED_TRANSACTIONS).select("trans_id", "malformed"), [(3, False), (None, True)]
+    )
 
 
 def test_a_replayed_transaction_file_is_rejected_and_touches_nothing(spark, store):
-    results = [loads.load_rows(store, loads.TRANSACTION_LOADER, lines(spark, "1", "2"), time) for time in (FIRST, SECOND)]
+    results = [
+        loads.load_rows(store, loads.TRANSACTION_LOADER, lines(spark, "1", "2"), time) for time in (FIRST, SECOND)
+    ]
     assert [(result.loaded_files, result.rejected_files) for result in results] == [(1, 0), (0, 1)]
     assert store.read(TRANSACTIONS).count() == 2
     assert_same_rows(store.read(LEDGER), [("f", FIRST)])
@@ -85,7 +88,9 @@ def test_a_replayed_transaction_file_is_rejected_and_touches_nothing(spark, stor
 
 
 def test_replayed_snapshots_change_no_version(spark, store):
-    listings = [("T", "ATM", city, None, str(n), date(2024, 2, n)) for n, city in enumerate(["Тверь", "Омск", "Омск"], 1)]
+    listings = [
+        ("T", "ATM", city, None, str(n), date(2024, 2, n)) for n, city in enumerate(["Тверь", "Омск", "Омск"], 1)
+    ]
     histories = []
     for time in (FIRST, SECOND):
         loads.load_rows(store, loads.TERMINAL_LOADER, frame(spark, schemas.TERMINAL_FEED, listings), time)
@@ -96,7 +101,12 @@ def test_replayed_snapshots_change_no_version(spark, store):
 
 def test_a_blacklist_without_news_still_counts_as_a_load(spark, store):
     for time in (FIRST, SECOND):
-        loads.load_rows(store, loads.BLACKLIST_LOADER, frame(spark, schemas.BLACKLIST_FEED, [("p", time.date(), str(time), DAY)]), time)
+        loads.load_rows(
+            store,
+            loads.BLACKLIST_LOADER,
+            frame(spark, schemas.BLACKLIST_FEED, [("p", time.date(), str(time), DAY)]),
+            time,
+        )
     assert_same_rows(store.read(BLACKLIST), [("p", FIRST.date())])
     assert last_updates(store) == {"blacklist": SECOND}
 
@@ -134,13 +144,14 @@ def test_a_restored_audit_has_the_latest_load_of_each_table(spark, store):
     assert last_updates(store) == {"terminals": SECOND}
 
 
-def test_loading_all_feeds_stamps_the_three_fed_tables(spark, sample_dir):
+@checks_plan("audit_touch", on=["sample_dir"])
+def test_loading_all_feeds_stamps_the_three_fed_tables(data_dir, result):
     sizes = run_sql(
-        sample_dir,
+        data_dir,
         f"""with recursive {APPENDED}, {NEW_ENTRIES}, {merged_history()}
         select 'transactions', count(*) + (select count(*) from card_transactions) from appended
         union all select 'terminals', count(*) from merged_history
         union all select 'blacklist', count(*) from merged_blacklist""",
     )
-    stamped = [row for row in audit_touch(spark, sample_dir).collect() if row.last_update != NEVER_LOADED]
+    stamped = [row for row in as_rows(result) if row.last_update != NEVER_LOADED]
     assert_same_rows(stamped, [(*size.values(), LOAD_RUN) for size in sizes])
