@@ -55,6 +55,13 @@ def _table(options: Namespace) -> None:
     _output(store.read(_stored_table(store, options.name)), options)
 
 
+def _sql(options: Namespace) -> None:
+    """Query the stored tables with Spark SQL."""
+    store = _existing_store(options)
+    store.create_views()
+    _output(store.spark.sql(options.statement), options)
+
+
 def _compact(options: Namespace) -> None:
     """Rewrite a stored table into few, well-sized files."""
     store = _existing_store(options)
@@ -103,19 +110,20 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cardwarden", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_daily, _adopt, _status, _table, _compact, _unlisted, _plans, _plan):
+    for action in (_daily, _adopt, _status, _table, _sql, _compact, _unlisted, _plans, _plan):
         commands[action] = subparsers.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__)
         commands[action].set_defaults(action=action)
 
-    for action in (_daily, _adopt, _status, _table, _compact, _unlisted):
+    for action in (_daily, _adopt, _status, _table, _sql, _compact, _unlisted):
         commands[action].add_argument("--warehouse", required=True, help="the warehouse's folder")
     for action in (_adopt, _plan):
         commands[action].add_argument("--extracts", required=True, help="a folder of Parquet extracts")
-    for action in (_table, _plan):
+    for action in (_table, _sql, _plan):
         commands[action].add_argument("--rows", type=int, default=20, help="how many rows to show")
         commands[action].add_argument("--output", help="write all rows to this new Parquet folder instead")
     for action in (_table, _compact):
         commands[action].add_argument("name", help="the table's name")
+    commands[_sql].add_argument("statement")
     commands[_plan].add_argument("name", choices=PLANS, metavar="name")
 
     daily = commands[_daily]

@@ -58,37 +58,29 @@ def _lines(files: FeedFiles) -> DataFrame:
 
 
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per readable file: its ``header``, how many ``copies`` of it there are and the columns' ``places``."""
+    """Per readable file: its ``header``, how many ``copies`` of it there are and the columns' ``places``.
+
+    Lines are told apart only if they could be a header, so each split boils down to a row or two.
+    """
     line = F.col("line")
-    could_be_header = F.when(all_of(line.contains(name) for name in columns), line)
+    soundness = (F.max("width").alias("width"), F.bool_and("is_utf8").alias("is_utf8"))
+    per_split = (
+        lines.withColumns({"position": F.monotonically_increasing_id(), "width": F.size(_fields(line))})
+        .groupBy("file_name", "split", F.when(all_of(line.contains(name) for name in columns), line).alias("header"))
+        .agg(F.min("position").alias("position"), F.count("*").alias("copies"), *soundness)
+    )
+    per_file = (
+        per_split.groupBy("file_name", "header")
+        .agg(F.min(F.struct("split", "position")).alias("position"), F.sum("copies").alias("copies"), *soundness)
+        .groupBy("file_name")
+        .agg(*(F.min_by(name, "position").alias(name) for name in ("header", "copies")), *soundness)
+    )
     names = F.transform(_fields(F.col("header")), _unquote)
-    places = F.struct(*(F.array_position(names, name).cast("int").alias(name) for name in columns))
+    is_complete = F.size(F.array_except(F.lit(list(columns)), names)) == 0
+    places = F.struct(*(F.array_position("names", name).cast("int").alias(name) for name in columns))
     return (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_name", "split", could_be_header.alias("header"))
-        .agg(
-            F.min("position").alias("position"),
-            F.count("*").alias("copies"),
-            F.max(F.size(_fields(line))).alias("width"),
-            F.bool_and("is_utf8").alias("is_utf8"),
-        )
-        .repartition("file_name")
-        .groupBy("file_name", "header")
-        .agg(
-            F.min(F.struct("split", "position")).alias("position"),
-            F.sum("copies").alias("copies"),
-            F.max("width").alias("width"),
-            F.bool_and("is_utf8").alias("is_utf8"),
-        )
-        .groupBy("file_name")
-        .agg(
-            F.min_by("header", "position").alias("header"),
-            F.min_by("copies", "position").alias("copies"),
-            F.max("width").alias("width"),
-            F.bool_and("is_utf8").alias("is_utf8"),
-        )
-        .where(F.col("is_utf8") & (F.col("width") <= F.size(names)))
-        .where(F.size(F.array_except(F.lit(list(columns)), names)) == 0)
+        per_file.where(F.col("is_utf8") & is_complete & (F.col("width") <= F.size(names)))
+        .withColumn("names", names)
         .select("file_name", "header", "copies", places.alias("places"))
     )
 

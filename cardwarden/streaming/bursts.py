@@ -13,7 +13,7 @@ from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import day_of, interval, moment
 from cardwarden.operators.windows import merge_sessions, session_pieces
 from cardwarden.schemas import Table
-from cardwarden.streaming.sink import earliest_day, into_store, partition_day
+from cardwarden.streaming.sink import by_day, earliest_day, into_store, partition_day
 from cardwarden.warehouse.store import Change, TableStore
 
 _COUNTS = {"transactions": "bigint", "rejects": "bigint"}
@@ -55,7 +55,7 @@ def track_card_sessions(
             pieces = session_pieces(batch, "card_num", "trans_date", pause, totals)
             within_reach = change.read(CARD_SESSIONS, since).drop("day")
             sessions = merge_sessions(within_reach.unionByName(pieces), "card_num", pause, list(totals))
-            change.replace(CARD_SESSIONS, sessions.withColumn("day", partition_day("session_end")), since)
+            change.replace(CARD_SESSIONS, by_day(sessions, "session_end"), since)
 
     return into_store(transactions.where(all_filled("card_num", "trans_date")), store, CARD_SESSIONS.name, update)
 
@@ -80,16 +80,15 @@ def track_reject_windows(
         slots = batch.groupBy("terminal", F.window("trans_date", step)["start"].alias("slot")).agg(
             F.count("*").alias("transactions"), F.count_if(rejected()).alias("rejects")
         )
-        added = change.append(_SLOTS, slots.withColumn("day", partition_day("slot")))
+        added = change.append(_SLOTS, by_day(slots, "slot"))
         if since := earliest_day(added, partition_day(F.col("slot") - interval(slide * (slides_per_window - 1)))):
             windows = (
                 change.read(_SLOTS, since)
                 .groupBy("terminal", F.window("slot", length, step)["start"].alias("window_start"))
                 .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-                .withColumn("day", partition_day("window_start"))
-                .where((F.col("rejects") >= min_rejects) & (F.col("day") >= day_of(moment(since))))
+                .where((F.col("rejects") >= min_rejects) & (partition_day("window_start") >= day_of(moment(since))))
             )
-            change.replace(REJECT_WINDOWS, windows, since)
+            change.replace(REJECT_WINDOWS, by_day(windows, "window_start"), since)
 
     counted = transactions.where(all_filled("terminal", "trans_date") & in_time)
     return into_store(counted, store, REJECT_WINDOWS.name, update)

@@ -12,7 +12,7 @@ from cardwarden.fraud.rules import blacklist_matches, document_hits
 from cardwarden.functions.columns import union_all
 from cardwarden.functions.predicates import all_filled
 from cardwarden.schemas import BLACKLIST, BLACKLIST_FEED, Table
-from cardwarden.streaming.sink import earliest_day, into_store, partition_day
+from cardwarden.streaming.sink import by_day, earliest_day, into_store
 from cardwarden.warehouse.store import Change, TableStore
 
 DOCUMENT_ALERTS = Table(
@@ -64,20 +64,20 @@ def alert_on_blacklist(
     blacklist, and new entries meet the earlier transactions from their entry date on. Blacklist files
     must arrive whole and in order.
     """
-    uses = transactions.where(all_filled("card_num", "trans_date")).withColumn("day", partition_day("trans_date"))
+    uses = transactions.where(all_filled("card_num", "trans_date")).select("trans_id", "trans_date", "card_num")
 
     def matches(card_uses: DataFrame, entries: DataFrame) -> DataFrame:
         matched = blacklist_matches(card_uses, owners, entries)
         return matched.withColumnsRenamed({"trans_date": "event_dt", "passport_num": "passport"})
 
     def alert(change: Change, batch: DataFrame) -> None:
-        new_uses = _CARD_USES.conform(batch.where(all_filled("trans_id")))
+        new_uses = batch.where(all_filled("trans_id")).select(*uses.columns)
         delivery = Delivery.of_rows(BLACKLIST_FEED.conform(batch.where(all_filled("file_name"))))
         new_entries = change.append(BLACKLIST, blacklist.admit(delivery, change).rows)
         alerts = [matches(new_uses, change.read(BLACKLIST))]
         if since := earliest_day(new_entries, "entry_dt"):
             alerts.append(matches(change.read(_CARD_USES, since), new_entries))
         change.append(BLACKLIST_ALERTS, union_all(alerts))
-        change.append(_CARD_USES, new_uses)
+        change.append(_CARD_USES, by_day(new_uses, "trans_date"))
 
-    return into_store(union_all([_CARD_USES.conform(uses), listings]), store, BLACKLIST_ALERTS.name, alert)
+    return into_store(union_all([uses, listings]), store, BLACKLIST_ALERTS.name, alert)

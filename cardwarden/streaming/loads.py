@@ -65,6 +65,6 @@ def keep_first_deliveries(store: TableStore, lines: DataFrame) -> DataStreamWrit
         updated = materialize(batch)
         if since := earliest_day(updated, "feed_date"):
             unchanged = change.read(FIRST_DELIVERIES, since).join(updated, key, "left_anti")
-            change.replace(FIRST_DELIVERIES, unchanged.unionByName(updated), since)
+            change.replace(FIRST_DELIVERIES, unchanged.unionByName(updated).hint("rebalance", "feed_date"), since)
 
     return into_store(firsts, store, FIRST_DELIVERIES.name, upsert).outputMode("update")

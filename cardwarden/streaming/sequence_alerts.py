@@ -17,7 +17,7 @@ from cardwarden.functions.times import day_of, moment
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import first_rows
 from cardwarden.schemas import Table
-from cardwarden.streaming.sink import earliest_day, into_store, partition_day
+from cardwarden.streaming.sink import by_day, earliest_day, into_store
 from cardwarden.warehouse.store import Change, TableStore
 
 _EVENT = {"trans_id": "bigint", "trans_date": "timestamp_ntz"}
@@ -81,11 +81,11 @@ class StandingAlerts:
 
     def update(self, change: Change, batch: DataFrame) -> None:
         usable = batch.where(all_filled(self.key, "trans_date"))
-        added = change.append(self.events, usable.withColumn("day", partition_day("trans_date")))
+        added = change.append(self.events, by_day(usable, "trans_date"))
         if since := earliest_day(added):
             context = self._store_tails(change, since).unionByName(change.read(self.events, since))
             found = self.detect(context).where(F.col("event_dt") >= moment(since))
-            change.replace(self.alerts, found.withColumn("day", partition_day("event_dt")), since)
+            change.replace(self.alerts, by_day(found, "event_dt"), since)
 
     def _store_tails(self, change: Change, until: date) -> DataFrame:
         tails, day = Table(f"{self.events.name}_tails", self.events.columns, "day"), day_of(moment(until))

@@ -41,5 +41,10 @@ def partition_day(time: ColumnOrName) -> Column:
     return day_of(F.least(F.greatest(time, moment(date.min)), moment(date.max)))
 
 
+def by_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add the partition column ``day``. A large day is spread over many files and a small one kept in one."""
+    return rows.withColumn("day", partition_day(time)).hint("rebalance", "day")
+
+
 def earliest_day(rows: DataFrame, day: ColumnOrName = "day") -> date | None:
     return rows.agg(F.min(day)).first()[0]

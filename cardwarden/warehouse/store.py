@@ -52,6 +52,11 @@ class TableView:
         folders = [name for name in self._listed(table, "folders") if since is None or _day(name) >= since]
         return self._read_folders(table, folders)
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+        for name, table in self.tables().items():
+            self.read(table).createOrReplaceTempView(name)
+
     def was_written(self, table: Table) -> bool:
         return bool(self._listed(table, "folders") or self._listed(table, "attached"))
 
@@ -125,20 +130,14 @@ class Change(TableView):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         load = f"load={self.manifest['version'] + 1:08d}_{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{load}"
-        if table.partition_by is None:
-            table.conform(rows).write.parquet(path)
-            written = [load]
-        else:
-            # Rebalancing spreads a large day over many tasks and keeps a small one in a single file.
-            table.conform(rows).hint("rebalance", table.partition_by).write.parquet(
-                path, partitionBy=table.partition_by
-            )
-            days = Folder(self.spark, path).folder_names()
-            written = [f"{load}/{day}" for day in sorted(days) if day.startswith(f"{table.partition_by}=")]
+        table.conform(rows).write.parquet(path, partitionBy=table.partition_by)
         log.debug("Wrote %s", path)
         if self._on_write:
             self._on_write(table)
-        return written
+        if table.partition_by is None:
+            return [load]
+        days = Folder(self.spark, path).folder_names()
+        return [f"{load}/{day}" for day in sorted(days) if day.startswith(f"{table.partition_by}=")]
 
 
 class TableStore(TableView):
@@ -169,8 +168,9 @@ class TableStore(TableView):
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have scattered over many folders."""
+        partitioning = [table.partition_by] if table.partition_by else []
         with self.change() as change:
-            change.replace(table, change.read(table).hint("rebalance"))
+            change.replace(table, change.read(table).hint("rebalance", *partitioning))
 
     def unlisted_folders(self) -> list[str]:
         """Folders that hold only superseded or never published rows, for a retention job to remove."""

@@ -47,6 +47,8 @@ def test_two_daily_runs(spark, tmp_path, capsys):
 
     main(["status", warehouse])
     assert "|transactions|2        |2024-03-01 02:00:00|" in capsys.readouterr().out
+    main(["sql", "select file_name, reason from file_verdicts", warehouse])
+    assert "|unreadable|" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="No table nothing"):
         main(["table", "nothing", warehouse])
 
