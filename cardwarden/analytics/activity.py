@@ -32,6 +32,19 @@ def with_velocity(transactions: DataFrame) -> DataFrame:
     return measured.withColumn("spent_24h", F.col("spent_24h").cast("decimal(26,2)"))
 
 
+def repeated_charges(transactions: DataFrame) -> DataFrame:
+    """Payments and withdrawals that went through more than once, differing only in id, and the excess taken."""
+    charge = ("card_num", "trans_date", "terminal", "oper_type", "amt")
+    return (
+        transactions.where(spent_money() & all_filled("card_num", "trans_date", "amt"))
+        .groupBy(*charge)
+        .agg(F.min("trans_id").alias("first_trans_id"), F.count("*").alias("charges"), money_total().alias("taken"))
+        .where(F.col("charges") > 1)
+        .withColumn("excess_amt", (F.col("taken") - F.col("amt")).cast("decimal(26,2)"))
+        .drop("taken")
+    )
+
+
 def daily_turnover(transactions: DataFrame, owners: DataFrame) -> DataFrame:
     """Money in and out per account and day, its running net, and whether the agreement had run out."""
     per_card = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.fraud.bank import with_place
@@ -45,17 +45,16 @@ def amount_quantiles(transactions: DataFrame, quantiles: Mapping[str, float]) ->
     The sketch holds whole cents; ``percentile_approx`` would pass the largest amounts through a float.
     """
     cents = (F.col("amt") * 100).cast("bigint")
-    estimates = {
-        name: (
-            F.kll_sketch_get_quantile_bigint("cents", F.lit(share)).cast("decimal(18,0)") / 100
-        ).cast("decimal(16,2)")
-        for name, share in quantiles.items()
-    }
+
+    def estimate(share: float) -> Column:
+        whole_cents = F.kll_sketch_get_quantile_bigint("cents", F.lit(share)).cast("decimal(18,0)")
+        return (whole_cents / 100).cast("decimal(16,2)")
+
     return (
         transactions.where(all_filled("amt"))
         .groupBy("oper_type", "oper_result")
         .agg(F.count("*").alias("transactions"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("cents"))
-        .withColumns(estimates)
+        .withColumns({name: estimate(share) for name, share in quantiles.items()})
         .drop("cents")
     )
 

@@ -15,7 +15,7 @@ from cardwarden.schemas import Table
 from cardwarden.session import build_session
 from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.audit import table_status
-from cardwarden.warehouse.bootstrap import FED_TABLES, adopt
+from cardwarden.warehouse.bootstrap import FED_TABLES, SeedError, adopt
 from cardwarden.warehouse.daily import run_daily
 from cardwarden.warehouse.store import TableStore
 
@@ -24,7 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cardwarden").setLevel(logging.INFO)
-    options.action(options)
+    try:
+        options.action(options)
+    except (FileNotFoundError, SeedError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _daily(options: Namespace) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from cardwarden.operators.constraints import ColumnRules
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.snapshots import SnapshotMerge
 from cardwarden.schemas import TERMINAL_ATTRIBUTES, TERMINAL_FIELDS, TERMINALS, TableSource
+from cardwarden.scratch import materialize
 from cardwarden.sources.landing import FeedFiles
 from cardwarden.sources.workbooks import read_workbooks
 
@@ -49,11 +49,11 @@ def merge_into(history: DataFrame, delivery: Delivery, merge: SnapshotMerge) ->
     a faulty value or a null or repeated id. Applying part of one would delete the remaining terminals.
     """
     days = judge_days(history, delivery)
-    verdicts = lookup(delivery.files, history.sparkSession.createDataFrame(days), "feed_date")
+    verdicts = lookup(delivery.files, days, "feed_date")
     return Admission(merge.apply(history, as_snapshots(delivery.rows), accepted_days(days)), verdicts)
 
 
-def judge_days(history: DataFrame, delivery: Delivery) -> pa.Table:
+def judge_days(history: DataFrame, delivery: Delivery) -> DataFrame:
     """One row per delivered calendar day, with a ``reason`` if its snapshot is rejected."""
     newest_version = history.agg(F.max("effective_from")).scalar()
     outdated = F.when(midnight("feed_date") <= newest_version, "outdated")
@@ -63,15 +63,9 @@ def judge_days(history: DataFrame, delivery: Delivery) -> pa.Table:
         delivery.rows.select("feed_date", RULES.first_fault().alias("reason")),
         delivery.rows.groupBy("feed_date", "terminal_id").count().select("feed_date", key_fault.alias("reason")),
     ]
-    return (
-        union_all(findings)
-        .distinct()
-        .groupBy("feed_date")
-        .agg(F.min("reason").alias("reason"))
-        .toArrow()
-        .combine_chunks()
-    )
-
-
-def accepted_days(judged: pa.Table) -> list[date]:
-    return [day["feed_date"] for day in judged.to_pylist() if day["reason"] is None]
+    reasons = union_all(findings).distinct()
+    return materialize(reasons.groupBy("feed_date").agg(F.min("reason").alias("reason")))
+
+
+def accepted_days(judged: DataFrame) -> list[date]:
+    return judged.where(F.isnull("reason")).toArrow()["feed_date"].to_pylist()

@@ -48,7 +48,7 @@ def card_owners(tables: TableSource) -> DataFrame:
 def with_owner(
     transactions: DataFrame, owners: DataFrame, how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """Join single transactions to anything that has one row per card. A pooled card is a hot key here."""
+    """Join transactions to their cards' owners, or to a selection of those. A pooled card is a hot key here."""
     return lookup(transactions, owners, "card_num", how, where, salt_by="trans_id")
 
 

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.bank import terminal_places, with_owner
+from cardwarden.fraud.bank import terminal_places
 from cardwarden.fraud.rules import RULES, Rule
 from cardwarden.functions.banking import money_total, succeeded
 from cardwarden.functions.columns import first_label, total, union_all
@@ -157,15 +157,13 @@ def hit_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 def blind_spots(tables: TableSource) -> DataFrame:
     """Transactions and money per delivery day, by the first missing link that hides them from the rules."""
     clients = current_rows(tables.read(CLIENTS)).select(F.col("client_id").alias("client"))
-    accounts = with_presence(current_rows(tables.read(ACCOUNTS)), clients, "client", "has_client")
-    cards = lookup(
-        current_rows(tables.read(CARDS)), accounts.select("account_num", "has_client"), "account_num", "left"
-    )
+    accounts = current_rows(tables.read(ACCOUNTS)).select("account_num", "client")
+    accounts = with_presence(accounts, clients, "client", "has_client").drop("client")
+    cards = current_rows(tables.read(CARDS)).select("card_num", "account_num", F.lit(True).alias("has_card"))
+    coverage = materialize(lookup(cards, accounts, "account_num", "left").drop("account_num"))
     in_service = terminal_places(tables.read(TERMINALS))
     placed = with_presence(tables.read(TRANSACTIONS), in_service, "terminal", "has_terminal", salt_by="trans_id")
-    traced = with_owner(
-        placed, materialize(cards.select("card_num", "has_client", F.lit(True).alias("has_card"))), "left"
-    )
+    traced = lookup(placed, coverage, "card_num", "left", salt_by="trans_id")
     reason = first_label(
         {
             "no_card": F.isnull("has_card"),

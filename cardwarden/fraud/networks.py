@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.bank import with_owner
 from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import gap, interval
 from cardwarden.operators.graphs import two_sided_pagerank
+from cardwarden.operators.joins import lookup
 from cardwarden.scratch import materialize
 
 
@@ -24,11 +24,10 @@ def common_purchase_points(
         .groupBy("card_num")
         .agg(F.min("trans_date").alias("fraud_time"))
     )
-    shortly_before = (
-        (F.col("trans_date") < F.col("fraud_time")) & (gap("trans_date", "fraud_time") <= interval(lead_time))
-    )
+    until_fraud = gap("trans_date", "fraud_time")
+    shortly_before = (until_fraud > interval(timedelta())) & (until_fraud <= interval(lead_time))
     return (
-        with_owner(timed.where(all_filled("terminal")), first_frauds, "left")
+        lookup(timed.where(all_filled("terminal")), first_frauds, "card_num", "left", salt_by="trans_id")
         .groupBy("terminal", "card_num")
         .agg(F.bool_or(shortly_before).alias("is_victim"))
         .groupBy("terminal")

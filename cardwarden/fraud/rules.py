@@ -108,6 +108,7 @@ def city_hop_hits(
     visited = travel.visits(transactions, owners.drop("fio", "phone"), history)
     hops = travel.moves(visited, remember=["card_num"]).where(quick)
     if settings.first_hop_only:
+        # A name's first hop is the first of one of its cards, and a pooled card hops all day.
         hops = first_rows(hops, ["prev_card_num_1"], TIME_ORDER)
     # Names are wide, so they join the few hops rather than travel through the sort with every visit.
     named = lookup(hops, owners.select(F.col("card_num").alias("prev_card_num_1"), "fio", "phone"), "prev_card_num_1")

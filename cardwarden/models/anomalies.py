@@ -22,6 +22,9 @@ from cardwarden.scratch import materialize
 # For these facets only high values are suspect, so a bucket counts together with all above it.
 _ONE_SIDED = ("amount_for_type", "amount_for_card", "pace_for_card", "city_for_card")
 _FACETS = ("hour", "result", *_ONE_SIDED)
+# An amount's size is its logarithm in whole hundredths, which add up exactly. A bucket spans 28%.
+_SIZE_UNITS = 100
+_SIZE_BUCKET = 25
 
 
 def anomaly_scores(transactions: DataFrame, history: DataFrame) -> DataFrame:
@@ -34,26 +37,19 @@ def anomaly_scores(transactions: DataFrame, history: DataFrame) -> DataFrame:
 def _buckets(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Each transaction's bucket in every facet; null where a facet does not apply."""
     placed = materialize(
-        with_place(transactions, history, "left").select(
-            *TIME_ORDER,
-            "card_num",
-            "oper_type",
-            "oper_result",
-            F.coalesce("terminal_city", F.lit("")).alias("city"),
-            F.floor(100 * log_amount()).alias("size"),
-        )
-    )
-    types = materialize(
-        placed.groupBy("oper_type").agg(F.try_divide(F.sum("size"), F.count("size")).alias("type_size"))
+        with_place(transactions, history, "left")
+        .withColumns({"city": F.coalesce("terminal_city", F.lit("")), "size": F.floor(_SIZE_UNITS * log_amount())})
+        .select(*TIME_ORDER, "card_num", "oper_type", "oper_result", "city", "size")
     )
+    types = placed.groupBy("oper_type").agg(F.try_divide(F.sum("size"), F.count("size")).alias("type_size"))
     rows = lookup(placed, materialize(_habits(placed)), ["card_num", "city"], salt_by="trans_id")
-    rows = lookup(with_previous(rows, "card_num", TIME_ORDER, ["trans_date"]), types, "oper_type", "left")
+    rows = lookup(with_previous(rows, "card_num", TIME_ORDER, ["trans_date"]), materialize(types), "oper_type", "left")
     pause = whole_seconds(gap("prev_trans_date_1", "trans_date"))
     facets = {
         "hour": F.hour("trans_date"),
         "result": F.array_position(F.lit(list(OPERATION_RESULTS)), F.col("oper_result")),
-        "amount_for_type": (F.col("size") - F.col("type_size")) / 25,
-        "amount_for_card": (F.col("size") - F.col("card_size")) / 25,
+        "amount_for_type": (F.col("size") - F.col("type_size")) / _SIZE_BUCKET,
+        "amount_for_card": (F.col("size") - F.col("card_size")) / _SIZE_BUCKET,
         "pace_for_card": F.log2((F.col("usual_pause") + 1) / (pause + 1)),
         "city_for_card": F.when(F.col("city") != "", -2 * F.log2("city_share")),
     }

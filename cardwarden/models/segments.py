@@ -53,10 +53,9 @@ def with_segment(habits: DataFrame, segments: int = 4, attempts: int = 3) -> Dat
     standardised = (_standardised(name, *pair) for name, pair in zip(HABITS, moments, strict=True))
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     ordered = in_fixed_order(points, "client_id", clients)
-    fits = [partial(KMeans(k=segments, seed=seed, predictionCol="segment").fit, ordered) for seed in range(attempts)]
-    best = min(
-        side_by_side(habits.sparkSession, fits), key=lambda fit: round(fit.summary.trainingCost / clients, _DIGITS)
-    )
+    jobs = [partial(KMeans(k=segments, seed=seed, predictionCol="segment").fit, ordered) for seed in range(attempts)]
+    fits = side_by_side(habits.sparkSession, jobs)
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / clients, _DIGITS))
     return best.transform(points).drop("features")
 
 

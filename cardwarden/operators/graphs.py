@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node with a neighbour; a component is named after one member.
 
     Each pass merges every node into its neighbour with the lowest hash, under a new hash each time. That
-    removes a constant share of the nodes whatever the graph's shape, so a chain of a million takes about
-    twenty passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    removes a constant share of the nodes whatever the graph's shape, so the passes grow with the logarithm
+    of its size (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     edges = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
@@ -91,6 +91,7 @@ def two_sided_pagerank(edges: DataFrame, sources: DataFrame, damping: float, ite
         everything = union_all([nodes[side].select("id", "degree"), *inflows])
         return everything.groupBy("id").agg(*(total(name).alias(name) for name in ("degree", *_RANKS)))
 
+    # After n steps, ranks[here] holds that side's ranks of iteration n and of iteration n + 1.
     here, there = "src", "dst"
     ranks = {here: gathered(here, restarts.withColumn("rank", F.lit(start)))}
     for steps_left in reversed(range(iterations)):

@@ -25,6 +25,11 @@ def account_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_turnover(extracts.read(TRANSACTIONS), card_owners(extracts))
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges that a card paid more than once, and the money to refund."""
+    return activity.repeated_charges(Extracts(spark, data_dir).read(TRANSACTIONS))
+
+
 def expiring_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passports and account agreements that run out within 30 days, before they start to raise hits."""
     return activity.documents_due(Extracts(spark, data_dir), REPORT_RUN.date(), timedelta(days=30))

@@ -28,6 +28,13 @@ select account_num, day, inflow, outflow,
 from days
 """
 
+DOUBLE_CHARGES = f"""
+select card_num, trans_date, terminal, oper_type, amt, min(trans_id) as first_trans_id, count(*) as charges,
+    ((charges - 1) * amt)::decimal(26, 2) as excess_amt
+from card_transactions where {SPENT} and card_num is not null and trans_date is not null and amt is not null
+group by card_num, trans_date, terminal, oper_type, amt having charges > 1
+"""
+
 EXPIRING_DOCUMENTS = f"""
 with {OWNED},
 documents as (

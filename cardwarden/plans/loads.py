@@ -86,6 +86,6 @@ def audit_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three feeds; gives the audit afterwards, with each table's size."""
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts, TRANSACTIONS, TERMINALS, BLACKLIST, CARDS)
-    for loader, feed in zip(LOADERS, (TRANSACTION_FEED, TERMINAL_FEED, BLACKLIST_FEED), strict=True):
-        load_rows(store, loader, extracts.read(feed), LOAD_RUN)
+    for loader in LOADERS:
+        load_rows(store, loader, extracts.read(loader.feed_rows), LOAD_RUN)
     return table_status(store)

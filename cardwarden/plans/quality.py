@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.analytics import feed_health
 from cardwarden.feeds import blacklist, terminals, transactions
+from cardwarden.fraud import spellings, travel
+from cardwarden.fraud.bank import card_owners
 from cardwarden.functions.columns import tagged, union_all
 from cardwarden.operators.constraints import bad_values, key_problems, missing_parents
+from cardwarden.operators.versions import current_rows
 from cardwarden.schemas import (
     ACCOUNTS,
     BLACKLIST,
@@ -98,3 +101,18 @@ def blacklist_feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blacklist corrections that the insert-only merge ignores."""
     extracts = Extracts(spark, data_dir)
     return blacklist.ignored_corrections(extracts.read(BLACKLIST_FEED), extracts.read(BLACKLIST))
+
+
+def blacklist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored or delivered blacklist entries that block nobody because of how they are written."""
+    extracts = Extracts(spark, data_dir)
+    listed = union_all(extracts.read(table) for table in (BLACKLIST, BLACKLIST_FEED))
+    return spellings.misspelled_passports(listed, current_rows(extracts.read(CLIENTS)))
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variant spellings of terminals' cities, and the city hops that they fake."""
+    extracts = Extracts(spark, data_dir)
+    history = extracts.read(TERMINALS)
+    hops = travel.quick_hops(travel.visits(extracts.read(TRANSACTIONS), card_owners(extracts), history))
+    return spellings.city_variants(history, hops)

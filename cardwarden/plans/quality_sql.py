@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``quality``."""
 
-from cardwarden.plans.shared_sql import TYPED_LINES
+from cardwarden.plans.rules_sql import CITY_HOPS_ELAPSED
+from cardwarden.plans.shared_sql import IS_CURRENT, TYPED_LINES
 from cardwarden.schemas import TRANSACTION_FIELDS
 
 
@@ -100,3 +101,33 @@ marked as (
 )
 select * from marked where dropped or earliest_dt < latest_dt
 """
+
+BLACKLIST_NEAR_MISSES = f"""
+with misspelled as (
+    select passport_num, regexp_replace(passport_num, '[^0-9]', '', 'g') as digits,
+        if(length(digits) = 10, digits[:4] || ' ' || digits[5:], null) as intended
+    from (select passport_num from passport_blacklist union select passport_num from blacklist_feed)
+    where passport_num not similar to '[0-9]{{4}} [0-9]{{6}}'
+)
+select passport_num, intended,
+    (select count(*) from bank_clients c where c.passport_num = intended and {IS_CURRENT}) as clients
+from misspelled
+"""
+
+CITY_SPELLING_VARIANTS = f"""
+with spellings as (
+    select terminal_city, replace(trim(regexp_replace(trim(lower(terminal_city)), '^г[.]', '')), 'ё', 'е') as city,
+        count(*) as versions, count(*) filter ({IS_CURRENT}) as current_versions
+    from terminal_history where terminal_city is not null group by terminal_city
+),
+within_a_city as (
+    select from_city, to_city from ({CITY_HOPS_ELAPSED})
+    join spellings a on a.terminal_city = from_city join spellings b on b.terminal_city = to_city
+    where a.city = b.city
+)
+select terminal_city,
+    first(terminal_city) over (partition by city order by versions desc, terminal_city) as usual_spelling,
+    versions, current_versions,
+    (select count(*) from within_a_city where terminal_city in (from_city, to_city)) as false_hops
+from spellings qualify terminal_city <> usual_spelling
+"""

@@ -10,24 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.concurrency import side_by_side
-from cardwarden.feeds import blacklist, terminals, transactions
 from cardwarden.feeds.delivery import Delivery
 from cardwarden.fraud import probing, rules, travel
 from cardwarden.fraud.bank import Bank, card_owners, with_blacklist_date, with_owner
 from cardwarden.functions.times import gap, minute_part
 from cardwarden.operators.joins import lookup, unseen_rows
 from cardwarden.plans.setting import REPORT_RUN, scratch_warehouse
-from cardwarden.schemas import (
-    BLACKLIST,
-    BLACKLIST_FEED,
-    FRAUD_REPORT,
-    TERMINAL_FEED,
-    TERMINALS,
-    TRANSACTION_FEED,
-    TRANSACTIONS,
-)
+from cardwarden.schemas import BLACKLIST, FRAUD_REPORT, TERMINALS, TRANSACTIONS
 from cardwarden.scratch import materialize
 from cardwarden.sources.extracts import Extracts
+from cardwarden.warehouse.loads import LOADERS, Loader
 from cardwarden.warehouse.report import extend_report
 
 _INTERIM_RUNS = (datetime(2024, 1, 15), datetime(2024, 2, 1))
@@ -55,22 +47,14 @@ def accumulate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreported_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the hits that loading the three feeds would add to the report."""
-    extracts = Extracts(spark, data_dir)
-    feeds = {TRANSACTION_FEED: transactions.admit, TERMINAL_FEED: terminals.admit, BLACKLIST_FEED: blacklist.admit}
+    before, after = _hits_around_the_loads(Extracts(spark, data_dir))
+    return unseen_rows(after, before)
 
-    def admitted(feed):
-        return materialize(feeds[feed](Delivery.of_rows(extracts.read(feed)), extracts).rows)
 
-    before, appended, history, listed = side_by_side(
-        spark, [partial(Bank.of, extracts), *(partial(admitted, feed) for feed in feeds)]
-    )
-    after = replace(
-        before,
-        transactions=before.transactions.unionByName(appended),
-        terminals=history,
-        blacklist=before.blacklist.unionByName(BLACKLIST.conform(listed)),
-    )
-    return unseen_rows(rules.as_report_rows(rules.all_hits(after)), rules.all_hits(before))
+def outdated_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the reported hits that loading the three feeds would disprove, though the report keeps them."""
+    before, after = _hits_around_the_loads(Extracts(spark, data_dir))
+    return unseen_rows(before, after)
 
 
 def union_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +143,21 @@ def previous_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.select("trans_id", "card_num", "trans_date", *earlier, minutes)
 
 
+def _hits_around_the_loads(extracts: Extracts) -> list[DataFrame]:
+    def admitted(loader: Loader) -> DataFrame:
+        return materialize(loader.admit(Delivery.of_rows(extracts.read(loader.feed_rows)), extracts).rows)
+
+    appended, history, listed = side_by_side(extracts.spark, [partial(admitted, loader) for loader in LOADERS])
+    before = Bank.of(extracts)
+    after = replace(
+        before,
+        transactions=before.transactions.unionByName(appended),
+        terminals=history,
+        blacklist=before.blacklist.unionByName(BLACKLIST.conform(listed)),
+    )
+    return [rules.as_report_rows(rules.all_hits(bank)) for bank in (before, after)]
+
+
 def _traffic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     extracts = Extracts(spark, data_dir)
     return extracts.read(TRANSACTIONS), card_owners(extracts)

@@ -53,7 +53,7 @@ runs as (
 select * from runs qualify report_dt = min(report_dt) over (partition by {_HIT})
 """
 
-UNREPORTED_HITS = f"""
+_RUNS_AROUND_THE_LOADS = f"""
 with recursive {APPENDED}, {NEW_ENTRIES}, {merged_history()},
 all_transactions as (select * from card_transactions union all select * from appended),
 runs as (
@@ -65,9 +65,10 @@ runs as (
         passport_blacklist as (select * from merged_blacklist), {HITS}
         select {_HIT} from hits
     )
-)
-select {_HIT} from runs qualify min(run) over (partition by {_HIT}) = 2
-"""
+)"""
+
+UNREPORTED_HITS = f"{_RUNS_AROUND_THE_LOADS} select {_HIT} from runs qualify min(run) over (partition by {_HIT}) = 2"
+OUTDATED_HITS = f"{_RUNS_AROUND_THE_LOADS} select {_HIT} from runs qualify max(run) over (partition by {_HIT}) = 1"
 
 CITY_HOPS_ELAPSED = f"with {VISITS}, {MOVES} {_QUICK_HOPS}"
 

@@ -69,8 +69,10 @@ def source_file_name() -> Column:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """One ``file_name`` per file directly inside the folder."""
-    names = Folder(spark, folder).file_names()
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    landing = Folder(spark, folder)
+    if not landing.exists():
+        raise FileNotFoundError(f"No landing folder at {landing.location}")
+    return spark.createDataFrame(pa.table({"file_name": pa.array(landing.file_names(), pa.string())}))
 
 
 def route_files(files: DataFrame) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardwarden.feeds import blacklist
-from cardwarden.feeds.delivery import Delivery
 from cardwarden.fraud.bank import with_blacklist_date
 from cardwarden.fraud.rules import blacklist_matches, document_hits
 from cardwarden.functions.columns import union_all
 from cardwarden.functions.predicates import all_filled
 from cardwarden.schemas import BLACKLIST, BLACKLIST_FEED, Table
-from cardwarden.streaming.sink import by_day, earliest_day, into_store
+from cardwarden.streaming.sink import Clock, by_day, earliest_day, into_store
+from cardwarden.warehouse.loads import BLACKLIST_LOADER, load_rows
 from cardwarden.warehouse.store import Change, TableStore
 
 DOCUMENT_ALERTS = Table(
@@ -56,7 +57,7 @@ def alert_on_documents(
 
 
 def alert_on_blacklist(
-    store: TableStore, transactions: DataFrame, listings: DataFrame, owners: DataFrame
+    store: TableStore, transactions: DataFrame, listings: DataFrame, owners: DataFrame, clock: Clock = datetime.now
 ) -> DataStreamWriter:
     """Extend the store's blacklist from ``listings`` and append matches to ``BLACKLIST_ALERTS``.
 
@@ -72,8 +73,8 @@ def alert_on_blacklist(
 
     def alert(change: Change, batch: DataFrame) -> None:
         new_uses = batch.where(all_filled("trans_id")).select(*uses.columns)
-        delivery = Delivery.of_rows(BLACKLIST_FEED.conform(batch.where(all_filled("file_name"))))
-        new_entries = change.append(BLACKLIST, blacklist.admit(delivery, change).rows)
+        new_listings = BLACKLIST_FEED.conform(batch.where(all_filled("file_name")))
+        new_entries = load_rows(change, BLACKLIST_LOADER, new_listings, clock()).written
         alerts = [matches(new_uses, change.read(BLACKLIST))]
         if since := earliest_day(new_entries, "entry_dt"):
             alerts.append(matches(change.read(_CARD_USES, since), new_entries))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,12 +12,10 @@ from cardwarden.feeds.delivery import FILE
 from cardwarden.schemas import TRANSACTION_FEED, TRANSACTION_FIELDS, Table
 from cardwarden.scratch import materialize
 from cardwarden.sources.landing import source_file_name
-from cardwarden.streaming.sink import earliest_day, into_store
+from cardwarden.streaming.sink import Clock, earliest_day, into_store
 from cardwarden.warehouse.loads import TERMINAL_LOADER, TRANSACTION_LOADER, load_landing_folder, load_rows
 from cardwarden.warehouse.store import Change, TableStore
 
-Clock = Callable[[], datetime]
-
 FIRST_DELIVERIES = Table("first_deliveries", {**TRANSACTION_FEED.columns, "deliveries": "bigint"}, "feed_date")
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

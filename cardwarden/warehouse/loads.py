@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +19,14 @@ from cardwarden.functions.times import moment
 from cardwarden.operators.joins import lookup, unseen_keys
 from cardwarden.schemas import (
     BLACKLIST,
+    BLACKLIST_FEED,
     FILE_VERDICTS,
     LEDGER,
     QUARANTINE,
     STAGED_TRANSACTIONS,
+    TERMINAL_FEED,
     TERMINALS,
+    TRANSACTION_FEED,
     TRANSACTIONS,
     Table,
     TableSource,
@@ -46,18 +48,24 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Loader:
-    """How one feed's files are read, judged and written to its table."""
+    """How one feed's files are read, judged and written to its ``table``.
+
+    ``feed_rows`` is the table in which rows of the feed are kept when they were read but not yet loaded.
+    """
 
     feed: Feed
+    feed_rows: Table
     table: Table
     scan: Callable[[FeedFiles], DataFrame]
     admit: Callable[[Delivery, TableSource], Admission]
     write: Callable[[Change, Table, DataFrame], DataFrame]
 
 
-TRANSACTION_LOADER = Loader(TRANSACTION_FILES, TRANSACTIONS, transactions.scan, transactions.admit, Change.append)
-TERMINAL_LOADER = Loader(TERMINAL_FILES, TERMINALS, terminals.scan, terminals.admit, Change.replace)
-BLACKLIST_LOADER = Loader(BLACKLIST_FILES, BLACKLIST, blacklist.scan, blacklist.admit, Change.append)
+TRANSACTION_LOADER = Loader(
+    TRANSACTION_FILES, TRANSACTION_FEED, TRANSACTIONS, transactions.scan, transactions.admit, Change.append
+)
+TERMINAL_LOADER = Loader(TERMINAL_FILES, TERMINAL_FEED, TERMINALS, terminals.scan, terminals.admit, Change.replace)
+BLACKLIST_LOADER = Loader(BLACKLIST_FILES, BLACKLIST_FEED, BLACKLIST, blacklist.scan, blacklist.admit, Change.append)
 LOADERS = (TRANSACTION_LOADER, TERMINAL_LOADER, BLACKLIST_LOADER)
 
 
@@ -85,19 +93,9 @@ def load_landing_folder(
     spark = store.spark
     statuses = file_statuses(list_files(spark, folder) if files is None else files, store.read(LEDGER))
     unjudged = unseen_keys(statuses.where(F.col("status") == "pending"), _verdicts_of_run(store, run_time), "file_name")
-    # Only names are fetched, and no more than Spark itself lists when it plans a scan of the folder.
-    pending = unjudged.toArrow()
-
-    def judge(loader: Loader) -> Admission | None:
-        # createDataFrame stops reading at the first empty chunk, which the filter can leave behind.
-        own = pending.filter(pc.field("feed") == loader.feed.name).combine_chunks()
-        if not own.num_rows:
-            return None
-        scanned = loader.scan(FeedFiles(spark, folder, loader.feed, own["file_name"].to_pylist()))
-        return loader.admit(Delivery.of_scan(spark.createDataFrame(own), scanned), store)
-
     with scratch.scope():
-        admissions = side_by_side(spark, [partial(judge, loader) for loader in loaders])
+        pending = scratch.materialize(unjudged)
+        admissions = side_by_side(spark, [partial(_admit_files, store, loader, folder, pending) for loader in loaders])
         return {
             loader.table: _publish(store, loader, admission, run_time)
             for loader, admission in zip(loaders, admissions, strict=True)
@@ -160,6 +158,16 @@ def replace_history(store: Writable, history: DataFrame, run_time: datetime) ->
         return stored
 
 
+def _admit_files(store: TableView, loader: Loader, folder: str, pending: DataFrame) -> Admission | None:
+    own = pending.where(F.col("feed") == loader.feed.name)
+    # Only names are fetched, and no more than Spark itself lists when it plans a scan of the folder.
+    names = own.select("file_name").toArrow()["file_name"].to_pylist()
+    if not names:
+        return None
+    scanned = loader.scan(FeedFiles(store.spark, folder, loader.feed, names))
+    return loader.admit(Delivery.of_scan(own, scanned), store)
+
+
 def _publish(store: Writable, loader: Loader, admission: Admission | None, run_time: datetime) -> LoadResult:
     written = loader.table.empty(store.spark)
     if admission is None:

@@ -65,12 +65,16 @@ def data_dir(request, folder):
 
 
 @pytest.fixture(scope="session")
-def running_plans(request, spark):
-    """Start the plans of all selected tests, a few at a time: on small data they mostly wait."""
-    session = spark.newSession()
+def running_plans(request, spark, awkward_dir):
+    """Start the plans of all selected tests, a few at a time: on small data they mostly wait.
+
+    The awkward bank is run as if nothing were small enough to broadcast, which exercises the salted joins.
+    """
+    usual, shuffling = spark.newSession(), spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def run(plan, data_dir):
-        return PLANS[plan](session, data_dir).toArrow()
+        return PLANS[plan](shuffling if data_dir == awkward_dir else usual, data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
     wanted = dict.fromkeys((case["plan"], request.getfixturevalue(case["folder"])) for case in cases)

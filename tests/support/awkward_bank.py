@@ -130,6 +130,7 @@ def _transactions(chance):
     for time in (None, datetime(1969, 12, 31, 23, 50), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 10)):
         for _ in range(8):
             add(_CARDS[0], time, Decimal(1), "REJECT")
+    rows += rows[::40]
     chance.shuffle(rows)
     return [(n, *row) for n, row in enumerate(rows)]
 

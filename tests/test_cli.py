@@ -51,6 +51,8 @@ def test_two_daily_runs(spark, tmp_path, capsys):
     assert "|unreadable|" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="No table nothing"):
         main(["table", "nothing", warehouse])
+    with pytest.raises(SystemExit, match="No landing folder"):
+        main(["daily", warehouse, f"--landing={tmp_path}/nowhere"])
 
 
 @pytest.mark.usefixtures("spark")

@@ -1,5 +1,6 @@
 """The readers, on files that are made up and partly corrupted for the test."""
 
+import random
 from datetime import date
 
 import pytest
@@ -25,7 +26,7 @@ def read_text(spark, tmp_path, files, names=None):
 def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "plain": b"a;b\n1;2\n1;2",
-        "swapped": '﻿\r\n"b";x;a;a\r\n"я;""q""";;  ;9\r\n\r\n \t\r\n"";x"y\r\n'.encode(),
+        "swapped": '\ufeff\r\n"b";x;a;a\r\n"я;""q""";;  ;9\r\n\r\n \t\r\n"";x"y\r\n'.encode(),
         "repeated header": b'a;b\n5"x;"6"y\na;b\n;\nc\rd\n',
         "header only": b"a;b",
     }
@@ -39,6 +40,21 @@ def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
     assert_same_rows(read_text(spark, tmp_path, files), expected)
 
 
+def test_random_fields_survive_being_written_and_read(spark, tmp_path):
+    chance = random.Random(4)
+
+    def field():
+        return "".join(chance.choices('";; ,\\\t\x00я😀\u2028ab', k=chance.randrange(7))) or None
+
+    contents = {f"file {n}": [(field(), field()) for _ in range(60)] for n in range(12)}
+    files = {
+        name: text_file(lines, "ab", chance.choice(("\n", "\r\n")), quote_all=chance.random() < 0.5)
+        for name, lines in contents.items()
+    }
+    expected = [(name, *line) for name, lines in contents.items() for line in lines]
+    assert_same_rows(data_rows(read_text(spark, tmp_path, files)), expected)
+
+
 def test_an_unreadable_text_file_gives_no_rows(spark, tmp_path):
     files = {
         "empty": b"",
