@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from cardwarden.fraud.rules import RuleSettings
 from cardwarden.plans.catalog import PLANS
-from cardwarden.schemas import Table
+from cardwarden.schemas import LEDGER, Table
 from cardwarden.session import build_session
 from cardwarden.sources.extracts import Extracts
-from cardwarden.warehouse.audit import table_status
-from cardwarden.warehouse.bootstrap import FED_TABLES, SeedError, adopt
+from cardwarden.warehouse.audit import AUDITED, table_status
+from cardwarden.warehouse.bootstrap import SeedError, adopt
 from cardwarden.warehouse.daily import run_daily
 from cardwarden.warehouse.store import TableStore
 
@@ -42,9 +42,14 @@ def _daily(options: Namespace) -> None:
 
 
 def _adopt(options: Namespace) -> None:
-    """Take over existing transactions, terminal history, blacklist and ledger without copying them."""
+    """Take over the tables that an earlier system exported, without copying or checking them."""
     spark = build_session()
-    adopt(TableStore(spark, options.warehouse), Extracts(spark, options.extracts), *FED_TABLES)
+    extracts = Extracts(spark, options.extracts)
+    found = [table for table in (*AUDITED, LEDGER) if extracts.holds(table)]
+    if not found:
+        raise SystemExit(f"No extracts in {options.extracts}")
+    adopted = adopt(TableStore(spark, options.warehouse), extracts, *found)
+    print(f"Adopted: {', '.join(table.name for table in adopted) or 'nothing new'}")
 
 
 def _status(options: Namespace) -> None:

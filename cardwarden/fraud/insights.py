@@ -42,7 +42,8 @@ def daily_summary(hits: DataFrame) -> DataFrame:
 
 def client_ranking(hits: DataFrame, top: int) -> DataFrame:
     """The ``top`` clients by number of different rules tripped, then by hits."""
-    order = [F.desc("rules"), F.desc("hits"), "client_id"]
+    standing = F.struct(-F.col("rules"), -F.col("hits"), "client_id")
+    figures = ("rules", "hits", "cards", "first_event_dt", "last_event_dt")
     return (
         hits.groupBy("client_id")
         .agg(
@@ -52,10 +53,11 @@ def client_ranking(hits: DataFrame, top: int) -> DataFrame:
             F.min("event_dt").alias("first_event_dt"),
             F.max("event_dt").alias("last_event_dt"),
         )
-        .orderBy(*order)
+        .orderBy(standing)
         .limit(top)
-        .withColumn("position", F.row_number().over(Window.orderBy(*order)))
-        .select("client_id", "position", "rules", "hits", "cards", "first_event_dt", "last_event_dt")
+        .agg(F.sort_array(F.collect_list(F.struct(standing, "client_id", *figures))).alias("ranked"))
+        .select(F.posexplode("ranked").alias("ahead", "client"))
+        .select("client.client_id", (F.col("ahead") + 1).alias("position"), *(f"client.{name}" for name in figures))
     )
 
 

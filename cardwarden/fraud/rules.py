@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwarden.fraud import probing, travel
 from cardwarden.fraud.bank import Bank, with_blacklist_date, with_owner
 from cardwarden.functions.banking import TIME_ORDER
-from cardwarden.functions.columns import first_label, union_all
+from cardwarden.functions.columns import union_all
 from cardwarden.functions.times import interval, on_or_after
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import first_rows
@@ -135,13 +135,14 @@ def as_details(hits: DataFrame) -> DataFrame:
 
 
 def _as_hits(flagged: DataFrame, code: Column) -> DataFrame:
+    labels = F.create_map(*(F.lit(part) for rule in RULES for part in (rule.code, rule.label)))
     return flagged.select(
         F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"),
         "fio",
         "phone",
         code.alias("event_code"),
-        first_label({rule.label: code == rule.code for rule in RULES}).alias("event_type"),
+        labels[code].alias("event_type"),
         "trans_id",
         *EVIDENCE_COLUMNS,
     )

@@ -65,6 +65,23 @@ def evaluate(scores: DataFrame, labels: DataFrame) -> Quality:
     return Quality(count, frauds, evaluator.evaluate(judged) if 0 < frauds < count else None)
 
 
+def threshold_table(scores: DataFrame, labels: DataFrame, steps: int = 20) -> DataFrame:
+    """For alerting at each threshold that some score reaches: the alerts raised, their precision and their recall."""
+    counts = {"alerts": F.count("*"), "verdicts": F.count("is_fraud"), "frauds": total("is_fraud")}
+    bands = materialize(
+        scores.join(verdicts(labels), "trans_id", "left")
+        .groupBy(F.floor(F.col("score") * steps).alias("band"))
+        .agg(*(value.alias(name) for name, value in counts.items()))
+    )
+    return (
+        bands.withColumn("step", F.explode(F.sequence(F.lit(0), "band")))
+        .groupBy((F.col("step") / steps).alias("threshold"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("alert_precision", F.try_divide("frauds", "verdicts"))
+        .withColumn("alert_recall", F.try_divide("frauds", bands.agg(F.sum("frauds")).scalar()))
+    )
+
+
 def train_and_score(features: DataFrame, labels: DataFrame, cutoff: datetime, location: str) -> DataFrame:
     """Learn from before ``cutoff`` and score the rest. The held-out quality is stored beside the model."""
     features = materialize(features)

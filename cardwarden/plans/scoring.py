@@ -24,6 +24,11 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_score.train_and_score(features, extracts.read(FRAUD_LABELS), TRAINING_ENDS, new_folder(spark, "model"))
 
 
+def fraud_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workload, precision and recall on held-out verdicts of alerting at each level of that score."""
+    return fraud_score.threshold_table(fraud_score_model(spark, data_dir), Extracts(spark, data_dir).read(FRAUD_LABELS))
+
+
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is for its card and for the bank, without using labels."""
     extracts = Extracts(spark, data_dir)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwarden.folders import Folder
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, LEDGER, TERMINALS, TRANSACTIONS, Table
 
 _EXTRACT_NAMES = {
@@ -37,6 +38,9 @@ class Extracts:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{extract_name(table)}.parquet"
 
+    def holds(self, table: Table) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
     def read(self, table: Table) -> DataFrame:
         reader = self.spark.read if self.infer_schemas else self.spark.read.schema(table.ddl)
         return reader.parquet(self.path(table))

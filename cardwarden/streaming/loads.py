@@ -26,7 +26,8 @@ def watch_transaction_files(store: TableStore, folder: str, clock: Clock = datet
 
     The stream carries only names. The files are then read, judged and recorded as in the daily job.
     """
-    arrivals = store.spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA)
+    # By default Spark would ignore a file that is moved in with a time stamp over a week old.
+    arrivals = store.spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, maxFileAge="36500d")
 
     def load(change: Change, files: DataFrame) -> None:
         # Spark reports a batch's files twice if one of their names looks like a glob pattern.

@@ -13,28 +13,13 @@ from cardwarden.functions.columns import tagged, union_all, with_defaults
 from cardwarden.operators.constraints import key_problems
 from cardwarden.operators.joins import with_presence
 from cardwarden.operators.versions import version_defaults
-from cardwarden.schemas import (
-    ACCOUNTS,
-    BLACKLIST,
-    CARDS,
-    CLIENTS,
-    FILE_VERDICTS,
-    LEDGER,
-    LOAD_AUDIT,
-    TERMINALS,
-    TRANSACTIONS,
-    Table,
-    TableSource,
-)
+from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, FILE_VERDICTS, LEDGER, LOAD_AUDIT, Table, TableSource
 from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.audit import AUDITED, read_audit, record_load
 from cardwarden.warehouse.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# The tables that the daily feeds fill.
-FED_TABLES = (TRANSACTIONS, TERMINALS, BLACKLIST, LEDGER)
-
 
 class SeedError(ValueError):
     """The seed rows break a primary key, so nothing was seeded."""
@@ -68,12 +53,13 @@ def create_tables(store: TableStore) -> None:
             change.replace(LOAD_AUDIT, read_audit(change))
 
 
-def adopt(store: TableStore, extracts: Extracts, *tables: Table) -> None:
-    """Take over what an earlier system loaded, in place, as the first content of tables that have none."""
+def adopt(store: TableStore, extracts: Extracts, *tables: Table) -> list[Table]:
+    """Make extracts, where they lie, the first content of those ``tables`` that have none, and return those."""
+    empty = [table for table in tables if not store.was_written(table)]
     with store.change() as change:
-        for table in tables:
-            if not change.was_written(table):
-                change.attach(table, extracts.path(table))
+        for table in empty:
+            change.attach(table, extracts.path(table))
+    return empty
 
 
 def seed_dimensions(store: TableStore, seed: TableSource, run_time: datetime) -> None:

@@ -71,6 +71,7 @@ def running_plans(request, spark, awkward_dir):
     The awkward bank is run as if nothing were small enough to broadcast, which exercises the salted joins.
     """
     usual, shuffling = spark.newSession(), spark.newSession()
+    usual.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def run(plan, data_dir):

@@ -6,10 +6,10 @@ import pytest
 
 from cardwarden.cli import main
 from cardwarden.plans.catalog import PLANS
-from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINAL_FIELDS
+from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINAL_FIELDS
 from tests.support.files import text_file, workbook, write_files
 from tests.support.results import assert_same_rows
-from tests.support.tables import CURRENT, write_extracts
+from tests.support.tables import CURRENT, read_extract, write_extracts
 
 
 def test_two_daily_runs(spark, tmp_path, capsys):
@@ -55,6 +55,19 @@ def test_two_daily_runs(spark, tmp_path, capsys):
         main(["daily", warehouse, f"--landing={tmp_path}/nowhere"])
 
 
+@pytest.mark.usefixtures("spark")
+def test_extracts_are_adopted_once_and_compacted_into_the_warehouse(tmp_path, capsys):
+    extracts = write_extracts(tmp_path, {BLACKLIST: [("0000 000001", None)]})
+    warehouse = f"--warehouse={tmp_path}/warehouse"
+    for command in (["adopt", "--extracts", extracts], ["compact", "blacklist"]) * 2:
+        main([*command, warehouse])
+    main(["unlisted", warehouse])
+    *messages, superseded = capsys.readouterr().out.splitlines()
+    assert messages == ["Adopted: blacklist", "Adopted: nothing new"]
+    assert "warehouse/blacklist/load=" in superseded
+    assert read_extract(extracts, BLACKLIST)
+
+
 @pytest.mark.usefixtures("spark")
 def test_plans_are_listed_and_run(sample_dir, capsys):
     main(["plans"])

@@ -57,6 +57,19 @@ def test_fraud_scores_separate_held_out_verdicts_better_than_amounts(data_dir, r
     assert area_under_roc(rows.score, rows.is_fraud) > max(0.9, area_under_roc(rows.amt, rows.is_fraud))
 
 
+def test_a_threshold_counts_the_scores_at_or_above_it(spark):
+    scores = frame(spark, "trans_id bigint, score double", enumerate([0.0, 0.2, 0.5, 0.5, 0.8]))
+    labels = frame(spark, FRAUD_LABELS, [(0, 0), (1, 1), (2, 0), (3, 1), (4, 7), (99, 1)])
+    expected = [(0, 5, 4, 2, 0.5, 1), (0.25, 3, 2, 1, 0.5, 0.5), (0.5, 3, 2, 1, 0.5, 0.5), (0.75, 1, 0, 0, None, 0)]
+    assert_same_rows(fraud_score.threshold_table(scores, labels, steps=4), expected)
+
+
+@checks_plan("fraud_score_thresholds", on=["sample_dir"])
+def test_alerting_at_one_half_finds_most_fraud_with_few_false_alarms(result):
+    at_half = result.to_pandas().set_index("threshold").loc[0.5]
+    assert min(at_half.alert_precision, at_half.alert_recall) > 0.75
+
+
 def test_features_do_not_look_into_the_future(awkward_bank, awkward_features):
     earlier = F.col("trans_date") < moment(datetime(2024, 1, 20))
     known_then = replace(awkward_bank, transactions=awkward_bank.transactions.where(earlier))

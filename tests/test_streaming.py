@@ -1,5 +1,6 @@
 """Late rows, crashes and repeated batches, on a few made-up transactions."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -12,6 +13,7 @@ from cardwarden.schemas import BLACKLIST_FEED, TRANSACTION_FEED, TRANSACTIONS
 from cardwarden.streaming import bursts, document_alerts, loads, sequence_alerts
 from cardwarden.streaming.replay import catch_up
 from cardwarden.warehouse.store import TableStore
+from tests.support.files import text_file, write_files
 from tests.support.results import assert_same_rows
 from tests.support.tables import frame
 
@@ -97,6 +99,15 @@ def test_first_deliveries_survive_reversed_order_and_a_repeated_batch(spark, sto
     assert_same_rows(stored, [("x", 1, 3), ("1", 1, 1), ("2", 2, 1), ("3", 3, 1)])
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_is_loaded(store, tmp_path):
+    for number, modified in ((1, datetime.now()), (2, START)):
+        name = f"transactions_0{number}012024.txt"
+        folder = write_files(tmp_path / "landing", {name: text_file([(str(number),)])})
+        os.utime(Path(folder, name), (modified.timestamp(),) * 2)
+        catch_up(loads.watch_transaction_files(store, folder))
+    assert_same_rows(store.read(TRANSACTIONS).select("trans_id"), [(1,), (2,)])
+
+
 def test_a_blacklist_match_is_made_once_whichever_side_comes_first(spark, store, inbox, owners, tmp_path):
     lists = Inbox(spark, tmp_path / "lists", BLACKLIST_FEED)
     for number, entry_day in ((1, None), (2, 2), (3, 1)):
