@@ -18,6 +18,7 @@ _FEED_NAMES = [feed.name for feed in FEEDS]
 
 
 def files_per_run(ledger: DataFrame) -> DataFrame:
+    """Per run: all files loaded, and those of each feed."""
     counts = _count_files(ledger, "run_ts")
     return counts.withColumnsRenamed({name: f"{name.removesuffix('s')}_files" for name in _FEED_NAMES})
 

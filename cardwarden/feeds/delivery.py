@@ -15,6 +15,7 @@ FILE = ("feed_date", "file_name")
 
 
 def file_as_batch() -> Column:
+    """The file as the ``batch`` of the admission operators."""
     return F.struct(*FILE).alias("batch")
 
 
@@ -47,6 +48,7 @@ class Admission:
 
 
 def data_rows(scanned: DataFrame) -> DataFrame:
+    """A reader's output without the header rows that mark readable files."""
     return scanned.where(~F.col("is_header")).drop("is_header")
 
 
@@ -56,8 +58,10 @@ def unreadable() -> Column:
 
 
 def one_reason_per_file(findings: DataFrame) -> DataFrame:
+    """The files with a finding, each with its alphabetically first ``reason``."""
     return findings.where(F.isnotnull("reason")).groupBy(*FILE).agg(F.min("reason").alias("reason"))
 
 
 def file_verdicts(delivery: Delivery, rejected: DataFrame) -> DataFrame:
+    """Every delivered file, with a ``reason`` if it is unreadable or among the ``rejected``."""
     return lookup(delivery.files, rejected, FILE, "left").withColumn("reason", F.coalesce(unreadable(), "reason"))

@@ -30,6 +30,7 @@ CLEAN_MERGE = replace(DAILY_MERGE, null_safe=True, close_tombstones=True)
 
 
 def scan(files: FeedFiles) -> DataFrame:
+    """The four terminal columns as text. A workbook with any other header is unreadable."""
     cells = read_workbooks(files, TERMINAL_FIELDS, allow_others=False)
     return cells.select("file_name", "is_header", *(F.col(name)["text"].alias(name) for name in TERMINAL_FIELDS))
 
@@ -39,6 +40,7 @@ def as_snapshots(rows: DataFrame) -> DataFrame:
 
 
 def admit(delivery: Delivery, stored: TableSource) -> Admission:
+    """The daily merge into the stored history."""
     return merge_into(stored.read(TERMINALS), delivery, DAILY_MERGE)
 
 

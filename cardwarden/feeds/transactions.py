@@ -28,6 +28,7 @@ TABLE_NAMES = {"transaction_id": "trans_id", "transaction_date": "trans_date", "
 
 
 def scan(files: FeedFiles) -> DataFrame:
+    """The seven transaction columns as text, wherever they stand in each file."""
     return read_delimited(files, TRANSACTION_FIELDS)
 
 

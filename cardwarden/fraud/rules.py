@@ -127,10 +127,12 @@ def amount_probing_hits(
 
 
 def as_report_rows(hits: DataFrame) -> DataFrame:
+    """Hits as the report shows them: who and when, but not which transaction."""
     return hits.select(*REPORT_COLUMNS)
 
 
 def as_details(hits: DataFrame) -> DataFrame:
+    """Hits as investigators need them: the transaction and its own card's account and client."""
     return hits.select("trans_id", "event_code", "event_dt", *EVIDENCE_COLUMNS)
 
 

@@ -59,6 +59,7 @@ def score(features: DataFrame, location: str) -> DataFrame:
 
 
 def evaluate(scores: DataFrame, labels: DataFrame) -> Quality:
+    """Compare scores with the verdicts that exist for them."""
     judged = materialize(scores.join(verdicts(labels), "trans_id"))
     count, frauds = _class_counts(judged)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="is_fraud", numBins=0)

@@ -45,6 +45,7 @@ def latest_current(history: DataFrame, key: str) -> DataFrame:
 
 
 def rows_valid_at(history: DataFrame, instant: datetime) -> DataFrame:
+    """The live versions that cover ``instant``; overlapping ones all appear."""
     return history.where(is_live() & moment(instant).between(F.col("effective_from"), F.col("effective_to")))
 
 

@@ -47,7 +47,7 @@ def _lines(files: FeedFiles) -> DataFrame:
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return (
         files.load("text", lineSep="\n")
-        .where(text.rlike(r"[^ \t\r]"))
+        .where(F.ltrim(text, F.lit(" \t\r")) != "")
         .select(
             "file_name",
             F.col("_metadata.file_block_start").alias("split"),

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cardwarden.folders import Folder
 from cardwarden.functions.columns import first_label
@@ -18,9 +19,12 @@ from cardwarden.operators.joins import with_presence
 from cardwarden.operators.sequences import with_running_sum
 
 # File sources report names percent-encoded, but leave a plus sign as it is.
-_SOURCE_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_SOURCE_FILE_NAME = (
+    "if(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
+)
 # Feed files have no Hadoop checksums, and looking for one on a mounted folder fails if the name has a colon.
 _NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -55,16 +59,24 @@ class FeedFiles:
 
     def load(self, source_format: str, **options: str) -> DataFrame:
         """The source's own columns and ``file_name``. Other files are pruned before any is opened."""
+        return self._read(self.spark.read.format(source_format).options(**options))
+
+    def arrivals(self) -> DataFrame:
+        """A stream of the ``file_name`` of each non-empty file as it appears. No file is opened."""
+        # By default Spark would ignore a file that is moved in with a time stamp over a week old.
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
+        return self._read(reader).select("file_name")
+
+    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # Only a recursive lookup keeps Spark from taking a subfolder such as day=1 for the whole data.
         pattern = f"{self.feed.prefix}*{self.feed.suffix}"
-        rows = self.spark.read.load(self.folder, source_format, pathGlobFilter=pattern, **_NO_CHECKSUMS, **options)
+        rows = reader.load(self.folder, pathGlobFilter=pattern, recursiveFileLookup=True, **_NO_CHECKSUMS)
+        path = F.col("_metadata.file_path")
+        folder_parts = Folder(self.spark, self.folder).location.rstrip("/").split("/")
+        rows = rows.where(F.substring_index(path, "/", len(folder_parts) + 1) == path)
         if self.names is not None:
             rows = rows.where(is_among(_SOURCE_FILE_NAME, self.names))
-        return rows.withColumn("file_name", source_file_name())
-
-
-def source_file_name() -> Column:
-    """The name of the file that a row is being read from."""
-    return F.expr(_SOURCE_FILE_NAME)
+        return rows.withColumn("file_name", F.expr(_SOURCE_FILE_NAME))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,29 +11,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardwarden.feeds.delivery import FILE
 from cardwarden.schemas import TRANSACTION_FEED, TRANSACTION_FIELDS, Table
 from cardwarden.scratch import materialize
-from cardwarden.sources.landing import source_file_name
+from cardwarden.sources.landing import TRANSACTION_FILES, FeedFiles
 from cardwarden.streaming.sink import Clock, earliest_day, into_store
 from cardwarden.warehouse.loads import TERMINAL_LOADER, TRANSACTION_LOADER, load_landing_folder, load_rows
 from cardwarden.warehouse.store import Change, TableStore
 
 FIRST_DELIVERIES = Table("first_deliveries", {**TRANSACTION_FEED.columns, "deliveries": "bigint"}, "feed_date")
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def watch_transaction_files(store: TableStore, folder: str, clock: Clock = datetime.now) -> DataStreamWriter:
     """Load transaction files as they appear in ``folder``; each must appear whole, as by a rename.
 
     The stream carries only names. The files are then read, judged and recorded as in the daily job.
     """
-    # By default Spark would ignore a file that is moved in with a time stamp over a week old.
-    arrivals = store.spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, maxFileAge="36500d")
+    arrivals = FeedFiles(store.spark, folder, TRANSACTION_FILES).arrivals()
 
     def load(change: Change, files: DataFrame) -> None:
         # Spark reports a batch's files twice if one of their names looks like a glob pattern.
         load_landing_folder(change, folder, clock(), [TRANSACTION_LOADER], files.distinct())
 
-    return into_store(arrivals.select(source_file_name().alias("file_name")), store, "transaction_files", load)
+    return into_store(arrivals, store, "transaction_files", load)
 
 
 def follow_terminal_snapshots(store: TableStore, snapshots: DataFrame, clock: Clock = datetime.now) -> DataStreamWriter:

@@ -34,6 +34,7 @@ def read_audit(store: TableView) -> DataFrame:
 
 
 def record_load(change: Change, table: Table, run_time: datetime) -> None:
+    """Set the table's last load time, as part of the change that loads it."""
     stamped = F.when(F.col("table_name") == table.name, moment(run_time)).otherwise(F.col("last_update"))
     change.replace(LOAD_AUDIT, read_audit(change).withColumn("last_update", stamped))
 

@@ -27,6 +27,8 @@ class SeedError(ValueError):
 
 @dataclass(frozen=True)
 class Dimension:
+    """A seeded table, its primary key and the column that points to its parent."""
+
     table: Table
     key: str
     foreign_key: str | None = None
@@ -39,6 +41,7 @@ DIMENSIONS = (_CLIENTS, _ACCOUNTS, Dimension(CARDS, "card_num", "account_num", _
 
 
 def bootstrap(store: TableStore, seed: TableSource | None, run_time: datetime) -> None:
+    """Create the missing tables and, given a ``seed``, fill the dimensions that are still empty."""
     create_tables(store)
     if seed is not None:
         seed_dimensions(store, seed, run_time)

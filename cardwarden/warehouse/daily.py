@@ -19,6 +19,8 @@ from cardwarden.warehouse.store import TableStore, WriteListener
 
 @dataclass(frozen=True)
 class RunSummary:
+    """What one call did. After a restart, work finished before the failure is not counted again."""
+
     loaded_files: int
     rejected_files: int
     new_hits: int

@@ -60,6 +60,8 @@ def test_an_unreadable_text_file_gives_no_rows(spark, tmp_path):
         "empty": b"",
         "blank": b"\n\n",
         "not utf-8": b"a;b\n1;2\n\xff;3\n",
+        "cut in a letter": b"a;b\n\xf0\r\n\xf0",
+        "utf-16": "a;b\n1;2\n".encode("utf-16"),
         "too wide": b"a;b\n1;2\n1;2;\n",
         "no column": b"a;b \n1;2\n",
         "late header": b"1;2\na;b\n",
@@ -77,7 +79,7 @@ def test_a_large_text_file_is_split_among_tasks(spark, configure, tmp_path):
 
 
 def test_only_the_named_files_directly_in_the_folder_are_read(spark, tmp_path):
-    write_files(tmp_path / "archive", {"one [1]": b"a;b\n0;0"})
+    write_files(tmp_path / "archived=1", {"one [1]": b"a;b\n0;0"})
     rows = read_text(spark, tmp_path, {"one [1]": b"a;b\n1;1", "two": b"a;b\n2;2"}, names=["one [1]"])
     assert_same_rows(data_rows(rows), [("one [1]", "1", "1")])
     assert_same_rows(list_files(spark, str(tmp_path)), [("one [1]",), ("two",)])

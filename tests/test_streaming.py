@@ -103,6 +103,7 @@ def test_a_file_that_arrives_with_an_old_time_stamp_is_loaded(store, tmp_path):
     for number, modified in ((1, datetime.now()), (2, START)):
         name = f"transactions_0{number}012024.txt"
         folder = write_files(tmp_path / "landing", {name: text_file([(str(number),)])})
+        write_files(Path(folder, "archived=1"), {name: b"an older copy"})
         os.utime(Path(folder, name), (modified.timestamp(),) * 2)
         catch_up(loads.watch_transaction_files(store, folder))
     assert_same_rows(store.read(TRANSACTIONS).select("trans_id"), [(1,), (2,)])
