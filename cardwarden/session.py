@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins that are not salted rely on adaptive execution to split a skewed partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A daily run or micro-batch generates more classes than the default of 100, and would keep recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

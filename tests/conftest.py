@@ -23,7 +23,6 @@ def spark():
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
         # Short jobs end before the optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
