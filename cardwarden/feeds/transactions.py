@@ -11,7 +11,7 @@ from cardwarden.functions.columns import any_of, first_label, union_all
 from cardwarden.functions.parsing import parse_amount, parse_integer, parse_timestamp
 from cardwarden.operators.admission import preempted_batches
 from cardwarden.operators.constraints import ColumnRules
-from cardwarden.operators.joins import lookup, with_presence
+from cardwarden.operators.joins import ids_near, lookup, with_presence
 from cardwarden.schemas import CARDS, TRANSACTION_FIELDS, TRANSACTIONS, TableSource
 from cardwarden.scratch import materialize
 from cardwarden.sources.delimited import read_delimited
@@ -106,17 +106,11 @@ def control_totals(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def stored_ids_near(lines: DataFrame, stored: TableSource) -> DataFrame:
-    """Stored ids within the lines' range. Ids grow with time, so Parquet statistics skip most history."""
-    lowest, highest = lines.agg(F.min("trans_id"), F.max("trans_id")).first()
-    return stored.read(TRANSACTIONS).where(F.col("trans_id").between(F.lit(lowest), F.lit(highest)))
-
-
 def _with_line_faults(lines: DataFrame, stored: TableSource) -> DataFrame:
     """Add the first ``reason`` for which a typed line could not load even if it came alone."""
     marked = lines.withColumn("reason", RULES.first_fault())
     marked = with_presence(marked, stored.read(CARDS), "card_num", "card_known", salt_by="transaction_id")
-    marked = with_presence(marked, stored_ids_near(lines, stored), "trans_id", "id_stored")
+    marked = with_presence(marked, ids_near(stored.read(TRANSACTIONS), lines, "trans_id"), "trans_id", "id_stored")
     key_fault = first_label(
         {
             "null_id": F.isnull("trans_id"),

@@ -11,6 +11,10 @@ from cardwarden.functions.columns import all_of
 from cardwarden.functions.predicates import all_filled
 from cardwarden.operators.skew import HotKeys, fits_broadcast
 
+# A block is a run of 2^bits consecutive ids. With 48 bits there are only 65,536, so some size always fits.
+_BLOCK_BITS = (8, 16, 24, 32, 48)
+_MAX_BLOCKS = 500_000
+
 
 def lookup(
     rows: DataFrame,
@@ -60,6 +64,22 @@ def with_presence(
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
+def ids_near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored integer ids that could occur in ``rows``, found without a shuffle of the stored table.
+
+    Ids grow with time, so the rows' range lets Parquet statistics skip most history. As a few stray ids
+    can stretch that range over everything, only blocks of ids that the rows touch are then kept.
+    """
+    blocks = [F.shiftright(key, bits) for bits in _BLOCK_BITS]
+    lowest, highest, *counts = rows.agg(F.min(key), F.max(key), *map(F.approx_count_distinct, blocks)).first()
+    in_range = stored.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if fits_broadcast(in_range):
+        return in_range
+    block = next(block for block, count in zip(blocks, counts, strict=True) if count <= _MAX_BLOCKS)
+    touched = F.broadcast(rows.select(block.alias("_block")).distinct())
+    return in_range.withColumn("_block", block).join(touched, "_block", "left_semi").drop("_block")
+
+
 def unseen_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is filled and not yet stored."""
     return lookup(rows.where(all_filled(key)), stored.select(key), key, "left_anti")

@@ -10,6 +10,7 @@ from cardwarden.fraud import spellings, travel
 from cardwarden.fraud.bank import card_owners
 from cardwarden.functions.columns import tagged, union_all
 from cardwarden.operators.constraints import bad_values, key_problems, missing_parents
+from cardwarden.operators.joins import ids_near
 from cardwarden.operators.versions import current_rows
 from cardwarden.schemas import (
     ACCOUNTS,
@@ -65,7 +66,7 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and repeated keys in the feeds, and transaction ids that are already stored, as exact text."""
     extracts = Extracts(spark, data_dir)
-    stored_ids = transactions.stored_ids_near(transactions.typed(extracts.read(TRANSACTION_FEED)), extracts)
+    stored_ids = ids_near(extracts.read(TRANSACTIONS), transactions.typed(extracts.read(TRANSACTION_FEED)), "trans_id")
     stored = {TRANSACTION_FEED: stored_ids.selectExpr("string(trans_id) as key_value")}
     reports = []
     for feed, (key, scope) in _KEYS.items():

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.operators.as_of import join_as_of
-from cardwarden.operators.joins import lookup, unseen_keys, unseen_rows
+from cardwarden.operators.joins import ids_near, lookup, unseen_keys, unseen_rows
 from tests.support.results import assert_same_rows
 from tests.support.tables import frame
 
@@ -52,6 +52,16 @@ def test_salting_balances_hot_and_null_keys_without_changing_the_result(spark, c
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_stray_ids_do_not_pull_in_the_whole_stored_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stored = range(-500, 100_000)
+    ids = {-(2**63), -1, 5, *range(99_990, 101_000), 2**63 - 1}
+    near = ids_near(spark.range(stored.start, stored.stop), frame(spark, "id bigint", zip([*ids, None])), "id")
+    found = {row.id for row in near.collect()}
+    assert found >= ids.intersection(stored)
+    assert len(found) < 1000
+
+
 @pytest.mark.parametrize("many_versions", [0, 1000])
 def test_as_of_join_picks_the_latest_starting_live_version(spark, many_versions):
     chance = random.Random(5)

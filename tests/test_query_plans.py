@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from cardwarden.feeds.transactions import stored_ids_near
+from cardwarden.operators.joins import ids_near
 from cardwarden.plans import rules
+from cardwarden.schemas import TRANSACTIONS
 from cardwarden.sources.extracts import Extracts
 
 
@@ -43,6 +44,6 @@ def test_the_rules_use_equi_joins_and_sliced_windows_when_nothing_can_be_broadca
 
 
 def test_the_id_check_pushes_its_range_into_the_fact_scan(spark, sample_dir, explained):
-    stored = stored_ids_near(spark.range(5, 10).toDF("trans_id"), Extracts(spark, sample_dir))
-    (scan,) = transaction_scans(explained(stored.select("trans_id")))
+    stored = ids_near(Extracts(spark, sample_dir).read(TRANSACTIONS), spark.range(5, 10).toDF("trans_id"), "trans_id")
+    (scan,) = transaction_scans(explained(stored))
     assert "GreaterThanOrEqual(trans_id,5), LessThanOrEqual(trans_id,9)" in scan
