@@ -21,6 +21,12 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._path.toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The same folder as PyArrow's file systems name it, for reading and writing inside tasks."""
+        scheme, _, rest = self.location.partition(":")
+        return rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,15 +15,18 @@ _folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_s
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. The session's settings are never changed.
+
+    Only a local session may leave it unset. It then uses the folder in the environment variable
+    ``CARDWARDEN_SCRATCH``, or else its own ``spark.sql.warehouse.dir``.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-"))
-    return context.getCheckpointDir()
+    return os.environ.get("CARDWARDEN_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

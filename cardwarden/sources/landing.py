@@ -119,8 +119,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
 
     A retried task writes the same bytes to the same names, so a lost executor does no harm.
     """
-    scheme, _, rest = Folder(archive.sparkSession, folder).location.partition(":")
-    target = rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+    target = Folder(archive.sparkSession, folder).arrow_uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(target)
