@@ -21,8 +21,8 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-# Every byte with which a white-space character can begin in UTF-8.
-_MAY_BE_SPACE = _byte_set(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
+# The last byte but one of every white-space character beyond ASCII, in UTF-8.
+_MAY_END_SPACE = _byte_set(b"\xc2\x9a\x80\x81")
 _IS_LETTER = _byte_set(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 
 
@@ -89,11 +89,12 @@ class Encoder:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Whether the byte-level split pattern is sure to cut in front of each byte, with one more place for the end.
 
-    It does so before a space or line feed that no white space follows, and between a letter and a point or comma.
+    It does so at a space or line feed that follows no white space, and between a letter and a point or comma.
     """
     is_cut = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut[blanks] = ~_MAY_BE_SPACE[data[blanks + 1]]
+    before_blanks = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    last, last_but_one = data[before_blanks], data[before_blanks - 1]
+    is_cut[before_blanks + 1] = np.where(last < 0x80, last > ord(" "), ~_MAY_END_SPACE[last_but_one])
     before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[before_stops + 1] = _IS_LETTER[data[before_stops]]
     return is_cut
