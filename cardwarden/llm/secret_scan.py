@@ -23,7 +23,8 @@ from cardwarden.scratch import materialize
 class Detector:
     """Takes the leftmost non-overlapping matches of ``pattern``, and keeps those whose value meets ``test``.
 
-    The value is the match's group ``value_group``. A ``tentative`` match is reported only if it looks live.
+    The value, which is the secret itself, is the group ``value_group`` at the end of the match. A ``tentative``
+    match is reported only if it looks live.
     """
 
     kind: str
@@ -55,8 +56,10 @@ def find_secrets(
     example_owners: int = 3,
     detectors: Sequence[Detector] = DETECTORS,
 ) -> DataFrame:
-    """One row per match: ``doc_id``, ``kind``, ``start``, ``end`` (code points, end exclusive), ``value_sha256``,
-    the numbers of ``repositories`` and ``owners`` that hold the value anywhere in the corpus, and a ``verdict``.
+    """One row per secret found, with a ``verdict`` on it.
+
+    Also gives ``doc_id``, ``kind``, the value's ``start`` and ``end`` (code points, end exclusive) and ``value_sha256``,
+    and the numbers of ``repositories`` and ``owners`` that hold it anywhere in the corpus.
 
     The verdict is ``example`` from ``example_owners`` owners on, ``shared`` for fewer but several, ``placeholder``
     for one owner's stand-in, and otherwise ``live``. ``repository`` and ``owner`` name columns of the documents.
@@ -99,7 +102,7 @@ def _candidates(documents: DataFrame, repository: str, owner: str, detectors: Se
         "repository",
         "owner",
         by_detector(lambda each: each.kind).alias("kind"),
-        (F.col("end") - F.length("match")).alias("start"),
+        (F.col("end") - F.length("value")).alias("start"),
         "end",
         F.sha2("value", 256).alias("value_sha256"),
         F.col("value").rlike(_PLACEHOLDER).alias("is_placeholder"),
