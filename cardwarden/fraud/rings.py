@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from math import log
 
 from pyspark.sql import DataFrame
@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from cardwarden.fraud.bank import with_owner
 from cardwarden.fraud.identities import shared_holdings
-from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.columns import total
 from cardwarden.functions.predicates import all_filled
-from cardwarden.functions.times import day_of, gap, interval
+from cardwarden.functions.times import day_of, gap, interval, moment, whole_seconds
 from cardwarden.operators.graphs import connected_components
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sequences import with_next
 from cardwarden.scratch import materialize
 
+_WITHIN = timedelta(minutes=15)
+_CREW_TERMINALS = 4
+
 
 def fraud_rings(
     hits: DataFrame,
     transactions: DataFrame,
     owners: DataFrame,
-    within: timedelta = timedelta(minutes=15),
+    within: timedelta = _WITHIN,
     max_chance: float = 0.1,
 ) -> DataFrame:
     """One row per flagged card in a ring: a connected group of flagged cards of at least two clients.
@@ -51,17 +52,33 @@ def fraud_rings(
     )
 
 
+def card_crews(transactions: DataFrame, within: timedelta = _WITHIN, max_chance: float = 0.01) -> DataFrame:
+    """One row per card, flagged or not, in a connected group of ``companions``: cards that go round terminals together.
+
+    Regulars of the same few tills do not count. A crew is named after its smallest card.
+    """
+    pairs = materialize(companions(transactions, within, max_chance).where(F.col("terminals") >= _CREW_TERMINALS))
+    crews = connected_components(pairs.selectExpr("card_a as src", "card_b as dst"))
+    cards = (
+        pairs.selectExpr("explode(array(card_a, card_b)) as card_num", "meetings")
+        .groupBy("card_num")
+        .agg(F.count("*").alias("companions"), F.sum("meetings").alias("meetings"))
+    )
+    members = materialize(lookup(cards, crews.withColumnRenamed("node", "card_num"), "card_num"))
+    totals = members.groupBy("component").agg(F.min("card_num").alias("crew_id"), F.count("*").alias("crew_cards"))
+    return lookup(members, totals, "component").select("crew_id", "card_num", "companions", "meetings", "crew_cards")
+
+
 def companions(transactions: DataFrame, within: timedelta, max_chance: float) -> DataFrame:
-    """The pairs ``card_a`` and ``card_b`` that meet more often than chance explains.
+    """The pairs of ``meetings`` that are more frequent than chance explains.
 
-    Two cards *meet* when one directly follows the other at a terminal ``within`` a short time, at most once
-    per terminal and day. There are thus never more meetings than transactions. ``max_chance`` bounds the
-    probability that a card would meet any stranger so often if all kept their terminals but came at random
-    times. Queuing at a crowded till, or behind a pooled corporate card, therefore proves nothing.
+    ``max_chance`` bounds the probability that a card would meet any stranger so often if all kept their
+    terminals but came at random times. Queuing at a crowded till, or behind a pooled corporate card,
+    therefore proves nothing.
     """
-    columns = ("card_num", "terminal", *TIME_ORDER)
+    columns = ("card_num", "terminal", "trans_date")
     uses = materialize(transactions.select(*columns).where(all_filled(*columns)))
-    pairs, exposure = _meetings(uses, within), materialize(_exposure(uses))
+    pairs, exposure = meetings(uses, within).where(F.col("meetings") > 1), materialize(_exposure(uses))
     for side in "ab":
         named = exposure.selectExpr(f"card_num as card_{side}", f"struct(habit, strangers) as {side}")
         pairs = lookup(pairs, named, f"card_{side}")
@@ -69,19 +86,42 @@ def companions(transactions: DataFrame, within: timedelta, max_chance: float) ->
     days = uses.agg(F.count_distinct(day_of("trans_date"))).scalar()
     expected = F.col("a.habit") * F.col("b.habit") * (2 * within / timedelta(days=1)) / days
     # The Chernoff bound on a Poisson count, multiplied by the number of strangers it could have happened with.
-    meetings = F.col("meetings")
-    log_chance = meetings * (1 + F.log(expected / meetings)) + F.log(F.greatest("a.strangers", "b.strangers"))
-    return pairs.where(log_chance <= log(max_chance)).select("card_a", "card_b")
+    count = F.col("meetings")
+    log_chance = count * (1 + F.log(expected / count)) + F.log(F.greatest("a.strangers", "b.strangers"))
+    return pairs.where(log_chance <= log(max_chance)).drop("a", "b")
+
+
+def meetings(uses: DataFrame, within: timedelta, cards_per_piece: int = 256) -> DataFrame:
+    """``card_a`` < ``card_b``, their ``meetings`` and at how many ``terminals``, for all cards that ever meet.
 
+    Two cards *meet* when they use a terminal ``within`` a short time, whoever comes between them; that counts
+    once per terminal and day. A card's uses are reduced to one visit per slot of that length, and a visit
+    is joined to its own slot and the next. A crowded slot is cut into pieces, never capped.
+    """
+    slot = F.floor(whole_seconds(gap(moment(date.min), "trans_date")) / within.total_seconds())
+    place = ["terminal", "slot"]
+    visits = materialize(
+        uses.groupBy("card_num", "terminal", slot.alias("slot")).agg(
+            F.min("trans_date").alias("came"), F.max("trans_date").alias("left")
+        )
+    )
+    crowds = visits.groupBy(*place).agg(F.ceil(F.count("*") / cards_per_piece).alias("pieces"))
+    crowded, pieces = materialize(crowds.where(F.col("pieces") > 1)), F.coalesce("pieces", F.lit(1))
 
-def _meetings(uses: DataFrame, within: timedelta) -> DataFrame:
-    both = ("card_num", "next_card_num")
+    hosts = lookup(visits, crowded, place, "left").select(
+        *place, F.pmod(F.xxhash64("card_num"), pieces).alias("piece"), F.col("card_num").alias("host"), "came"
+    )
+    guests = visits.selectExpr("card_num", "terminal", "left", "posexplode(array(slot, slot + 1)) as (ahead, slot)")
+    guests = lookup(guests, crowded, place, "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    in_reach = gap("left", "came") <= interval(within)
+    meets = F.when(F.col("ahead") == 0, F.col("card_num") < F.col("host")).otherwise(F.col("card_num") != F.col("host"))
+    both = ("card_num", "host")
     return (
-        with_next(uses, "terminal", TIME_ORDER, ["card_num", "trans_date"])
-        .where(gap("trans_date", "next_trans_date") <= interval(within))
-        .where(F.col("card_num") != F.col("next_card_num"))
-        .groupBy(F.least(*both).alias("card_a"), F.greatest(*both).alias("card_b"))
-        .agg(F.count_distinct("terminal", day_of("trans_date")).alias("meetings"))
+        lookup(guests, hosts, [*place, "piece"], where=meets & in_reach)
+        .groupBy(F.least(*both).alias("card_a"), F.greatest(*both).alias("card_b"), "terminal")
+        .agg(F.count_distinct(day_of("came")).alias("days"))
+        .groupBy("card_a", "card_b")
+        .agg(F.sum("days").alias("meetings"), F.count("*").alias("terminals"))
     )
 
 

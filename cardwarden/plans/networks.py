@@ -9,7 +9,7 @@ from cardwarden.fraud.bank import Bank, card_owners
 from cardwarden.fraud.rules import all_hits
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.versions import current_rows
-from cardwarden.schemas import BLACKLIST, CLIENTS, FRAUD_LABELS, TRANSACTIONS
+from cardwarden.schemas import BLACKLIST, CLIENTS, FRAUD_LABELS, NETWORK_TRANSACTIONS, TRANSACTIONS
 from cardwarden.sources.extracts import Extracts
 
 
@@ -41,3 +41,8 @@ def fraud_ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of flagged cards that share owners or turn up at the same terminals together."""
     bank = Bank.of(Extracts(spark, data_dir))
     return rings.fraud_rings(all_hits(bank), bank.transactions, bank.owners)
+
+
+def travelling_card_crews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of cards, flagged or not, that go round terminals together in the other card network's transactions."""
+    return rings.card_crews(Extracts(spark, data_dir).read(NETWORK_TRANSACTIONS))

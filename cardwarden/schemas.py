@@ -110,6 +110,8 @@ TRANSACTION_FEED = Table(
 TERMINAL_FEED = Table("terminal_feed", {**dict.fromkeys(TERMINAL_FIELDS, "string"), **_FILE})
 BLACKLIST_FEED = Table("blacklist_feed", {**BLACKLIST.columns, **_FILE})
 LANDING_FILES = Table("landing_files", {"file_name": "string", "content": "binary"})
+LATER_LANDING_FILES = Table("later_landing_files", LANDING_FILES.columns)
+NETWORK_TRANSACTIONS = Table("network_transactions", TRANSACTIONS.columns)
 
 STAGED_TRANSACTIONS = Table(
     "staged_transactions",
@@ -121,3 +123,6 @@ STAGED_TRANSACTIONS = Table(
     },
 )
 QUARANTINE = Table("quarantine", {**TRANSACTION_FEED.columns, "reason": "string"})
+SEED_MISFITS = Table(
+    "seed_misfits", dict.fromkeys(("table_name", "column_name", "row_key", "bad_value"), "string") | {"row_count": "bigint"}
+)

@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pytest
 
-from cardwarden.fraud.rings import fraud_rings
+from cardwarden.fraud.rings import card_crews, fraud_rings, meetings
 from cardwarden.operators.graphs import connected_components, nearest_sources, two_sided_pagerank
 from cardwarden.plans.shared_sql import HITS, OWNED
 from cardwarden.schemas import TRANSACTIONS
@@ -110,10 +111,53 @@ def test_rings_are_found_but_not_through_a_crowded_till_or_a_pooled_card(spark):
         frame(spark, "card_num string, client_id string, passport_num string, phone string", owners),
     )
     assert_same_rows(
-        rings, [("a", card, card, 1, companions, 4, 4, 4) for card, companions in zip("abcd", (1, 2, 1, 0))]
+        rings, [("a", card, card, 1, companions, 4, 4, 4) for card, companions in zip("abcd", (2, 2, 2, 0))]
     )
 
 
+def card_uses(spark, uses):
+    rows = [dict(trans_id=n, card_num=card, terminal=place, trans_date=time) for n, (card, place, time) in enumerate(uses)]
+    return frame(spark, TRANSACTIONS, rows)
+
+
+def test_a_ring_is_found_in_changing_order_with_flagged_strangers_between_its_members(spark):
+    chance, uses = random.Random(1), []
+    for day in range(10):
+        queue = [card for member in chance.sample("abc", 3) for card in (member, f"stranger {day}{member}")]
+        uses += [(card, f"atm{day}", datetime(2024, 1, 1 + day, 9, day + 2 * n)) for n, card in enumerate(queue)]
+    cards = {card for card, *_ in uses}
+    owners = frame(spark, "card_num string, client_id string, passport_num string, phone string", zip(*[cards] * 4))
+    rings = fraud_rings(owners.select("card_num"), card_uses(spark, uses), owners)
+    assert_same_rows(rings.select("ring_id", "card_num", "companions"), [("a", card, 2) for card in "abc"])
+    assert_same_rows(card_crews(card_uses(spark, uses)), [("a", card, 2, 20, 3) for card in "abc"])
+
+
+@pytest.mark.parametrize("cards_per_piece", [256, 2])
+def test_meetings_equal_comparing_every_two_uses(spark, cards_per_piece):
+    chance, within = random.Random(2), timedelta(minutes=15)
+    times = [datetime(2024, 1, day, 9, minute, 0, tick) for day in (1, 2) for minute in range(0, 60, 5) for tick in (0, 1)]
+    uses = sorted((str(chance.randrange(40)), chance.choice("AAB"), chance.choice(times)) for _ in range(150))
+    met = defaultdict(set)
+    for (a, place, time), (b, other_place, other_time) in combinations(uses, 2):
+        if a != b and place == other_place and abs(time - other_time) <= within:
+            met[a, b].add((place, time.day))
+    expected = [(*pair, len(occasions), len(dict(occasions))) for pair, occasions in met.items()]
+    assert_same_rows(meetings(card_uses(spark, uses), within, cards_per_piece), expected)
+
+
+@checks_plan("travelling_card_crews", on=["sample_dir"])
+def test_crews_hold_the_cards_that_met_at_many_terminals(data_dir, result):
+    close = run_sql(
+        data_dir,
+        """select a.card_num as a, b.card_num as b, count(distinct terminal) as terminals
+        from network_transactions a join network_transactions b using (terminal)
+        where a.card_num < b.card_num and abs(epoch(a.trans_date - b.trans_date)) <= 900 group by all""",
+    )
+    crews = {row.card_num: row.crew_id for row in as_rows(result)}
+    assert crews and crews.keys() <= {pair[side] for pair in close if pair["terminals"] >= 4 for side in "ab"}
+    assert all(crews[pair["a"]] == crews[pair["b"]] for pair in close if pair["terminals"] >= 6)
+
+
 @checks_plan("fraud_ring_communities", on=["awkward_dir"])
 def test_rings_hold_flagged_cards_and_never_part_a_shared_passport(data_dir, result):
     flagged = run_sql(
