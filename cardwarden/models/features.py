@@ -23,8 +23,8 @@ FEATURES = (
     "is_rejected",
     "is_withdrawal",
     "is_deposit",
-    "recent_uses",
-    "recent_rejects",
+    "recent_of_last_three",
+    "recent_rejects_of_last_three",
     "minutes_since_previous",
     "follows_reject",
     "amount_fell",
@@ -33,7 +33,7 @@ FEATURES = (
     "has_invalid_document",
 )
 
-# Recent uses and rejects are counted among the card's last three transactions, up to an hour back.
+# Of the card's last three transactions, those up to an hour back count as recent.
 _RECENT = 3
 _RECENT_FOR = timedelta(hours=1)
 # The pause that stands for "no earlier transaction", and how long a city counts as new to a card.
@@ -69,11 +69,11 @@ def transaction_features(bank: Bank) -> DataFrame:
         "is_rejected": rejected(),
         "is_withdrawal": F.col("oper_type") == "WITHDRAW",
         "is_deposit": F.col("oper_type") == "DEPOSIT",
-        "recent_uses": sum(_number(is_recent) for is_recent in recent.values()),
-        "recent_rejects": sum(
+        "recent_of_last_three": sum(_number(is_recent) for is_recent in recent.values()),
+        "recent_rejects_of_last_three": sum(
             _number(is_recent & rejected(f"prev_oper_result_{n}")) for n, is_recent in recent.items()
         ),
-        "minutes_since_previous": whole_seconds(F.least(pauses[1], interval(_LONG_PAUSE))) / 60,
+        "minutes_since_previous": F.floor(whole_seconds(F.least(pauses[1], interval(_LONG_PAUSE))) / 60),
         "follows_reject": has_previous & rejected("prev_oper_result_1"),
         "amount_fell": has_previous & (F.col("amt") < F.col("prev_amt_1")),
         "city_changed": has_previous & (F.col("terminal_city") != F.col("prev_terminal_city_1")),

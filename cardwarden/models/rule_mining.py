@@ -1,44 +1,31 @@
 """Short, readable rules for confirmed fraud that the five rules miss.
 
-A candidate is a conjunction of a few fixed conditions. One scan reduces the transactions to *cells*, one
-per combination of conditions met. Rules are then picked from the cells by sequential covering: take the
-precise rule that finds most fraud, set aside what it matches, and repeat.
+Conditions come from the quantiles of the training rows, and a candidate is a conjunction of a few. One scan
+reduces the transactions to *cells*, one per combination of conditions met. Rules are then picked from the cells
+by sequential covering: take the precise rule that finds most fraud, set aside what it matches, and repeat until
+no rule is precise enough.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import combinations
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.fraud.insights import verdicts
-from cardwarden.functions.columns import total
+from cardwarden.functions.columns import all_of, total
 from cardwarden.functions.times import moment
+from cardwarden.operators.skew import shuffle_partitions
 from cardwarden.scratch import materialize
 
-# SQL conditions on the columns of ``transaction_features``.
-CONDITIONS = (
-    "amount >= 3000",
-    "amount >= 10000",
-    "is_round_amount = 1",
-    "hour < 6",
-    "is_rejected = 1",
-    "is_withdrawal = 1",
-    "is_deposit = 0",
-    "recent_uses >= 2",
-    "recent_rejects >= 1",
-    "recent_rejects >= 2",
-    "minutes_since_previous <= 10",
-    "minutes_since_previous <= 60",
-    "follows_reject = 1",
-    "amount_fell = 1",
-    "city_changed = 1",
-    "is_new_city = 1",
-)
+# A rule is the ascending numbers of its conditions.
+Rule = tuple[int, ...]
 
+_CUT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 _COUNTS = ("alerts", "train_verdicts", "train_frauds", "holdout_verdicts", "holdout_frauds")
 
 
@@ -47,8 +34,7 @@ def discover_rules(
     hits: DataFrame,
     labels: DataFrame,
     cutoff: datetime,
-    conditions: Sequence[str] = CONDITIONS,
-    max_rules: int = 5,
+    conditions: Sequence[str] | None = None,
     max_conditions: int = 3,
     min_precision: float = 0.6,
 ) -> DataFrame:
@@ -56,18 +42,23 @@ def discover_rules(
 
     ``rule`` is a SQL condition on the features. Every count is of transactions that neither ``hits`` nor an
     earlier rule covers; ``alerts`` includes those without a verdict and so shows the workload a rule adds.
+    Give ``conditions`` to build the rules from those instead of learned ones.
     """
     missed = features.join(hits.select("trans_id"), "trans_id", "left_anti").join(verdicts(labels), "trans_id", "left")
-    cells = materialize(_cells(missed, conditions, cutoff))
-    bits = [1 << place for place in range(len(conditions))]
-    candidates = [sum(chosen) for size in range(1, max_conditions + 1) for chosen in combinations(bits, size)]
-
-    rules, uncovered = [], cells
-    while len(rules) < max_rules and (best := _best_rule(uncovered, candidates, min_precision)):
+    missed, in_training = materialize(missed), F.col("trans_date") < moment(cutoff)
+    if conditions is None:
+        columns = features.drop("trans_id", "trans_date").columns
+        conditions = learn_conditions(missed.where(in_training & F.isnotnull("is_fraud")), columns)
+    cells = materialize(_cells(missed, conditions, in_training))
+
+    rules, uncovered = [], cells.where(F.col("train_verdicts") > 0)
+    frauds, judged = _tally(uncovered, max_conditions)
+    while best := _best_rule(frauds, judged, min_precision):
         rules.append(best)
-        uncovered = uncovered.where(~_matches(best))
+        covered_frauds, covered = _tally(uncovered.where(_matches(best)), max_conditions)
+        frauds, judged, uncovered = frauds - covered_frauds, judged - covered, uncovered.where(~_matches(best))
 
-    texts = [" and ".join(text for text, bit in zip(conditions, bits, strict=True) if rule & bit) for rule in rules]
+    texts = [" and ".join(conditions[number] for number in rule) for rule in rules]
     position = F.coalesce(*(F.when(_matches(rule), n) for n, rule in enumerate(rules, 1)), F.lit(None).cast("int"))
     return (
         cells.groupBy(position.alias("position"))
@@ -84,37 +75,65 @@ def discover_rules(
     )
 
 
-def _cells(transactions: DataFrame, conditions: Sequence[str], cutoff: datetime) -> DataFrame:
-    met = sum(F.when(F.expr(text), 1 << place).otherwise(0) for place, text in enumerate(conditions))
-    in_training = F.col("trans_date") < moment(cutoff)
+def learn_conditions(judged: DataFrame, columns: Sequence[str]) -> list[str]:
+    """SQL conditions: both values of each 0/1 column, and both sides of the frauds' quantiles of any other."""
+
+    def summary(name: str) -> Column:
+        cuts = F.percentile_approx(F.when(F.col("is_fraud") == 1, F.col(name)), _CUT_QUANTILES)
+        return F.struct(F.bool_and(F.col(name).isin(0, 1)), F.min(name), F.max(name), cuts)
+
+    conditions = []
+    for name, (is_flag, least, greatest, cuts) in zip(columns, judged.agg(*map(summary, columns)).first(), strict=True):
+        if is_flag:
+            conditions += [f"{name} = 1", f"{name} = 0"]
+            continue
+        cuts = sorted(set(cuts or ()))
+        conditions += [f"{name} >= {cut!r}".removesuffix(".0") for cut in cuts if cut > least]
+        conditions += [f"{name} <= {cut!r}".removesuffix(".0") for cut in reversed(cuts) if cut < greatest]
+    return conditions
+
+
+def _cells(transactions: DataFrame, conditions: Sequence[str], in_training: Column) -> DataFrame:
+    numbers = F.array(*(F.when(F.expr(text), number) for number, text in enumerate(conditions))).cast("array<int>")
     counts = [F.count("*").alias("alerts")]
     for part, member in (("train", in_training), ("holdout", ~in_training)):
         verdict = F.when(member, F.col("is_fraud"))
         counts += [F.count(verdict).alias(f"{part}_verdicts"), total(verdict).alias(f"{part}_frauds")]
-    return transactions.groupBy(met.alias("met")).agg(*counts)
+    return transactions.withColumn("met", F.array_compact(numbers)).groupBy("met").agg(*counts)
+
 
+def _tally(cells: DataFrame, max_conditions: int) -> tuple[Counter[Rule], Counter[Rule]]:
+    """The training frauds and verdicts that each candidate matches. The conditions, not the data, bound their number.
 
-def _best_rule(cells: DataFrame, candidates: Sequence[int], min_precision: float) -> int | None:
+    A cell lists the candidates that it meets; a short one repeats its last condition.
+    """
+    places = [f"condition_{n}" for n in range(max_conditions)]
+    listed = cells.repartition(shuffle_partitions(cells))
+    for n, place in enumerate(places):
+        listed = listed.withColumn(place, F.explode("met"))
+        if n:
+            is_complete = F.col(places[n - 1]) == F.col(places[n - 2]) if n > 1 else F.lit(False)
+            step = F.col(place) - F.col(places[n - 1])
+            listed = listed.where((step == 0) | ((step > 0) & ~is_complete))
+    totals = listed.groupBy(*places).agg(F.sum("train_frauds"), F.sum("train_verdicts")).toArrow()
+    frauds, judged = Counter(), Counter()
+    for *numbers, fraud_count, verdict_count in zip(*totals.to_pydict().values(), strict=True):
+        rule = tuple(sorted(set(numbers)))
+        frauds[rule], judged[rule] = fraud_count, verdict_count
+    return frauds, judged
+
+
+def _best_rule(frauds: Counter[Rule], judged: Counter[Rule], min_precision: float) -> Rule | None:
     """The candidate that gains most, among those whose precision is safely above ``min_precision``."""
-    frauds, judged = F.col("frauds"), F.col("judged")
-    best = (
-        cells.where(F.col("train_verdicts") > 0)
-        .withColumn("rule", F.explode(F.expr(f"array({', '.join(map(str, candidates))})")))
-        .where(_matches(F.col("rule")))
-        .groupBy("rule")
-        .agg(F.sum("train_frauds").alias("frauds"), F.sum("train_verdicts").alias("judged"))
-        .where(_lowest_likely_share(frauds, judged) >= min_precision)
-        .orderBy((frauds - min_precision * judged).desc(), F.bit_count("rule"), "rule")
-        .first()
-    )
-    return best and best["rule"]
+    precise = (rule for rule in frauds if _lowest_likely_share(frauds[rule], judged[rule]) >= min_precision)
+    return min(precise, key=lambda rule: (min_precision * judged[rule] - frauds[rule], len(rule), rule), default=None)
 
 
-def _matches(rule: int | Column) -> Column:
-    return F.col("met").bitwiseAND(rule) == rule
+def _matches(rule: Rule) -> Column:
+    return all_of(F.array_contains("met", number) for number in rule)
 
 
-def _lowest_likely_share(successes: Column, trials: Column, z: float = 1.645) -> Column:
+def _lowest_likely_share(successes: int, trials: int, z: float = 1.645) -> float:
     """The lower end of the Wilson interval, which keeps a few lucky verdicts from making a rule."""
-    margin = z * F.sqrt(successes / trials * (trials - successes) + z * z / 4)
+    margin = z * sqrt(successes / trials * (trials - successes) + z * z / 4)
     return (successes + z * z / 2 - margin) / (trials + z * z)

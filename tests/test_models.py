@@ -139,6 +139,23 @@ def test_a_planted_rule_is_discovered_and_a_known_one_is_not(spark):
     assert_same_rows(rules, [(1, "a = 0 and b = 0", 300, 180, 180, 120, 120, 1, 1, 1)])
 
 
+def test_every_rule_that_qualifies_is_returned(spark):
+    flags = (f"double(id % 20 = {n}) as flag_{n}" for n in range(7))
+    features = spark.range(2000).selectExpr("id as trans_id", "timestamp_ntz '2024-01-01' as trans_date", *flags)
+    labels = features.selectExpr("trans_id", "int(trans_id % 20 < 7) as is_fraud")
+    rules = rule_mining.discover_rules(features, features.limit(0), labels, TRAINING_ENDS)
+    assert_same_rows(rules.select("rule", "train_frauds"), [(f"flag_{n} = 1", 100) for n in range(7)])
+
+
+@pytest.mark.parametrize("unit", [1, 100])
+def test_thresholds_come_from_the_training_rows_and_scale_with_the_amounts(spark, unit):
+    rows = [(n, datetime(2024, 1 if n <= 1000 else 3, 1), float(n * unit)) for n in range(1, 1501)]
+    features = frame(spark, "trans_id bigint, trans_date timestamp_ntz, amount double", rows)
+    labels = features.selectExpr("trans_id", "int(trans_id > 900) as is_fraud")
+    rules = rule_mining.discover_rules(features, features.limit(0), labels, TRAINING_ENDS)
+    assert [row.rule for row in rules.collect()] == [f"amount >= {910 * unit}"]
+
+
 @checks_plan("discover_fraud_rules", on=["sample_dir"])
 def test_discovered_rules_hold_up_on_later_verdicts(result):
     rules = result.to_pandas()
