@@ -39,10 +39,12 @@ def active_cards(transactions: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(transactions: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+def amount_quantiles(transactions: DataFrame, quantiles: Mapping[str, float], fan_in: int = 1024) -> DataFrame:
     """Named quantiles of the amount per operation type and result. Each is an amount that really occurs.
 
     The sketch holds whole cents; ``percentile_approx`` would pass the largest amounts through a float.
+    A sketch can reach 0.7 MB and there are few groups, so they are merged in two levels: a task merges those of
+    at most ``fan_in`` input partitions, and the group's last task only those results.
     """
     cents = (F.col("amt") * 100).cast("bigint")
 
@@ -52,8 +54,11 @@ def amount_quantiles(transactions: DataFrame, quantiles: Mapping[str, float]) ->
 
     return (
         transactions.where(all_filled("amt"))
-        .groupBy("oper_type", "oper_result")
+        .withColumn("bundle", F.floor(F.spark_partition_id() / fan_in))
+        .groupBy("oper_type", "oper_result", "bundle")
         .agg(F.count("*").alias("transactions"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("cents"))
+        .groupBy("oper_type", "oper_result")
+        .agg(F.sum("transactions").alias("transactions"), F.kll_merge_agg_bigint("cents", _KLL_SIZE).alias("cents"))
         .withColumns({name: estimate(share) for name, share in quantiles.items()})
         .drop("cents")
     )

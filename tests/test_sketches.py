@@ -47,11 +47,12 @@ def test_quantiles_are_real_amounts_at_nearly_the_right_rank(data_dir, result):
             assert any(abs(rank - share * count) <= 0.0005 * count + 1 for rank in ranks)
 
 
-def test_quantiles_stay_accurate_once_the_sketch_has_to_compact(spark):
-    amounts = spark.range(0, 2_000_000, numPartitions=16).selectExpr(
+@pytest.mark.parametrize("partitions", [16, 200])
+def test_quantiles_stay_accurate_once_the_sketch_has_to_compact(spark, partitions):
+    amounts = spark.range(0, 2_000_000, numPartitions=partitions).selectExpr(
         "'' as oper_type", "'' as oper_result", "cast(id as decimal(16,2)) as amt"
     )
-    estimate = amount_quantiles(amounts, {"median": 0.5, "top": 0.999}).first()
+    estimate = amount_quantiles(amounts, {"median": 0.5, "top": 0.999}, fan_in=16).first()
     assert (estimate.median, estimate.top) == pytest.approx((1_000_000, 1_998_000), abs=1000)
 
 
