@@ -43,13 +43,14 @@ def city_variants(history: DataFrame, hops: DataFrame) -> DataFrame:
 
 
 def misspelled_passports(listed: DataFrame, clients: DataFrame) -> DataFrame:
-    """Blacklisted passports that are not written as on client records, and so block nobody.
+    """Blacklisted passports that have an unusual form which no client record shares, and so block nobody.
 
     ``intended`` is the usual form of the same ten digits, and ``clients`` counts those who hold that passport.
     """
     digits = F.regexp_replace("passport_num", "[^0-9]", "")
     intended = F.when(F.length(digits) == 10, F.regexp_replace(digits, "^(....)", "$1 "))
     misspelled = listed.select("passport_num").where(~F.col("passport_num").rlike(_PASSPORT)).distinct()
+    misspelled = lookup(misspelled, clients.select("passport_num"), "passport_num", "left_anti")
     holders = clients.groupBy(F.col("passport_num").alias("intended")).agg(F.count("*").alias("clients"))
     return lookup(misspelled.withColumn("intended", intended), holders, "intended", "left").fillna({"clients": 0})
 

@@ -108,6 +108,7 @@ with misspelled as (
         if(length(digits) = 10, digits[:4] || ' ' || digits[5:], null) as intended
     from (select passport_num from passport_blacklist union select passport_num from blacklist_feed)
     where passport_num not similar to '[0-9]{{4}} [0-9]{{6}}'
+        and passport_num not in (select passport_num from bank_clients where passport_num is not null and {IS_CURRENT})
 )
 select passport_num, intended,
     (select count(*) from bank_clients c where c.passport_num = intended and {IS_CURRENT}) as clients

@@ -17,3 +17,8 @@ def test_a_misspelled_passport_shows_whom_it_failed_to_block(spark):
     listed = frame(spark, "passport_num string", zip(["0000 000001", "№ 00-00 000001", "№ 00-00 000001", "123", None]))
     clients = frame(spark, "passport_num string", zip(["0000 000001", "0000 000001", None]))
     assert_same_rows(misspelled_passports(listed, clients), [("№ 00-00 000001", "0000 000001", 2), ("123", None, 0)])
+
+
+def test_an_oddly_written_passport_that_a_client_shares_does_block(spark):
+    both = frame(spark, "passport_num string", zip(["1234567890"]))
+    assert misspelled_passports(both, both).collect() == []
