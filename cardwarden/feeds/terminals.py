@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.feeds.delivery import Admission, Delivery, unreadable
+from cardwarden.feeds.delivery import FILE, Admission, Delivery, unreadable
 from cardwarden.functions.banking import TERMINAL_TYPES
 from cardwarden.functions.columns import first_label, union_all
 from cardwarden.functions.times import midnight
@@ -50,24 +50,30 @@ def merge_into(history: DataFrame, delivery: Delivery, merge: SnapshotMerge) ->
     A snapshot is rejected whole if it is not later than every stored version, or has an unreadable file,
     a faulty value or a null or repeated id. Applying part of one would delete the remaining terminals.
     """
-    days = judge_days(history, delivery)
-    verdicts = lookup(delivery.files, days, "feed_date")
-    return Admission(merge.apply(history, as_snapshots(delivery.rows), accepted_days(days)), verdicts)
+    verdicts = judge_files(history, delivery)
+    return Admission(merge.apply(history, as_snapshots(delivery.rows), accepted_days(verdicts)), verdicts)
 
 
-def judge_days(history: DataFrame, delivery: Delivery) -> DataFrame:
-    """One row per delivered calendar day, with a ``reason`` if its snapshot is rejected."""
+def judge_files(history: DataFrame, delivery: Delivery) -> DataFrame:
+    """The delivered files, each with a ``reason`` if its snapshot is rejected.
+
+    A file that is at fault gets its own reason; an id in two files is a ``repeat`` in both. The sound
+    parts of a rejected snapshot get ``snapshot_rejected``.
+    """
     newest_version = history.agg(F.max("effective_from")).scalar()
     outdated = F.when(midnight("feed_date") <= newest_version, "outdated")
-    key_fault = first_label({"null_id": F.isnull("terminal_id"), "repeat": F.col("count") > 1})
+    listing = ["feed_date", "terminal_id"]
+    repeated = delivery.rows.groupBy(*listing).count().where(F.col("count") > 1)
+    key_fault = first_label({"null_id": F.isnull("terminal_id"), "repeat": F.isnotnull("count")})
     findings = [
-        delivery.files.select("feed_date", F.coalesce(unreadable(), outdated).alias("reason")),
-        delivery.rows.select("feed_date", RULES.first_fault().alias("reason")),
-        delivery.rows.groupBy("feed_date", "terminal_id").count().select("feed_date", key_fault.alias("reason")),
+        delivery.files.withColumn("reason", F.coalesce(unreadable(), outdated)),
+        lookup(delivery.rows, repeated, listing, "left").withColumn("reason", F.least(RULES.first_fault(), key_fault)),
     ]
-    reasons = union_all(findings).distinct()
-    return materialize(reasons.groupBy("feed_date").agg(F.min("reason").alias("reason")))
+    per_file = union_all(findings).groupBy(*FILE)
+    files = materialize(per_file.agg(F.max("data_rows").alias("data_rows"), F.min("reason").alias("reason")))
+    spoiled = F.count("reason").over(Window.partitionBy("feed_date")) > 0
+    return files.withColumn("reason", F.coalesce("reason", F.when(spoiled, "snapshot_rejected")))
 
 
-def accepted_days(judged: DataFrame) -> list[date]:
-    return judged.where(F.isnull("reason")).toArrow()["feed_date"].to_pylist()
+def accepted_days(verdicts: DataFrame) -> list[date]:
+    return verdicts.where(F.isnull("reason")).select("feed_date").distinct().toArrow()["feed_date"].to_pylist()

@@ -27,6 +27,7 @@ class SnapshotMerge:
 
     ``null_safe`` also sees a change from or to null. ``close_tombstones`` ends a key's tombstone when
     the key returns. ``snapshots_per_pass`` limits how many listings of one key are held in one row.
+    A change whose type is not in ``applied`` is passed over, so later snapshots do not build on it.
     """
 
     key: str
@@ -34,6 +35,7 @@ class SnapshotMerge:
     null_safe: bool = False
     close_tombstones: bool = False
     snapshots_per_pass: int = 64
+    applied: Sequence[str] = ("new", "changed", "deleted")
 
     def apply(self, history: DataFrame, snapshots: DataFrame, times: Sequence[datetime | date]) -> DataFrame:
         """The history after the snapshots taken at ``times``; a time without rows deletes every key.
@@ -77,7 +79,7 @@ class SnapshotMerge:
             held = F.when(last["change_type"] != "deleted", last["values"])
             kind = self._change_type(held, listed)
             extended = F.concat(steps, F.array(step(time, kind, F.coalesce(listed, held))))
-            return F.when(kind.isNull(), steps).otherwise(extended)
+            return F.when(kind.isin(*self.applied), extended).otherwise(steps)
 
         origin = F.array(step(F.lit(None).cast("timestamp_ntz"), F.lit("stored"), F.col("stored")))
         return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def materialize_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that the sound snapshots make in turn, frozen before the history is replaced."""
     extracts = Extracts(spark, data_dir)
     history, listings = extracts.read(TERMINALS), extracts.read(TERMINAL_FEED)
-    days = terminals.accepted_days(terminals.judge_days(history, Delivery.of_rows(listings)))
+    days = terminals.accepted_days(terminals.judge_files(history, Delivery.of_rows(listings)))
     return materialize(DAILY_MERGE.changes(history, terminals.as_snapshots(listings), days))
 
 
@@ -104,17 +106,17 @@ def closing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with only the new terminals applied."""
+    """The history if snapshots only opened a version for each listed terminal that is not in service."""
     return _partly_applied(spark, data_dir, "new")
 
 
 def scd2_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with only the changed terminals applied."""
+    """The history if snapshots only versioned the terminals in service whose values differ."""
     return _partly_applied(spark, data_dir, "changed")
 
 
 def scd2_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with only the removed terminals applied."""
+    """The history if snapshots only retired the terminals in service that they do not list."""
     return _partly_applied(spark, data_dir, "deleted")
 
 
@@ -129,5 +131,6 @@ def _differences(spark: SparkSession, data_dir: str, change_type: str, values: s
 
 
 def _partly_applied(spark: SparkSession, data_dir: str, change_type: str) -> DataFrame:
-    changes = materialize_changes(spark, data_dir).where(F.col("change_type") == change_type)
-    return printable_history(DAILY_MERGE.apply_changes(Extracts(spark, data_dir).read(TERMINALS), changes))
+    extracts, merge = Extracts(spark, data_dir), replace(DAILY_MERGE, applied=[change_type])
+    delivery = Delivery.of_rows(extracts.read(TERMINAL_FEED))
+    return printable_history(terminals.merge_into(extracts.read(TERMINALS), delivery, merge).rows)

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in ``load_steps``."""
 
-from cardwarden.plans.shared_sql import HISTORY_COLUMNS, OPEN_END, TERMINAL_CHANGES, TYPED_LINES, merged_history
+from cardwarden.plans.shared_sql import HISTORY_COLUMNS, OPEN_END, TYPED_LINES, merged_history, terminal_changes
 from cardwarden.plans.terminals_sql import TERMINAL_SNAPSHOT_DIFF
 
 
@@ -13,7 +13,7 @@ def _differences(change_type: str, side: str) -> str:
 
 
 def _partly_applied(change_type: str) -> str:
-    history = merged_history(f"change_type = '{change_type}'")
+    history = merged_history(terminal_changes(f"'{change_type}'"))
     return f"with recursive {history} select {HISTORY_COLUMNS} from merged_history"
 
 
@@ -50,10 +50,10 @@ DIFF_NEW = _differences("new", "new")
 DIFF_CHANGED = _differences("changed", "new")
 DIFF_DELETED = _differences("deleted", "old")
 
-MATERIALIZE_CHANGES = f"with recursive {TERMINAL_CHANGES} select * from terminal_changes"
+MATERIALIZE_CHANGES = f"with recursive {terminal_changes()} select * from terminal_changes"
 
 VERSIONS_TO_CLOSE = f"""
-with recursive {TERMINAL_CHANGES}
+with recursive {terminal_changes()}
 select terminal_id, effective_from, min(snapshot_time) as superseded_at
 from terminal_history join terminal_changes using (terminal_id)
 where effective_to = {OPEN_END} and change_type <> 'new' group by all

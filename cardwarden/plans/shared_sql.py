@@ -164,7 +164,10 @@ sound_snapshots as (
         or terminal_type not in ('ATM', 'POS') or length(terminal_city) > 128 or length(terminal_address) > 128)
 )"""
 
-TERMINAL_CHANGES = f"""{SOUND_SNAPSHOTS},
+
+def terminal_changes(applied: str = "'new', 'changed', 'deleted'") -> str:
+    """What the sound snapshots change in turn, if only the kinds of change in the list ``applied`` are made."""
+    return f"""{SOUND_SNAPSHOTS},
 snapshots as (
     select feed_date, row_number() over (order by feed_date) as turn from sound_snapshots
     where not exists (select 1 from terminal_history where effective_from >= feed_date)
@@ -175,12 +178,15 @@ terminal_turns(turn, terminal_id, held, in_service, change_type) as (
     from (select terminal_id from terminal_history union select terminal_id from terminal_feed)
     left join (with {IN_SERVICE} select * from in_service) using (terminal_id)
     union all
-    select turn, terminal_id, if(kind in ('new', 'changed'), listed, held), is_listed, kind
+    select turn, terminal_id, if(kind in ('new', 'changed'), listed, held),
+        if(kind is null, in_service, is_listed), kind
     from (
-        select s.turn, t.terminal_id, held, f.terminal_id is not null as is_listed,
+        select s.turn, t.terminal_id, held, in_service, f.terminal_id is not null as is_listed,
             [terminal_type, terminal_city, terminal_address] as listed,
             case when is_listed and not in_service then 'new' when in_service and not is_listed then 'deleted'
-                when held[1] <> listed[1] or held[2] <> listed[2] or held[3] <> listed[3] then 'changed' end as kind
+                when in_service and (held[1] <> listed[1] or held[2] <> listed[2] or held[3] <> listed[3])
+                then 'changed' end as seen,
+            if(seen in ({applied}), seen, null) as kind
         from terminal_turns t join snapshots s on s.turn = t.turn + 1
         left join terminal_feed f on f.feed_date = s.feed_date and f.terminal_id = t.terminal_id
     )
@@ -192,17 +198,16 @@ terminal_changes as (
 )"""
 
 
-def merged_history(applied: str = "true") -> str:
-    """The history after those terminal changes that meet the condition ``applied``."""
-    return f"""{TERMINAL_CHANGES},
-applied as (select * from terminal_changes where {applied}),
+def merged_history(changes: str = terminal_changes()) -> str:
+    """The history after the given ``terminal_changes``."""
+    return f"""{changes},
 merged_history as (
     select v.* replace (coalesce((
-        select min(snapshot_time) - interval 1 second from applied c
+        select min(snapshot_time) - interval 1 second from terminal_changes c
         where c.terminal_id = v.terminal_id and change_type <> 'new'
             and snapshot_time > v.effective_from and v.effective_to = {OPEN_END}), effective_to) as effective_to)
     from (
         select * from terminal_history
-        union all select * exclude (change_type), {OPEN_END}, (change_type = 'deleted')::int from applied
+        union all select * exclude (change_type), {OPEN_END}, (change_type = 'deleted')::int from terminal_changes
     ) v
 )"""
