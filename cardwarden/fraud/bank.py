@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.banking import full_name
+from cardwarden.functions.banking import TIME_ORDER, full_name
+from cardwarden.functions.times import day_of
 from cardwarden.operators.as_of import join_as_of
 from cardwarden.operators.joins import lookup
+from cardwarden.operators.skew import HotKeys, probe_of
+from cardwarden.operators.timelines import Timelines
 from cardwarden.operators.versions import current_rows, latest_current
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, TableSource
 from cardwarden.scratch import materialize
@@ -29,27 +32,62 @@ class Bank:
         return cls(tables.read(TRANSACTIONS), card_owners(tables), tables.read(TERMINALS), tables.read(BLACKLIST))
 
 
+@dataclass(frozen=True)
+class HotSpots:
+    """The days, cards, terminals and passports that would overfill a task, from one probe of the transactions."""
+
+    days: HotKeys
+    cards: HotKeys
+    terminals: HotKeys | None = None
+    passports: HotKeys | None = None
+
+    @classmethod
+    def of(cls, transactions: DataFrame, owners: DataFrame | None = None) -> HotSpots:
+        """Terminals and passports are looked for only if ``owners`` are given."""
+        probe = probe_of(transactions, "trans_id").withColumn("day", day_of("trans_date"))
+        if owners is None:
+            return cls(*HotKeys.of_each(probe, ["day", "card_num"]))
+        probe = lookup(probe, owners.select("card_num", "passport_num"), "card_num", "left")
+        return cls(*HotKeys.of_each(probe, ["day", "card_num", "terminal", "passport_num"]))
+
+
+def timelines(transactions: DataFrame, keys: HotKeys, days: HotKeys) -> Timelines:
+    """Timed transactions per key, with stretches short enough for the busiest day."""
+    return Timelines.of(transactions, keys, TIME_ORDER, max(days.pieces.values(), default=1))
+
+
 def card_owners(tables: TableSource) -> DataFrame:
+    """``owner_links`` written out, as Spark cannot estimate a join's size and would never broadcast it."""
+    return materialize(owner_links(tables))
+
+
+def owner_links(tables: TableSource, blacklist: DataFrame | None = None) -> DataFrame:
     """One row per current card that leads through a current account to a current client.
 
-    Joining the three dimensions first means that the transactions are shuffled once, not three times.
-    The result is written out, as Spark cannot estimate a join's size and would never broadcast it.
+    Joining the dimensions first means that the transactions are shuffled once, not three times. A filter on
+    the result reaches the clients or accounts before any join. A ``blacklist`` adds ``entry_dt``.
     """
     clients = current_rows(tables.read(CLIENTS)).select(
         "client_id", full_name().alias("fio"), "passport_num", "passport_valid_to", "phone"
     )
+    if blacklist is not None:
+        clients = with_blacklist_date(clients, blacklist)
     accounts = current_rows(tables.read(ACCOUNTS)).select(
         "account_num", F.col("valid_to").alias("account_valid_to"), F.col("client").alias("client_id")
     )
     cards = current_rows(tables.read(CARDS)).select("card_num", "account_num")
-    return materialize(lookup(lookup(cards, accounts, "account_num"), clients, "client_id"))
+    return lookup(cards, lookup(accounts, clients, "client_id"), "account_num")
 
 
 def with_owner(
-    transactions: DataFrame, owners: DataFrame, how: str = "inner", where: Column | None = None
+    transactions: DataFrame,
+    owners: DataFrame,
+    how: str = "inner",
+    where: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join transactions to their cards' owners, or to a selection of those. A pooled card is a hot key here."""
-    return lookup(transactions, owners, "card_num", how, where, salt_by="trans_id")
+    return lookup(transactions, owners, "card_num", how, where, salt_by="trans_id", hot=hot)
 
 
 def with_blacklist_date(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -63,12 +101,14 @@ def terminal_places(history: DataFrame) -> DataFrame:
     return current.select(F.col("terminal_id").alias("terminal"), "terminal_type", "terminal_city")
 
 
-def with_place(transactions: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
+def with_place(
+    transactions: DataFrame, history: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Add the terminal's present type and city."""
-    return lookup(transactions, terminal_places(history), "terminal", how, salt_by="trans_id")
+    return lookup(transactions, terminal_places(history), "terminal", how, salt_by="trans_id", hot=hot)
 
 
-def with_place_at_the_time(transactions: DataFrame, history: DataFrame) -> DataFrame:
+def with_place_at_the_time(transactions: DataFrame, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the terminal version that held at ``trans_date``; all its columns are null if none did."""
     versions = history.withColumnRenamed("terminal_id", "terminal")
-    return join_as_of(transactions, versions, "terminal", "trans_date", salt_by="trans_id")
+    return join_as_of(transactions, versions, "terminal", "trans_date", salt_by="trans_id", hot=hot)

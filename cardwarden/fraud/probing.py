@@ -9,15 +9,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.fraud.bank import HotSpots, timelines
 from cardwarden.functions.banking import TIME_ORDER, rejected, spent_money
 from cardwarden.functions.columns import all_of
 from cardwarden.functions.predicates import all_filled, strictly_decreasing
 from cardwarden.functions.times import gap, interval, minute_part
-from cardwarden.operators.sequences import with_previous, with_running_sum
+from cardwarden.operators.sequences import with_running_sum
+from cardwarden.operators.timelines import Timelines
 
 # A probe takes three rejects, each followed by the next attempt within twenty minutes.
 REJECTS = 3
 RETRY_MINUTES = 20
+COMPARED = ("amt", "trans_date", "oper_result")
 
 GapTest = Callable[[Column], Column]
 
@@ -31,17 +34,24 @@ def within_retry_time(length: Column) -> Column:
     return length <= interval(timedelta(minutes=RETRY_MINUTES))
 
 
-def with_earlier_attempts(
-    transactions: DataFrame, columns: Sequence[str] = ("amt", "trans_date", "oper_result"), depth: int = REJECTS
-) -> DataFrame:
-    """Timed card transactions with the ones before them on the card, of every type and result."""
-    timed = transactions.where(all_filled("card_num", "trans_date"))
-    return with_previous(timed, "card_num", TIME_ORDER, columns, depth)
+def attempts_per_card(transactions: DataFrame, hot: HotSpots | None = None) -> Timelines:
+    """The timed transactions of each card, of every type and result."""
+    hot = hot or HotSpots.of(transactions)
+    return timelines(transactions.where(all_filled("card_num", "trans_date")), hot.cards, hot.days)
+
+
+def with_earlier_attempts(transactions: DataFrame, columns: Sequence[str] = COMPARED, depth: int = REJECTS) -> DataFrame:
+    """Timed card transactions with the ones before them on the card."""
+    return attempts_per_card(transactions).with_previous(columns, depth)
+
+
+def ends_a_probe(gap_test: GapTest = passes_minute_test) -> Column:
+    """A payment or withdrawal that succeeded straight after three quick rejects with falling amounts."""
+    return spent_money() & _follows_rejects(REJECTS, gap_test)
 
 
 def probed_successes(transactions: DataFrame, gap_test: GapTest = passes_minute_test) -> DataFrame:
-    """Payments and withdrawals that succeeded straight after three quick rejects with falling amounts."""
-    return with_earlier_attempts(transactions).where(spent_money() & _follows_rejects(REJECTS, gap_test))
+    return attempts_per_card(transactions).with_previous(COMPARED, REJECTS, where=ends_a_probe(gap_test))
 
 
 def probing_runs(transactions: DataFrame, min_rejects: int = REJECTS) -> DataFrame:
@@ -50,8 +60,8 @@ def probing_runs(transactions: DataFrame, min_rejects: int = REJECTS) -> DataFra
     Only retries are kept, which are few. A retry that does not itself follow a retry opens a run, so
     counting the openings numbers the runs.
     """
-    attempts = with_earlier_attempts(transactions, ("amt", "oper_result", *TIME_ORDER), depth=2)
-    retries = attempts.where(_follows_rejects(1, within_retry_time)).select(
+    attempts, is_retry = attempts_per_card(transactions), _follows_rejects(1, within_retry_time)
+    retries = attempts.with_previous(("amt", "oper_result", *TIME_ORDER), depth=2, where=is_retry).select(
         "card_num",
         *TIME_ORDER,
         "amt",

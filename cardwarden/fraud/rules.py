@@ -1,25 +1,25 @@
 """The five rules of the fraud report.
 
 Each gives *hits*: the report's columns together with the evidence, the transaction behind the hit.
-Callers select what they need, and Spark prunes the rest back to the scans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.concurrency import side_by_side
 from cardwarden.fraud import probing, travel
-from cardwarden.fraud.bank import Bank, with_blacklist_date, with_owner
+from cardwarden.fraud.bank import Bank, HotSpots, with_blacklist_date, with_owner
 from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.columns import union_all
-from cardwarden.functions.times import interval, on_or_after
+from cardwarden.functions.times import on_or_after
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import first_rows
-from cardwarden.operators.skew import fits_broadcast
 from cardwarden.scratch import materialize
 
 
@@ -65,30 +65,26 @@ DEFAULT_SETTINGS = RuleSettings()
 
 
 def all_hits(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per transaction and rule that it trips. Nothing is merged."""
-    return union_all(
-        [
-            document_hits(bank.transactions, with_blacklist_date(bank.owners, bank.blacklist)),
-            city_hop_hits(bank.transactions, bank.owners, bank.terminals, settings),
-            amount_probing_hits(bank.transactions, bank.owners, settings),
-        ]
-    )
+    """One row per transaction and rule that it trips. Nothing is merged.
+
+    The transactions are read three times: to find hot keys, for the rules per card and for the rule per passport.
+    """
+    hot = HotSpots.of(bank.transactions, bank.owners)
+    per_card = partial(_card_hits, bank, settings, hot)
+    per_passport = partial(city_hop_hits, bank.transactions, bank.owners, bank.terminals, settings, hot)
+    return union_all(side_by_side(bank.transactions.sparkSession, [per_card, per_passport]))
 
 
 def document_hits(transactions: DataFrame, owners: DataFrame, rules: Sequence[Rule] = DOCUMENT_RULES) -> DataFrame:
     """Transactions, of any result, made on or after the day a document became invalid; one join for all rules.
 
-    The blacklist rule needs owners that went through ``with_blacklist_date``.
+    The blacklist rule needs owners with an ``entry_dt``.
     """
-    earliest = F.least(*(_FIRST_BAD_DAY[rule] for rule in rules), F.lit(None))
-    at_risk = owners.withColumn("first_bad_day", earliest).where(F.isnotnull("first_bad_day"))
-    if not fits_broadcast(at_risk):
-        # Most documents outlast every transaction. Without them the rest may be small enough after all.
-        newest = transactions.agg(F.max("trans_date")).scalar()
-        at_risk = materialize(at_risk.where(on_or_after(newest, "first_bad_day")))
-    codes = F.array(*(F.when(on_or_after("trans_date", _FIRST_BAD_DAY[rule]), rule.code) for rule in rules))
-    flagged = with_owner(transactions, at_risk, where=on_or_after("trans_date", "first_bad_day"))
-    return _as_hits(flagged.withColumn("code", F.explode(codes)).where(F.isnotnull("code")), F.col("code"))
+    # Most documents outlast every transaction. Without them, the rest are usually few enough to broadcast.
+    newest = transactions.agg(F.max("trans_date")).scalar()
+    at_risk = materialize(owners.where(on_or_after(newest, _first_bad_day(rules))))
+    flagged = with_owner(transactions, at_risk, where=on_or_after("trans_date", _first_bad_day(rules)))
+    return _hits_by_rule(flagged, _document_tests(rules))
 
 
 def blacklist_matches(transactions: DataFrame, owners: DataFrame, entries: DataFrame) -> DataFrame:
@@ -98,31 +94,35 @@ def blacklist_matches(transactions: DataFrame, owners: DataFrame, entries: DataF
 
 
 def city_hop_hits(
-    transactions: DataFrame, owners: DataFrame, history: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
+    transactions: DataFrame,
+    owners: DataFrame,
+    history: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    hot: HotSpots | None = None,
 ) -> DataFrame:
     """Quick moves between cities. A hit is the later transaction, under the name of the earlier one's owner.
 
     The two owners differ only where clients share a passport or have none.
     """
-    quick = F.col("gap") <= interval(travel.HOP_LIMIT) if settings.elapsed_gaps else travel.passes_hour_test()
-    visited = travel.visits(transactions, owners.drop("fio", "phone"), history)
-    hops = travel.moves(visited, remember=["card_num"]).where(quick)
+    is_quick = travel.within_hop_limit if settings.elapsed_gaps else travel.passes_hour_test
+    visited = travel.visits(transactions, owners.select("card_num", "passport_num"), history, hot)
+    hops = travel.moves(visited, is_quick, evidence=["card_num", "terminal", "amt", "oper_result"])
     if settings.first_hop_only:
         # A name's first hop is the first of one of its cards, and a pooled card hops all day.
         hops = first_rows(hops, ["prev_card_num_1"], TIME_ORDER)
-    # Names are wide, so they join the few hops rather than travel through the sort with every visit.
+    # Owners are wide, so they join the few hops rather than travel through the sort with every visit.
     named = lookup(hops, owners.select(F.col("card_num").alias("prev_card_num_1"), "fio", "phone"), "prev_card_num_1")
     if settings.first_hop_only:
         named = first_rows(named, ["passport_num", "fio", "phone"], TIME_ORDER)
-    return _as_hits(named, F.lit(CITY_HOP.code))
+    traced = lookup(named, owners.select("card_num", "account_num", "client_id"), "card_num")
+    return _as_hits(traced, F.lit(CITY_HOP.code))
 
 
 def amount_probing_hits(
     transactions: DataFrame, owners: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Successful probes. A card has one owner, so owners are joined to the few findings only."""
-    gap_test = probing.within_retry_time if settings.elapsed_gaps else probing.passes_minute_test
-    probes = probing.probed_successes(transactions, gap_test)
+    probes = probing.probed_successes(transactions, _retry_test(settings))
     return _as_hits(lookup(probes, owners, "card_num"), F.lit(AMOUNT_PROBING.code))
 
 
@@ -136,6 +136,35 @@ def as_details(hits: DataFrame) -> DataFrame:
     return hits.select("trans_id", "event_code", "event_dt", *EVIDENCE_COLUMNS)
 
 
+def _card_hits(bank: Bank, settings: RuleSettings, hot: HotSpots) -> DataFrame:
+    """The hits of the document rules and of amount probing, which share one shuffle by card."""
+    owners = with_blacklist_date(bank.owners, bank.blacklist)
+    bad_days = materialize(owners.select("card_num", _first_bad_day(DOCUMENT_RULES).alias("first_bad_day")).dropna())
+    attempts = probing.attempts_per_card(bank.transactions, hot).joined(bad_days)
+    is_probe = probing.ends_a_probe(_retry_test(settings))
+    is_suspect = is_probe | on_or_after("trans_date", "first_bad_day")
+    suspects = attempts.with_previous(probing.COMPARED, probing.REJECTS, where=is_suspect)
+    tests = _document_tests(DOCUMENT_RULES) | {AMOUNT_PROBING: is_probe}
+    return _hits_by_rule(lookup(suspects, owners, "card_num"), tests)
+
+
+def _retry_test(settings: RuleSettings) -> probing.GapTest:
+    return probing.within_retry_time if settings.elapsed_gaps else probing.passes_minute_test
+
+
+def _first_bad_day(rules: Sequence[Rule]) -> Column:
+    return F.least(*(_FIRST_BAD_DAY[rule] for rule in rules), F.lit(None))
+
+
+def _document_tests(rules: Sequence[Rule]) -> dict[Rule, Column]:
+    return {rule: on_or_after("trans_date", _FIRST_BAD_DAY[rule]) for rule in rules}
+
+
+def _hits_by_rule(owned: DataFrame, tests: Mapping[Rule, Column]) -> DataFrame:
+    codes = F.array(*(F.when(test, rule.code) for rule, test in tests.items()))
+    return _as_hits(owned.withColumn("code", F.explode(codes)).where(F.isnotnull("code")), F.col("code"))
+
+
 def _as_hits(flagged: DataFrame, code: Column) -> DataFrame:
     labels = F.create_map(*(F.lit(part) for rule in RULES for part in (rule.code, rule.label)))
     return flagged.select(

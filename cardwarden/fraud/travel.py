@@ -1,54 +1,72 @@
 """Movement between cities, seen through the successive transactions of one passport.
 
-A *visit* is a timed transaction with its owner's ``passport_num`` and its ``terminal_city``.
+A *visit* is a timed transaction with its owner's ``passport_num`` and its ``terminal_city``. Visits come as
+``Timelines`` per passport.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.bank import with_owner, with_place, with_place_at_the_time
+from cardwarden.fraud.bank import HotSpots, timelines, with_owner, with_place, with_place_at_the_time
 from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.columns import total
 from cardwarden.functions.predicates import any_differs
-from cardwarden.functions.times import gap, hour_part, interval, whole_seconds
-from cardwarden.operators.sequences import with_next, with_previous
+from cardwarden.functions.times import day_of, gap, hour_part, interval, whole_seconds
+from cardwarden.operators.skew import HotKeys, probe_of
+from cardwarden.operators.timelines import Timelines
 
 HOP_LIMIT = timedelta(hours=1)
 
 
-def visits(transactions: DataFrame, owners: DataFrame, history: DataFrame) -> DataFrame:
+def visits(transactions: DataFrame, owners: DataFrame, history: DataFrame, hot: HotSpots | None = None) -> Timelines:
     """By where terminals stand now. Transactions at unknown or removed terminals drop out."""
-    return with_owner(with_place(transactions.where(F.isnotnull("trans_date")), history), owners)
+    hot = hot or HotSpots.of(transactions, owners)
+    placed = with_place(transactions.where(F.isnotnull("trans_date")), history, hot=hot.terminals)
+    return timelines(with_owner(placed, owners, hot=hot.cards), hot.passports, hot.days)
 
 
-def visits_at_the_time(transactions: DataFrame, owners: DataFrame, history: DataFrame) -> DataFrame:
+def visits_at_the_time(transactions: DataFrame, owners: DataFrame, history: DataFrame) -> Timelines:
     """By where terminals stood then, so that a later move rewrites nothing."""
-    return with_owner(with_place_at_the_time(transactions, history).where(F.isnotnull("effective_from")), owners)
+    hot = HotSpots.of(transactions, owners)
+    placed = with_place_at_the_time(transactions, history, hot.terminals).where(F.isnotnull("effective_from"))
+    return timelines(with_owner(placed, owners, hot=hot.cards), hot.passports, hot.days)
 
 
-def passes_hour_test() -> Column:
+def stored_visits(rows: DataFrame) -> Timelines:
+    """Visits that were placed earlier and carry their passport and city."""
+    probe = probe_of(rows, "trans_id").withColumn("day", day_of("trans_date"))
+    return timelines(rows, *HotKeys.of_each(probe, ["passport_num", "day"]))
+
+
+def passes_hour_test(length: Column) -> Column:
     """The report's test of a move: the gap's hour *field* is 0 or 1, so 1:59:59 and 24:30:00 both pass."""
-    return hour_part("gap") <= 1
+    return hour_part(length) <= 1
+
 
+def within_hop_limit(length: Column) -> Column:
+    return length <= interval(HOP_LIMIT)
 
-def moves(visited: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
-    """The visits that follow one in another city, with the ``gap`` since that one.
 
-    The earlier visit's id, time, city and the columns in ``remember`` come as ``prev_<column>_1``.
+def moves(visited: Timelines, is_quick: Callable[[Column], Column], evidence: Sequence[str] = ()) -> DataFrame:
+    """The visits that follow one in another city after a ``gap`` that ``is_quick``.
+
+    The earlier visit's id, time and city come as ``prev_<column>_1``. The columns in ``evidence`` are kept, and
+    the first of them is also looked up in the earlier visit.
     """
-    return (
-        with_previous(visited, "passport_num", TIME_ORDER, [*TIME_ORDER, "terminal_city", *remember])
-        .where(any_differs([("prev_terminal_city_1", "terminal_city")]))
-        .withColumn("gap", gap("prev_trans_date_1", "trans_date"))
-    )
+    remembered = [*TIME_ORDER, "terminal_city", *evidence[:1]]
+    narrow = visited.keeping("terminal_city", *evidence)
+    since_previous = gap("prev_trans_date_1", "trans_date")
+    moved = any_differs([("prev_terminal_city_1", "terminal_city")]) & is_quick(since_previous)
+    return narrow.with_previous(remembered, where=moved).withColumn("gap", since_previous)
 
 
-def quick_hops(visited: DataFrame, limit: timedelta = HOP_LIMIT) -> DataFrame:
+def quick_hops(visited: Timelines, limit: timedelta = HOP_LIMIT) -> DataFrame:
     """Every move of a known passport within ``limit`` of true time, with both transactions as evidence."""
     return _moves_within(visited, limit).select(
         "trans_id",
@@ -61,10 +79,10 @@ def quick_hops(visited: DataFrame, limit: timedelta = HOP_LIMIT) -> DataFrame:
     )
 
 
-def following_visits(visited: DataFrame) -> DataFrame:
+def following_visits(visited: Timelines) -> DataFrame:
     """Each visit with the passport's next one and the time until it."""
     until_next = gap("trans_date", "next_trans_date")
-    return with_next(visited, "passport_num", TIME_ORDER, [*TIME_ORDER, "terminal_city"]).select(
+    return visited.with_next([*TIME_ORDER, "terminal_city"]).select(
         "trans_id",
         "passport_num",
         "trans_date",
@@ -77,14 +95,14 @@ def following_visits(visited: DataFrame) -> DataFrame:
     )
 
 
-def sweep_limits(visited: DataFrame, limit_minutes: Sequence[int]) -> DataFrame:
+def sweep_limits(visited: Timelines, limit_minutes: Sequence[int]) -> DataFrame:
     """Per time limit: the hops within it, their passports, and the hops that the hour test catches too."""
     per_passport, totals = [], []
     for minutes in limit_minutes:
         within = F.col("gap") <= interval(timedelta(minutes=minutes))
         per_passport += [
             F.count_if(within).alias(f"hops_{minutes}"),
-            F.count_if(within & passes_hour_test()).alias(f"caught_{minutes}"),
+            F.count_if(within & passes_hour_test(F.col("gap"))).alias(f"caught_{minutes}"),
         ]
         totals.append(
             F.struct(
@@ -103,5 +121,6 @@ def sweep_limits(visited: DataFrame, limit_minutes: Sequence[int]) -> DataFrame:
     )
 
 
-def _moves_within(visited: DataFrame, limit: timedelta) -> DataFrame:
-    return moves(visited.where(F.isnotnull("passport_num"))).where(F.col("gap") <= interval(limit))
+def _moves_within(visited: Timelines, limit: timedelta) -> DataFrame:
+    known = replace(visited, rows=visited.rows.where(F.isnotnull("passport_num")))
+    return moves(known, lambda length: length <= interval(limit))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import gap, interval, whole_seconds
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import with_next
+from cardwarden.operators.skew import HotKeys
 from cardwarden.operators.versions import is_live
 from cardwarden.scratch import materialize
 
 _TICK = timedelta(microseconds=1)
 _GRID_COLUMNS = ("_cells", "_origin", "_cell_seconds")
-_MAX_GRIDS = 10_000
 
 
 def disjoint_spans(history: DataFrame, key: str) -> DataFrame:
@@ -50,28 +50,34 @@ def disjoint_spans(history: DataFrame, key: str) -> DataFrame:
 
 
 def join_as_of(
-    rows: DataFrame, history: DataFrame, key: str, time: str, salt_by: str | None = None, many_versions: int = 32
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    time: str,
+    salt_by: str | None = None,
+    hot: HotKeys | None = None,
+    many_versions: int = 32,
 ) -> DataFrame:
     """Give every row the columns of the version that held at its ``time``, or nulls if none did.
 
     A row is compared with each span of its key. To keep that cheap for keys with more than
     ``many_versions``, their timeline is cut into cells that become part of the join key. Any other key
-    has one cell, with the same result. ``salt_by`` is as in ``lookup``.
+    has one cell, with the same result. ``salt_by`` and ``hot`` are as in ``lookup``.
     """
-    grids = F.broadcast(_time_grids(history, key, many_versions))
+    grids = materialize(_time_grids(history, key, many_versions))
     spans = materialize(
-        disjoint_spans(history, key)
-        .join(grids, key, "left")
+        lookup(disjoint_spans(history, key), grids, key, "left")
         .withColumn("_cell", F.explode(F.sequence(_cell("span_from"), _cell("span_to"))))
         .drop(*_GRID_COLUMNS)
     )
-    placed = rows.join(grids, key, "left").withColumn("_cell", _cell(time)).drop(*_GRID_COLUMNS)
+    salting = {"salt_by": salt_by, "hot": hot or HotKeys.of(rows, key, salt_by)} if salt_by else {}
+    placed = lookup(rows, grids, key, "left", **salting).withColumn("_cell", _cell(time)).drop(*_GRID_COLUMNS)
     holds = F.col(time).between(F.col("span_from"), F.col("span_to"))
-    return lookup(placed, spans, [key, "_cell"], "left", holds, salt_by).drop("_cell", "span_from", "span_to")
+    return lookup(placed, spans, [key, "_cell"], "left", holds, **salting).drop("_cell", "span_from", "span_to")
 
 
 def _time_grids(history: DataFrame, key: str, many_versions: int) -> DataFrame:
-    """About one cell per version for the busiest keys; the limit makes the result safe to broadcast."""
+    """About one cell per version for every key with many versions."""
     lifetime = whole_seconds(gap(F.min("effective_from"), F.max("effective_from")))
     return (
         history.groupBy(key)
@@ -81,8 +87,6 @@ def _time_grids(history: DataFrame, key: str, many_versions: int) -> DataFrame:
             (lifetime / F.count("*") + 1).alias("_cell_seconds"),
         )
         .where(F.col("_cells") > many_versions)
-        .orderBy(F.desc("_cells"), key)
-        .limit(_MAX_GRIDS)
     )
 
 

@@ -23,6 +23,7 @@ def lookup(
     how: str = "inner",
     where: Column | None = None,
     salt_by: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join on equally named keys, where null matches nothing; ``where`` narrows the match further.
 
@@ -33,16 +34,16 @@ def lookup(
 
     Where the first key is known to be uneven, name the rows' id in ``salt_by``. Unless the dimension is
     broadcast, hot values are then looked for beforehand and salted: their rows are dealt out over several
-    partitions, and only their dimension rows are copied to each.
+    partitions, and only their dimension rows are copied to each. Pass ``hot`` if they were found already.
     """
     keys = [on] if isinstance(on, str) else on
     dimension = dimension.where(all_filled(*keys))
     if salt_by is None or fits_broadcast(dimension):
         return null_safe_join(rows, dimension, keys, how, where)
 
-    pieces, scatter = HotKeys.of(rows, keys[0], salt_by).piece_count(), F.xxhash64(salt_by)
-    salted = rows.withColumn("_salt", F.when(all_filled(*keys), F.pmod(scatter, pieces)).otherwise(scatter))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces.cast("bigint") - 1)))
+    hot, scatter = hot or HotKeys.of(rows, keys[0], salt_by), F.xxhash64(salt_by)
+    salted = rows.withColumn("_salt", F.when(all_filled(*keys), F.pmod(scatter, hot.piece_count())).otherwise(scatter))
+    copied = dimension.withColumn("_salt", hot.each_piece())
     return null_safe_join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -26,6 +26,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def probe_of(rows: DataFrame, row_id: str) -> DataFrame:
+    """A few of the rows. Unlike ``sample()``, a filter is pushed below any joins that lead up to them."""
+    return rows.where(F.pmod(F.hash(row_id), _ROWS_PER_PROBE) == 0)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a text column that would overfill a partition, and how many ``pieces`` each needs."""
@@ -35,14 +40,21 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, row_id: str) -> HotKeys:
-        """Estimate from a probe of the rows. The number of partitions bounds how many keys can be hot."""
-        all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
-        # Unlike sample(), a filter is pushed below any joins that lead up to the rows.
-        probe = rows.where(F.pmod(F.hash(row_id), _ROWS_PER_PROBE) == 0)
-        # The first of these is the rollup's grand total.
-        counts = probe.rollup(column).count().orderBy(F.desc("count")).take(all_pieces + 1)
-        needed = {key: count * all_pieces / counts[0]["count"] for key, count in counts if key is not None}
-        return cls(column, {key: 2 ** ceil(log2(need)) for key, need in needed.items() if need > 1})
+        return cls.of_each(probe_of(rows, row_id), [column])[0]
+
+    @classmethod
+    def of_each(cls, probe: DataFrame, columns: Sequence[str]) -> list[HotKeys]:
+        """Estimate for several columns in one pass. The number of partitions bounds how many keys can be hot."""
+        all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(probe)
+        values = F.array(F.lit(""), *(F.col(column).cast("string") for column in columns))
+        counted = probe.select(F.posexplode(values)).where(F.isnotnull("col")).groupBy("pos", "col").count()
+        # Every row has the constant in front, so the greatest count is the probe's size.
+        counts = counted.orderBy(F.desc("count")).take(all_pieces * len(columns) + 1)
+        needs = [(place, key, count * all_pieces / counts[0]["count"]) for place, key, count in counts]
+        return [
+            cls(column, {key: 2 ** ceil(log2(need)) for place, key, need in needs if place == own and need > 1})
+            for own, column in enumerate(columns, 1)
+        ]
 
     def is_hot(self) -> Column:
         return is_among(self.column, self.pieces)
@@ -54,3 +66,7 @@ class HotKeys:
             for count in sorted(set(self.pieces.values()))
         ]
         return F.coalesce(*cases, F.lit(1))
+
+    def each_piece(self) -> Column:
+        """Repeats a dimension's row for every piece of its key."""
+        return F.explode(F.sequence(F.lit(0), self.piece_count().cast("bigint") - 1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwarden.concurrency import side_by_side
 from cardwarden.feeds.delivery import Delivery
 from cardwarden.fraud import probing, rules, travel
-from cardwarden.fraud.bank import Bank, card_owners, with_blacklist_date, with_owner
+from cardwarden.fraud.bank import Bank, card_owners, owner_links, with_owner
 from cardwarden.functions.times import gap, minute_part
 from cardwarden.operators.joins import lookup, unseen_rows
 from cardwarden.plans.setting import REPORT_RUN, scratch_warehouse
@@ -75,19 +75,17 @@ def fraud_hit_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_blacklisted_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made on or after the day the owner's passport was blacklisted."""
-    extracts = Extracts(spark, data_dir)
-    owners = with_blacklist_date(card_owners(extracts), extracts.read(BLACKLIST))
-    return rules.as_report_rows(rules.document_hits(extracts.read(TRANSACTIONS), owners, [rules.BLACKLISTED_PASSPORT]))
+    return _document_rule(spark, data_dir, rules.BLACKLISTED_PASSPORT)
 
 
 def fraud_expired_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made on or after the day the owner's passport ran out."""
-    return rules.as_report_rows(rules.document_hits(*_traffic(spark, data_dir), [rules.EXPIRED_PASSPORT]))
+    return _document_rule(spark, data_dir, rules.EXPIRED_PASSPORT)
 
 
 def fraud_expired_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made on or after the day the account's agreement ran out."""
-    return rules.as_report_rows(rules.document_hits(*_traffic(spark, data_dir), [rules.EXPIRED_ACCOUNT]))
+    return _document_rule(spark, data_dir, rules.EXPIRED_ACCOUNT)
 
 
 def fraud_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +156,12 @@ def _hits_around_the_loads(extracts: Extracts) -> list[DataFrame]:
     return [rules.as_report_rows(rules.all_hits(bank)) for bank in (before, after)]
 
 
+def _document_rule(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:
+    extracts = Extracts(spark, data_dir)
+    owners = owner_links(extracts, extracts.read(BLACKLIST) if rule is rules.BLACKLISTED_PASSPORT else None)
+    return rules.as_report_rows(rules.document_hits(extracts.read(TRANSACTIONS), owners, [rule]))
+
+
 def _traffic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     extracts = Extracts(spark, data_dir)
     return extracts.read(TRANSACTIONS), card_owners(extracts)

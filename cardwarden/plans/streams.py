@@ -37,7 +37,7 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts)
     replay_tables(partial(loads.keep_first_deliveries, store), extracts.read(TRANSACTION_FEED))
-    return store.read(loads.FIRST_DELIVERIES)
+    return loads.first_deliveries(store)
 
 
 def stream_terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_city_hops(spark: SparkSession, data_dir: str) -> DataFrame:
         sequence_alerts.alert_on_city_hops, store, owners=card_owners(extracts), history=extracts.read(TERMINALS)
     )
     replay_tables(job, extracts.read(TRANSACTIONS))
-    return store.read(sequence_alerts.HOP_ALERTS).drop("day")
+    return sequence_alerts.HOP_ALERTS.read(store)
 
 
 def stream_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_warehouse(extracts)
     job = partial(sequence_alerts.alert_on_amount_probing, store, owners=card_owners(extracts))
     replay_tables(job, extracts.read(TRANSACTIONS))
-    return store.read(sequence_alerts.PROBING_ALERTS).drop("day")
+    return sequence_alerts.PROBING_ALERTS.read(store)
 
 
 def stream_terminal_reject_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts)
     replay_tables(partial(bursts.track_card_sessions, store), extracts.read(TRANSACTIONS))
-    return store.read(bursts.CARD_SESSIONS).drop("day")
+    return bursts.CARD_SESSIONS.read(store)

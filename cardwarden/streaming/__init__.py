@@ -3,5 +3,5 @@
 Every job takes its streams and a ``TableStore`` and returns a ``DataStreamWriter``; the caller picks the
 trigger and starts it. Transactions may arrive any number of days late or carry a wrong future date, and
 a watermark would drop good rows in both cases. So time-based state lives in tables partitioned by day,
-and a micro-batch reworks only the days from its earliest row on.
+and a micro-batch reworks only its own keys, each from its earliest new row on.
 """

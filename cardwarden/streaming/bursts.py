@@ -13,13 +13,15 @@ from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import day_of, interval, moment
 from cardwarden.operators.windows import merge_sessions, session_pieces
 from cardwarden.schemas import Table
+from cardwarden.scratch import materialize
+from cardwarden.streaming.revisions import RevisedTable
 from cardwarden.streaming.sink import by_day, earliest_day, into_store, partition_day
 from cardwarden.warehouse.store import Change, TableStore
 
 _COUNTS = {"transactions": "bigint", "rejects": "bigint"}
 
 # Sessions are stored under the day they end, windows and slots under the day they start.
-CARD_SESSIONS = Table(
+CARD_SESSIONS = RevisedTable(
     "card_sessions",
     {
         "card_num": "string",
@@ -27,9 +29,9 @@ CARD_SESSIONS = Table(
         "session_end": "timestamp_ntz",
         **_COUNTS,
         "spent": "decimal(26,2)",
-        "day": "date",
     },
-    partition_by="day",
+    key="card_num",
+    time="session_end",
 )
 REJECT_WINDOWS = Table(
     "reject_windows", {"terminal": "string", "window_start": "timestamp_ntz", **_COUNTS, "day": "date"}, "day"
@@ -42,7 +44,8 @@ def track_card_sessions(
 ) -> DataStreamWriter:
     """Keep ``CARD_SESSIONS`` up to date. A late row may extend a stored session or unite two.
 
-    The sessions are their own state: no transaction is kept or read twice.
+    The sessions are their own state: no transaction is kept or read twice. Only the sessions of a batch's
+    cards, around the times of each card's new rows, are merged again.
     """
     totals = {
         "transactions": F.count("*"),
@@ -51,11 +54,15 @@ def track_card_sessions(
     }
 
     def update(change: Change, batch: DataFrame) -> None:
-        if since := earliest_day(batch, partition_day(F.col("trans_date") - interval(pause))):
-            pieces = session_pieces(batch, "card_num", "trans_date", pause, totals)
-            within_reach = change.read(CARD_SESSIONS, since).drop("day")
-            sessions = merge_sessions(within_reach.unionByName(pieces), "card_num", pause, list(totals))
-            change.replace(CARD_SESSIONS, by_day(sessions, "session_end"), since)
+        pieces, margin = materialize(session_pieces(batch, "card_num", "trans_date", pause, totals)), interval(pause)
+        if since := earliest_day(pieces, partition_day(F.col("session_start") - margin)):
+            reach = pieces.groupBy("card_num").agg(
+                (F.min("session_start") - margin).alias("earliest"), (F.max("session_end") + margin).alias("latest")
+            )
+            in_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+            standing = materialize(CARD_SESSIONS.within(change, reach, since, in_reach))
+            merged = merge_sessions(standing.unionByName(pieces), "card_num", pause, list(totals))
+            CARD_SESSIONS.revise(change, standing, merged)
 
     return into_store(transactions.where(all_filled("card_num", "trans_date")), store, CARD_SESSIONS.name, update)
 

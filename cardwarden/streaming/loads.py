@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.feeds.delivery import FILE
+from cardwarden.operators.sequences import first_rows
 from cardwarden.schemas import TRANSACTION_FEED, TRANSACTION_FIELDS, Table
-from cardwarden.scratch import materialize
 from cardwarden.sources.landing import TRANSACTION_FILES, FeedFiles
-from cardwarden.streaming.sink import Clock, earliest_day, into_store
+from cardwarden.streaming.sink import Clock, into_store
 from cardwarden.warehouse.loads import TERMINAL_LOADER, TRANSACTION_LOADER, load_landing_folder, load_rows
-from cardwarden.warehouse.store import Change, TableStore
+from cardwarden.warehouse.store import Change, TableStore, TableView
 
 FIRST_DELIVERIES = Table("first_deliveries", {**TRANSACTION_FEED.columns, "deliveries": "bigint"}, "feed_date")
 
@@ -43,10 +43,10 @@ def follow_terminal_snapshots(store: TableStore, snapshots: DataFrame, clock: Cl
 
 
 def keep_first_deliveries(store: TableStore, lines: DataFrame) -> DataStreamWriter:
-    """Keep in ``FIRST_DELIVERIES`` the first line of every transaction id, and how often the id came.
+    """Track the first line of every transaction id and how often the id came; see ``first_deliveries``.
 
-    Spark's state store remembers every id for good, so use its RocksDB provider on a cluster. An id's
-    first line can only move to an earlier day, so the row it replaces is never in an earlier partition.
+    A micro-batch appends the new state of its own ids to ``FIRST_DELIVERIES`` and reads nothing back. Spark's
+    state store remembers every id for good, which is why ``build_session`` keeps it in RocksDB, off the heap.
     """
     key, *content = TRANSACTION_FIELDS
     firsts = (
@@ -56,10 +56,12 @@ def keep_first_deliveries(store: TableStore, lines: DataFrame) -> DataStreamWrit
         .select(key, "line.*", "deliveries")
     )
 
-    def upsert(change: Change, batch: DataFrame) -> None:
-        updated = materialize(batch)
-        if since := earliest_day(updated, "feed_date"):
-            unchanged = change.read(FIRST_DELIVERIES, since).join(updated, key, "left_anti")
-            change.replace(FIRST_DELIVERIES, unchanged.unionByName(updated).hint("rebalance", "feed_date"), since)
+    def append(change: Change, updated: DataFrame) -> None:
+        change.append(FIRST_DELIVERIES, updated.hint("rebalance", "feed_date"))
 
-    return into_store(firsts, store, FIRST_DELIVERIES.name, upsert).outputMode("update")
+    return into_store(firsts, store, FIRST_DELIVERIES.name, append).outputMode("update")
+
+
+def first_deliveries(store: TableView) -> DataFrame:
+    """One row per transaction id. Of an id's stored states, the newest has the most deliveries."""
+    return first_rows(store.read(FIRST_DELIVERIES), ["transaction_id"], [F.desc("deliveries")])

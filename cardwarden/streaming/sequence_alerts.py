@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardwarden.fraud import probing, travel
+from cardwarden.fraud.bank import with_owner, with_place
 from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.predicates import all_filled
-from cardwarden.functions.times import day_of, moment
+from cardwarden.functions.times import interval
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import first_rows
 from cardwarden.schemas import Table
-from cardwarden.streaming.sink import by_day, earliest_day, into_store
+from cardwarden.scratch import materialize
+from cardwarden.streaming.revisions import RevisedTable
+from cardwarden.streaming.sink import by_day, into_store, partition_day
 from cardwarden.warehouse.store import Change, TableStore
 
 _EVENT = {"trans_id": "bigint", "trans_date": "timestamp_ntz"}
 
-HOP_ALERTS = Table(
+HOP_ALERTS = RevisedTable(
     "hop_alerts",
     {
         "trans_id": "bigint",
@@ -32,11 +35,11 @@ HOP_ALERTS = Table(
         "from_city": "string",
         "to_city": "string",
         "gap_seconds": "bigint",
-        "day": "date",
     },
-    partition_by="day",
+    key="passport",
+    time="event_dt",
 )
-PROBING_ALERTS = Table(
+PROBING_ALERTS = RevisedTable(
     "probing_alerts",
     {
         "trans_id": "bigint",
@@ -44,9 +47,9 @@ PROBING_ALERTS = Table(
         "client_id": "string",
         "event_dt": "timestamp_ntz",
         "amt": "decimal(16,2)",
-        "day": "date",
     },
-    partition_by="day",
+    key="card_num",
+    time="event_dt",
 )
 _VISITS = Table("hop_visits", {**_EVENT, "passport_num": "string", "terminal_city": "string", "day": "date"}, "day")
 _ATTEMPTS = Table(
@@ -65,46 +68,52 @@ _ATTEMPTS = Table(
 
 @dataclass(frozen=True)
 class StandingAlerts:
-    """Keeps ``alerts`` equal to what ``detect`` finds in all events so far, without rereading them all.
+    """Keeps ``alerts`` equal to what ``detect`` finds in all events so far, at a cost that follows a batch's keys.
 
-    ``detect`` may look ``depth`` events back within a ``key``, however long ago those were. A batch cannot
-    affect alerts before its earliest day, so only later ones are worked out again. All they need of the
-    time before is each key's *tail*, its last ``depth`` events. Tails are stored under the day they lead
-    up to, and the next batch builds on the newest that it leaves valid.
+    ``detect`` may look ``depth`` events back within a ``key``, and no further in time than ``lookback``, if that
+    is given. A batch can only affect its own keys, each from its earliest new event on. Just those events, and
+    the ``depth`` before them, are shuffled and worked out again, and only alerts that differ are written.
     """
 
     events: Table
-    alerts: Table
+    alerts: RevisedTable
     key: str
     depth: int
     detect: Callable[[DataFrame], DataFrame]
+    lookback: timedelta | None = None
 
     def update(self, change: Change, batch: DataFrame) -> None:
         usable = batch.where(all_filled(self.key, "trans_date"))
         added = change.append(self.events, by_day(usable, "trans_date"))
-        if since := earliest_day(added):
-            context = self._store_tails(change, since).unionByName(change.read(self.events, since))
-            found = self.detect(context).where(F.col("event_dt") >= moment(since))
-            change.replace(self.alerts, by_day(found, "event_dt"), since)
+        reach = materialize(added.groupBy(self.key).agg(F.min("trans_date").alias("earliest")))
+        earliest = F.col("earliest")
+        oldest_needed = partition_day(earliest - interval(self.lookback)) if self.lookback else F.lit(None)
+        since, needed_since = reach.agg(F.min(partition_day(earliest)), F.min(oldest_needed)).first()
+        if since is None:
+            return
 
-    def _store_tails(self, change: Change, until: date) -> DataFrame:
-        tails, day = Table(f"{self.events.name}_tails", self.events.columns, "day"), day_of(moment(until))
-        base = max((stored for stored in change.days(tails) if stored <= until), default=None)
-        older_tails = change.read(tails, base).where(F.col("day") <= day)
-        events_since = change.read(self.events, base).where(F.col("day") < day)
-        newest_first = [F.desc(column) for column in TIME_ORDER]
-        latest = first_rows(older_tails.unionByName(events_since), [self.key], newest_first, self.depth)
-        return change.replace(tails, latest.withColumn("day", day), until)
+        events = lookup(change.read(self.events, needed_since), reach, self.key, salt_by="trans_id")
+        newest_first, is_affected = [F.desc(column) for column in TIME_ORDER], F.col("trans_date") >= earliest
+        lead_in = first_rows(events.where(~is_affected), [self.key], newest_first, self.depth)
+        found = self.detect(materialize(lead_in.union(events.where(is_affected)).drop("earliest", "day")))
+
+        reach, in_reach = reach.withColumnRenamed(self.key, self.alerts.key), F.col("event_dt") >= earliest
+        standing = self.alerts.within(change, reach, since, in_reach)
+        self.alerts.revise(change, standing, lookup(found, reach, self.alerts.key, "left_semi", in_reach))
 
 
 def alert_on_city_hops(
     store: TableStore, transactions: DataFrame, owners: DataFrame, history: DataFrame
 ) -> DataStreamWriter:
     """Keep in ``HOP_ALERTS`` every change of city within an hour."""
-    standing = StandingAlerts(_VISITS, HOP_ALERTS, "passport_num", 1, travel.quick_hops)
+
+    def detect(visits: DataFrame) -> DataFrame:
+        return travel.quick_hops(travel.stored_visits(visits))
+
+    standing = StandingAlerts(_VISITS, HOP_ALERTS, "passport_num", 1, detect, travel.HOP_LIMIT)
 
     def update(change: Change, batch: DataFrame) -> None:
-        standing.update(change, travel.visits(batch, owners, history))
+        standing.update(change, with_owner(with_place(batch, history), owners))
 
     return into_store(transactions, store, HOP_ALERTS.name, update)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.sequences import with_next, with_previous, with_running_sum
 from cardwarden.operators.skew import HotKeys
+from cardwarden.operators.timelines import Timelines
 from cardwarden.operators.windows import merge_sessions, session_pieces, with_trailing_totals
 from tests.support.results import assert_same_rows
 from tests.support.tables import frame
@@ -34,6 +35,27 @@ def test_neighbours_equal_a_plain_window_however_thin_the_slices(spark, configur
     assert_same_rows(with_next(rows, "key", ["time", "id"], ["id"]), rows.select("*", F.lead("id").over(whole_key())))
 
 
+@pytest.mark.parametrize(("count", "stretches_per_day"), [(0, 1), (30, 4), (400, 1)])
+def test_neighbours_in_timelines_equal_a_plain_window_across_seams(spark, count, stretches_per_day):
+    rows = events(spark, count).withColumn("time", F.expr("timestamp_ntz '1969-12-31' + time * interval 13 hours"))
+    timelines = Timelines.of(rows, HotKeys("key", {"hot": 4, "a": 2}), ["time", "id"], stretches_per_day)
+    expected = rows.select("*", *(F.lag("value", n).over(whole_key()).alias(f"prev_value_{n}") for n in (1, 2, 3)))
+    assert_same_rows(timelines.with_previous(["value"], depth=3), expected)
+    rises = F.col("prev_value_3") < F.col("value")
+    assert_same_rows(timelines.with_previous(["value"], depth=3, where=rises), expected.where(rises))
+    assert_same_rows(timelines.with_next(["id"]), rows.select("*", F.lead("id").over(whole_key())))
+
+
+def test_hot_and_null_timelines_are_spread_over_all_tasks(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id", "if(id % 2 = 0, 'hot', null) as key", "timestamp_ntz '2024-01-01' + id * interval 2 minutes as time"
+    )
+    looked_back = Timelines.of(rows, HotKeys.of(rows, "key", "id"), ["time", "id"]).with_previous(["id"])
+    counts = [count for _, count in looked_back.groupBy(F.spark_partition_id()).agg(F.count("prev_id_1")).collect()]
+    assert sum(counts) == 39_998
+    assert max(counts) < 16_000
+
+
 def test_running_sum_carries_across_slices(spark):
     rows = events(spark, 300)
     summed = with_running_sum(rows, "key", ["time", "id"], F.col("id"), "so_far")

@@ -8,14 +8,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from cardwarden.schemas import BLACKLIST_FEED, TRANSACTION_FEED, TRANSACTIONS
+from pyspark.sql import functions as F
+
+from cardwarden.concurrency import side_by_side
+from cardwarden.fraud import probing
+from cardwarden.fraud.bank import card_owners
+from cardwarden.plans import streams_sql
+from cardwarden.schemas import BLACKLIST_FEED, TERMINALS, TRANSACTION_FEED, TRANSACTIONS
+from cardwarden.sources.extracts import Extracts
 from cardwarden.streaming import bursts, document_alerts, loads, sequence_alerts
-from cardwarden.streaming.replay import catch_up
+from cardwarden.streaming.replay import catch_up, replay_tables
 from cardwarden.warehouse.store import TableStore
 from tests.support.files import text_file, write_files
-from tests.support.results import assert_same_rows
-from tests.support.tables import frame
+from tests.support.results import assert_same_rows, run_sql
+from tests.support.tables import CURRENT, frame
 
 START = datetime(2024, 1, 1)
 DAY = 1440
@@ -47,15 +53,15 @@ def at(minute):
     return START + timedelta(minutes=minute)
 
 
-def use(number, minute, amount=1, result="SUCCESS"):
-    return number, at(minute), "card", "PAYMENT", Decimal(amount), result, "T", START.date()
+def use(number, minute, amount=1, result="SUCCESS", card="card", terminal="T"):
+    return number, at(minute), card, "PAYMENT", Decimal(amount), result, terminal, START.date()
 
 
 def test_a_probe_spans_weeks_of_batches_and_late_rows_withdraw_and_restore_it(store, inbox, owners):
     def alerts_after(*rows):
         inbox.deliver(*rows)
         catch_up(sequence_alerts.alert_on_amount_probing(store, inbox.stream, owners))
-        return [alert.trans_id for alert in store.read(sequence_alerts.PROBING_ALERTS).collect()]
+        return [alert.trans_id for alert in sequence_alerts.PROBING_ALERTS.read(store).collect()]
 
     assert alerts_after(use(1, 0, 900, "REJECT"), use(2, 10 * DAY, 800, "REJECT")) == []
     assert alerts_after(use(3, 20 * DAY, 700, "REJECT")) == []
@@ -73,11 +79,64 @@ def test_a_late_row_unites_sessions_even_if_its_batch_first_crashes(spark, store
     inbox.deliver(use(4, DAY - 10, result="REJECT"))
     with pytest.raises(StreamingQueryException, match="crashed after writing card_sessions"):
         catch_up(bursts.track_card_sessions(TableStore(spark, store.root, crash), inbox.stream))
-    assert TableStore(spark, store.root).read(bursts.CARD_SESSIONS).count() == 3
+    assert bursts.CARD_SESSIONS.read(TableStore(spark, store.root)).count() == 3
 
     catch_up(bursts.track_card_sessions(store, inbox.stream))
     expected = [("card", at(DAY - 30), at(DAY + 10), 3, 1, 2), ("card", at(5 * DAY), at(5 * DAY), 1, 0, 1)]
-    assert_same_rows(store.read(bursts.CARD_SESSIONS).drop("day"), expected)
+    assert_same_rows(bursts.CARD_SESSIONS.read(store), expected)
+    bursts.CARD_SESSIONS.compact(store)
+    assert_same_rows(store.read(bursts.CARD_SESSIONS.log).drop("sign", "day"), expected)
+
+
+def test_one_very_old_row_recomputes_and_rewrites_only_its_own_card(spark, store, inbox, monkeypatch):
+    cards, examined, detect = [f"card {n}" for n in range(20)], [], probing.probed_successes
+    monkeypatch.setattr(probing, "probed_successes", lambda rows: examined.append(rows.collect()) or detect(rows))
+    owners = frame(spark, "card_num string, client_id string", zip(cards, cards))
+    tables = sequence_alerts.PROBING_ALERTS, bursts.CARD_SESSIONS
+
+    def logs_after(*rows):
+        inbox.deliver(*rows)
+        catch_up(sequence_alerts.alert_on_amount_probing(store, inbox.stream, owners))
+        catch_up(bursts.track_card_sessions(store, inbox.stream))
+        return [set(store.read(table.log).select("card_num", "sign", F.input_file_name()).collect()) for table in tables]
+
+    attempts = list(enumerate(["REJECT"] * 3 + ["SUCCESS"]))
+    before = logs_after(*(use(9 * n + k, k, 9 - k, result, card) for n, card in enumerate(cards) for k, result in attempts))
+    after = logs_after(use(-1, -54 * 365 * DAY, card="card 7"))
+    assert [len(log) for log in before] == [20, 20]
+    assert [row.card_num for row in examined[-1]] == ["card 7"] * 5
+    assert after[0] == before[0]
+    assert [row[:2] for row in after[1] ^ before[1]] == [("card 7", 1)]
+
+
+def test_a_late_row_makes_and_withdraws_city_hops(spark, store, inbox, owners):
+    places = {"A": "Тверь", "B": "Омск", "N": None}
+    history = frame(spark, TERMINALS, [(name, "ATM", city, None, *CURRENT) for name, city in places.items()])
+
+    def hops_after(*visits):
+        inbox.deliver(*(use(number, minute, terminal=terminal) for number, minute, terminal in visits))
+        catch_up(sequence_alerts.alert_on_city_hops(store, inbox.stream, owners, history))
+        return sorted(hop[:2] for hop in sequence_alerts.HOP_ALERTS.read(store).collect())
+
+    assert hops_after((1, DAY - 30, "A")) == []
+    assert hops_after((2, DAY + 30, "B"), (3, DAY + 91, "A")) == [(2, 1)]
+    assert hops_after((4, DAY, "N"), (5, DAY + 60, "B")) == [(3, 5)]
+
+
+def test_a_replay_in_many_batches_equals_the_batch_rules(spark, awkward_dir, tmp_path):
+    extracts = Extracts(spark, awkward_dir)
+    owners, history = card_owners(extracts), extracts.read(TERMINALS)
+
+    def check(table, statement, job, **inputs):
+        store = TableStore(spark, str(tmp_path / table.name))
+        replay_tables(partial(job, store, **inputs), extracts.read(TRANSACTIONS), waves=10)
+        assert_same_rows(table.read(store), run_sql(awkward_dir, statement))
+
+    hops = sequence_alerts.HOP_ALERTS, streams_sql.STREAM_CITY_HOPS, sequence_alerts.alert_on_city_hops
+    probes = sequence_alerts.PROBING_ALERTS, streams_sql.STREAM_AMOUNT_PROBING, sequence_alerts.alert_on_amount_probing
+    sessions = bursts.CARD_SESSIONS, streams_sql.STREAM_CARD_SESSIONS, bursts.track_card_sessions
+    checks = partial(check, *hops, owners=owners, history=history), partial(check, *probes, owners=owners)
+    side_by_side(spark, [*checks, partial(check, *sessions)])
 
 
 def test_first_deliveries_survive_reversed_order_and_a_repeated_batch(spark, store, tmp_path):
@@ -95,7 +154,7 @@ def test_first_deliveries_survive_reversed_order_and_a_repeated_batch(spark, sto
             # As if the job had died after publishing the batch but before Spark noted that.
             Path(store.root.removeprefix("file:"), "_streams/first_deliveries/commits/1").unlink()
             Path(store.root.removeprefix("file:"), "_streams/first_deliveries/commits/.1.crc").unlink()
-    stored = store.read(loads.FIRST_DELIVERIES).selectExpr("transaction_id", "day(feed_date)", "deliveries")
+    stored = loads.first_deliveries(store).selectExpr("transaction_id", "day(feed_date)", "deliveries")
     assert_same_rows(stored, [("x", 1, 3), ("1", 1, 1), ("2", 2, 1), ("3", 3, 1)])
 
 
