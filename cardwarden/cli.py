@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,10 @@ from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse.audit import AUDITED, table_status
 from cardwarden.warehouse.bootstrap import SeedError, adopt
 from cardwarden.warehouse.daily import run_daily
+from cardwarden.warehouse.loads import reload_transaction_day
+from cardwarden.warehouse.seed_report import report_seed_misfits
 from cardwarden.warehouse.store import TableStore
+from cardwarden.warehouse.views import offer_to_sql
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,6 +44,18 @@ def _daily(options: Namespace) -> None:
     print(f"{summary.loaded_files} files loaded, {summary.rejected_files} rejected, {summary.new_hits} new hits")
 
 
+def _reload(options: Namespace) -> None:
+    """Replace one day's transactions by that day's files in the landing folder, and list the ids that changed."""
+    outcomes = reload_transaction_day(_existing_store(options), options.landing, options.day, datetime.now())
+    _output(outcomes.where("outcome != 'unchanged'"), options)
+
+
+def _misfits(options: Namespace) -> None:
+    """Store the seed values that are too long for their columns in the table seed_misfits, and sum them up."""
+    spark = build_session()
+    _output(report_seed_misfits(TableStore(spark, options.warehouse), Extracts(spark, options.extracts)), options)
+
+
 def _adopt(options: Namespace) -> None:
     """Take over the tables that an earlier system exported, without copying or checking them."""
     spark = build_session()
@@ -64,9 +79,9 @@ def _table(options: Namespace) -> None:
 
 
 def _sql(options: Namespace) -> None:
-    """Query the stored tables with Spark SQL."""
+    """Query the stored tables, and the view terminals_in_service, with Spark SQL."""
     store = _existing_store(options)
-    store.create_views()
+    offer_to_sql(store)
     _output(store.spark.sql(options.statement), options)
 
 
@@ -118,24 +133,26 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cardwarden", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_daily, _adopt, _status, _table, _sql, _compact, _unlisted, _plans, _plan):
+    for action in (_daily, _reload, _misfits, _adopt, _status, _table, _sql, _compact, _unlisted, _plans, _plan):
         commands[action] = subparsers.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__)
         commands[action].set_defaults(action=action)
 
-    for action in (_daily, _adopt, _status, _table, _sql, _compact, _unlisted):
+    for action in (_daily, _reload, _misfits, _adopt, _status, _table, _sql, _compact, _unlisted):
         commands[action].add_argument("--warehouse", required=True, help="the warehouse's folder")
-    for action in (_adopt, _plan):
+    for action in (_misfits, _adopt, _plan):
         commands[action].add_argument("--extracts", required=True, help="a folder of Parquet extracts")
-    for action in (_table, _sql, _plan):
+    for action in (_reload, _misfits, _table, _sql, _plan):
         commands[action].add_argument("--rows", type=int, default=20, help="how many rows to show")
         commands[action].add_argument("--output", help="write all rows to this new Parquet folder instead")
     for action in (_table, _compact):
         commands[action].add_argument("name", help="the table's name")
+    for action in (_daily, _reload):
+        commands[action].add_argument("--landing", required=True, help="the folder in which feed files arrive")
+    commands[_reload].add_argument("day", type=date.fromisoformat, help="the date in the files' names, as YYYY-MM-DD")
     commands[_sql].add_argument("statement")
     commands[_plan].add_argument("name", choices=PLANS, metavar="name")
 
     daily = commands[_daily]
-    daily.add_argument("--landing", required=True, help="the folder in which feed files arrive")
     daily.add_argument("--seed", help="a folder with extracts of clients, accounts and cards; needed once")
     daily.add_argument("--run-time", type=datetime.fromisoformat, help="default: now; repeat it to finish a failed run")
     daily.add_argument("--elapsed-gaps", action="store_true", help="test true elapsed time between transactions")

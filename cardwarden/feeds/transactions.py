@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +41,27 @@ def typed(lines: DataFrame) -> DataFrame:
     return converted.withColumn("malformed", lost)
 
 
+def checked(lines: DataFrame) -> DataFrame:
+    """``typed`` lines with the ``reason``, if any, that their own values give for not loading them."""
+    own_fault = first_label({"type": F.col("malformed")}), replace(RULES, parsers={}).first_fault()
+    return typed(lines).withColumn("reason", F.coalesce(*own_fault, F.when(F.isnull("trans_id"), "null_id")))
+
+
+def staged(lines: DataFrame) -> DataFrame:
+    """``checked`` lines without the text that was converted: all that a load needs of them."""
+    return checked(lines).drop(*TABLE_NAMES, "malformed")
+
+
 def admit(delivery: Delivery, stored: TableSource) -> Admission:
     """Accept or reject each file whole, as if the files were loaded one by one in date and name order.
 
     A file is rejected for any faulty line, or for an id that also occurs in the same file, the fact table
     or an earlier accepted file. A rejected file takes no ids, so its corrected resend loads.
+
+    Lines are parsed once: they are ``staged`` here, unless the delivery holds them in that form already.
     """
-    lines = typed(delivery.rows)
-    faults = _with_line_faults(lines, stored).where(F.isnotnull("reason")).select(*FILE, "reason").distinct()
+    lines = delivery.rows if "reason" in delivery.rows.columns else materialize(staged(delivery.rows))
+    faults = _with_key_faults(lines, stored).where(F.isnotnull("reason")).select(*FILE, "reason").distinct()
     claims = (
         lookup(lines, _repeated_ids(lines), "trans_id", "left_semi")
         .groupBy(*FILE, F.col("trans_id").alias("key"))
@@ -66,7 +81,7 @@ def judge_lines(lines: DataFrame, stored: TableSource) -> DataFrame:
 
     Of the otherwise sound lines with one id, the first by date, file and ``line_no`` loads.
     """
-    judged = materialize(_with_line_faults(typed(lines), stored))
+    judged = materialize(_with_key_faults(materialize(checked(lines)), stored))
     sound = judged.where(F.isnull("reason"))
     position = F.struct(*FILE, "line_no")
     first_lines = (
@@ -106,18 +121,24 @@ def control_totals(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _with_line_faults(lines: DataFrame, stored: TableSource) -> DataFrame:
-    """Add the first ``reason`` for which a typed line could not load even if it came alone."""
-    marked = lines.withColumn("reason", RULES.first_fault())
-    marked = with_presence(marked, stored.read(CARDS), "card_num", "card_known", salt_by="transaction_id")
-    marked = with_presence(marked, ids_near(stored.read(TRANSACTIONS), lines, "trans_id"), "trans_id", "id_stored")
-    key_fault = first_label(
-        {
-            "null_id": F.isnull("trans_id"),
-            "unknown_card": F.isnotnull("card_num") & ~F.col("card_known"),
-            "stored": F.col("id_stored"),
-        }
+def differences(withdrawn: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per ``trans_id`` of either side: its ``outcome`` (added, removed, changed, unchanged) and both amounts."""
+    content = F.struct(*(name for name in TRANSACTIONS.columns if name not in ("trans_id", "feed_date")))
+    old, new = F.col("old"), F.col("new")
+    outcome = first_label({"added": old.isNull(), "removed": new.isNull(), "unchanged": old == new}, "changed")
+    return (
+        withdrawn.select("trans_id", content.alias("old"))
+        .join(loaded.select("trans_id", content.alias("new")), "trans_id", "full")
+        .select("trans_id", outcome.alias("outcome"), old["amt"].alias("old_amt"), new["amt"].alias("new_amt"))
     )
+
+
+def _with_key_faults(lines: DataFrame, stored: TableSource) -> DataFrame:
+    """Give the ``checked`` lines that have no ``reason`` yet one for an unknown card or a stored id."""
+    marked = with_presence(lines, stored.read(CARDS), "card_num", "card_known", salt_by="trans_id")
+    marked = with_presence(marked, ids_near(stored.read(TRANSACTIONS), lines, "trans_id"), "trans_id", "id_stored")
+    unknown_card = F.isnotnull("card_num") & ~F.col("card_known")
+    key_fault = first_label({"unknown_card": unknown_card, "stored": F.col("id_stored")})
     return marked.withColumn("reason", F.coalesce("reason", key_fault)).drop("card_known", "id_stored")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,7 @@ class Folder:
     """A folder addressed through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,11 +40,16 @@ class Folder:
 
     def file_names(self) -> list[str]:
         """Names of the files directly inside, including the empty and hidden ones that Spark skips."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path) if entry.isFile()]
+        return self._names_where("isFile")
 
     def folder_names(self) -> list[str]:
-        entries = self._system.listStatus(self._path)
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        return self._names_where("isDirectory")
+
+    def paths_in_jvm(self, names: Iterable[str]):
+        """The paths of files inside as a Java array, built in one call however many they are."""
+        prefix = f"{self.location}/"
+        joined = "\0".join(prefix + name for name in names)
+        return self._class("java.util.regex.Pattern").compile("\0").split(joined)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -62,6 +69,21 @@ class Folder:
         if self.holds(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.location}/{name}")
 
+    def _names_where(self, test: str) -> list[str]:
+        """List once, and filter and join the names inside the JVM: a call per entry would take minutes per million."""
+        collections, iterators, predicates, transformers = (
+            self._class(f"org.apache.commons.collections4.{kind}Utils")
+            for kind in ("Collection", "Iterator", "Predicate", "Transformer")
+        )
+        entries = iterators.toList(iterators.getIterator(self._system.listStatus(self._path)))
+        entries = collections.select(entries, predicates.invokerPredicate(test))
+        for getter in ("getPath", "getName"):
+            entries = collections.collect(entries, transformers.invokerTransformer(getter))
+        return [name for name in self._class("java.lang.String").join("/", entries).split("/") if name]
+
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _child(self, name: str):
         return self._path_class(self._path, name)
 

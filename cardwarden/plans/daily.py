@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,33 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import tagged, union_all
 from cardwarden.functions.times import day_of
-from cardwarden.plans.setting import FIRST_RUN, LOAD_RUN, printable_history, restored_landing_folder, scratch_warehouse
-from cardwarden.schemas import BLACKLIST, CARDS, FILE_VERDICTS, FRAUD_REPORT, LEDGER, TERMINALS, TRANSACTIONS, Table
+from cardwarden.operators.joins import unseen_keys
+from cardwarden.plans.setting import (
+    FIRST_RUN,
+    LAST_STORED_DAY,
+    LOAD_RUN,
+    printable_history,
+    restored_landing_folder,
+    scratch_warehouse,
+)
+from cardwarden.schemas import (
+    BLACKLIST,
+    CARDS,
+    FILE_VERDICTS,
+    FRAUD_REPORT,
+    LANDING_FILES,
+    LATER_LANDING_FILES,
+    LEDGER,
+    TERMINALS,
+    TRANSACTIONS,
+    Table,
+)
+from cardwarden.scratch import new_folder
 from cardwarden.sources.extracts import Extracts
+from cardwarden.sources.landing import restore_files, route_files
 from cardwarden.warehouse.audit import table_status
 from cardwarden.warehouse.bootstrap import DIMENSIONS, bootstrap
-from cardwarden.warehouse.daily import RunSummary, run_daily
+from cardwarden.warehouse.daily import RunSummary, run_daily, run_report
 from cardwarden.warehouse.loads import (
     BLACKLIST_LOADER,
     LOADERS,
@@ -25,10 +46,14 @@ from cardwarden.warehouse.loads import (
     TRANSACTION_LOADER,
     landing_report,
     load_landing_folder,
+    reload_transaction_day,
 )
+from cardwarden.warehouse.seed_report import report_seed_misfits
 from cardwarden.warehouse.store import TableStore
+from cardwarden.warehouse.views import offer_to_sql
 
 _FED_TABLES = (TRANSACTIONS, TERMINALS, BLACKLIST, LEDGER)
+_SUCCESSIVE_RUNS = (datetime(2024, 3, 1, 2), datetime(2024, 3, 4, 2))
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,23 +64,58 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FRAUD_REPORT)
 
 
+def second_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on 1 March 2024 and again on 4 March, when more files and corrections have arrived.
+
+    Gives, per run, what became of each file, the size of each table and the hits that each rule added.
+    """
+    extracts = Extracts(spark, data_dir)
+    store, folder = scratch_warehouse(extracts, *_FED_TABLES), new_folder(spark, "landing")
+    files, resent = route_files(extracts.read(LANDING_FILES)), extracts.read(LATER_LANDING_FILES)
+    is_late = (F.col("feed_date") >= _SUCCESSIVE_RUNS[0].date()).eqNullSafe(True)
+    arrivals = files.where(~is_late), union_all([unseen_keys(files.where(is_late), resent, "file_name"), resent])
+    reports = []
+    for run_time, arrived in zip(_SUCCESSIVE_RUNS, arrivals, strict=True):
+        restore_files(arrived, folder)
+        run_daily(spark, folder, store.root, run_time, extracts)
+        store.refresh()
+        reports.append(run_report(store, folder, run_time))
+    return union_all(reports)
+
+
+def reload_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the transactions of 21 February 2024 by that day's resent files; gives what became of each id."""
+    extracts = Extracts(spark, data_dir)
+    store = scratch_warehouse(extracts, TRANSACTIONS, CARDS, LEDGER)
+    return reload_transaction_day(store, restored_landing_folder(extracts), LAST_STORED_DAY, LOAD_RUN)
+
+
+def terminals_in_service_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the SQL view of the terminals in service before and after the pending snapshots are loaded."""
+    extracts = Extracts(spark, data_dir)
+    store = scratch_warehouse(extracts, TERMINALS, LEDGER)
+    offer_to_sql(store, present=LOAD_RUN)
+    before = spark.sql("select 'before' as stage, * from terminals_in_service")
+    load_landing_folder(store, restored_landing_folder(extracts), LOAD_RUN, [TERMINAL_LOADER])
+    return before.union(spark.sql("select 'after' as stage, * from terminals_in_service"))
+
+
+def check_seed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the seed values that are too long for their columns; gives a summary per column."""
+    extracts = Extracts(spark, data_dir)
+    return report_seed_misfits(scratch_warehouse(extracts), extracts)
+
+
 def resume_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off the daily job after three of its data writes, restarting it each time.
 
     Gives the stored rows per table and day, which must equal those of an unbroken run.
     """
     store, run = _daily_job(Extracts(spark, data_dir))
-    stops = [TRANSACTIONS, TERMINALS, FRAUD_REPORT]
-
-    def stop_once(table: Table) -> None:
-        if table in stops:
-            stops.remove(table)
-            raise _DrillStop(table.name)
-
-    summary = None
-    while summary is None:
+    for table in (TRANSACTIONS, TERMINALS, FRAUD_REPORT):
         with suppress(_DrillStop):
-            summary = run(on_write=stop_once)
+            run(on_write=partial(_stop_after, table))
+    run()
 
     store.refresh()
     dated_by = {
@@ -137,6 +197,11 @@ class _DrillStop(Exception):
     """Stands in for a crash between a data write and its bookkeeping."""
 
 
+def _stop_after(wanted: Table, written: Table) -> None:
+    if written is wanted:
+        raise _DrillStop(written.name)
+
+
 def _daily_job(extracts: Extracts) -> tuple[TableStore, Callable[..., RunSummary]]:
     store = scratch_warehouse(extracts, *_FED_TABLES)
     return store, partial(run_daily, extracts.spark, restored_landing_folder(extracts), store.root, LOAD_RUN, extracts)

@@ -1,5 +1,7 @@
 """DuckDB statements of the results in ``daily`` that do not depend on file contents."""
 
+from cardwarden.warehouse.bootstrap import DIMENSIONS
+
 _SEEDED = """
 seeded_accounts as (
     select * from bank_accounts where client is null or client in (select client_id from bank_clients)
@@ -20,3 +22,15 @@ select table_name, count(key_value) as row_count,
 from unnest(['clients', 'accounts', 'cards', 'terminals', 'transactions', 'blacklist', 'fraud_report']) t(table_name)
 left join seeded using (table_name) group by table_name
 """
+
+CHECK_SEED_TYPES = " union all ".join(
+    f"""
+    select '{table}' as table_name, '{column}' as column_name, {limit} as allowed_length,
+        count({column}) as filled_rows, max(length({column}))::int as max_length,
+        count(*) filter (length({column}) > {limit}) as bad_rows,
+        min({dimension.key}) filter (length({column}) > {limit}) as first_bad_key
+    from {table}
+    """
+    for table, dimension in zip(("bank_clients", "bank_accounts", "bank_cards"), DIMENSIONS, strict=True)
+    for column, limit in dimension.lengths.items()
+)

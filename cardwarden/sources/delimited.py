@@ -48,12 +48,7 @@ def _lines(files: FeedFiles) -> DataFrame:
     return (
         files.load("text", lineSep="\n")
         .where(F.ltrim(text, F.lit(" \t\r")) != "")
-        .select(
-            "file_name",
-            F.col("_metadata.file_block_start").alias("split"),
-            line.alias("line"),
-            F.is_valid_utf8(text).alias("is_utf8"),
-        )
+        .select("file_name", "split", line.alias("line"), F.is_valid_utf8(text).alias("is_utf8"))
     )
 
 

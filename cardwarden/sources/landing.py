@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cardwarden.folders import Folder
-from cardwarden.functions.columns import first_label
+from cardwarden.functions.columns import first_label, union_all
 from cardwarden.functions.parsing import parse_day_first_date
-from cardwarden.functions.predicates import is_among
 from cardwarden.operators.joins import with_presence
 from cardwarden.operators.sequences import with_running_sum
 
@@ -24,6 +23,7 @@ _SOURCE_FILE_NAME = (
 )
 # Feed files have no Hadoop checksums, and looking for one on a mounted folder fails if the name has a colon.
 _NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_GLOB_CHARACTERS = frozenset("{}[]*?\\")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -50,7 +50,7 @@ FEEDS = (TRANSACTION_FILES, TERMINAL_FILES, BLACKLIST_FILES)
 
 @dataclass(frozen=True)
 class FeedFiles:
-    """One feed's files directly inside a folder: all of them, or only those in ``names``."""
+    """One feed's files directly inside a folder: all of them, or only the one or more in ``names``."""
 
     spark: SparkSession
     folder: str
@@ -58,25 +58,31 @@ class FeedFiles:
     names: Sequence[str] | None = None
 
     def load(self, source_format: str, **options: str) -> DataFrame:
-        """The source's own columns and ``file_name``. Other files are pruned before any is opened."""
-        return self._read(self.spark.read.format(source_format).options(**options))
+        """The source's own columns, ``file_name`` and the ``split``'s offset. With ``names``, nothing is listed."""
+        reader = self.spark.read.format(source_format).options(**options)
+        if self.names is None:
+            return self._read_all(reader)
+        reader, folder = reader.options(**_NO_CHECKSUMS).option("__globPaths__", False), Folder(self.spark, self.folder)
+        # Spark reads all its paths once more for each that looks like a glob pattern, so those go one by one.
+        batches = [[name] for name in self.names if not _GLOB_CHARACTERS.isdisjoint(name)]
+        batches.append([name for name in self.names if _GLOB_CHARACTERS.isdisjoint(name)])
+        # The public ``load`` would hand the paths to the JVM one call at a time.
+        scans = (DataFrame(reader._jreader.load(folder.paths_in_jvm(names)), self.spark) for names in batches if names)
+        return union_all(map(_with_origin, scans))
 
     def arrivals(self) -> DataFrame:
         """A stream of the ``file_name`` of each non-empty file as it appears. No file is opened."""
         # By default Spark would ignore a file that is moved in with a time stamp over a week old.
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
-        return self._read(reader).select("file_name")
+        return self._read_all(reader).select("file_name")
 
-    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _read_all(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # Only a recursive lookup keeps Spark from taking a subfolder such as day=1 for the whole data.
         pattern = f"{self.feed.prefix}*{self.feed.suffix}"
         rows = reader.load(self.folder, pathGlobFilter=pattern, recursiveFileLookup=True, **_NO_CHECKSUMS)
         path = F.col("_metadata.file_path")
         folder_parts = Folder(self.spark, self.folder).location.rstrip("/").split("/")
-        rows = rows.where(F.substring_index(path, "/", len(folder_parts) + 1) == path)
-        if self.names is not None:
-            rows = rows.where(is_among(_SOURCE_FILE_NAME, self.names))
-        return rows.withColumn("file_name", F.expr(_SOURCE_FILE_NAME))
+        return _with_origin(rows.where(F.substring_index(path, "/", len(folder_parts) + 1) == path))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,3 +139,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
 
     written = archive.select("file_name", "content").mapInArrow(write, "file_name string")
     written.write.format("noop").mode("append").save()
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"file_name": F.expr(_SOURCE_FILE_NAME), "split": F.col("_metadata.file_block_start")})

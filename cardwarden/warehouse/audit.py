@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.concurrency import side_by_side
 from cardwarden.functions.columns import union_all
 from cardwarden.functions.times import NEVER_LOADED, moment
 from cardwarden.schemas import (
@@ -33,12 +36,20 @@ def read_audit(store: TableView) -> DataFrame:
     return store.spark.range(0, 1, numPartitions=1).select(names, moment(NEVER_LOADED).alias("last_update"))
 
 
-def record_load(change: Change, table: Table, run_time: datetime) -> None:
-    """Set the table's last load time, as part of the change that loads it."""
-    stamped = F.when(F.col("table_name") == table.name, moment(run_time)).otherwise(F.col("last_update"))
+def record_load(change: Change, tables: Iterable[Table], run_time: datetime) -> None:
+    """Set the tables' last load time, as part of the change that loads them."""
+    is_loaded = F.col("table_name").isin([table.name for table in tables])
+    stamped = F.when(is_loaded, moment(run_time)).otherwise(F.col("last_update"))
     change.replace(LOAD_AUDIT, read_audit(change).withColumn("last_update", stamped))
 
 
+def append_audited(store: TableStore, table: Table, rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Publish rows together with their table's new load time, and return them as stored."""
+    with store.change() as change:
+        writes = partial(change.append, table, rows), partial(record_load, change, [table], run_time)
+        return side_by_side(store.spark, writes)[0]
+
+
 def restore_audit(store: TableStore, loads: DataFrame) -> None:
     """Bring the audit up to the latest of the given ``table_name`` and ``last_update`` rows."""
     known = read_audit(store).unionByName(LOAD_AUDIT.conform(loads))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,7 +16,7 @@ from cardwarden.operators.joins import with_presence
 from cardwarden.operators.versions import version_defaults
 from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, FILE_VERDICTS, LEDGER, LOAD_AUDIT, Table, TableSource
 from cardwarden.sources.extracts import Extracts
-from cardwarden.warehouse.audit import AUDITED, read_audit, record_load
+from cardwarden.warehouse.audit import AUDITED, append_audited, read_audit
 from cardwarden.warehouse.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -27,24 +28,31 @@ class SeedError(ValueError):
 
 @dataclass(frozen=True)
 class Dimension:
-    """A seeded table, its primary key and the column that points to its parent."""
+    """A seeded table, its primary key, the lengths of its text columns and the column that points to its parent."""
 
     table: Table
     key: str
+    lengths: Mapping[str, int]
     foreign_key: str | None = None
     parent: Dimension | None = None
 
 
-_CLIENTS = Dimension(CLIENTS, "client_id")
-_ACCOUNTS = Dimension(ACCOUNTS, "account_num", "client", _CLIENTS)
-DIMENSIONS = (_CLIENTS, _ACCOUNTS, Dimension(CARDS, "card_num", "account_num", _ACCOUNTS))
+# The keys and the greatest lengths, in code points, of the seeded tables' columns.
+_CLIENTS = Dimension(
+    CLIENTS,
+    "client_id",
+    {"client_id": 8, "last_name": 128, "first_name": 128, "patronymic": 128, "passport_num": 11, "phone": 16},
+)
+_ACCOUNTS = Dimension(ACCOUNTS, "account_num", {"account_num": 20, "client": 8}, "client", _CLIENTS)
+_CARDS = Dimension(CARDS, "card_num", {"card_num": 19, "account_num": 20}, "account_num", _ACCOUNTS)
+DIMENSIONS = (_CLIENTS, _ACCOUNTS, _CARDS)
 
 
 def bootstrap(store: TableStore, seed: TableSource | None, run_time: datetime) -> None:
-    """Create the missing tables and, given a ``seed``, fill the dimensions that are still empty."""
-    create_tables(store)
+    """Given a ``seed``, fill the dimensions that are still empty; then create the tables that are missing."""
     if seed is not None:
         seed_dimensions(store, seed, run_time)
+    create_tables(store)
 
 
 def create_tables(store: TableStore) -> None:
@@ -75,9 +83,7 @@ def seed_dimensions(store: TableStore, seed: TableSource, run_time: datetime) ->
         _require_sound_keys(seed, missing)
     for dimension in missing:
         rows = with_defaults(seed.read(dimension.table), version_defaults(run_time))
-        with store.change() as change:
-            change.append(dimension.table, _with_stored_parent(rows, dimension, store))
-            record_load(change, dimension.table, run_time)
+        append_audited(store, dimension.table, _with_stored_parent(rows, dimension, store), run_time)
         log.info("Seeded %s", dimension.table.name)
 
 

@@ -5,16 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden import scratch
 from cardwarden.fraud.bank import Bank
-from cardwarden.fraud.rules import DEFAULT_SETTINGS, RuleSettings, all_hits
-from cardwarden.schemas import TableSource
+from cardwarden.fraud.rules import DEFAULT_SETTINGS, RULES, RuleSettings, all_hits
+from cardwarden.functions.columns import tagged, union_all
+from cardwarden.functions.times import moment
+from cardwarden.schemas import BLACKLIST, FRAUD_REPORT, LEDGER, TERMINALS, TRANSACTIONS, TableSource
 from cardwarden.warehouse.bootstrap import bootstrap
-from cardwarden.warehouse.loads import load_landing_folder
+from cardwarden.warehouse.loads import landing_report, load_landing_folder
 from cardwarden.warehouse.report import extend_report
-from cardwarden.warehouse.store import TableStore, WriteListener
+from cardwarden.warehouse.store import TableStore, TableView, WriteListener
 
 
 @dataclass(frozen=True)
@@ -53,3 +56,17 @@ def run_daily(
         rejected_files=sum(load.rejected_files for load in loads),
         new_hits=added.count(),
     )
+
+
+def run_report(store: TableView, landing: str, run_time: datetime) -> DataFrame:
+    """The morning after a run, by ``kind``: each ``file`` in the folder, each ``table``'s size, each ``rule``'s new hits."""
+    files = landing_report(store, landing, run_time).selectExpr("file_name as name", "status", "data_rows as row_count")
+    sizes = [
+        tagged(store.read(table).agg(F.count("*").alias("row_count")), name=table.name)
+        for table in (TRANSACTIONS, TERMINALS, BLACKLIST, LEDGER, FRAUD_REPORT)
+    ]
+    new_hits = store.read(FRAUD_REPORT).where(F.col("report_dt") == moment(run_time))
+    counts = new_hits.agg(*(F.count_if(F.col("event_code") == rule.code).alias(str(rule.code)) for rule in RULES))
+    parts = {"file": files, "table": union_all(sizes), "rule": counts.unpivot([], None, "name", "row_count")}
+    report = union_all(tagged(rows, kind=kind) for kind, rows in parts.items())
+    return report.select(moment(run_time).alias("run_ts"), "*")

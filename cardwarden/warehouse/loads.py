@@ -1,13 +1,16 @@
-"""Loading feeds into the warehouse. A load publishes its rows, ledger entries and audit in one step."""
+"""Loading feeds into the warehouse. A load publishes all its rows, ledger entries and audit in one step."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from cardwarden import scratch
 from cardwarden.concurrency import side_by_side
 from cardwarden.feeds import blacklist, terminals, transactions
 from cardwarden.feeds.delivery import Admission, Delivery
+from cardwarden.functions.columns import tagged, union_all
 from cardwarden.functions.times import moment
 from cardwarden.operators.joins import lookup, unseen_keys
 from cardwarden.schemas import (
@@ -39,6 +43,7 @@ from cardwarden.sources.landing import (
     FeedFiles,
     file_statuses,
     list_files,
+    route_files,
 )
 from cardwarden.warehouse.audit import record_load
 from cardwarden.warehouse.store import Change, TableView, Writable
@@ -51,6 +56,7 @@ class Loader:
     """How one feed's files are read, judged and written to its ``table``.
 
     ``feed_rows`` is the table in which rows of the feed are kept when they were read but not yet loaded.
+    ``stage`` does the work per row that should be done only once, while the files are read.
     """
 
     feed: Feed
@@ -59,10 +65,17 @@ class Loader:
     scan: Callable[[FeedFiles], DataFrame]
     admit: Callable[[Delivery, TableSource], Admission]
     write: Callable[[Change, Table, DataFrame], DataFrame]
+    stage: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 TRANSACTION_LOADER = Loader(
-    TRANSACTION_FILES, TRANSACTION_FEED, TRANSACTIONS, transactions.scan, transactions.admit, Change.append
+    TRANSACTION_FILES,
+    TRANSACTION_FEED,
+    TRANSACTIONS,
+    transactions.scan,
+    transactions.admit,
+    Change.append,
+    transactions.staged,
 )
 TERMINAL_LOADER = Loader(TERMINAL_FILES, TERMINAL_FEED, TERMINALS, terminals.scan, terminals.admit, Change.replace)
 BLACKLIST_LOADER = Loader(BLACKLIST_FILES, BLACKLIST_FEED, BLACKLIST, blacklist.scan, blacklist.admit, Change.append)
@@ -94,18 +107,35 @@ def load_landing_folder(
     statuses = file_statuses(list_files(spark, folder) if files is None else files, store.read(LEDGER))
     unjudged = unseen_keys(statuses.where(F.col("status") == "pending"), _verdicts_of_run(store, run_time), "file_name")
     with scratch.scope():
-        pending = scratch.materialize(unjudged)
+        # Only names are fetched, and no more than Spark needs to plan the scans.
+        pending = unjudged.toArrow()
         admissions = side_by_side(spark, [partial(_admit_files, store, loader, folder, pending) for loader in loaders])
-        return {
-            loader.table: _publish(store, loader, admission, run_time)
-            for loader, admission in zip(loaders, admissions, strict=True)
-        }
+        return _publish(store, dict(zip(loaders, admissions, strict=True)), run_time)
 
 
 def load_rows(store: Writable, loader: Loader, rows: DataFrame, run_time: datetime) -> LoadResult:
     """Load feed rows that were already read from their files and carry ``file_name`` and ``feed_date``."""
     with scratch.scope():
-        return _publish(store, loader, loader.admit(Delivery.of_rows(rows), store), run_time)
+        return _publish(store, {loader: loader.admit(Delivery.of_rows(rows), store)}, run_time)[loader.table]
+
+
+def reload_transaction_day(store: TableStore, folder: str, day: date, run_time: datetime) -> DataFrame:
+    """Replace the transactions delivered on ``day`` by that day's files in ``folder``, and say what changed.
+
+    The day's rows and ledger entries are withdrawn and its files judged afresh, all in one step. Other days are
+    not rewritten, and doing it again leaves the same tables. Gives ``transactions.differences``.
+    """
+    of_the_day = (F.col("feed") == TRANSACTION_FILES.name) & (F.col("feed_date") == day)
+    files = route_files(list_files(store.spark, folder)).where(of_the_day).select("file_name")
+    withdrawn = store.read(TRANSACTIONS, day).where(F.col("feed_date") == day)
+    with store.change() as change:
+        change.withdraw(TRANSACTIONS, day)
+        change.replace(LEDGER, route_files(change.read(LEDGER)).where(~of_the_day.eqNullSafe(True)))
+        judged_now = of_the_day & (F.col("run_ts") == moment(run_time))
+        change.replace(FILE_VERDICTS, change.read(FILE_VERDICTS).where(~judged_now))
+        loaded = load_landing_folder(change, folder, run_time, [TRANSACTION_LOADER], files)[TRANSACTIONS]
+        record_load(change, [TRANSACTIONS], run_time)
+    return transactions.differences(withdrawn, loaded.written)
 
 
 def landing_report(store: TableView, folder: str, run_time: datetime) -> DataFrame:
@@ -144,7 +174,7 @@ def salvage_lines(store: Writable, lines: DataFrame, run_time: datetime) -> Data
                 partial(change.append, QUARANTINE, judged.where(F.isnotnull("reason"))),
                 partial(change.append, TRANSACTIONS, judged.where(F.isnull("reason"))),
                 partial(_enter_in_ledger, change, fresh, run_time),
-                partial(record_load, change, TRANSACTIONS, run_time),
+                partial(record_load, change, [TRANSACTIONS], run_time),
             ],
         )
         return quarantined
@@ -154,37 +184,43 @@ def replace_history(store: Writable, history: DataFrame, run_time: datetime) ->
     """Swap in a rebuilt or repaired terminal history, which may be derived from the stored one."""
     with store.change() as change:
         stored = change.replace(TERMINALS, history)
-        record_load(change, TERMINALS, run_time)
+        record_load(change, [TERMINALS], run_time)
         return stored
 
 
-def _admit_files(store: TableView, loader: Loader, folder: str, pending: DataFrame) -> Admission | None:
-    own = pending.where(F.col("feed") == loader.feed.name)
-    # Only names are fetched, and no more than Spark itself lists when it plans a scan of the folder.
-    names = own.select("file_name").toArrow()["file_name"].to_pylist()
-    if not names:
+def _admit_files(store: TableView, loader: Loader, folder: str, pending: pa.Table) -> Admission | None:
+    # Spark would take an empty chunk for the end of the table.
+    own = pending.filter(pc.field("feed") == loader.feed.name).combine_chunks()
+    if not len(own):
         return None
-    scanned = loader.scan(FeedFiles(store.spark, folder, loader.feed, names))
-    return loader.admit(Delivery.of_scan(own, scanned), store)
+    scanned = loader.scan(FeedFiles(store.spark, folder, loader.feed, own["file_name"].to_pylist()))
+    return loader.admit(Delivery.of_scan(store.spark.createDataFrame(own), loader.stage(scanned)), store)
 
 
-def _publish(store: Writable, loader: Loader, admission: Admission | None, run_time: datetime) -> LoadResult:
-    written = loader.table.empty(store.spark)
-    if admission is None:
-        return LoadResult(0, 0, written)
+def _publish(
+    store: Writable, admissions: Mapping[Loader, Admission | None], run_time: datetime
+) -> dict[Table, LoadResult]:
+    """Store the verdicts, and then, side by side, the rows of each feed that has a sound file and the bookkeeping."""
+    judged = [tagged(each.verdicts, feed=loader.feed.name) for loader, each in admissions.items() if each]
+    loaded, rejected, written = Counter(), Counter(), {}
     with store.change() as change:
-        stamps = {"feed": F.lit(loader.feed.name), "run_ts": moment(run_time)}
-        verdicts = change.append(FILE_VERDICTS, admission.verdicts.withColumns(stamps))
-        files, rejected = verdicts.agg(F.count("*"), F.count("reason")).first()
-        if files > rejected:
-            written = loader.write(change, loader.table, admission.rows)
-            bookkeeping = [
-                partial(_enter_in_ledger, change, verdicts.where(F.isnull("reason")), run_time),
-                partial(record_load, change, loader.table, run_time),
-            ]
-            side_by_side(store.spark, bookkeeping)
-    log.info("Feed %s: %d files loaded, %d rejected", loader.feed.name, files - rejected, rejected)
-    return LoadResult(files - rejected, rejected, written)
+        if judged:
+            verdicts = change.append(FILE_VERDICTS, union_all(judged).withColumn("run_ts", moment(run_time)))
+            for feed, is_sound, files in verdicts.groupBy("feed", F.isnull("reason")).count().collect():
+                (loaded if is_sound else rejected)[feed] = files
+        if fed := [loader for loader in admissions if loaded[loader.feed.name]]:
+            tables = [loader.table for loader in fed]
+            writes = [partial(loader.write, change, loader.table, admissions[loader].rows) for loader in fed]
+            writes.append(partial(_enter_in_ledger, change, verdicts.where(F.isnull("reason")), run_time))
+            writes.append(partial(record_load, change, tables, run_time))
+            written = dict(zip(tables, side_by_side(store.spark, writes)))
+
+    results = {}
+    for loader in admissions:
+        feed, table = loader.feed.name, loader.table
+        log.info("Feed %s: %d files loaded, %d rejected", feed, loaded[feed], rejected[feed])
+        results[table] = LoadResult(loaded[feed], rejected[feed], written.get(table) or table.empty(store.spark))
+    return results
 
 
 def _enter_in_ledger(change: Change, files: DataFrame, run_time: datetime) -> None:

@@ -10,7 +10,7 @@ from cardwarden.fraud.rules import as_report_rows
 from cardwarden.functions.times import moment
 from cardwarden.operators.joins import unseen_rows
 from cardwarden.schemas import FRAUD_REPORT
-from cardwarden.warehouse.audit import record_load
+from cardwarden.warehouse.audit import append_audited
 from cardwarden.warehouse.store import TableStore
 
 
@@ -20,7 +20,4 @@ def extend_report(store: TableStore, hits: DataFrame, run_time: datetime) -> Dat
     Rows are never changed or withdrawn, so ``report_dt`` says when a hit was first found.
     """
     unseen = unseen_rows(as_report_rows(hits), store.read(FRAUD_REPORT))
-    with store.change() as change:
-        added = change.append(FRAUD_REPORT, unseen.withColumn("report_dt", moment(run_time)))
-        record_load(change, FRAUD_REPORT, run_time)
-        return added
+    return append_audited(store, FRAUD_REPORT, unseen.withColumn("report_dt", moment(run_time)), run_time)

@@ -25,6 +25,8 @@ from cardwarden.schemas import Table
 log = logging.getLogger(__name__)
 
 WriteListener = Callable[[Table], None]
+# The session setting that names the store whose tables are its views.
+_VIEWED_STORE = "spark.cardwarden.viewedStore"
 
 
 class TableView:
@@ -44,6 +46,8 @@ class TableView:
         parts = [self.read_loaded(table, since)]
         for path in self._listed(table, "attached"):
             rows = self.spark.read.schema(table.ddl).parquet(path)
+            if withdrawn := self._listed(table, "withdrawn"):
+                rows = rows.where(~rows[table.partition_by].isin(*map(date.fromisoformat, withdrawn)))
             parts.append(rows if since is None else rows.where(rows[table.partition_by] >= since))
         return union_all(parts)
 
@@ -52,18 +56,9 @@ class TableView:
         folders = [name for name in self._listed(table, "folders") if since is None or _day(name) >= since]
         return self._read_folders(table, folders)
 
-    def create_views(self) -> None:
-        """Make every table, as it is now, available to ``spark.sql`` under its name."""
-        for name, table in self.tables().items():
-            self.read(table).createOrReplaceTempView(name)
-
     def was_written(self, table: Table) -> bool:
         return bool(self._listed(table, "folders") or self._listed(table, "attached"))
 
-    def days(self, table: Table) -> list[date]:
-        """The partitions that were written to a partitioned table, in order."""
-        return sorted({_day(name) for name in self._listed(table, "folders")})
-
     def last_batch(self, stream: str) -> int:
         """The number of the stream's newest stored micro-batch, or -1."""
         return self.manifest["batches"].get(stream, -1)
@@ -114,9 +109,16 @@ class Change(TableView):
             raise ValueError(f"Attached data of {table.name} can only be replaced whole.")
         kept = [] if since is None else [name for name in entry["folders"] if _day(name) < since]
         written = self._write(table, rows)
-        entry.update(folders=kept + written, attached=[])
+        entry.update(folders=kept + written, attached=[], withdrawn=[])
         return self._read_folders(table, written)
 
+    def withdraw(self, table: Table, day: date) -> None:
+        """Take one partition out of a table, without rewriting any other."""
+        entry = self._entry(table)
+        entry["folders"] = [name for name in entry["folders"] if _day(name) != day]
+        if entry["attached"]:
+            entry["withdrawn"] = sorted({*entry.get("withdrawn", []), day.isoformat()})
+
     def record_batch(self, stream: str, batch_id: int) -> None:
         self.manifest["batches"][stream] = batch_id
 
@@ -155,6 +157,15 @@ class TableStore(TableView):
         """Catch up with what another process or instance has published."""
         while self._manifests.holds(name := _manifest_name(self.manifest["version"] + 1)):
             self.manifest = json.loads(self._manifests.read_text(name))
+        self._update_views()
+
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name.
+
+        The views follow whatever this session publishes here, and what others publish from the next ``refresh``.
+        """
+        self.spark.conf.set(_VIEWED_STORE, self.root)
+        self._update_views()
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -165,6 +176,7 @@ class TableStore(TableView):
             manifest = {**change.manifest, "version": before["version"] + 1}
             self._manifests.publish_text(_manifest_name(manifest["version"]), json.dumps(manifest, indent=1))
             self.manifest = manifest
+            self._update_views()
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have scattered over many folders."""
@@ -185,6 +197,11 @@ class TableStore(TableView):
                 unlisted += [f"{table.location}/{folder}" for folder in folders if folder not in listed]
         return sorted(unlisted)
 
+    def _update_views(self) -> None:
+        if self.spark.conf.get(_VIEWED_STORE, None) == self.root:
+            for name, table in self.tables().items():
+                self.read(table).createOrReplaceTempView(name)
+
 
 Writable = TableStore | Change
 

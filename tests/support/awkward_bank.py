@@ -63,6 +63,11 @@ def awkward_tables(seed):
         schemas.TERMINAL_FEED: [(*row, name, day) for (day, name), rows in listings.items() for row in rows],
         schemas.BLACKLIST_FEED: [(*row, name, day) for (day, name), rows in lists.items() for row in rows],
         schemas.LANDING_FILES: list(_landing_files(chance, lines, listings, lists).items()),
+        schemas.LATER_LANDING_FILES: [
+            ("transactions_01032024_empty.txt", text_file([("60020", "2024-03-01 11:00:00", "card 0")])),
+            ("transactions_21022024.txt", text_file([("60021",)])),
+            ("terminals_06032024_cut.xlsx", workbook([schemas.TERMINAL_FIELDS, ("T2", "ATM", "Тверь", "д. 1")])),
+        ],
     }
 
 

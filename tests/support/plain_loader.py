@@ -99,23 +99,29 @@ def _sheet(content):
     return epoch, [{letter: value(attributes, body) for letter, attributes, body in row} for row in cells]
 
 
+def landing_files(data_dir, table=schemas.LANDING_FILES):
+    return {row["file_name"]: row["content"] for row in read_extract(data_dir, table)}
+
+
 class PlainWarehouse:
-    """Starts from the extracts in ``data_dir`` and loads their landing files."""
+    """Starts from the extracts in ``data_dir`` and loads ``files``, by default their landing files."""
 
-    def __init__(self, data_dir, known_cards):
+    def __init__(self, data_dir, known_cards, files=None):
         self.cards = known_cards
         self.stored = read_extract(data_dir, schemas.TRANSACTIONS)
         self.ids = {row["trans_id"] for row in self.stored}
         self.appended = []
         self.history = read_extract(data_dir, schemas.TERMINALS)
         self.blacklist = {row["passport_num"]: row["entry_dt"] for row in read_extract(data_dir, schemas.BLACKLIST)}
-        self.outcomes = []
+        self.ledger = {row["file_name"] for row in read_extract(data_dir, schemas.LEDGER)}
+        self.load(landing_files(data_dir) if files is None else files)
 
-        archived = {row["file_name"] for row in read_extract(data_dir, schemas.LEDGER)}
-        pending = []
-        for name, content in (row.values() for row in read_extract(data_dir, schemas.LANDING_FILES)):
+    def load(self, files):
+        """One run over a folder. ``outcomes`` then says what it made of each file."""
+        self.outcomes, pending = [], []
+        for name, content in files.items():
             feed, day = route(name)
-            if day and name not in archived:
+            if day and name not in self.ledger:
                 pending.append((feed, day, name, content))
             else:
                 self.outcomes.append((name, feed, day, "archived" if day else "undated" if feed else "ignored", None))
@@ -128,6 +134,7 @@ class PlainWarehouse:
             contents = {name: read_file(feed, content) for name, content in files.items()}
             load([row for rows in contents.values() for row in rows], day)
             self.outcomes += [(name, feed, day, "loaded", len(rows)) for name, rows in contents.items()]
+            self.ledger |= contents.keys()
         except ValueError:
             self.outcomes += [(name, feed, day, "rejected", None) for name in files]
 

@@ -1,13 +1,14 @@
 """The jobs on the landing folder, against loading its files one by one in plain Python."""
 
 from collections import Counter
+from datetime import datetime
 from functools import cache
 from tempfile import TemporaryDirectory
 
 from cardwarden.plans import daily_sql, rules_sql
-from cardwarden.plans.setting import LOAD_RUN
-from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, LEDGER, TERMINALS, TRANSACTIONS
-from tests.support.plain_loader import PlainWarehouse
+from cardwarden.plans.setting import LAST_STORED_DAY, LOAD_RUN
+from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, LATER_LANDING_FILES, LEDGER, TERMINALS, TRANSACTIONS
+from tests.support.plain_loader import PlainWarehouse, landing_files, route
 from tests.support.results import as_rows, assert_same_rows, checks_plan, run_sql
 from tests.support.tables import read_extract, write_extracts
 
@@ -17,10 +18,11 @@ def loaded(data_dir):
     return PlainWarehouse(data_dir, {card["card_num"] for card in read_extract(data_dir, CARDS)})
 
 
-@cache
-def seeded_loaded_and_reported(data_dir):
-    seeded = run_sql(data_dir, daily_sql.SEED_DIMENSIONS)
-    plain = PlainWarehouse(data_dir, {row["key_value"] for row in seeded if row["table_name"] == "cards"})
+def seeded_cards(data_dir):
+    return {row["key_value"] for row in run_sql(data_dir, daily_sql.SEED_DIMENSIONS) if row["table_name"] == "cards"}
+
+
+def hits_of(plain, data_dir):
     tables = {table: read_extract(data_dir, table) for table in (CLIENTS, ACCOUNTS, CARDS)}
     tables |= {
         TRANSACTIONS: plain.stored + plain.appended,
@@ -28,7 +30,13 @@ def seeded_loaded_and_reported(data_dir):
         BLACKLIST: plain.blacklist.items(),
     }
     with TemporaryDirectory() as folder:
-        return plain, run_sql(write_extracts(folder, tables), rules_sql.UNION_RULE_HITS)
+        return run_sql(write_extracts(folder, tables), rules_sql.UNION_RULE_HITS)
+
+
+@cache
+def seeded_loaded_and_reported(data_dir):
+    plain = PlainWarehouse(data_dir, seeded_cards(data_dir))
+    return plain, hits_of(plain, data_dir)
 
 
 @checks_plan("load_transaction_files")
@@ -91,3 +99,51 @@ def test_three_crashes_leave_the_tables_of_an_unbroken_run(data_dir, result):
     }
     expected = [(table, day, count) for table, values in days.items() for day, count in Counter(values).items()]
     assert_same_rows(result, expected)
+
+
+@checks_plan("second_daily_run")
+def test_a_second_run_retries_rejected_files_and_repeats_nothing(data_dir, result):
+    first, second = datetime(2024, 3, 1, 2), datetime(2024, 3, 4, 2)
+    files = landing_files(data_dir)
+    early = {name: content for name, content in files.items() if not route(name)[1] or route(name)[1] < first.date()}
+    plain, report, expected = PlainWarehouse(data_dir, seeded_cards(data_dir), {}), [], []
+    for time, folder in ((first, early), (second, files | landing_files(data_dir, LATER_LANDING_FILES))):
+        plain.load(folder)
+        reported = set(report)
+        added = [hit for hit in (tuple(row.values()) for row in hits_of(plain, data_dir)) if hit not in reported]
+        report += added
+        tables = {"transactions": plain.ids, "terminals": plain.history, "blacklist": plain.blacklist}
+        tables |= {"ledger": plain.ledger, "fraud_report": report}
+        expected += [(time, "file", name, status, rows) for name, _, _, status, rows in plain.outcomes]
+        expected += [(time, "table", name, None, len(rows)) for name, rows in tables.items()]
+        expected += [(time, "rule", str(code), None, sum(hit[4] == code for hit in added)) for code in range(1, 6)]
+    assert result.column_names == ["run_ts", "kind", "name", "status", "row_count"]
+    assert_same_rows(result, expected)
+
+
+@checks_plan("reload_feed_day")
+def test_a_reloaded_day_against_withdrawing_and_loading_by_hand(data_dir, result):
+    plain = PlainWarehouse(data_dir, {card["card_num"] for card in read_extract(data_dir, CARDS)}, {})
+    old = {row["trans_id"]: tuple(row.values()) for row in plain.stored if row["feed_date"] == LAST_STORED_DAY}
+    plain.ids, plain.ledger = plain.ids - old.keys(), set()
+    files = landing_files(data_dir)
+    plain.load({name: files[name] for name in files if route(name) == ("transactions", LAST_STORED_DAY)})
+    new = {row[0]: row for row in plain.appended}
+    expected = [(key, "removed", old[key][4], None) for key in old.keys() - new.keys()]
+    expected += [(key, "added", None, new[key][4]) for key in new.keys() - old.keys()]
+    for key in old.keys() & new.keys():
+        expected.append((key, "unchanged" if old[key] == new[key] else "changed", old[key][4], new[key][4]))
+    assert new
+    assert_same_rows(result, expected)
+
+
+@checks_plan("terminals_in_service_view")
+def test_the_view_of_terminals_follows_the_load(data_dir, result):
+    histories = {"before": read_extract(data_dir, TERMINALS), "after": loaded(data_dir).history}
+    expected = [
+        (stage, *values)
+        for stage, history in histories.items()
+        for *values, start, end, deleted in map(dict.values, history)
+        if deleted == 0 and end and start <= LOAD_RUN <= end
+    ]
+    assert_same_rows(result, expected)

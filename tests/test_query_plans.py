@@ -1,11 +1,13 @@
 """The physical plans of the rules: what is read, how often the transactions move, and what never appears."""
 
 import re
+from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardwarden.operators.joins import ids_near
-from cardwarden.plans import rules
+from cardwarden.plans import loads, rules
 from cardwarden.schemas import TRANSACTIONS
 from cardwarden.sources.extracts import Extracts
 
@@ -31,16 +33,47 @@ def test_a_document_rule_reads_two_columns_and_shuffles_nothing(spark, sample_di
     assert not re.search(r"\) Exchange", text)
 
 
-def test_the_rules_use_equi_joins_and_sliced_windows_when_nothing_can_be_broadcast(
-    spark, configure, sample_dir, explained
+@pytest.fixture
+def plans_run_by(monkeypatch, explained):
+    """The plans of everything that a job writes or collects, including its probes and intermediate tables."""
+
+    def record(job, spark, data_dir):
+        texts, frame_class, lock = [], type(spark.range(0)), Lock()
+        for owner, action in ((DataFrameWriter, "parquet"), (frame_class, "collect"), (frame_class, "toArrow")):
+
+            def recording(self, *arguments, run=getattr(owner, action), **options):
+                with lock:
+                    texts.append(explained(self if isinstance(self, frame_class) else self._df))
+                return run(self, *arguments, **options)
+
+            monkeypatch.setattr(owner, action, recording)
+        job(spark, data_dir).collect()
+        return texts
+
+    return record
+
+
+def test_the_report_reads_the_transactions_thrice_and_shuffles_them_four_times_when_nothing_can_be_broadcast(
+    spark, configure, sample_dir, plans_run_by
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    text = explained(rules.union_rule_hits(spark, sample_dir))
-    assert len(transaction_scans(text)) == 3
-    assert not re.search("Broadcast|Cartesian|Python|SinglePartition", text)
-    assert "_salt" in text
-    neighbour_windows = re.findall(r"lead\(.*?windowspecdefinition\((.*?)specifiedwindowframe", text)
-    assert neighbour_windows and all("_slice" in window for window in neighbour_windows)
+    texts = plans_run_by(rules.fraud_report, spark, sample_dir)
+    assert len(transaction_scans("".join(texts))) == 3
+    assert not re.search("Broadcast|Cartesian|Python|SinglePartition|rangepartitioning", "".join(texts))
+    probe, *passes = filter(transaction_scans, texts)
+    assert "pmod(hash(trans_id" in probe
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*)", "".join(passes))
+    spread = [keys for keys in shuffles if "_salt" in keys or "_piece" in keys]
+    # Each of the three joins also shuffles its dimension.
+    assert len(spread) == 4 + 3 and all("terminal_id" in keys for keys in set(shuffles) - set(spread))
+    neighbour_windows = re.findall(r"lag\(.*?windowspecdefinition\((.*?)specifiedwindowframe", "".join(passes))
+    assert neighbour_windows and all("_stretch" in window for window in neighbour_windows)
+
+
+def test_a_transaction_load_parses_its_feed_once(spark, sample_dir, plans_run_by):
+    texts = plans_run_by(loads.append_transactions, spark, sample_dir)
+    assert len(re.findall("Location: .*transaction_feed", "".join(texts))) == 2
+    assert sum("RLIKE" in text for text in texts) == 1
 
 
 def test_the_id_check_pushes_its_range_into_the_fact_scan(spark, sample_dir, explained):

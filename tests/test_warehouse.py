@@ -9,14 +9,17 @@ from cardwarden.functions.times import NEVER_LOADED, OPEN_END
 from cardwarden.plans.setting import LOAD_RUN
 from cardwarden.plans.shared_sql import APPENDED, NEW_ENTRIES, merged_history
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, FRAUD_REPORT, LEDGER, TERMINALS, TRANSACTIONS
+from cardwarden.sources.extracts import Extracts
 from cardwarden.warehouse import loads
 from cardwarden.warehouse.audit import read_audit, restore_audit
-from cardwarden.warehouse.bootstrap import SeedError, bootstrap
+from cardwarden.warehouse.bootstrap import SeedError, adopt, bootstrap
 from cardwarden.warehouse.report import extend_report
+from cardwarden.warehouse.seed_report import report_seed_misfits
 from cardwarden.warehouse.store import TableStore
-from tests.support.files import workbook, write_files
+from cardwarden.warehouse.views import offer_to_sql
+from tests.support.files import text_file, workbook, write_files
 from tests.support.results import as_rows, assert_same_rows, checks_plan, run_sql
-from tests.support.tables import InMemory, frame
+from tests.support.tables import InMemory, frame, write_extracts
 
 DAY = date(2024, 3, 1)
 FIRST, SECOND = datetime(2024, 3, 2, 2), datetime(2024, 3, 3, 2)
@@ -123,6 +126,65 @@ def test_a_rejected_file_is_retried_by_the_next_run_but_not_by_a_restart(spark,
     assert_same_rows(store.read(BLACKLIST), [("p", None), ("q", None)])
 
 
+def test_each_workbook_of_a_rejected_snapshot_has_its_own_reason(store, tmp_path):
+    def listing(*rows):
+        return workbook([schemas.TERMINAL_FIELDS, *rows])
+
+    reasons = {
+        "terminals_01032024_a.xlsx": (listing(("T1", "ATM")), "snapshot_rejected"),
+        "terminals_01032024_b.xlsx": (b"corrupted for the test", "unreadable"),
+        "terminals_02032024_a.xlsx": (listing(("T1", "ATM")), "repeat"),
+        "terminals_02032024_b.xlsx": (listing(("T1", "POS")), "repeat"),
+        "terminals_02032024_c.xlsx": (listing(("T2", "POS")), "snapshot_rejected"),
+        "terminals_02032024_d.xlsx": (listing(("T3", "BOX")), "domain"),
+        "terminals_03032024_a.xlsx": (listing(("T1", "ATM")), None),
+    }
+    folder = write_files(tmp_path / "landing", {name: content for name, (content, _) in reasons.items()})
+    loads.load_landing_folder(store, folder, FIRST)
+    verdicts = store.read(schemas.FILE_VERDICTS).select("file_name", "reason")
+    assert_same_rows(verdicts, [(name, reason) for name, (_, reason) in reasons.items()])
+
+
+def test_reloading_a_day_twice_leaves_the_same_tables_and_spares_other_days(spark, store, tmp_path):
+    stored = [dict(trans_id=n, terminal="T", feed_date=DAY if n else date(2024, 2, 29)) for n in range(4)]
+    names = ("transactions_01032024.txt", "transactions_01032024_lost.txt", "terminals_01032024.xlsx", "notes")
+    extracts = write_extracts(tmp_path, {TRANSACTIONS: stored, LEDGER: [(name, FIRST) for name in names]})
+    adopt(store, Extracts(spark, extracts), TRANSACTIONS, LEDGER)
+    files = {
+        names[0]: text_file([("1", *[None] * 5, "T"), ("2",), ("4",)]),
+        "transactions_01032024_clash.txt": text_file([("0",)]),
+        "transactions_02032024.txt": text_file([("5",)]),
+    }
+    folder = write_files(tmp_path / "landing", files)
+
+    first = {1: "unchanged", 2: "changed", 3: "removed", 4: "added"}
+    for expected in (first, dict.fromkeys((1, 2, 4), "unchanged")):
+        outcomes = loads.reload_transaction_day(store, folder, DAY, SECOND)
+        assert_same_rows(outcomes.select("trans_id", "outcome"), expected.items())
+        assert_same_rows(store.read(TRANSACTIONS).select("trans_id"), zip([0, 1, 2, 4]))
+        assert_same_rows(store.read(LEDGER), [(names[0], SECOND), (names[2], FIRST), (names[3], FIRST)])
+    assert last_updates(store) == {"transactions": SECOND}
+
+
+def test_the_view_of_terminals_follows_a_load_by_another_store_object(spark, store):
+    bootstrap(store, None, FIRST)
+    offer_to_sql(store)
+    assert spark.sql("select * from terminals_in_service").collect() == []
+    listings = frame(spark, schemas.TERMINAL_FEED, [("T", "ATM", "Омск", None, "f", DAY)])
+    loads.load_rows(TableStore(spark, store.root), loads.TERMINAL_LOADER, listings, FIRST)
+    assert_same_rows(spark.sql("select * from terminals_in_service"), [("T", "ATM", "Омск", None)])
+
+
+def test_overlong_seed_values_are_reported_in_full(spark, store):
+    clients = [{"client_id": "😀" * 8, "phone": "1" * 17}, {"client_id": "12345678 ", "phone": "1" * 17}]
+    summary = report_seed_misfits(store, InMemory(spark, {CLIENTS: clients})).collect()
+    assert len(summary) == 10 and ("bank_cards", "card_num", 19, 0, None, 0, None) in summary
+    faulty = [("client_id", 8, 2, 9, 1, "12345678 "), ("phone", 16, 2, 17, 2, "12345678 ")]
+    assert_same_rows((row[1:] for row in summary if row.bad_rows), faulty)
+    misfits = [("client_id", "12345678 ", "12345678 "), *(("phone", row["client_id"], row["phone"]) for row in clients)]
+    assert_same_rows(store.read(schemas.SEED_MISFITS).select("column_name", "row_key", "bad_value"), misfits)
+
+
 def test_every_line_is_loaded_or_quarantined_once(spark, store):
     for time in (FIRST, SECOND):
         loads.salvage_lines(store, lines(spark, "1", "x", "01", None, "2"), time)
