@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.columns import union_all
 from cardwarden.operators.joins import lookup
 from cardwarden.scratch import materialize
 
@@ -21,22 +22,26 @@ def file_as_batch() -> Column:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files of one feed. ``files`` gives each one's ``data_rows``, null if it could not be read."""
+    """Files of one feed. A file's ``tallies`` add up to its ``data_rows``, or to null if it could not be read."""
 
-    files: DataFrame
+    tallies: DataFrame
     rows: DataFrame
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> Delivery:
         """From rows that were read earlier and carry their file's name and date."""
-        return cls(rows.groupBy(*FILE).agg(F.count("*").alias("data_rows")), rows)
+        return cls(rows.select(*FILE, F.lit(1).alias("data_rows")), rows)
 
     @classmethod
     def of_scan(cls, expected: DataFrame, scanned: DataFrame) -> Delivery:
         """From a reader's output, which is staged here so that no file is parsed again."""
         staged = materialize(lookup(scanned, expected.select(*FILE), "file_name"))
-        counts = staged.groupBy("file_name").agg(F.count_if(~F.col("is_header")).alias("data_rows"))
-        return cls(lookup(expected.select(*FILE), counts, "file_name", "left"), data_rows(staged))
+        read = staged.select(*FILE, (~F.col("is_header")).cast("int").alias("data_rows"))
+        return cls(union_all([expected.select(*FILE), read]), data_rows(staged))
+
+    @property
+    def files(self) -> DataFrame:
+        return self.tallies.groupBy(*FILE).agg(F.sum("data_rows").alias("data_rows"))
 
 
 @dataclass(frozen=True)
@@ -52,16 +57,13 @@ def data_rows(scanned: DataFrame) -> DataFrame:
     return scanned.where(~F.col("is_header")).drop("is_header")
 
 
-def unreadable() -> Column:
-    """The rejection reason of a file that could not be read."""
-    return F.when(F.isnull("data_rows"), "unreadable")
-
-
 def one_reason_per_file(findings: DataFrame) -> DataFrame:
     """The files with a finding, each with its alphabetically first ``reason``."""
     return findings.where(F.isnotnull("reason")).groupBy(*FILE).agg(F.min("reason").alias("reason"))
 
 
-def file_verdicts(delivery: Delivery, rejected: DataFrame) -> DataFrame:
-    """Every delivered file, with a ``reason`` if it is unreadable or among the ``rejected``."""
-    return lookup(delivery.files, rejected, FILE, "left").withColumn("reason", F.coalesce(unreadable(), "reason"))
+def file_verdicts(delivery: Delivery, findings: DataFrame) -> DataFrame:
+    """Every delivered file with its ``data_rows``, and as ``reason`` that it is unreadable or its first finding."""
+    per_file = union_all([delivery.tallies, findings.select(*FILE, "reason")]).groupBy(*FILE)
+    reason = F.when(F.sum("data_rows").isNull(), "unreadable").otherwise(F.min("reason"))
+    return per_file.agg(F.sum("data_rows").alias("data_rows"), reason.alias("reason"))

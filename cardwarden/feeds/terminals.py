@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.feeds.delivery import FILE, Admission, Delivery, unreadable
+from cardwarden.feeds.delivery import Admission, Delivery, file_verdicts
 from cardwarden.functions.banking import TERMINAL_TYPES
-from cardwarden.functions.columns import first_label, union_all
+from cardwarden.functions.columns import first_label
 from cardwarden.functions.times import midnight
 from cardwarden.operators.constraints import ColumnRules
 from cardwarden.operators.joins import lookup
@@ -65,14 +65,10 @@ def judge_files(history: DataFrame, delivery: Delivery) -> DataFrame:
     listing = ["feed_date", "terminal_id"]
     repeated = delivery.rows.groupBy(*listing).count().where(F.col("count") > 1)
     key_fault = first_label({"null_id": F.isnull("terminal_id"), "repeat": F.isnotnull("count")})
-    findings = [
-        delivery.files.withColumn("reason", F.coalesce(unreadable(), outdated)),
-        lookup(delivery.rows, repeated, listing, "left").withColumn("reason", F.least(RULES.first_fault(), key_fault)),
-    ]
-    per_file = union_all(findings).groupBy(*FILE)
-    files = materialize(per_file.agg(F.max("data_rows").alias("data_rows"), F.min("reason").alias("reason")))
+    fault = F.least(RULES.first_fault(), key_fault)
+    files = file_verdicts(delivery, lookup(delivery.rows, repeated, listing, "left").withColumn("reason", fault))
     spoiled = F.count("reason").over(Window.partitionBy("feed_date")) > 0
-    return files.withColumn("reason", F.coalesce("reason", F.when(spoiled, "snapshot_rejected")))
+    return materialize(files.withColumn("reason", F.coalesce("reason", outdated, F.when(spoiled, "snapshot_rejected"))))
 
 
 def accepted_days(verdicts: DataFrame) -> list[date]:

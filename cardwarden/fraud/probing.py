@@ -40,7 +40,9 @@ def attempts_per_card(transactions: DataFrame, hot: HotSpots | None = None) -> T
     return timelines(transactions.where(all_filled("card_num", "trans_date")), hot.cards, hot.days)
 
 
-def with_earlier_attempts(transactions: DataFrame, columns: Sequence[str] = COMPARED, depth: int = REJECTS) -> DataFrame:
+def with_earlier_attempts(
+    transactions: DataFrame, columns: Sequence[str] = COMPARED, depth: int = REJECTS
+) -> DataFrame:
     """Timed card transactions with the ones before them on the card."""
     return attempts_per_card(transactions).with_previous(columns, depth)
 

@@ -9,11 +9,11 @@ Inputs have a ``key`` and a ``batch`` column; batches load in the sort order of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import union_all
-from cardwarden.operators.joins import lookup, with_presence
+from cardwarden.operators.joins import lookup
 from cardwarden.scratch import materialize
 
 
@@ -25,12 +25,13 @@ def preempted_batches(claims: DataFrame) -> DataFrame:
     """
     refused = []
     while True:
-        first_in_line = claims.groupBy("key").agg(F.min("batch").alias("ahead"))
-        queued = lookup(claims, first_in_line, "key", where=F.col("ahead") < F.col("batch"))
-        waits = queued.select("batch", "ahead").distinct()
-        waiting = waits.select(F.col("batch").alias("ahead")).distinct()
+        # A key is claimed at most once per batch, so no window here is longer than the list of batches.
+        queued = claims.withColumn("ahead", F.min("batch").over(Window.partitionBy("key"))).where("ahead < batch")
+        links = queued.selectExpr("stack(2, ahead, batch, batch, batch) as (ahead, batch)").distinct()
+        # A batch that waits for any other is marked by a link to itself.
+        is_mark = F.col("ahead") == F.col("batch")
         outcome = materialize(
-            with_presence(waits, waiting, "ahead", "ahead_waits")
+            links.withColumn("ahead_waits", F.bool_or(is_mark).over(Window.partitionBy("ahead")))
             .groupBy("batch")
             .agg(F.bool_and("ahead_waits").alias("undecided"))
         )
@@ -47,13 +48,11 @@ def unsupported_batches(needs: DataFrame, offers: DataFrame) -> DataFrame:
     Batches without needs are accepted; what they offer meets the needs of later ones, and so on until
     a pass meets no further need.
     """
-    needs = materialize(needs)
-    unmet = needs.count()
-    while unmet:
+    while not needs.isEmpty():
         accepted_offers = lookup(offers, needs.select("batch").distinct(), "batch", "left_anti")
         first_offers = accepted_offers.groupBy("key").agg(F.min("batch").alias("offered_by"))
-        needs = materialize(lookup(needs, first_offers, "key", "left_anti", F.col("offered_by") < F.col("batch")))
-        unmet_before, unmet = unmet, needs.count()
-        if unmet == unmet_before:
+        offered = materialize(lookup(needs, first_offers, "key", "left", F.col("offered_by") < F.col("batch")))
+        if offered.where(F.isnotnull("offered_by")).isEmpty():
             break
+        needs = offered.where(F.isnull("offered_by")).drop("offered_by")
     return needs.select("batch").distinct()

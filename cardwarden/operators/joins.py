@@ -71,11 +71,12 @@ def ids_near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     Ids grow with time, so the rows' range lets Parquet statistics skip most history. As a few stray ids
     can stretch that range over everything, only blocks of ids that the rows touch are then kept.
     """
-    blocks = [F.shiftright(key, bits) for bits in _BLOCK_BITS]
-    lowest, highest, *counts = rows.agg(F.min(key), F.max(key), *map(F.approx_count_distinct, blocks)).first()
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     in_range = stored.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     if fits_broadcast(in_range):
         return in_range
+    blocks = [F.shiftright(key, bits) for bits in _BLOCK_BITS]
+    counts = rows.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(block)) for block in blocks)).first()
     block = next(block for block, count in zip(blocks, counts, strict=True) if count <= _MAX_BLOCKS)
     touched = F.broadcast(rows.select(block.alias("_block")).distinct())
     return in_range.withColumn("_block", block).join(touched, "_block", "left_semi").drop("_block")

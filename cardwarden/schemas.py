@@ -124,5 +124,6 @@ STAGED_TRANSACTIONS = Table(
 )
 QUARANTINE = Table("quarantine", {**TRANSACTION_FEED.columns, "reason": "string"})
 SEED_MISFITS = Table(
-    "seed_misfits", dict.fromkeys(("table_name", "column_name", "row_key", "bad_value"), "string") | {"row_count": "bigint"}
+    "seed_misfits",
+    {**dict.fromkeys(("table_name", "column_name", "row_key", "bad_value"), "string"), "row_count": "bigint"},
 )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden import scratch
-from cardwarden.fraud.bank import Bank
+from cardwarden.concurrency import side_by_side
+from cardwarden.fraud.bank import Bank, card_owners
 from cardwarden.fraud.rules import DEFAULT_SETTINGS, RULES, RuleSettings, all_hits
 from cardwarden.functions.columns import tagged, union_all
 from cardwarden.functions.times import moment
@@ -48,18 +50,20 @@ def run_daily(
     """
     store = TableStore(spark, warehouse, on_write)
     bootstrap(store, seed, run_time)
-    loads = load_landing_folder(store, landing, run_time).values()
     with scratch.scope():
-        added = extend_report(store, all_hits(Bank.of(store), settings), run_time)
+        steps = partial(load_landing_folder, store, landing, run_time), partial(card_owners, store)
+        loads, owners = side_by_side(spark, steps)
+        bank = Bank(store.read(TRANSACTIONS), owners, store.read(TERMINALS), store.read(BLACKLIST))
+        added = extend_report(store, all_hits(bank, settings), run_time)
     return RunSummary(
-        loaded_files=sum(load.loaded_files for load in loads),
-        rejected_files=sum(load.rejected_files for load in loads),
+        loaded_files=sum(load.loaded_files for load in loads.values()),
+        rejected_files=sum(load.rejected_files for load in loads.values()),
         new_hits=added.count(),
     )
 
 
 def run_report(store: TableView, landing: str, run_time: datetime) -> DataFrame:
-    """The morning after a run, by ``kind``: each ``file`` in the folder, each ``table``'s size, each ``rule``'s new hits."""
+    """A run's outcome by ``kind``: each ``file`` in the folder, each ``table``'s size and each ``rule``'s new hits."""
     files = landing_report(store, landing, run_time).selectExpr("file_name as name", "status", "data_rows as row_count")
     sizes = [
         tagged(store.read(table).agg(F.count("*").alias("row_count")), name=table.name)

@@ -116,7 +116,7 @@ def test_rings_are_found_but_not_through_a_crowded_till_or_a_pooled_card(spark):
 
 
 def card_uses(spark, uses):
-    rows = [dict(trans_id=n, card_num=card, terminal=place, trans_date=time) for n, (card, place, time) in enumerate(uses)]
+    rows = [dict(zip(("card_num", "terminal", "trans_date"), use), trans_id=n) for n, use in enumerate(uses)]
     return frame(spark, TRANSACTIONS, rows)
 
 
@@ -135,7 +135,8 @@ def test_a_ring_is_found_in_changing_order_with_flagged_strangers_between_its_me
 @pytest.mark.parametrize("cards_per_piece", [256, 2])
 def test_meetings_equal_comparing_every_two_uses(spark, cards_per_piece):
     chance, within = random.Random(2), timedelta(minutes=15)
-    times = [datetime(2024, 1, day, 9, minute, 0, tick) for day in (1, 2) for minute in range(0, 60, 5) for tick in (0, 1)]
+    minutes = range(0, 60, 5)
+    times = [datetime(2024, 1, day, 9, minute, 0, tick) for day in (1, 2) for minute in minutes for tick in (0, 1)]
     uses = sorted((str(chance.randrange(40)), chance.choice("AAB"), chance.choice(times)) for _ in range(150))
     met = defaultdict(set)
     for (a, place, time), (b, other_place, other_time) in combinations(uses, 2):

@@ -43,7 +43,7 @@ def use(number, minute, amount=1, result="SUCCESS", terminal="A"):
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
-        ("scd2_insert", [("A", "Тверь", True, 0), ("B", "Омск", True, 0), ("C", "Орёл", True, 0), ("D", "Уфа", True, 0)]),
+        ("scd2_insert", [(*version, True, 0) for version in zip("ABCD", ("Тверь", "Омск", "Орёл", "Уфа"))]),
         ("scd2_update", [("A", "Тверь", True, 0), ("B", "Омск", False, 0), ("B", "Сочи", True, 0)]),
         ("scd2_delete", [("A", "Тверь", False, 0), ("A", "Тверь", True, 1), ("B", "Омск", True, 0)]),
     ],
@@ -52,7 +52,8 @@ def test_one_kind_of_change_never_builds_on_another(run, name, expected):
     left_and_came_back, moved = ("Тверь", None, "Тверь"), ("Омск", "Сочи", "Сочи")
     new_then_changed, new_then_removed = ("Орёл", "Пермь", "Пермь"), ("Уфа", None, None)
     history = run(name, cities=dict(zip("ABCD", (left_and_came_back, moved, new_then_changed, new_then_removed))))
-    assert_same_rows(history.selectExpr("terminal_id", "terminal_city", "effective_to > '2999'", "deleted_flg"), expected)
+    versions = history.selectExpr("terminal_id", "terminal_city", "effective_to > '2999'", "deleted_flg")
+    assert_same_rows(versions, expected)
 
 
 def test_a_probing_run_starts_where_the_amounts_begin_to_fall(run):

@@ -98,10 +98,12 @@ def test_one_very_old_row_recomputes_and_rewrites_only_its_own_card(spark, store
         inbox.deliver(*rows)
         catch_up(sequence_alerts.alert_on_amount_probing(store, inbox.stream, owners))
         catch_up(bursts.track_card_sessions(store, inbox.stream))
-        return [set(store.read(table.log).select("card_num", "sign", F.input_file_name()).collect()) for table in tables]
+        logs = (store.read(table.log).select("card_num", "sign", F.input_file_name()) for table in tables)
+        return [set(log.collect()) for log in logs]
 
     attempts = list(enumerate(["REJECT"] * 3 + ["SUCCESS"]))
-    before = logs_after(*(use(9 * n + k, k, 9 - k, result, card) for n, card in enumerate(cards) for k, result in attempts))
+    probes = [use(9 * n + k, k, 9 - k, result, card) for n, card in enumerate(cards) for k, result in attempts]
+    before = logs_after(*probes)
     after = logs_after(use(-1, -54 * 365 * DAY, card="card 7"))
     assert [len(log) for log in before] == [20, 20]
     assert [row.card_num for row in examined[-1]] == ["card 7"] * 5
