@@ -72,24 +72,25 @@ def _with_draw(
     """A row's place in its source's line is the count before its cell plus its place within the cell."""
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs must not be negative")
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
+    lot, cell, start = map(working_name, ("lot", "cell", "start"))
     # Documents of one size are cut into ranges of their lots, so that no cell is large.
     lots = F.shiftright(lot, 64 - shuffle_partitions(documents).bit_length())
-    cell, start = working_name("cell"), working_name("start")
-    in_cells = documents.withColumn(cell, F.struct("source", word_count().alias("size"), lots.alias("lots")))
+    # With the nullable fields that it has once stored, the join needs no cast and the window can reuse its shuffle.
+    place = F.struct("source", word_count(), lots).cast("struct<source: string, size: bigint, lots: bigint>")
+    in_cells = documents.withColumn(lot, F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn(cell, place)
     counts = materialize(in_cells.groupBy(F.col(cell).alias("cell")).agg(F.count("*").alias("rows")))
     starts = _cell_starts(counts.select("cell", "cell.*", "rows"), weights, budget, max_epochs).toDF(cell, start)
 
     source_size, target, before = (F.col(start)[field] for field in ("source_size", "target", "before"))
-    place = before + F.row_number().over(Window.partitionBy(cell).orderBy(lot, "doc_id"))
+    rank = before + F.row_number().over(Window.partitionBy(cell).orderBy(lot, "doc_id"))
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(cell)["source"]), 32) / 2.0**32
     expected = F.least(F.coalesce(F.try_divide(target, source_size), F.lit(0.0)), F.lit(float(max_epochs)))
     # Whole copies are set aside first, so that rounding can never add one beyond the limit.
     certain, chance = F.floor(expected), expected % 1
-    copies = certain + F.floor(offset + chance * place) - F.floor(offset + chance * (place - 1))
+    copies = certain + F.floor(offset + chance * rank) - F.floor(offset + chance * (rank - 1))
     fields = zip((F.col(cell)["size"], source_size, target, copies.cast("int")), _ADDED, strict=True)
     draw = F.struct(*(value.alias(field) for value, field in fields))
-    return in_cells.join(starts, in_cells[cell] == starts[cell]).drop(starts[cell]).withColumn(name, draw).drop(cell, start)
+    return in_cells.join(starts, cell).withColumn(name, draw).drop(cell, start)
 
 
 def _cell_starts(cells: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
