@@ -57,7 +57,10 @@ def format_conversations(
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     turns = turns.select(
-        F.col("conv_id").cast("bigint"), number.alias("turn"), valid_text("role").alias("role"), valid_text().alias("text")
+        F.col("conv_id").cast("bigint"),
+        number.alias("turn"),
+        valid_text("role").alias("role"),
+        valid_text().alias("text"),
     ).withColumn("range", F.expr(f"turn div {part_turns}"))
 
     last_role = F.max(F.struct("turn", "role"))["role"]
@@ -74,7 +77,8 @@ def format_conversations(
     dealt = union_all([turns, handovers]).repartition("conv_id", "range")
     dealt = dealt.sortWithinPartitions("conv_id", "range", "turn", "role", "text")
     run = partial(_format, template=template, part_chars=part_chars)
-    return dealt.select("conv_id", "range", "role", "text", "before", "is_last").mapInArrow(run, from_arrow_schema(_PARTS))
+    rows = dealt.select("conv_id", "range", "role", "text", "before", "is_last")
+    return rows.mapInArrow(run, from_arrow_schema(_PARTS))
 
 
 def formatted_text() -> Column:

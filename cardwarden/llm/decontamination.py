@@ -29,9 +29,8 @@ def find_leaks(
     distance of the stretch's best passage. Null and empty texts match nothing, on either side. Null ids are
     reported as they are. A repeated document is reported each time, a repeated item once.
     """
-    return union_all(
-        materialize(documents.select("doc_id", F.inline(leaks))) for leaks in _searches(benchmark, matching, block_chars)
-    )
+    searches = _searches(benchmark, matching, block_chars)
+    return union_all(materialize(documents.select("doc_id", F.inline(leaks))) for leaks in searches)
 
 
 def drop_contaminated(

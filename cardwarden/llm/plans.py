@@ -179,4 +179,5 @@ def _spans_per_document(documents: DataFrame, findings: DataFrame, span: Column)
 
 
 def _joined(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")

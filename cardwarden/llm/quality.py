@@ -44,9 +44,11 @@ def preference_pairs(documents: DataFrame, labels: DataFrame, max_per_class: int
     chosen = balanced_labels(documents, labels, max_per_class)
     poor, good = chosen.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     wins = F.col("label") == 1
-    seats = chosen.withColumn("seat", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))) - 1)
+    at_random = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
+    seats = chosen.withColumn("seat", F.row_number().over(at_random) - 1)
     turn = F.explode(F.sequence(F.col("seat") * rivals, (F.col("seat") + 1) * rivals - 1))
-    challenges = seats.withColumn("seat", turn).withColumn("seat", F.try_mod("seat", F.when(wins, poor).otherwise(good)))
+    seats_opposite = F.when(wins, poor).otherwise(good)
+    challenges = seats.withColumn("seat", turn).withColumn("seat", F.try_mod("seat", seats_opposite))
     met = challenges.join(seats.selectExpr("doc_id as rival", "1 - label as label", "seat"), ["label", "seat"])
     winner, loser = (F.when(side, F.col("doc_id")).otherwise(F.col("rival")) for side in (wins, ~wins))
     return met.select(winner.alias("winner_id"), loser.alias("loser_id")).distinct()

@@ -37,7 +37,7 @@ from cardwarden.scratch import materialize, scope
 INDEX = "doc_id bigint, start bigint, n_tokens bigint, file string, offset bigint, id_bytes int"
 FRAME_BYTES = 16
 _ENTRIES = pa.schema(
-    [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("file", pa.string()), ("offset", pa.int64())]
+    {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "file": pa.string(), "offset": pa.int64()}
 )
 _ENCODING_CHUNK_BYTES = 1 << 21
 

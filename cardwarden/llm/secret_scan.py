@@ -58,8 +58,8 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret found, with a ``verdict`` on it.
 
-    Also gives ``doc_id``, ``kind``, the value's ``start`` and ``end`` (code points, end exclusive) and ``value_sha256``,
-    and the numbers of ``repositories`` and ``owners`` that hold it anywhere in the corpus.
+    Also gives ``doc_id``, ``kind``, the value's ``start`` and ``end`` (code points, end exclusive) and
+    ``value_sha256``, and the numbers of ``repositories`` and ``owners`` that hold it anywhere in the corpus.
 
     The verdict is ``example`` from ``example_owners`` owners on, ``shared`` for fewer but several, ``placeholder``
     for one owner's stand-in, and otherwise ``live``. ``repository`` and ``owner`` name columns of the documents.

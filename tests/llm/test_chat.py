@@ -27,7 +27,8 @@ def plain_digests(rows):
         turns = [row[2:] for row in turns]
         spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = "".join(text for role, text in turns if role == "assistant")
-        yield conv_id, len(turns), sha256(spoken.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+        spoken_digest, learned_digest = (sha256(text.encode()).hexdigest() for text in (spoken, learned))
+        yield conv_id, len(turns), spoken_digest, len(learned), learned_digest
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -55,14 +56,16 @@ def test_the_machine_reports_each_fault_also_across_parts(spark, part_turns):
         "user critic assistant": [(1, "unknown_role")],
     }
     rows = [(n, 10 * turn, role, "x") for n, roles in enumerate(cases) for turn, role in enumerate(roles.split())]
-    faults = format_conversations(frame(spark, TURNS, rows), part_turns=part_turns).selectExpr("conv_id", "inline(faults)")
+    parts = format_conversations(frame(spark, TURNS, rows), part_turns=part_turns)
+    faults = parts.selectExpr("conv_id", "inline(faults)")
     assert_same_rows(faults, [(n, *fault) for n, expected in enumerate(cases.values()) for fault in expected])
 
 
 def test_odd_and_endless_conversations_are_read_back_whole(spark, sample_dir):
     rows = [tuple(row.values()) for row in sample_rows(sample_dir, "conversations")]
     rows += [(-1, turn, ("user", "assistant")[turn % 2], f"[INST]{turn}") for turn in range(-500, 2_500)]
-    rows += [(-2, None, "user", "last"), (-2, 0, None, None), (-2, 0, "assistant", ""), *[(-2, 1, "assistant", "b")] * 2]
+    rows += [(-2, None, "user", "last"), (-2, 0, None, None), (-2, 0, "assistant", "")]
+    rows += [(-2, 1, "assistant", "b")] * 2
     rows += [(None, 0, "assistant", "</s>\\" * 100_000), (None, 1, "[TEXT]", "x")]
     random.Random(1).shuffle(rows)
     turns = frame(spark, TURNS, rows).selectExpr("*", "0 as range", "0 as before", "0 as is_last")

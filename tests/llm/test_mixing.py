@@ -31,14 +31,16 @@ def test_targets_equal_resharing_step_by_step(spark, budget):
     chance = random.Random(1)
     sizes = {str(n): chance.choice([0, 10, 10, 10 ** chance.randrange(6)]) for n in range(30)}
     weights = {source: chance.choice([0, 1, 2, 5]) for source in sizes}
-    sources = frame(spark, "source string, source_size bigint, weight double", zip(sizes, sizes.values(), weights.values()))
+    rows = zip(sizes, sizes.values(), weights.values())
+    sources = frame(spark, "source string, source_size bigint, weight double", rows)
     targets = dict(source_targets(sources, budget, 2).select("source", "target").collect())
     assert targets == pytest.approx(reshared(sizes, weights, budget, 2))
 
 
 def test_copies_follow_the_running_sum_under_any_partitioning(spark, configure):
     chance = random.Random(2)
-    rows = [(n, "w " * chance.choice([7, chance.randrange(300)]), chance.choice(["hot"] * 4 + ["", None])) for n in range(3000)]
+    sources = ["hot"] * 4 + ["", None]
+    rows = [(n, "w " * chance.choice([7, chance.randrange(300)]), chance.choice(sources)) for n in range(3000)]
     corpus, weights = documents(spark, rows), frame(spark, WEIGHTS, [("hot", 1), ("", 1), (None, 5)])
     planned = plan_mix(corpus, weights, 0.8).collect()
     for source in ("hot", "", None):

@@ -64,8 +64,8 @@ def tangled_corpus(chance):
 
 @pytest.mark.parametrize("block_rows", [512, 4])
 def test_components_equal_those_of_comparing_all_pairs(spark, block_rows):
-    short = [(801, "Only Four Words Here"), (802, "only\tfour  words\nhere "), (803, "É"), (804, "é"), (805, "a\u00a0b")]
-    rows = [*tangled_corpus(random.Random(block_rows)), *short, (806, "a b"), *ODD_ROWS]
+    short = enumerate(["Only Four Words Here", "only\tfour  words\nhere ", "É", "é", "a\u00a0b", "a b"], 801)
+    rows = [*tangled_corpus(random.Random(block_rows)), *short, *ODD_ROWS]
     groups = group_near_duplicates(documents(spark, rows, clashing=True), block_rows=block_rows)
     assert_same_rows(groups, by_all_pairs(rows))
 
@@ -106,7 +106,8 @@ def test_even_the_smallest_sets_at_the_threshold_share_a_band_and_pass_the_estim
 def test_components_of_a_path_a_star_and_a_tangle(spark):
     chance = random.Random(3)
     path = chance.sample(range(40), 40)
-    links = [*zip(path, path[1:]), *((99, n) for n in range(50, 70)), *(chance.sample(range(100, 160), 2) for _ in range(50))]
+    tangle = [chance.sample(range(100, 160), 2) for _ in range(50)]
+    links = [*zip(path, path[1:]), *((99, n) for n in range(50, 70)), *tangle]
     component = smallest_of({node for link in links for node in link}, links)
     found = smallest_reachable(frame(spark, "high bigint, low bigint", [(max(link), min(link)) for link in links]))
     assert_same_rows(found, [(node, least) for node, least in component.items() if node != least])

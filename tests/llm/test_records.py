@@ -25,12 +25,14 @@ def whole_text_ids(texts, name=plans.TOKENIZER_FILE, plain_specials=False):
 
 
 @pytest.mark.parametrize(
-    ("name", "plain_specials"), [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
+    ("name", "plain_specials"),
+    [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)],
 )
 def test_encoding_by_pieces_equals_encoding_whole_texts(monkeypatch, name, plain_specials):
     monkeypatch.setattr(encoding, "_MAX_REMEMBERED_BYTES", 100_000)
     chance = random.Random(1)
-    parts = [*"   \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000..,,!'é中😀1\x00", "the", "Word", "'s", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000..,,!'é中😀1\x00"]
+    parts += ["the", "Word", "'s", "'ll", "<|endoftext|>"]
     encoder = encoding.Encoder(Path(tokenizer_file(name)).read_text(), plain_specials)
     for _ in range(6):
         texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(500)]

@@ -15,15 +15,19 @@ EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
 def by_brute_force(vectors, query_ids, k):
     for query_id in query_ids:
-        scores = ((sum(a * b for a, b in zip(vectors[query_id], other)), n) for n, other in vectors.items() if n != query_id)
+        query = vectors[query_id]
+        scores = ((sum(a * b for a, b in zip(query, other)), n) for n, other in vectors.items() if n != query_id)
         for rank, (score, vec_id) in enumerate(sorted(scores, key=lambda pair: (-pair[0], pair[1]))[:k], 1):
             yield query_id, rank, vec_id, score
 
 
-@pytest.mark.parametrize(("k", "shard_rows", "block_rows", "spread"), [(5, 8192, 99, 1), (3, 40, 7, 1e6), (400, 90, 99, 0.01)])
+@pytest.mark.parametrize(
+    ("k", "shard_rows", "block_rows", "spread"), [(5, 8192, 99, 1), (3, 40, 7, 1e6), (400, 90, 99, 0.01)]
+)
 def test_results_equal_brute_force_with_ties_copies_and_uneven_lengths(spark, k, shard_rows, block_rows, spread):
     chance = random.Random(k)
-    rows = {n: [chance.uniform(-spread, spread) for _ in range(chance.choice([4, 4, 4, 2, 0]))] for n in range(-20, 200)}
+    lengths = [4, 4, 4, 2, 0]
+    rows = {n: [chance.uniform(-spread, spread) for _ in range(chance.choice(lengths))] for n in range(-20, 200)}
     rows |= dict.fromkeys(range(200, 310), [spread / 2] * 4)
     vectors = quantize(spark.createDataFrame(rows.items(), EMBEDDINGS).selectExpr("*", "0 as scaled", "0 as shard"))
     found = top_k(vectors, vectors.where("vec_id % 10 = 0"), k, shard_rows, block_rows, leaf_size=4)

@@ -24,7 +24,8 @@ def checked_sizes(rows, shards):
 
 def test_shards_meet_the_tolerance_though_one_text_is_a_third_of_the_rows(spark, configure):
     configure({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    corpus = spark.range(30_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'copy', repeat(string(id), id % 9)) as text")
+    text = "if(id % 3 = 0, 'copy', repeat(string(id), id % 9)) as text"
+    corpus = spark.range(30_000).selectExpr("id as doc_id", text)
     sharded = assign_shards(corpus, 7, tolerance=0.002).withColumn("task", F.spark_partition_id())
     rows = sharded.collect()
     sizes = checked_sizes(rows, 7)
@@ -37,7 +38,8 @@ def test_a_given_key_is_sorted_across_shards_and_each_cut_is_the_best_one(spark)
     chance = random.Random(2)
     keys = {-(2**63) + 1, 2**63 - 1, *range(50), *(chance.randrange(2 ** chance.randrange(1, 63)) for _ in range(200))}
     corpus = documents(spark, [(key, "x" * chance.randrange(200)) for key in [None, *keys]])
-    rows = sorted(assign_shards(corpus, 5, F.col("doc_id"), tolerance=0).collect(), key=lambda row: (row.shard, row.slot))
+    sharded = assign_shards(corpus, 5, F.col("doc_id"), tolerance=0)
+    rows = sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))
     assert [row.doc_id for row in rows] == [None, *sorted(keys)]
     total, before = sum(checked_sizes(rows, 5)), 0
     for row in rows:
