@@ -6,10 +6,14 @@ the columns of ``documents``; the last adds ``size``, ``shard`` and ``slot``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.llm import plans
+from cardwarden.llm.sharding import write_shards
 from cardwarden.scratch import new_folder, scope
+from cardwarden.session import build_session
 
 STAGES = [
     ("toxicity", plans.remove_toxic),
@@ -34,3 +38,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.mode("append").parquet(folder)
         docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
