@@ -11,11 +11,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwarden.llm.batches import chunks, over_texts, valid_text
-from cardwarden.llm.frames import balanced_labels
+from cardwarden.llm.frames import balanced_labels, without
+from cardwarden.llm.minhash import SKETCH, MinHash
 from cardwarden.llm.subwords import BAG, BUCKET_BITS, SubwordClassifier, Subwords, Vocabulary
 from cardwarden.scratch import materialize, scope
 
@@ -32,13 +33,14 @@ def train_toxicity(
     """Fit on up to ``max_per_class`` whole documents of each ``label`` (1 toxic, 0 not) in ``labels``.
 
     Vectors are learned for the ``max_subwords`` subwords whose presence says most about the label. Labels that
-    are null, contradictory or of unknown documents are ignored, and a repeated id counts once. Without
-    examples of both classes, the model gives every text 0.5.
+    are null, contradictory or of unknown documents are ignored, and repeated ids and near copies count
+    once. Without examples of both classes, the model gives every text 0.5.
     """
     with scope():
         chosen = F.broadcast(balanced_labels(documents, labels, max_per_class))
         labelled = documents.select("doc_id", valid_text().alias("text")).join(chosen, "doc_id")
         sample = materialize(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+        sample = _without_near_copies(sample)
         vocabulary = _telling_subwords(sample, max_subwords)
         bags = sample.select("doc_id", "label", over_texts(vocabulary.bags, BAG).alias("bag")).toArrow()
     bags = bags.sort_by("doc_id")
@@ -61,6 +63,15 @@ def drop_toxic(documents: DataFrame, model: SubwordClassifier, threshold: float
     return documents.where(toxicity(model) < threshold)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Else every subword of a much-copied text would seem to tell its label, and push out the ones that do."""
+    bands = over_texts(MinHash(hashes=64, band_rows=3).sketch, SKETCH)["bands"]
+    entries = sample.withColumn("bands", bands).select("doc_id", "label", F.explode_outer("bands").alias("band"))
+    first = F.min("doc_id").over(Window.partitionBy("label", "band"))
+    copies = entries.withColumn("first", first).where("first < doc_id").select("doc_id")
+    return without(sample, F.col("doc_id"), copies)
+
+
 def _telling_subwords(sample: DataFrame, limit: int) -> Vocabulary:
     """Rank the subwords by the G statistic of the table of presence against label."""
     clean, toxic = sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()

@@ -54,6 +54,16 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_stay(spark, model):
     assert_same_rows(toxicity.drop_toxic(documents(spark, [toxic, *ODD_ROWS], True), model), with_clashing(ODD_ROWS))
 
 
+def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
+    chance = random.Random(6)
+    spam = " ".join(str(chance.randrange(10**6)) for _ in range(200))
+    rows = [(n, prose(chance, *chance.choices(INSULTS, k=3 * (n < 50)))) for n in range(200)]
+    rows += [(n, f"{spam} {n}") for n in range(200, 300)]
+    labels = frame(spark, LABELS, [(n, int(not 50 <= n < 200)) for n in range(300)])
+    model = toxicity.train_toxicity(documents(spark, rows), labels, max_subwords=200)
+    assert model.chances(pa.array([prose(chance, *INSULTS)]))[0].as_py() >= toxicity.THRESHOLD
+
+
 @pytest.mark.parametrize(("rows", "labels"), [([], []), (ODD_ROWS, []), (ODD_ROWS, [(906, 1), (908, 1)])])
 def test_without_both_classes_nothing_is_rejected(spark, rows, labels):
     corpus, labels = documents(spark, rows, clashing=True), frame(spark, LABELS, labels)
