@@ -60,7 +60,7 @@ def admit(delivery: Delivery, stored: TableSource) -> Admission:
 
     Lines are parsed once: they are ``staged`` here, unless the delivery holds them in that form already.
     """
-    lines = delivery.rows if "reason" in delivery.rows.columns else materialize(staged(delivery.rows))
+    lines = materialize(staged(delivery.rows)) if "transaction_id" in delivery.rows.columns else delivery.rows
     faults = _with_key_faults(lines, stored).where(F.isnotnull("reason")).select(*FILE, "reason").distinct()
     claims = (
         lookup(lines, _repeated_ids(lines), "trans_id", "left_semi")
