@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 from cardwarden.operators.joins import lookup
 from cardwarden.scratch import materialize
 
+_EDGES_PER_TASK = 100_000
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of the links (``high`` > ``low``) that can reach a smaller id."""
     edges, took_large_step = materialize(links.select("high", "low").distinct()), False
+    # The session's partitions suit the corpus; the edges are far fewer, and are written again in every step.
+    tasks = 1 + edges.count() // _EDGES_PER_TASK
     while True:
-        tangled = materialize(_tangled_nodes(edges))
+        tangled = materialize(_tangled_nodes(edges).coalesce(tasks))
         any_between, any_forked = tangled.agg(F.max(F.col("above") > 0), F.max(F.col("below") > 1)).first()
         if any_between is None:
             return edges.toDF("node", "component")
         took_large_step = any_between and not (took_large_step and any_forked)
         step = _large_star if took_large_step else _small_star
-        edges = materialize(step(edges, tangled).distinct())
+        edges = materialize(step(edges, tangled).distinct().coalesce(tasks))
 
 
 def _tangled_nodes(edges: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def group_near_duplicates(documents: DataFrame, scheme: MinHash = MinHash(), blo
     texts = materialize(texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
     groups = smallest_reachable(_links_within_blocks(texts, scheme))
-    visits = materialize(_visits(members, _with_group(placed, groups), scheme, block_rows))
-    further = _links_of_visitors(_with_group(texts, groups), visits, scheme, block_rows)
+    known = broadcast_if_few(groups)
+    visits = materialize(_visits(members, _with_group(placed, known), scheme, block_rows))
+    further = _links_of_visitors(_with_group(texts, known), visits, scheme, block_rows)
     links = further.union(groups).union(copies.select("doc_id", "low"))
 
     sized = sketches.select(F.col("doc_id").alias("node"), "n_shingles")
@@ -86,7 +87,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``node``, ``band`` and the bucket's smallest node, ``hub``, for buckets of two or more nodes."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    return lookup(entries, broadcast_if_few(materialize(buckets.where("hub < last").drop("last"))), "band")
+    return lookup(entries, buckets.where("hub < last").drop("last"), "band")
 
 
 def _in_blocks(members: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
