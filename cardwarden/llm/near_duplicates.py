@@ -143,7 +143,8 @@ def _visits(members: DataFrame, placed: DataFrame, scheme: MinHash, block_rows:
         "signature",
     )
     weigh = partial(propose_visits, scheme=scheme)
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(weigh, from_arrow_schema(VISITS)).distinct()
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(weigh, from_arrow_schema(VISITS)).distinct()
 
 
 def _links_of_visitors(texts: DataFrame, visits: DataFrame, scheme: MinHash, block_rows: int) -> DataFrame:
@@ -166,7 +167,8 @@ def _confirmed(tiles: DataFrame, scheme: MinHash, among_residents: bool) -> Data
 
 
 def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    labelled = lookup(rows, components, "node", "left")
+    return labelled.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
 def _slice_of(slices: Column, seed: int) -> Column:
