@@ -17,7 +17,7 @@ from cardwarden.functions.columns import tagged, union_all
 from cardwarden.functions.times import moment
 from cardwarden.schemas import BLACKLIST, FRAUD_REPORT, LEDGER, TERMINALS, TRANSACTIONS, TableSource
 from cardwarden.warehouse.bootstrap import bootstrap
-from cardwarden.warehouse.loads import landing_report, load_landing_folder
+from cardwarden.warehouse.loads import landing_report, load_deliveries, read_pending
 from cardwarden.warehouse.report import extend_report
 from cardwarden.warehouse.store import TableStore, TableView, WriteListener
 
@@ -49,10 +49,11 @@ def run_daily(
     terminal can make an old transaction suspect.
     """
     store = TableStore(spark, warehouse, on_write)
-    bootstrap(store, seed, run_time)
     with scratch.scope():
-        steps = partial(load_landing_folder, store, landing, run_time), partial(card_owners, store)
-        loads, owners = side_by_side(spark, steps)
+        preparing = partial(bootstrap, store, seed, run_time), partial(read_pending, store, landing, run_time)
+        _, deliveries = side_by_side(spark, preparing)
+        loading = partial(load_deliveries, store, deliveries, run_time), partial(card_owners, store)
+        loads, owners = side_by_side(spark, loading)
         bank = Bank(store.read(TRANSACTIONS), owners, store.read(TERMINALS), store.read(BLACKLIST))
         added = extend_report(store, all_hits(bank, settings), run_time)
     return RunSummary(

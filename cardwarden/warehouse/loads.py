@@ -11,7 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden import scratch
@@ -98,7 +98,19 @@ def load_landing_folder(
     loaders: Sequence[Loader] = LOADERS,
     files: DataFrame | None = None,
 ) -> dict[Table, LoadResult]:
-    """Load the folder's pending files, or those among ``files``. Rejected ones stay pending for a later run.
+    """Load the folder's pending files, or those among ``files``. Rejected ones stay pending for a later run."""
+    with scratch.scope():
+        return load_deliveries(store, read_pending(store, folder, run_time, loaders, files), run_time)
+
+
+def read_pending(
+    store: TableView,
+    folder: str,
+    run_time: datetime,
+    loaders: Sequence[Loader] = LOADERS,
+    files: DataFrame | None = None,
+) -> dict[Loader, Delivery | None]:
+    """Stage each feed's pending files in the scratch folder; a feed that has none gets None.
 
     A restart with the same ``run_time`` does not judge a file twice. A second look could accept it
     because of files that come after it, which an unbroken run would not do.
@@ -106,17 +118,25 @@ def load_landing_folder(
     spark = store.spark
     statuses = file_statuses(list_files(spark, folder) if files is None else files, store.read(LEDGER))
     unjudged = unseen_keys(statuses.where(F.col("status") == "pending"), _verdicts_of_run(store, run_time), "file_name")
+    # Only names are fetched, and no more than Spark needs to plan the scans.
+    pending = unjudged.toArrow()
+    deliveries = side_by_side(spark, [partial(_read_files, spark, loader, folder, pending) for loader in loaders])
+    return dict(zip(loaders, deliveries, strict=True))
+
+
+def load_deliveries(
+    store: Writable, deliveries: Mapping[Loader, Delivery | None], run_time: datetime
+) -> dict[Table, LoadResult]:
+    """Judge the feeds side by side and publish them together."""
+    judging = {loader: partial(loader.admit, delivery, store) for loader, delivery in deliveries.items() if delivery}
     with scratch.scope():
-        # Only names are fetched, and no more than Spark needs to plan the scans.
-        pending = unjudged.toArrow()
-        admissions = side_by_side(spark, [partial(_admit_files, store, loader, folder, pending) for loader in loaders])
-        return _publish(store, dict(zip(loaders, admissions, strict=True)), run_time)
+        admissions = dict(zip(judging, side_by_side(store.spark, judging.values()), strict=True))
+        return _publish(store, dict.fromkeys(deliveries) | admissions, run_time)
 
 
 def load_rows(store: Writable, loader: Loader, rows: DataFrame, run_time: datetime) -> LoadResult:
     """Load feed rows that were already read from their files and carry ``file_name`` and ``feed_date``."""
-    with scratch.scope():
-        return _publish(store, {loader: loader.admit(Delivery.of_rows(rows), store)}, run_time)[loader.table]
+    return load_deliveries(store, {loader: Delivery.of_rows(rows)}, run_time)[loader.table]
 
 
 def reload_transaction_day(store: TableStore, folder: str, day: date, run_time: datetime) -> DataFrame:
@@ -188,13 +208,13 @@ def replace_history(store: Writable, history: DataFrame, run_time: datetime) ->
         return stored
 
 
-def _admit_files(store: TableView, loader: Loader, folder: str, pending: pa.Table) -> Admission | None:
+def _read_files(spark: SparkSession, loader: Loader, folder: str, pending: pa.Table) -> Delivery | None:
     # Spark would take an empty chunk for the end of the table.
     own = pending.filter(pc.field("feed") == loader.feed.name).combine_chunks()
     if not len(own):
         return None
-    scanned = loader.scan(FeedFiles(store.spark, folder, loader.feed, own["file_name"].to_pylist()))
-    return loader.admit(Delivery.of_scan(store.spark.createDataFrame(own), loader.stage(scanned)), store)
+    scanned = loader.scan(FeedFiles(spark, folder, loader.feed, own["file_name"].to_pylist()))
+    return Delivery.of_scan(spark.createDataFrame(own), loader.stage(scanned))
 
 
 def _publish(

@@ -126,6 +126,15 @@ def test_a_rejected_file_is_retried_by_the_next_run_but_not_by_a_restart(spark,
     assert_same_rows(store.read(BLACKLIST), [("p", None), ("q", None)])
 
 
+def test_a_feed_whose_few_files_lie_among_many_others_loses_none(store, tmp_path):
+    files = {f"transactions_01032024_{n}.txt": text_file([(str(n),)]) for n in range(40)}
+    files |= {f"passport_blacklist_0{n}032024.xlsx": workbook([("passport", "date"), (str(n),)]) for n in (1, 2)}
+    names = sorted(files, key=lambda name: (name.startswith("passport_blacklist_02"), name))
+    listed = frame(store.spark, "file_name string, place int", zip(names, range(42))).repartitionByRange(4, "place")
+    results = loads.load_landing_folder(store, write_files(tmp_path / "landing", files), FIRST, files=listed)
+    assert [result.loaded_files for result in results.values()] == [40, 0, 2]
+
+
 def test_each_workbook_of_a_rejected_snapshot_has_its_own_reason(store, tmp_path):
     def listing(*rows):
         return workbook([schemas.TERMINAL_FIELDS, *rows])
