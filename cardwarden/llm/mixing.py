@@ -90,7 +90,7 @@ def _with_draw(
     copies = certain + F.floor(offset + chance * rank) - F.floor(offset + chance * (rank - 1))
     fields = zip((F.col(cell)["size"], source_size, target, copies.cast("int")), _ADDED, strict=True)
     draw = F.struct(*(value.alias(field) for value, field in fields))
-    return in_cells.join(starts, cell).withColumn(name, draw).drop(cell, start)
+    return in_cells.join(starts, cell).withColumn(name, draw).drop(lot, cell, start)
 
 
 def _cell_starts(cells: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
