@@ -31,10 +31,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty shared folder that lasts until the enclosing ``scope``, or the application, ends."""
+    return own_folder(spark, purpose).location
+
+
+def own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """As ``new_folder``, for a caller that may want to remove the folder sooner."""
     folder = OwnFolder(spark, shared_root(spark), f"cardwarden-{purpose}")
     if (in_scope := _folders_in_scope.get()) is not None:
         in_scope.append(folder)
-    return folder.location
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
