@@ -2,11 +2,14 @@
 
 A word stands for itself and for its character n-grams. A text is the average of their vectors, and a linear
 softmax reads that average. A misspelling that training never saw keeps most n-grams of the word it imitates.
+
+An average over a long text would drown one bad paragraph. So the average can be taken over every run of so many
+words, from the text's start to its end, and the run that leans most towards label 1 speaks for the text.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +55,22 @@ class Subwords:
 
     def sums(self, values: np.ndarray | None = None) -> np.ndarray:
         """Per text, the sum over all its subwords of ``values``, which lie along ``buckets``; by default of 1."""
-        per_word = np.bincount(self.word_of, values, minlength=len(self.words.vocabulary))
-        return np.bincount(owners_of(self.words.offsets), per_word[self.words.ids], len(self.words.offsets) - 1)
+        return np.bincount(owners_of(self.words.offsets), self._per_word(values), len(self.words.offsets) - 1)
+
+    def strongest_passages(self, values: np.ndarray, length: int) -> Subwords:
+        """Of each text, the first run of ``length`` words with the highest average of ``values``; or all, if fewer."""
+        ids, offsets, vocabulary = self.words
+        sizes = np.minimum(np.diff(offsets), length)
+        choices = np.diff(offsets) - sizes + 1
+        starts = ranges(offsets[:-1], choices)
+        ends = starts + np.repeat(sizes, choices)
+        # Running sums of whole numbers are exact, so a text's neighbours in the chunk cannot sway the choice.
+        sums, counts = (offsets_of(np.rint(self._per_word(each)).astype(np.int64)) for each in (values, None))
+        averages = (sums[ends] - sums[starts]) / (counts[ends] - counts[starts] + _PADDING)
+        firsts = offsets_of(choices)[:-1]
+        best = np.flatnonzero(averages == np.repeat(np.maximum.reduceat(averages, firsts), choices))
+        chosen = starts[best[np.searchsorted(best, firsts)]]
+        return replace(self, words=Parts(ids[ranges(chosen, sizes)], offsets_of(sizes), vocabulary))
 
     def counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, key and number of occurrences, in that order. ``keys`` lie along ``buckets``; -1 is left out."""
@@ -65,6 +82,9 @@ class Subwords:
         pairs, counts = np.unique(np.repeat(owners_of(self.words.offsets), per_use) << 32 | used, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
+    def _per_word(self, values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(self.word_of, values, minlength=len(self.words.vocabulary))[self.words.ids]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -78,36 +98,54 @@ class Vocabulary:
 
     def bags(self, texts: pa.Array) -> pa.Array:
         """Per text, the rows of the embedding table that it uses and their shares in its average."""
-        subwords = Subwords.of(texts)
+        return self.bags_of(Subwords.of(texts))
+
+    def bags_of(self, subwords: Subwords) -> pa.Array:
         text_of, rows, counts = subwords.counts(self.rows_of(subwords.buckets))
-        shares = counts / (subwords.sums() + _PADDING)[text_of]
-        offsets = offsets_of(np.bincount(text_of, minlength=len(texts))).astype(np.int32)
+        sizes = subwords.sums() + _PADDING
+        shares = counts / sizes[text_of]
+        offsets = offsets_of(np.bincount(text_of, minlength=len(sizes))).astype(np.int32)
         lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (rows.astype(np.int32), shares.astype(np.float32))]
         return pa.StructArray.from_arrays(lists, fields=list(BAG))
 
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """``softmax(average(embeddings) @ output + bias)`` over the labels 0 and 1."""
+    """``softmax(average(embeddings) @ output + bias)`` over the labels 0 and 1.
+
+    A text of more than ``passage_words`` words is represented by its strongest passage of that length.
+    """
 
     vocabulary: Vocabulary
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    passage_words: int
 
     def chances(self, texts: pa.Array) -> pa.Array:
         """The chance of label 1. Both layers are linear, so the vectors are projected before they are averaged."""
-        subwords = Subwords.of(texts)
-        leaning = np.append(self.embeddings @ (self.output[:, 1] - self.output[:, 0]), 0.0)
-        average = subwords.sums(leaning[self.vocabulary.rows_of(subwords.buckets)]) / (subwords.sums() + _PADDING)
+        passages, leanings = self._passages(texts)
+        average = passages.sums(leanings) / (passages.sums() + _PADDING)
         return pa.array(_second_of_softmax(average + self.bias[1] - self.bias[0]))
 
+    def passage_bags(self, texts: pa.Array) -> pa.Array:
+        """The bags of the passages that decide the texts' chances."""
+        return self.vocabulary.bags_of(self._passages(texts)[0])
+
+    def _passages(self, texts: pa.Array) -> tuple[Subwords, np.ndarray]:
+        """Each text's strongest passage, and how far each subword leans towards label 1."""
+        subwords = Subwords.of(texts)
+        per_row = np.append(self.embeddings @ (self.output[:, 1] - self.output[:, 0]), 0.0)
+        leanings = per_row[self.vocabulary.rows_of(subwords.buckets)]
+        return subwords.strongest_passages(leanings, self.passage_words), leanings
+
     @classmethod
     def fit(
         cls,
         vocabulary: Vocabulary,
         bags: pa.StructArray,
         labels: np.ndarray,
+        passage_words: int,
         dimensions: int = 16,
         steps: int = 300,
         decay: float = 1.0,
@@ -137,7 +175,7 @@ class SubwordClassifier:
             )
             for optimizer, slope in zip(optimizers, slopes, strict=True):
                 optimizer.step(slope, rate=0.05 * (1 - step / steps))
-        return cls(vocabulary, embeddings * _PADDING, output, bias)
+        return cls(vocabulary, embeddings * _PADDING, output, bias, passage_words)
 
 
 class _Adam:

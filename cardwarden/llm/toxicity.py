@@ -6,7 +6,7 @@ number and size, are gathered for fitting. Scoring reads every whole text and sh
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,20 @@ _SCORING_CHUNK_BYTES = 1 << 21
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_per_class: int = 5_000, max_subwords: int = 2_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_per_class: int = 5_000,
+    max_subwords: int = 2_000,
+    passage_words: int = 200,
 ) -> SubwordClassifier:
     """Fit on up to ``max_per_class`` whole documents of each ``label`` (1 toxic, 0 not) in ``labels``.
 
     Vectors are learned for the ``max_subwords`` subwords whose presence says most about the label. Labels that
     are null, contradictory or of unknown documents are ignored, and repeated ids and near copies count
     once. Without examples of both classes, the model gives every text 0.5.
+
+    A text is as toxic as its worst run of ``passage_words`` words. Labels do not say where that is, so a first fit
+    on whole texts finds those runs and a second one learns from them (Andrews et al., 2002).
     """
     with scope():
         chosen = F.broadcast(balanced_labels(documents, labels, max_per_class))
@@ -42,9 +49,13 @@ def train_toxicity(
         sample = materialize(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
         sample = _without_near_copies(sample)
         vocabulary = _telling_subwords(sample, max_subwords)
-        bags = sample.select("doc_id", "label", over_texts(vocabulary.bags, BAG).alias("bag")).toArrow()
-    bags = bags.sort_by("doc_id")
-    return SubwordClassifier.fit(vocabulary, bags["bag"].combine_chunks(), bags["label"].to_numpy())
+
+        def fitted(bags_of: Callable[[pa.Array], pa.Array]) -> SubwordClassifier:
+            bags = sample.select("doc_id", "label", over_texts(bags_of, BAG).alias("bag")).toArrow().sort_by("doc_id")
+            examples = bags["bag"].combine_chunks(), bags["label"].to_numpy()
+            return SubwordClassifier.fit(vocabulary, *examples, passage_words)
+
+        return fitted(fitted(vocabulary.bags).passage_bags)
 
 
 def toxicity(model: SubwordClassifier) -> Column:

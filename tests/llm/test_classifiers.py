@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,23 @@ def test_the_end_of_a_long_text_counts_and_odd_rows_stay(spark, model):
     assert_same_rows(toxicity.drop_toxic(documents(spark, [toxic, *ODD_ROWS], True), model), with_clashing(ODD_ROWS))
 
 
+def test_one_toxic_paragraph_is_not_drowned_by_a_long_clean_text(model):
+    chance = random.Random(7)
+    clean, toxic = [prose(chance) for _ in range(500)], prose(chance, *INSULTS * 3)
+    texts = [" ".join([*clean[:at], toxic, *clean[at:]]) for at in (0, 123, 500)] + [" ".join(clean)]
+    assert (model.chances(pa.array(texts)).to_numpy() >= toxicity.THRESHOLD).tolist() == [True, True, True, False]
+
+
+def test_a_text_scores_as_its_worst_passage_whatever_its_neighbours(model):
+    chance, model = random.Random(8), replace(model, passage_words=6)
+    texts = [chance.choices([*VOCABULARY[:20], *INSULTS], k=length) for length in (0, 40, 1, 5, 0, 6, 7, 90, 0)]
+    together = model.chances(pa.array(map(" ".join, texts))).to_pylist()
+    for words, score in zip(texts, together, strict=True):
+        passages = [" ".join(words[start : start + 6]) for start in range(max(1, len(words) - 5))]
+        assert score == pytest.approx(max(model.chances(pa.array(passages)).to_pylist()), abs=1e-3)
+        assert model.chances(pa.array([" ".join(words)])).to_pylist() == [score]
+
+
 def test_many_near_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
     chance = random.Random(6)
     spam = " ".join(str(chance.randrange(10**6)) for _ in range(200))
