@@ -69,8 +69,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from training."""
-    documents = read_table(spark, data_dir, "documents")
-    scored = toxicity.score_toxicity(documents, _toxicity_model(spark, documents, data_dir))
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), _toxicity_model(spark, data_dir))
     return scored.select("doc_id", _is_held_out(**TOXICITY_HOLDOUT).alias("held_out"), "score", "predicted")
 
 
@@ -132,8 +131,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: train on the labelled documents and drop those that score as toxic."""
-    return toxicity.drop_toxic(documents, _toxicity_model(spark, documents, data_dir))
+    """Stage: drop the toxic ``documents``. They need no labels: the model learns from the tables in ``data_dir``."""
+    return toxicity.drop_toxic(documents, _toxicity_model(spark, data_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -156,7 +155,8 @@ def shard_documents(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return sharding.assign_shards(documents, SHARDS)
 
 
-def _toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> toxicity.SubwordClassifier:
+def _toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.SubwordClassifier:
+    documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out(**TOXICITY_HOLDOUT))
     return toxicity.train_toxicity(documents, labels.selectExpr("doc_id", "toxic as label"))
 

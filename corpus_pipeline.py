@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.llm import plans
 from cardwarden.llm.sharding import write_shards
-from cardwarden.scratch import new_folder, scope
+from cardwarden.scratch import own_folder, scope
 from cardwarden.session import build_session
 
 STAGES = [
@@ -28,15 +28,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents`` in ``sf_dir``.
 
     Each result is written as Parquet to the shared scratch folder and read back, so a lost executor costs part of
-    one stage at most. A stage's own intermediate tables are removed as soon as its result is stored.
+    one stage at most. As soon as a result is stored, the stage's intermediate tables and the result before it are
+    removed, so the scratch folder never holds more than two versions of the corpus.
     """
-    docs = plans.read_table(spark, sf_dir, "documents")
+    docs, previous = plans.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        folder = new_folder(spark, name)
+        folder = own_folder(spark, name)
         with scope():
             result = stage(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+            result.write.mode("append").parquet(folder.location)
+        if previous is not None:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.location), folder
     return docs
 
 

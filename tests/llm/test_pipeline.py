@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
+from cardwarden.llm import plans
 from cardwarden.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, random_words
 from tests.support.tables import frame
@@ -44,6 +47,32 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert docs.select("shard", "slot").distinct().count() == mixed.total()
 
 
+def test_a_new_batch_is_filtered_by_what_the_stored_labels_teach(spark, tmp_path):
+    chance = random.Random(2)
+    vocabulary = random_words(chance, 300)
+
+    def text(is_toxic):
+        return " ".join(chance.choices(vocabulary, k=80)) + " you dunderhead nincompoop" * is_toxic
+
+    labels = [(n, int(n % 5 == 0)) for n in range(200)]
+    folder = write_tables(spark, tmp_path, [(n, text(label)) for n, label in labels], labels, [])
+    batch = documents(spark, [(0, text(False)), (1, text(True)), (1000, text(False)), (1001, text(True))])
+    assert {row.doc_id for row in plans.remove_toxic(spark, batch, folder).collect()} == {0, 1000}
+
+
+def test_only_the_input_and_the_last_result_outlast_a_run(spark, tmp_path, monkeypatch):
+    read = []
+
+    def note_files(spark, docs, sf_dir):
+        read.append(docs.inputFiles())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", note_files)] * 3)
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, "one text")], [], []))
+    assert [{Path(urlparse(file).path).exists() for file in files} for files in read] == [{True}, {False}, {False}]
+    assert result.count() == 1
+
+
 @pytest.mark.parametrize(("rows", "survivors"), [([], set()), ([(1, "one text", None), (2, "One  text", None)], {1})])
 def test_a_whole_run_without_labels_or_benchmark(spark, tmp_path, rows, survivors):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [], []))
