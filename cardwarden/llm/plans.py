@@ -76,13 +76,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the pattern matches, and all spans, with those that ownership adds.
 
-    Each document counts as a repository, and its source as the owner.
+    A span is a whole match. Each document counts as a repository, and its source as the owner.
     """
     documents = read_table(spark, data_dir, "documents")
     kinds = [detector.kind for detector in secret_scan.DETECTORS]
     certain = [detector.kind for detector in secret_scan.DETECTORS if not detector.tentative]
     span = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")).alias("order"), "kind", "end")
-    listed = _spans_per_document(documents, secret_scan.find_secrets(documents), span)
+    listed = _spans_per_document(documents, secret_scan.find_secrets(documents, whole_matches=True), span)
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda each: each["kind"].isin(*wanted))

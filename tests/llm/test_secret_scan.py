@@ -19,7 +19,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']
 def plain_digest(doc_id, text):
     text = text or ""
     found = {
-        "assign": [match.span(2) for match in ASSIGN.finditer(text) if len(match[2]) >= 8],
+        "assign": [match.span() for match in ASSIGN.finditer(text) if len(match[2]) >= 8],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32],
     }
@@ -45,6 +45,14 @@ def test_spans_equal_those_of_plain_regular_expressions(spark, sample_dir, tmp_p
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_an_assignment_spans_its_name_and_comes_before_a_key_inside_it(spark, tmp_path):
+    text = f"😀 Token = 'AKIA{'Q7' * 6}'"
+    pq.write_table(pa.table({"doc_id": [1], "text": [text], "source": ["a"]}), tmp_path / "documents.parquet")
+    spans = "assign:2:27,access:11:27"
+    expected = [(1, 1, 1, 0, sha256(spans.encode()).hexdigest(), spans)]
+    assert_same_rows(plans.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_ownership_tells_examples_from_live_credentials(spark):
     own, copied = "Zq8Xw3Vn7Kp2Lm9Rt4Yh6Bs1", "Hj5Gf2Dk8Sl3Aq7Pw1Oe9Iu4"
     rows = [(n, f"token=tutorial1 {copied}", f"repo {n % 50}", f"owner {n % 10}") for n in range(3_000)]
