@@ -25,6 +25,8 @@ _SOURCE_FILE_NAME = (
 _NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _GLOB_CHARACTERS = frozenset("{}[]*?\\")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark counts 4 MB for opening a file, which leaves a task with a few dozen small files and mostly overhead.
+_OPEN_COST_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,9 @@ class FeedFiles:
 
     def load(self, source_format: str, **options: str) -> DataFrame:
         """The source's own columns, ``file_name`` and the ``split``'s offset. With ``names``, nothing is listed."""
-        reader = self.spark.read.format(source_format).options(**options)
         if self.names is None:
-            return self._read_all(reader)
+            return self._read_all(self.spark.read.format(source_format).options(**options))
+        reader = _small_file_reader(self.spark).format(source_format).options(**options)
         reader, folder = reader.options(**_NO_CHECKSUMS).option("__globPaths__", False), Folder(self.spark, self.folder)
         # Spark reads all its paths once more for each that looks like a glob pattern, so those go one by one.
         batches = [[name] for name in self.names if not _GLOB_CHARACTERS.isdisjoint(name)]
@@ -141,5 +143,17 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _small_file_reader(spark: SparkSession) -> DataFrameReader:
+    """Looks up and reads many files per task. Spark takes these settings only from a session, so a copy has them."""
+    session = spark._jsparkSession.cloneSession()
+    session.conf().set("spark.sql.files.openCostInBytes", str(_OPEN_COST_BYTES))
+    # By default every named file is looked up by a task of its own.
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    session.conf().set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+    reader = spark.read
+    reader._jreader = session.read()
+    return reader
+
+
 def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"file_name": F.expr(_SOURCE_FILE_NAME), "split": F.col("_metadata.file_block_start")})

@@ -142,3 +142,18 @@ def test_restored_files_have_their_exact_bytes_and_stay_in_the_folder(spark, tmp
 def test_scans_equal_reading_file_by_file(plan, data_dir, result):
     _, feed, _ = plan.split("_")
     assert_same_rows(result, plain_loader.scan(feed, read_extract(data_dir, LANDING_FILES)))
+
+
+def test_many_small_files_take_few_tasks_and_leave_the_settings_alone(spark, tmp_path):
+    files = {f"file {n}": b"line" for n in range(400)}
+    context, settings = spark.sparkContext, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        lines = FeedFiles(spark, write_files(tmp_path, files), ANY_FILE, list(files)).load("text").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds]
+    assert sorted(line.file_name for line in lines) == sorted(files)
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 20
+    assert spark.conf.getAll == settings
