@@ -11,7 +11,7 @@ from cardwarden.functions.banking import TIME_ORDER, full_name
 from cardwarden.functions.times import day_of
 from cardwarden.operators.as_of import join_as_of
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.skew import HotKeys, probe_of
+from cardwarden.operators.skew import HotKeys, fits_broadcast, fits_memory, probe_of, worth_sparing
 from cardwarden.operators.timelines import Timelines
 from cardwarden.operators.versions import current_rows, latest_current
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS, TableSource
@@ -104,8 +104,16 @@ def terminal_places(history: DataFrame) -> DataFrame:
 def with_place(
     transactions: DataFrame, history: DataFrame, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add the terminal's present type and city."""
-    return lookup(transactions, terminal_places(history), "terminal", how, salt_by="trans_id", hot=hot)
+    """Add the terminal's present type and city.
+
+    Spark's own limit for a broadcast is too cautious where the alternative is to shuffle every transaction.
+    """
+    places = terminal_places(history)
+    if worth_sparing(transactions) and not fits_broadcast(places):
+        places = materialize(places)
+        if fits_memory(places):
+            return lookup(transactions, F.broadcast(places), "terminal", how)
+    return lookup(transactions, places, "terminal", how, salt_by="trans_id", hot=hot)
 
 
 def with_place_at_the_time(transactions: DataFrame, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -14,7 +14,9 @@ from cardwarden.functions.banking import TIME_ORDER, rejected, spent_money
 from cardwarden.functions.columns import all_of
 from cardwarden.functions.predicates import all_filled, strictly_decreasing
 from cardwarden.functions.times import gap, interval, minute_part
+from cardwarden.operators.joins import sifted
 from cardwarden.operators.sequences import with_running_sum
+from cardwarden.operators.skew import worth_sparing
 from cardwarden.operators.timelines import Timelines
 
 # A probe takes three rejects, each followed by the next attempt within twenty minutes.
@@ -52,6 +54,23 @@ def ends_a_probe(gap_test: GapTest = passes_minute_test) -> Column:
     return spent_money() & _follows_rejects(REJECTS, gap_test)
 
 
+def suspect_cards(transactions: DataFrame, gap_test: GapTest, hot: HotSpots | None = None) -> DataFrame:
+    """``card_num``, with repeats, of the cards whose rejects alone show the start of a probe. No other has one.
+
+    Rejects that follow each other among all attempts also do so among the rejects, which are far fewer.
+    """
+    rejects = attempts_per_card(transactions.where(rejected()), hot).keeping("amt", "oper_result")
+    opens_probe = _follows_rejects(REJECTS - 1, gap_test)
+    return rejects.with_previous(COMPARED, REJECTS - 1, where=opens_probe).select("card_num")
+
+
+def of_suspect_cards(transactions: DataFrame, gap_test: GapTest = passes_minute_test) -> DataFrame:
+    """Thin out many transactions without losing a probe. A card keeps all its transactions or none."""
+    if not worth_sparing(transactions):
+        return transactions
+    return sifted(transactions, suspect_cards(transactions, gap_test), "card_num")
+
+
 def probed_successes(transactions: DataFrame, gap_test: GapTest = passes_minute_test) -> DataFrame:
     return attempts_per_card(transactions).with_previous(COMPARED, REJECTS, where=ends_a_probe(gap_test))
 

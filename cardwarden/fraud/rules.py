@@ -18,8 +18,9 @@ from cardwarden.fraud.bank import Bank, HotSpots, with_blacklist_date, with_owne
 from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.columns import union_all
 from cardwarden.functions.times import on_or_after
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, sifted
 from cardwarden.operators.sequences import first_rows
+from cardwarden.operators.skew import worth_sparing
 from cardwarden.scratch import materialize
 
 
@@ -46,7 +47,8 @@ _FIRST_BAD_DAY = {
 DOCUMENT_RULES = tuple(_FIRST_BAD_DAY)
 
 REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_code", "event_type")
-EVIDENCE_COLUMNS = ("client_id", "account_num", "card_num", "terminal", "amt", "oper_result")
+_HOLDER_COLUMNS, _DETAIL_COLUMNS = ("client_id", "account_num", "card_num"), ("terminal", "amt", "oper_result")
+EVIDENCE_COLUMNS = (*_HOLDER_COLUMNS, *_DETAIL_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -64,14 +66,16 @@ class RuleSettings:
 DEFAULT_SETTINGS = RuleSettings()
 
 
-def all_hits(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+def all_hits(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS, details: bool = True) -> DataFrame:
     """One row per transaction and rule that it trips. Nothing is merged.
 
     The transactions are read three times: to find hot keys, for the rules per card and for the rule per passport.
+    Two more narrow reads of a large table keep the cards that cannot trip a rule out of the shuffle by card.
+    Without ``details``, hits lack the terminal, amount and result, which then stay out of the largest shuffles.
     """
     hot = HotSpots.of(bank.transactions, bank.owners)
-    per_card = partial(_card_hits, bank, settings, hot)
-    per_passport = partial(city_hop_hits, bank.transactions, bank.owners, bank.terminals, settings, hot)
+    per_card = partial(_card_hits, bank, settings, hot, details)
+    per_passport = partial(city_hop_hits, bank.transactions, bank.owners, bank.terminals, settings, hot, details)
     return union_all(side_by_side(bank.transactions.sparkSession, [per_card, per_passport]))
 
 
@@ -99,6 +103,7 @@ def city_hop_hits(
     history: DataFrame,
     settings: RuleSettings = DEFAULT_SETTINGS,
     hot: HotSpots | None = None,
+    details: bool = True,
 ) -> DataFrame:
     """Quick moves between cities. A hit is the later transaction, under the name of the earlier one's owner.
 
@@ -106,7 +111,8 @@ def city_hop_hits(
     """
     is_quick = travel.within_hop_limit if settings.elapsed_gaps else travel.passes_hour_test
     visited = travel.visits(transactions, owners.select("card_num", "passport_num"), history, hot)
-    hops = travel.moves(visited, is_quick, evidence=["card_num", "terminal", "amt", "oper_result"])
+    hops = travel.moves(visited, is_quick, evidence=["card_num", *(_DETAIL_COLUMNS if details else ())])
+    owners = sifted(owners, hops.selectExpr("explode(array(card_num, prev_card_num_1)) as card_num"), "card_num")
     if settings.first_hop_only:
         # A name's first hop is the first of one of its cards, and a pooled card hops all day.
         hops = first_rows(hops, ["prev_card_num_1"], TIME_ORDER)
@@ -115,14 +121,15 @@ def city_hop_hits(
     if settings.first_hop_only:
         named = first_rows(named, ["passport_num", "fio", "phone"], TIME_ORDER)
     traced = lookup(named, owners.select("card_num", "account_num", "client_id"), "card_num")
-    return _as_hits(traced, F.lit(CITY_HOP.code))
+    return _as_hits(traced, F.lit(CITY_HOP.code), details)
 
 
 def amount_probing_hits(
     transactions: DataFrame, owners: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Successful probes. A card has one owner, so owners are joined to the few findings only."""
-    probes = probing.probed_successes(transactions, _retry_test(settings))
+    gap_test = _retry_test(settings)
+    probes = probing.probed_successes(probing.of_suspect_cards(transactions, gap_test), gap_test)
     return _as_hits(lookup(probes, owners, "card_num"), F.lit(AMOUNT_PROBING.code))
 
 
@@ -136,16 +143,25 @@ def as_details(hits: DataFrame) -> DataFrame:
     return hits.select("trans_id", "event_code", "event_dt", *EVIDENCE_COLUMNS)
 
 
-def _card_hits(bank: Bank, settings: RuleSettings, hot: HotSpots) -> DataFrame:
+def _card_hits(bank: Bank, settings: RuleSettings, hot: HotSpots, details: bool) -> DataFrame:
     """The hits of the document rules and of amount probing, which share one shuffle by card."""
-    owners = with_blacklist_date(bank.owners, bank.blacklist)
-    bad_days = materialize(owners.select("card_num", _first_bad_day(DOCUMENT_RULES).alias("first_bad_day")).dropna())
-    attempts = probing.attempts_per_card(bank.transactions, hot).joined(bad_days)
-    is_probe = probing.ends_a_probe(_retry_test(settings))
+    transactions, owners, gap_test = bank.transactions, bank.owners, _retry_test(settings)
+    first_bad_day = _first_bad_day(DOCUMENT_RULES).alias("first_bad_day")
+    bad_days = with_blacklist_date(owners, bank.blacklist).select("card_num", first_bad_day).dropna()
+    if worth_sparing(transactions):
+        newest = transactions.agg(F.max("trans_date")).scalar()
+        bad_days = materialize(bad_days.where(on_or_after(newest, "first_bad_day")))
+        at_risk = bad_days.select("card_num").union(probing.suspect_cards(transactions, gap_test, hot))
+        transactions, owners = (sifted(rows, at_risk, "card_num") for rows in (transactions, owners))
+    else:
+        bad_days = materialize(bad_days)
+    attempts = probing.attempts_per_card(transactions, hot)
+    attempts = attempts.keeping("oper_type", *(_DETAIL_COLUMNS if details else ("amt", "oper_result"))).joined(bad_days)
+    is_probe = probing.ends_a_probe(gap_test)
     is_suspect = is_probe | on_or_after("trans_date", "first_bad_day")
     suspects = attempts.with_previous(probing.COMPARED, probing.REJECTS, where=is_suspect)
     tests = _document_tests(DOCUMENT_RULES) | {AMOUNT_PROBING: is_probe}
-    return _hits_by_rule(lookup(suspects, owners, "card_num"), tests)
+    return _hits_by_rule(lookup(suspects, with_blacklist_date(owners, bank.blacklist), "card_num"), tests, details)
 
 
 def _retry_test(settings: RuleSettings) -> probing.GapTest:
@@ -160,12 +176,12 @@ def _document_tests(rules: Sequence[Rule]) -> dict[Rule, Column]:
     return {rule: on_or_after("trans_date", _FIRST_BAD_DAY[rule]) for rule in rules}
 
 
-def _hits_by_rule(owned: DataFrame, tests: Mapping[Rule, Column]) -> DataFrame:
+def _hits_by_rule(owned: DataFrame, tests: Mapping[Rule, Column], details: bool = True) -> DataFrame:
     codes = F.array(*(F.when(test, rule.code) for rule, test in tests.items()))
-    return _as_hits(owned.withColumn("code", F.explode(codes)).where(F.isnotnull("code")), F.col("code"))
+    return _as_hits(owned.withColumn("code", F.explode(codes)).where(F.isnotnull("code")), F.col("code"), details)
 
 
-def _as_hits(flagged: DataFrame, code: Column) -> DataFrame:
+def _as_hits(flagged: DataFrame, code: Column, details: bool = True) -> DataFrame:
     labels = F.create_map(*(F.lit(part) for rule in RULES for part in (rule.code, rule.label)))
     return flagged.select(
         F.col("trans_date").alias("event_dt"),
@@ -175,5 +191,5 @@ def _as_hits(flagged: DataFrame, code: Column) -> DataFrame:
         code.alias("event_code"),
         labels[code].alias("event_type"),
         "trans_id",
-        *EVIDENCE_COLUMNS,
+        *(EVIDENCE_COLUMNS if details else _HOLDER_COLUMNS),
     )

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.columns import all_of
 from cardwarden.functions.predicates import all_filled
-from cardwarden.operators.skew import HotKeys, fits_broadcast
+from cardwarden.operators.skew import HotKeys, fits_broadcast, worth_sparing
 
 # A block is a run of 2^bits consecutive ids. With 48 bits there are only 65,536, so some size always fits.
 _BLOCK_BITS = (8, 16, 24, 32, 48)
 _MAX_BLOCKS = 500_000
+# A sieve has at most 2^19 words of 64 bits. Holding three million keys, it lets about one stranger in fifty pass.
+_SIEVE_WORD_BITS = 19
 
 
 def lookup(
@@ -82,6 +84,24 @@ def ids_near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return in_range.withColumn("_block", block).join(touched, "_block", "left_semi").drop("_block")
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out large ``rows`` ahead of a shuffle: all whose key occurs in ``wanted`` stay, and some others.
+
+    A key keeps all its rows or none. The sieve is a Bloom filter of bounded size, so it can be broadcast
+    however many keys are wanted; more keys only let more strangers pass.
+    """
+    if not worth_sparing(rows):
+        return rows
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
+    # A shift looks at only the low six bits of its distance.
+    first, second, third = (F.call_function("shiftleft", one, F.hash(hashed, F.lit(n))) for n in range(3))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def unseen_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is filled and not yet stored."""
     return lookup(rows.where(all_filled(key)), stored.select(key), key, "left_anti")

@@ -14,6 +14,9 @@ from cardwarden.functions.predicates import is_among
 _ROWS_PER_PROBE = 64
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# What a broadcast hash table needs per row beside the values, and how large it may get.
+_BYTES_PER_ENTRY = 72
+_HEAP_SHARE, _MAX_HASH_TABLE_BYTES = 1 / 8, 256 << 20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -22,8 +25,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within the session's limit for broadcasting."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(rows)
+
+
+def worth_sparing(rows: DataFrame) -> bool:
+    """Whether to broadcast something so as not to shuffle ``rows``: they are large, and the session allows it."""
+    return _broadcast_limit(rows) >= 0 and not fits_broadcast(rows)
+
+
+def fits_memory(rows: DataFrame) -> bool:
+    """Whether the rows, measured as a hash table, take only a small share of the smallest heap in the cluster."""
+    context = rows.sparkSession.sparkContext
+    heap = min(context._jvm.Runtime.getRuntime().maxMemory(), context._jsc.sc().executorMemory() << 20)
+    width = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_ENTRY
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= min(heap * _HEAP_SHARE, _MAX_HASH_TABLE_BYTES)
 
 
 def probe_of(rows: DataFrame, row_id: str) -> DataFrame:
@@ -70,3 +85,7 @@ class HotKeys:
     def each_piece(self) -> Column:
         """Repeats a dimension's row for every piece of its key."""
         return F.explode(F.sequence(F.lit(0), self.piece_count().cast("bigint") - 1))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

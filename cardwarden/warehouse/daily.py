@@ -55,7 +55,7 @@ def run_daily(
         loading = partial(load_deliveries, store, deliveries, run_time), partial(card_owners, store)
         loads, owners = side_by_side(spark, loading)
         bank = Bank(store.read(TRANSACTIONS), owners, store.read(TERMINALS), store.read(BLACKLIST))
-        added = extend_report(store, all_hits(bank, settings), run_time)
+        added = extend_report(store, all_hits(bank, settings, details=False), run_time)
     return RunSummary(
         loaded_files=sum(load.loaded_files for load in loads.values()),
         rejected_files=sum(load.rejected_files for load in loads.values()),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.operators.as_of import join_as_of
-from cardwarden.operators.joins import ids_near, lookup, unseen_keys, unseen_rows
+from cardwarden.operators.joins import ids_near, lookup, sifted, unseen_keys, unseen_rows
 from tests.support.results import assert_same_rows
 from tests.support.tables import frame
 
@@ -98,3 +98,13 @@ def test_as_of_join_picks_the_latest_starting_live_version(spark, many_versions)
         frame(spark, "key string, time timestamp_ntz", probes), history, "key", "time", many_versions=many_versions
     )
     assert_same_rows(joined.select("key", "time", "effective_from"), expected)
+
+
+def test_a_sieve_keeps_all_rows_of_wanted_keys_and_few_others(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    rows = spark.range(40_000).selectExpr("id", "string(nullif(id % 20000, 0)) as key")
+    wanted = rows.where("id % 10 = 0")
+    kept = sifted(rows, wanted, "key")
+    assert_same_rows(kept.where("id % 10 = 0"), wanted)
+    assert kept.count() < 4_100
+    assert sifted(rows, wanted.limit(0), "key").isEmpty()

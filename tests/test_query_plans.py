@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from cardwarden.operators.joins import ids_near
 from cardwarden.plans import loads, rules
+from cardwarden.plans.catalog import PLANS, sql_statement
 from cardwarden.schemas import TRANSACTIONS
 from cardwarden.sources.extracts import Extracts
+from tests.support.results import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -80,3 +82,33 @@ def test_the_id_check_pushes_its_range_into_the_fact_scan(spark, sample_dir, exp
     stored = ids_near(Extracts(spark, sample_dir).read(TRANSACTIONS), spark.range(5, 10).toDF("trans_id"), "trans_id")
     (scan,) = transaction_scans(explained(stored))
     assert "GreaterThanOrEqual(trans_id,5), LessThanOrEqual(trans_id,9)" in scan
+
+
+@pytest.fixture
+def run_as_if_large(spark, configure, awkward_dir, plans_run_by):
+    """Run a plan with no table small enough for Spark to broadcast, check its rows if SQL can, and give its plans."""
+
+    def run(name):
+        configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+
+        def checked(spark, data_dir):
+            rows = PLANS[name](spark, data_dir)
+            if statement := sql_statement(name):
+                assert_same_rows(rows, run_sql(data_dir, statement))
+            return rows
+
+        return plans_run_by(checked, spark, awkward_dir)
+
+    return run
+
+
+def assert_no_transaction_moves_with_its_terminal(texts):
+    shuffled = re.findall(r"\) Exchange\nInput (.*trans_date#.*)", "".join(filter(transaction_scans, texts)))
+    assert shuffled and not [columns for columns in shuffled if "terminal#" in columns]
+
+
+def test_the_daily_job_sifts_the_cards_and_shuffles_no_terminals(run_as_if_large):
+    texts = run_as_if_large("warehouse_daily_run")
+    assert_no_transaction_moves_with_its_terminal(texts)
+    (by_card,) = [text for text in filter(transaction_scans, texts) if "prev_amt_3" in text]
+    assert "bit_or" in by_card
