@@ -30,7 +30,7 @@ def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five rules over all stored transactions into an empty report; gives the stored report."""
     extracts = Extracts(spark, data_dir)
     store = scratch_warehouse(extracts)
-    extend_report(store, rules.all_hits(Bank.of(extracts)), REPORT_RUN)
+    extend_report(store, rules.all_hits(Bank.of(extracts), details=False), REPORT_RUN)
     return store.read(FRAUD_REPORT)
 
 
@@ -40,8 +40,8 @@ def accumulate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store, bank = scratch_warehouse(extracts), Bank.of(extracts)
     for run_time in _INTERIM_RUNS:
         delivered = bank.transactions.where(F.col("feed_date") < run_time.date())
-        extend_report(store, rules.all_hits(replace(bank, transactions=delivered)), run_time)
-    extend_report(store, rules.all_hits(bank), _CLOSING_RUN)
+        extend_report(store, rules.all_hits(replace(bank, transactions=delivered), details=False), run_time)
+    extend_report(store, rules.all_hits(bank, details=False), _CLOSING_RUN)
     return store.read(FRAUD_REPORT)
 
 

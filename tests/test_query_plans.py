@@ -112,3 +112,7 @@ def test_the_daily_job_sifts_the_cards_and_shuffles_no_terminals(run_as_if_large
     assert_no_transaction_moves_with_its_terminal(texts)
     (by_card,) = [text for text in filter(transaction_scans, texts) if "prev_amt_3" in text]
     assert "bit_or" in by_card
+
+
+def test_a_cumulative_report_shuffles_no_terminals(run_as_if_large):
+    assert_no_transaction_moves_with_its_terminal(run_as_if_large("accumulate_report"))
