@@ -153,7 +153,7 @@ def _hits_around_the_loads(extracts: Extracts) -> list[DataFrame]:
         terminals=history,
         blacklist=before.blacklist.unionByName(BLACKLIST.conform(listed)),
     )
-    return [rules.as_report_rows(rules.all_hits(bank)) for bank in (before, after)]
+    return [rules.as_report_rows(rules.all_hits(bank, details=False)) for bank in (before, after)]
 
 
 def _document_rule(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:
