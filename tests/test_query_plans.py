@@ -120,3 +120,7 @@ def test_a_cumulative_report_shuffles_no_terminals(run_as_if_large):
 
 def test_the_search_for_unreported_hits_shuffles_no_terminals(run_as_if_large):
     assert_no_transaction_moves_with_its_terminal(run_as_if_large("unreported_hits"))
+
+
+def test_the_search_for_outdated_hits_shuffles_no_terminals(run_as_if_large):
+    assert_no_transaction_moves_with_its_terminal(run_as_if_large("outdated_hits"))
