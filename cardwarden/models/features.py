@@ -5,15 +5,16 @@ from __future__ import annotations
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.bank import Bank, terminal_places, with_blacklist_date, with_place
+from cardwarden.fraud.bank import Bank, with_blacklist_date, with_place
 from cardwarden.functions.banking import TIME_ORDER, rejected
 from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import gap, interval, on_or_after, whole_seconds
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import with_previous
+from cardwarden.operators.skew import HotKeys
 from cardwarden.scratch import materialize
 
 FEATURES = (
@@ -36,6 +37,7 @@ FEATURES = (
 # Of the card's last three transactions, those up to an hour back count as recent.
 _RECENT = 3
 _RECENT_FOR = timedelta(hours=1)
+_REMEMBERED = ("trans_date", "amt", "oper_result", "terminal_city")
 # The pause that stands for "no earlier transaction", and how long a city counts as new to a card.
 _LONG_PAUSE = timedelta(days=7)
 _NEW_CITY_FOR = timedelta(hours=6)
@@ -44,21 +46,7 @@ _TRAINING_ROWS_PER_TASK = 250_000
 
 def transaction_features(bank: Bank) -> DataFrame:
     """``trans_id``, ``trans_date`` and ``FEATURES`` for every transaction with a time."""
-    timed = bank.transactions.where(F.isnotnull("trans_date"))
-    first_uses = timed.groupBy("card_num", "terminal").agg(F.min("trans_date").alias("arrived"))
-    arrivals = (
-        lookup(first_uses, terminal_places(bank.terminals), "terminal", "left")
-        .groupBy("card_num", _city().alias("city"))
-        .agg(F.min("arrived").alias("arrived"))
-    )
-    documents = with_blacklist_date(bank.owners, bank.blacklist).select(
-        "card_num", F.least("entry_dt", "passport_valid_to", "account_valid_to").alias("first_bad_day")
-    )
-    background = lookup(arrivals, documents, "card_num", "left")
-    placed = with_place(timed, bank.terminals, "left").withColumn("city", _city())
-    rows = lookup(placed, materialize(background), ["card_num", "city"], "left", salt_by="trans_id")
-    rows = with_previous(rows, "card_num", TIME_ORDER, ["trans_date", "amt", "oper_result", "terminal_city"], _RECENT)
-
+    rows = _with_card_history(bank)
     has_previous = all_filled("card_num", "prev_trans_date_1")
     pauses = {n: F.when(has_previous, gap(f"prev_trans_date_{n}", "trans_date")) for n in range(1, _RECENT + 1)}
     recent = {n: pause <= interval(_RECENT_FOR) for n, pause in pauses.items()}
@@ -89,6 +77,34 @@ def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
+def _with_card_history(bank: Bank) -> DataFrame:
+    """Timed transactions with the card's earlier ones, its ``first_bad_day`` and when it ``arrived`` in the city.
+
+    An ordinary card takes one shuffle for all three. Only hot cards, and the rows without one, go through the
+    further shuffles that spread a card over many tasks.
+    """
+    timed = bank.transactions.where(F.isnotnull("trans_date"))
+    placed = with_place(timed, bank.terminals, "left").withColumn("city", _city())
+    first_bad_day = F.least("entry_dt", "passport_valid_to", "account_valid_to").alias("first_bad_day")
+    documents = materialize(with_blacklist_date(bank.owners, bank.blacklist).select("card_num", first_bad_day))
+    hot = HotKeys.of(timed, "card_num", "trans_id")
+    is_crowded = F.isnull("card_num") | hot.is_hot()
+
+    in_order, steps = Window.partitionBy("card_num").orderBy(*TIME_ORDER), range(1, _RECENT + 1)
+    ordinary = (
+        placed.where(~is_crowded)
+        .join(documents, "card_num", "left")
+        .withColumn("arrived", F.min("trans_date").over(Window.partitionBy("card_num", _city())))
+        .withColumns({f"prev_{name}_{n}": F.lag(name, n).over(in_order) for n in steps for name in _REMEMBERED})
+    )
+
+    crowded = placed.where(is_crowded)
+    arrivals = crowded.groupBy("card_num", "city").agg(F.min("trans_date").alias("arrived"))
+    background = materialize(lookup(arrivals, documents.where(is_crowded), "card_num", "left"))
+    crowded = lookup(crowded, background, ["card_num", "city"], "left", salt_by="trans_id", hot=hot)
+    return ordinary.unionByName(with_previous(crowded, "card_num", TIME_ORDER, _REMEMBERED, _RECENT))
+
+
 def _city() -> Column:
     """The terminal's city as a join key; all unknown places count as one."""
     return F.coalesce("terminal_city", F.lit(""))

@@ -46,5 +46,5 @@ def discover_fraud_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     bank = Bank.of(extracts)
     return rule_mining.discover_rules(
-        transaction_features(bank), all_hits(bank), extracts.read(FRAUD_LABELS), TRAINING_ENDS
+        transaction_features(bank), all_hits(bank, details=False), extracts.read(FRAUD_LABELS), TRAINING_ENDS
     )

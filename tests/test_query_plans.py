@@ -1,17 +1,23 @@
 """The physical plans of the rules: what is read, how often the transactions move, and what never appears."""
 
 import re
+from datetime import datetime, timedelta
+from decimal import Decimal
 from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cardwarden.fraud.bank import Bank
+from cardwarden.models.features import transaction_features
 from cardwarden.operators.joins import ids_near
+from cardwarden.operators.skew import HotKeys
 from cardwarden.plans import loads, rules
 from cardwarden.plans.catalog import PLANS, sql_statement
-from cardwarden.schemas import TRANSACTIONS
+from cardwarden.schemas import TERMINALS, TRANSACTIONS
 from cardwarden.sources.extracts import Extracts
 from tests.support.results import assert_same_rows, run_sql
+from tests.support.tables import CURRENT, InMemory
 
 
 @pytest.fixture
@@ -124,3 +130,22 @@ def test_the_search_for_unreported_hits_shuffles_no_terminals(run_as_if_large):
 
 def test_the_search_for_outdated_hits_shuffles_no_terminals(run_as_if_large):
     assert_no_transaction_moves_with_its_terminal(run_as_if_large("outdated_hits"))
+
+
+def test_only_crowded_cards_are_sliced_for_their_features(spark, explained, monkeypatch):
+    start, cards = datetime(2024, 1, 1), ["hot", "usual", None]
+    uses = [(n, start + timedelta(minutes=25 * (n // 2)), cards[n % 3], "PAYMENT", Decimal(n % 7)) for n in range(90)]
+    tables = {
+        TRANSACTIONS: [(*use, "REJECT" if use[0] % 4 else None, "AAABC"[use[0] % 5], start.date()) for use in uses],
+        TERMINALS: [(key, "ATM", city, None, *CURRENT) for key, city in (("A", "Тверь"), ("B", "Омск"))],
+    }
+    bank = Bank.of(InMemory(spark, tables))
+
+    def features(*hot):
+        monkeypatch.setattr(HotKeys, "of", lambda rows, column, row_id: HotKeys(column, dict.fromkeys(hot, 2)))
+        return transaction_features(bank)
+
+    mixed = features("hot")
+    assert re.search(r"lag\(.*windowspecdefinition\(card_num#\d+, trans_date", explained(mixed))
+    assert mixed.count() == len(uses)
+    assert_same_rows(mixed, features("hot", "usual"))
