@@ -14,7 +14,7 @@ from cardwarden.functions.columns import total
 from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import day_of, gap, interval, moment, whole_seconds
 from cardwarden.operators.graphs import connected_components
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, sifted
 from cardwarden.scratch import materialize
 
 _WITHIN = timedelta(minutes=15)
@@ -33,8 +33,10 @@ def fraud_rings(
     Cards are connected by an owner, by their owners' passport or phone, or by being ``companions``. A ring
     is named after its smallest card, and every row carries the ring's totals, for ranking.
     """
-    cards = materialize(hits.groupBy("card_num").agg(F.count("*").alias("hits")).join(owners, "card_num"))
-    pairs = materialize(companions(with_owner(transactions, cards, "left_semi"), within, max_chance))
+    flagged = materialize(hits.groupBy("card_num").agg(F.count("*").alias("hits")))
+    cards = materialize(flagged.join(sifted(owners, flagged, "card_num"), "card_num"))
+    uses = with_owner(sifted(transactions, cards, "card_num"), cards, "left_semi")
+    pairs = materialize(companions(uses, within, max_chance))
     companion_counts = pairs.selectExpr("explode(array(card_a, card_b)) as card_num").groupBy("card_num").count()
     members = materialize(
         lookup(cards, _client_groups(cards, pairs), "client_id")

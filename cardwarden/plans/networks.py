@@ -40,7 +40,7 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_ring_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of flagged cards that share owners or turn up at the same terminals together."""
     bank = Bank.of(Extracts(spark, data_dir))
-    return rings.fraud_rings(all_hits(bank), bank.transactions, bank.owners)
+    return rings.fraud_rings(all_hits(bank, details=False), bank.transactions, bank.owners)
 
 
 def travelling_card_crews(spark: SparkSession, data_dir: str) -> DataFrame:

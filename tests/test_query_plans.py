@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cardwarden.fraud.bank import Bank
+from cardwarden.fraud.rings import fraud_rings
 from cardwarden.models.features import transaction_features
 from cardwarden.operators.joins import ids_near
 from cardwarden.operators.skew import HotKeys
 from cardwarden.plans import loads, rules
 from cardwarden.plans.catalog import PLANS, sql_statement
 from cardwarden.schemas import TERMINALS, TRANSACTIONS
+from cardwarden.scratch import materialize
 from cardwarden.sources.extracts import Extracts
 from tests.support.results import assert_same_rows, run_sql
 from tests.support.tables import CURRENT, InMemory
@@ -149,3 +151,18 @@ def test_only_crowded_cards_are_sliced_for_their_features(spark, explained, monk
     assert re.search(r"lag\(.*windowspecdefinition\(card_num#\d+, trans_date", explained(mixed))
     assert mixed.count() == len(uses)
     assert_same_rows(mixed, features("hot", "usual"))
+
+
+def test_rings_sift_the_transactions_and_keep_their_members(spark, configure, sample_dir, plans_run_by):
+    bank = Bank.of(Extracts(spark, sample_dir))
+    hits = materialize(bank.transactions.where("oper_result = 'REJECT'"))
+    expected = fraud_rings(hits, bank.transactions, bank.owners).toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+
+    def checked(spark, data_dir):
+        rings = fraud_rings(hits, bank.transactions, bank.owners)
+        assert_same_rows(rings, expected)
+        return rings
+
+    passes = list(filter(transaction_scans, plans_run_by(checked, spark, sample_dir)))
+    assert len(expected) and passes and all("bit_or" in text for text in passes)
