@@ -15,7 +15,7 @@ from cardwarden.fraud.bank import with_owner, with_place
 from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.predicates import all_filled
 from cardwarden.functions.times import interval
-from cardwarden.operators.joins import lookup
+from cardwarden.operators.joins import lookup, sifted
 from cardwarden.operators.sequences import first_rows
 from cardwarden.schemas import Table
 from cardwarden.scratch import materialize
@@ -73,6 +73,7 @@ class StandingAlerts:
     ``detect`` may look ``depth`` events back within a ``key``, and no further in time than ``lookback``, if that
     is given. A batch can only affect its own keys, each from its earliest new event on. Just those events, and
     the ``depth`` before them, are shuffled and worked out again, and only alerts that differ are written.
+    Before that, ``shortlist`` may drop all the events of keys in which ``detect`` would find nothing.
     """
 
     events: Table
@@ -81,6 +82,7 @@ class StandingAlerts:
     depth: int
     detect: Callable[[DataFrame], DataFrame]
     lookback: timedelta | None = None
+    shortlist: Callable[[DataFrame], DataFrame] = lambda events: events
 
     def update(self, change: Change, batch: DataFrame) -> None:
         usable = batch.where(all_filled(self.key, "trans_date"))
@@ -92,7 +94,8 @@ class StandingAlerts:
         if since is None:
             return
 
-        events = lookup(change.read(self.events, needed_since), reach, self.key, salt_by="trans_id")
+        stored = self.shortlist(sifted(change.read(self.events, needed_since), reach, self.key))
+        events = lookup(stored, reach, self.key, salt_by="trans_id")
         newest_first, is_affected = [F.desc(column) for column in TIME_ORDER], F.col("trans_date") >= earliest
         lead_in = first_rows(events.where(~is_affected), [self.key], newest_first, self.depth)
         found = self.detect(materialize(lead_in.union(events.where(is_affected)).drop("earliest", "day")))
@@ -123,7 +126,9 @@ def alert_on_amount_probing(store: TableStore, transactions: DataFrame, owners:
 
     def detect(attempts: DataFrame) -> DataFrame:
         probes = probing.probed_successes(attempts).withColumnRenamed("trans_date", "event_dt")
-        return lookup(probes, owners, "card_num")
+        return lookup(probes, sifted(owners, probes, "card_num"), "card_num")
 
-    standing = StandingAlerts(_ATTEMPTS, PROBING_ALERTS, "card_num", probing.REJECTS, detect)
+    standing = StandingAlerts(
+        _ATTEMPTS, PROBING_ALERTS, "card_num", probing.REJECTS, detect, shortlist=probing.of_suspect_cards
+    )
     return into_store(transactions, store, PROBING_ALERTS.name, standing.update)

@@ -166,3 +166,10 @@ def test_rings_sift_the_transactions_and_keep_their_members(spark, configure, sa
 
     passes = list(filter(transaction_scans, plans_run_by(checked, spark, sample_dir)))
     assert len(expected) and passes and all("bit_or" in text for text in passes)
+
+
+def test_a_probing_stream_looks_at_the_rejects_before_it_gathers_attempts(run_as_if_large):
+    stored = [text for text in run_as_if_large("stream_amount_probing") if re.search("Location.*probing_att", text)]
+    gathering = [text for text in stored if "row_number" in text]
+    assert any("EqualTo(oper_result,REJECT)" in text for text in stored)
+    assert gathering and all("bit_or" in text for text in gathering)
