@@ -69,7 +69,7 @@ def terminal_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = card_owners(extracts)
     updated = terminals.admit(Delivery.of_rows(extracts.read(TERMINAL_FEED)), extracts).rows
     before, after = (
-        rules.city_hop_hits(extracts.read(TRANSACTIONS), owners, history)
+        rules.city_hop_hits(extracts.read(TRANSACTIONS), owners, history, details=False)
         for history in (extracts.read(TERMINALS), updated)
     )
     return insights.hit_differences(before, after)

@@ -173,3 +173,13 @@ def test_a_probing_stream_looks_at_the_rejects_before_it_gathers_attempts(run_as
     gathering = [text for text in stored if "row_number" in text]
     assert any("EqualTo(oper_result,REJECT)" in text for text in stored)
     assert gathering and all("bit_or" in text for text in gathering)
+
+
+def test_the_impact_of_terminal_changes_shuffles_no_terminals(run_as_if_large):
+    assert_no_transaction_moves_with_its_terminal(run_as_if_large("terminal_change_impact"))
+
+
+def test_terminals_that_do_not_fit_in_memory_are_joined_by_a_shuffle(run_as_if_large, monkeypatch):
+    monkeypatch.setattr("cardwarden.operators.skew._MAX_HASH_TABLE_BYTES", 100)
+    passes = [text for text in filter(transaction_scans, run_as_if_large("terminal_change_impact")) if "lag(" in text]
+    assert len(passes) == 2 and "Broadcast" not in "".join(passes)
