@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.banking import TIME_ORDER, full_name
+from cardwarden.functions.columns import first_label
 from cardwarden.functions.times import day_of
 from cardwarden.operators.as_of import join_as_of
 from cardwarden.operators.joins import lookup
@@ -104,19 +105,46 @@ def terminal_places(history: DataFrame) -> DataFrame:
 def with_place(
     transactions: DataFrame, history: DataFrame, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add the terminal's present type and city.
+    """Add the terminal's present type and city."""
+    return _join_places(transactions, terminal_places(history), how, hot)
 
-    Spark's own limit for a broadcast is too cautious where the alternative is to shuffle every transaction.
+
+def with_change_of_place(
+    transactions: DataFrame, old_history: DataFrame, new_history: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """The transactions at terminals in service by either history, with the ``terminal_city`` of the new one.
+
+    Where the histories disagree, ``place_change`` is added, removed or moved, and ``former_city`` is the old city.
+    Elsewhere both are null. To keep the rows narrow, cities come as numbers that serve only to compare them.
     """
-    places = terminal_places(history)
-    if worth_sparing(transactions) and not fits_broadcast(places):
-        places = materialize(places)
-        if fits_memory(places):
-            return lookup(transactions, F.broadcast(places), "terminal", how)
-    return lookup(transactions, places, "terminal", how, salt_by="trans_id", hot=hot)
+    cities = old_history.select("terminal_city").union(new_history.select("terminal_city")).distinct()
+    numbered = materialize(cities.withColumn("city", F.monotonically_increasing_id()))
+    old, new = (
+        lookup(terminal_places(history), numbered, "terminal_city", "left")
+        .withColumn(name, F.struct("city"))
+        .select("terminal", name)
+        for name, history in (("old", old_history), ("new", new_history))
+    )
+    change = first_label({"added": F.isnull("old"), "removed": F.isnull("new"), "moved": F.col("old") != F.col("new")})
+    places = old.join(new, "terminal", "full").select(
+        "terminal",
+        F.col("new.city").alias("terminal_city"),
+        change.alias("place_change"),
+        F.when(change.isNotNull(), F.col("old.city")).alias("former_city"),
+    )
+    return _join_places(transactions, places, "inner", hot)
 
 
 def with_place_at_the_time(transactions: DataFrame, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the terminal version that held at ``trans_date``; all its columns are null if none did."""
     versions = history.withColumnRenamed("terminal_id", "terminal")
     return join_as_of(transactions, versions, "terminal", "trans_date", salt_by="trans_id", hot=hot)
+
+
+def _join_places(transactions: DataFrame, places: DataFrame, how: str, hot: HotKeys | None) -> DataFrame:
+    """Spark's own limit for a broadcast is too cautious where the alternative is to shuffle every transaction."""
+    if worth_sparing(transactions) and not fits_broadcast(places):
+        places = materialize(places)
+        if fits_memory(places):
+            return lookup(transactions, F.broadcast(places), "terminal", how)
+    return lookup(transactions, places, "terminal", how, salt_by="trans_id", hot=hot)

@@ -21,6 +21,7 @@ from cardwarden.functions.times import on_or_after
 from cardwarden.operators.joins import lookup, sifted
 from cardwarden.operators.sequences import first_rows
 from cardwarden.operators.skew import worth_sparing
+from cardwarden.operators.timelines import Timelines
 from cardwarden.scratch import materialize
 
 
@@ -66,19 +67,49 @@ class RuleSettings:
 DEFAULT_SETTINGS = RuleSettings()
 
 
-def all_hits(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS, details: bool = True) -> DataFrame:
+def all_hits(
+    bank: Bank,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    details: bool = True,
+    hot: HotSpots | None = None,
+    hops: DataFrame | None = None,
+) -> DataFrame:
     """One row per transaction and rule that it trips. Nothing is merged.
 
     The transactions are read three times: to find hot keys, for the rules per card and for the rule per passport.
     Two more narrow reads of a large table keep the cards that cannot trip a rule out of the shuffle by card.
     Without ``details``, hits lack the terminal, amount and result, which then stay out of the largest shuffles.
+    Pass ``hot`` and the bank's ``hops`` between cities if they were found already.
     """
-    hot = HotSpots.of(bank.transactions, bank.owners)
+    hot = hot or HotSpots.of(bank.transactions, bank.owners)
     per_card = partial(_card_hits, bank, settings, hot, details)
-    per_passport = partial(city_hop_hits, bank.transactions, bank.owners, bank.terminals, settings, hot, details)
+    per_passport = partial(city_hop_hits, bank.transactions, bank.owners, bank.terminals, settings, hot, details, hops)
     return union_all(side_by_side(bank.transactions.sparkSession, [per_card, per_passport]))
 
 
+def hits_around_load(
+    bank: Bank,
+    appended: DataFrame,
+    history: DataFrame,
+    listed: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    details: bool = True,
+) -> list[DataFrame]:
+    """``all_hits`` before and after loading ``appended`` transactions, a terminal ``history`` and ``listed`` passports.
+
+    Both runs cover every transaction. They share the search for hot keys and the shuffles of the city rule,
+    which are the only ones that move all transactions.
+    """
+    after = Bank(bank.transactions.unionByName(appended), bank.owners, history, bank.blacklist.unionByName(listed))
+    hot = HotSpots.of(after.transactions, after.owners)
+    hops = _hops(travel.visits_around_load(bank, appended, history, hot), settings, details)
+    runs = [
+        partial(all_hits, state, settings, details, hot, hops.where(F.col("loaded") == loaded).drop("loaded"))
+        for state, loaded in ((bank, False), (after, True))
+    ]
+    return side_by_side(bank.transactions.sparkSession, runs)
+
+
 def document_hits(transactions: DataFrame, owners: DataFrame, rules: Sequence[Rule] = DOCUMENT_RULES) -> DataFrame:
     """Transactions, of any result, made on or after the day a document became invalid; one join for all rules.
 
@@ -104,14 +135,15 @@ def city_hop_hits(
     settings: RuleSettings = DEFAULT_SETTINGS,
     hot: HotSpots | None = None,
     details: bool = True,
+    hops: DataFrame | None = None,
 ) -> DataFrame:
     """Quick moves between cities. A hit is the later transaction, under the name of the earlier one's owner.
 
-    The two owners differ only where clients share a passport or have none.
+    The two owners differ only where clients share a passport or have none. Pass ``hops`` if they were found already.
     """
-    is_quick = travel.within_hop_limit if settings.elapsed_gaps else travel.passes_hour_test
-    visited = travel.visits(transactions, owners.select("card_num", "passport_num"), history, hot)
-    hops = travel.moves(visited, is_quick, evidence=["card_num", *(_DETAIL_COLUMNS if details else ())])
+    if hops is None:
+        visited = travel.visits(transactions, owners.select("card_num", "passport_num"), history, hot)
+        hops = _hops(visited, settings, details)
     owners = sifted(owners, hops.selectExpr("explode(array(card_num, prev_card_num_1)) as card_num"), "card_num")
     if settings.first_hop_only:
         # A name's first hop is the first of one of its cards, and a pooled card hops all day.
@@ -164,6 +196,11 @@ def _card_hits(bank: Bank, settings: RuleSettings, hot: HotSpots, details: bool)
     return _hits_by_rule(lookup(suspects, with_blacklist_date(owners, bank.blacklist), "card_num"), tests, details)
 
 
+def _hops(visited: Timelines, settings: RuleSettings, details: bool) -> DataFrame:
+    is_quick = travel.within_hop_limit if settings.elapsed_gaps else travel.passes_hour_test
+    return travel.moves(visited, is_quick, evidence=["card_num", *(_DETAIL_COLUMNS if details else ())])
+
+
 def _retry_test(settings: RuleSettings) -> probing.GapTest:
     return probing.within_retry_time if settings.elapsed_gaps else probing.passes_minute_test
 

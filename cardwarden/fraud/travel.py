@@ -13,7 +13,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.fraud.bank import HotSpots, timelines, with_owner, with_place, with_place_at_the_time
+from cardwarden.fraud.bank import (
+    Bank,
+    HotSpots,
+    timelines,
+    with_change_of_place,
+    with_owner,
+    with_place,
+    with_place_at_the_time,
+)
 from cardwarden.functions.banking import TIME_ORDER
 from cardwarden.functions.columns import total
 from cardwarden.functions.predicates import any_differs
@@ -38,6 +46,22 @@ def visits_at_the_time(transactions: DataFrame, owners: DataFrame, history: Data
     return timelines(with_owner(placed, owners, hot=hot.cards), hot.passports, hot.days)
 
 
+def visits_around_load(bank: Bank, appended: DataFrame, history: DataFrame, hot: HotSpots) -> Timelines:
+    """The ``visits`` before and after a load of ``appended`` transactions and a new terminal ``history``.
+
+    The boolean ``loaded`` tells the two apart, and cities are numbers. A transaction is shuffled for both at once.
+    """
+    stored = bank.transactions.withColumn("stored", F.lit(True))
+    timed = stored.unionByName(appended.withColumn("stored", F.lit(False))).where(F.isnotnull("trans_date"))
+    placed = with_change_of_place(timed, bank.terminals, history, hot.terminals)
+    owned = with_owner(placed, bank.owners.select("card_num", "passport_num"), hot=hot.cards)
+    both = timelines(owned, hot.passports, hot.days).forked("loaded", [False, True])
+    loaded, change = F.col("loaded"), F.col("place_change")
+    is_visit = F.when(loaded, ~change.eqNullSafe("removed")).otherwise(F.col("stored") & ~change.eqNullSafe("added"))
+    city = F.when(loaded | change.isNull(), F.col("terminal_city")).otherwise(F.col("former_city"))
+    return replace(both, rows=both.rows.where(is_visit).withColumn("terminal_city", city))
+
+
 def stored_visits(rows: DataFrame) -> Timelines:
     """Visits that were placed earlier and carry their passport and city."""
     probe = probe_of(rows, "trans_id").withColumn("day", day_of("trans_date"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import gap, moment, whole_seconds
-from cardwarden.operators.skew import HotKeys
+from cardwarden.operators.skew import HotKeys, shuffle_partitions
 from cardwarden.scratch import materialize
 
 
@@ -26,6 +26,7 @@ class Timelines:
     rows: DataFrame
     hot: HotKeys
     order: Sequence[str]
+    forks: Sequence[str] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str], stretches_per_day: int = 1) -> Timelines:
@@ -36,7 +37,18 @@ class Timelines:
 
     def keeping(self, *columns: str) -> Timelines:
         """Drop all but the key, the order and these columns."""
-        return replace(self, rows=self.rows.select(self.hot.column, *self.order, *columns, "_stretch", "_piece"))
+        kept = self.rows.select(self.hot.column, *self.forks, *self.order, *columns, "_stretch", "_piece")
+        return replace(self, rows=kept)
+
+    def forked(self, column: str, values: Sequence[object]) -> Timelines:
+        """Give each key a separate timeline for each of the ``values`` of a new ``column``.
+
+        Rows are copied only after their shuffle, which has that many times more partitions so that no sort grows.
+        """
+        partitions = len(values) * shuffle_partitions(self.rows)
+        dealt = self.rows.repartition(partitions, self.hot.column, "_piece", "_stretch")
+        copied = dealt.withColumn(column, F.explode(F.array(*map(F.lit, values))))
+        return replace(self, rows=copied, forks=(*self.forks, column))
 
     def joined(self, dimension: DataFrame) -> Timelines:
         """Add the columns of one row per key, or nulls. If the join has to shuffle, the window reuses that."""
@@ -63,8 +75,8 @@ class Timelines:
         def looked_up(window: WindowSpec) -> dict[str, Column]:
             return {name: F.lag(column, offset).over(window) for name, (column, offset) in wanted.items()}
 
-        key, depth = self.hot.column, max(offset for _, offset in wanted.values())
-        in_stretch = Window.partitionBy(key, "_piece", "_stretch").orderBy(*ordering)
+        keys, depth = (self.hot.column, *self.forks), max(offset for _, offset in wanted.values())
+        in_stretch = Window.partitionBy(*keys, "_piece", "_stretch").orderBy(*ordering)
         is_cut = F.isnotnull("_stretch")
         ends = {
             "_opens": is_cut & F.lag("_piece", depth).over(in_stretch).isNull(),
@@ -73,6 +85,6 @@ class Timelines:
         rows, at_seam = self.rows.withColumns(looked_up(in_stretch) | ends), F.col("_opens") | F.col("_closes")
         if where is not None:
             rows = materialize(rows.where(where | at_seam))
-        seams = rows.where(at_seam).withColumns(looked_up(Window.partitionBy(key).orderBy(*ordering)))
+        seams = rows.where(at_seam).withColumns(looked_up(Window.partitionBy(*keys).orderBy(*ordering)))
         whole = rows.where(~F.col("_opens")).union(seams.where("_opens")).drop("_stretch", "_piece", *ends)
         return whole if where is None else whole.where(where)

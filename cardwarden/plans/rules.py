@@ -146,14 +146,8 @@ def _hits_around_the_loads(extracts: Extracts) -> list[DataFrame]:
         return materialize(loader.admit(Delivery.of_rows(extracts.read(loader.feed_rows)), extracts).rows)
 
     appended, history, listed = side_by_side(extracts.spark, [partial(admitted, loader) for loader in LOADERS])
-    before = Bank.of(extracts)
-    after = replace(
-        before,
-        transactions=before.transactions.unionByName(appended),
-        terminals=history,
-        blacklist=before.blacklist.unionByName(BLACKLIST.conform(listed)),
-    )
-    return [rules.as_report_rows(rules.all_hits(bank, details=False)) for bank in (before, after)]
+    runs = rules.hits_around_load(Bank.of(extracts), appended, history, BLACKLIST.conform(listed), details=False)
+    return [rules.as_report_rows(hits) for hits in runs]
 
 
 def _document_rule(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:

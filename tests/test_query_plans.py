@@ -134,6 +134,13 @@ def test_the_search_for_outdated_hits_shuffles_no_terminals(run_as_if_large):
     assert_no_transaction_moves_with_its_terminal(run_as_if_large("outdated_hits"))
 
 
+@pytest.mark.parametrize("name", ["outdated_hits", "unreported_hits"])
+def test_a_dry_run_shuffles_the_visits_once_for_both_states_of_the_bank(run_as_if_large, name):
+    (by_passport,) = [text for text in filter(transaction_scans, run_as_if_large(name)) if "prev_terminal_city" in text]
+    shuffled = re.findall(r"\) Exchange\nInput (.*trans_date#.*)", by_passport)
+    assert len(shuffled) == 2 and not [columns for columns in shuffled if "loaded#" in columns]
+
+
 def test_only_crowded_cards_are_sliced_for_their_features(spark, explained, monkeypatch):
     start, cards = datetime(2024, 1, 1), ["hot", "usual", None]
     uses = [(n, start + timedelta(minutes=25 * (n // 2)), cards[n % 3], "PAYMENT", Decimal(n % 7)) for n in range(90)]

@@ -1,16 +1,19 @@
 """The rules on hand-made cases. Each case has its own made-up client, whose passport is the case's name."""
 
+import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from cardwarden.fraud.bank import Bank
-from cardwarden.fraud.rules import RuleSettings, all_hits
+from cardwarden.fraud.rules import RuleSettings, all_hits, hits_around_load
 from cardwarden.functions.times import OPEN_END
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
-from tests.support.tables import CURRENT, InMemory
+from tests.support.results import assert_same_rows
+from tests.support.tables import CURRENT, InMemory, frame
 
 DEADLINE = date(2024, 3, 2)
 MIDNIGHT = datetime(2024, 3, 2)
@@ -96,3 +99,31 @@ def test_case(hits, name):
     _, by_default, if_different = CASES[name]
     assert sorted(hits[name, False]) == by_default
     assert sorted(hits[name, True]) == (by_default if if_different is None else if_different)
+
+
+def test_hits_around_a_load_equal_two_separate_runs_however_the_terminals_change(spark):
+    changes = list(product(["Тверь", "Омск", None, "absent"], repeat=2))
+    old, new = (
+        [(str(n), "ATM", cities[side], None, *CURRENT) for n, cities in enumerate(changes) if cities[side] != "absent"]
+        for side in (0, 1)
+    )
+    chance, passports = random.Random(3), {"a": "shared", "b": "shared", "c": "listed", "d": None}
+    uses = [
+        use(chance.randrange(-150_000, 150_000), str(chance.randrange(len(changes))), card=chance.choice("abcd"))
+        for _ in range(600)
+    ]
+    rows = [(n, *row, DEADLINE) for n, row in enumerate(uses)]
+    stored, appended, listed = rows[:400], rows[400:], [("listed", DEADLINE)]
+    holders = {
+        CLIENTS: [(key, key, None, None, None, passport, None, None, *CURRENT) for key, passport in passports.items()],
+        ACCOUNTS: [(key, None, key, *CURRENT) for key in passports],
+        CARDS: [(key, key, *CURRENT) for key in passports],
+    }
+    before = Bank.of(InMemory(spark, holders | {TRANSACTIONS: stored, TERMINALS: old}))
+    after = Bank.of(InMemory(spark, holders | {TRANSACTIONS: rows, TERMINALS: new, BLACKLIST: listed}))
+    every_hop = RuleSettings(first_hop_only=False)
+    runs = hits_around_load(before, frame(spark, TRANSACTIONS, appended), after.terminals, after.blacklist, every_hop)
+    for found, bank in zip(runs, (before, after), strict=True):
+        expected = all_hits(bank, every_hop).toArrow()
+        assert len(expected) > 30
+        assert_same_rows(found, expected)

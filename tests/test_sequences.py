@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardwarden.functions.columns import union_all
 from cardwarden.operators.sequences import with_next, with_previous, with_running_sum
 from cardwarden.operators.skew import HotKeys
 from cardwarden.operators.timelines import Timelines
@@ -46,6 +48,19 @@ def test_neighbours_in_timelines_equal_a_plain_window_across_seams(spark, count,
     assert_same_rows(timelines.with_next(["id"]), rows.select("*", F.lead("id").over(whole_key())))
 
 
+def test_forked_timelines_never_see_each_others_rows(spark):
+    rows = events(spark, 200).withColumn("time", F.expr("timestamp_ntz '2024-01-01' + time * interval 13 hours"))
+    forked = Timelines.of(rows, HotKeys("key", {"hot": 4}), ["time", "id"]).forked("step", [1, 2, 7])
+    thinned = replace(forked, rows=forked.rows.where("id % step = 0")).keeping("value")
+    plain = [
+        rows.where(F.col("id") % step == 0).select(
+            "key", F.lit(step).alias("step"), "time", "id", "value", F.lag("value").over(whole_key()).alias("previous")
+        )
+        for step in (1, 2, 7)
+    ]
+    assert_same_rows(thinned.with_previous(["value"]), union_all(plain))
+
+
 def test_hot_and_null_timelines_are_spread_over_all_tasks(spark):
     rows = spark.range(40_000).selectExpr(
         "id", "if(id % 2 = 0, 'hot', null) as key", "timestamp_ntz '2024-01-01' + id * interval 2 minutes as time"
