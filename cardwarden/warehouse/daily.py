@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from cardwarden import scratch
 from cardwarden.concurrency import side_by_side
-from cardwarden.fraud.bank import Bank, card_owners
+from cardwarden.fraud.bank import Bank
 from cardwarden.fraud.rules import DEFAULT_SETTINGS, RULES, RuleSettings, all_hits
 from cardwarden.functions.columns import tagged, union_all
 from cardwarden.functions.times import moment
 from cardwarden.schemas import BLACKLIST, FRAUD_REPORT, LEDGER, TERMINALS, TRANSACTIONS, TableSource
+from cardwarden.sources.landing import list_files
 from cardwarden.warehouse.bootstrap import bootstrap
-from cardwarden.warehouse.loads import landing_report, load_deliveries, read_pending
+from cardwarden.warehouse.loads import (
+    BLACKLIST_LOADER,
+    TERMINAL_LOADER,
+    TRANSACTION_LOADER,
+    landing_report,
+    load_deliveries,
+    load_landing_folder,
+    read_pending,
+)
 from cardwarden.warehouse.report import extend_report
 from cardwarden.warehouse.store import TableStore, TableView, WriteListener
 
@@ -43,19 +52,20 @@ def run_daily(
     """Set up the warehouse, load the pending files of the ``landing`` folder and extend the fraud report.
 
     ``seed`` supplies clients, accounts and cards, and is read only until they are stored. A rejected file
-    stops nothing. After a failure, call again with the same ``run_time`` to finish the run.
+    stops nothing. After a failure, call again with the same ``run_time`` to finish the run. The transactions
+    are published before any workbook is opened, so a failure in either load does not undo the other's work.
 
     The rules look at all history each time: a late transaction, a back-dated blacklist entry or a moved
     terminal can make an old transaction suspect.
     """
     store = TableStore(spark, warehouse, on_write)
     with scratch.scope():
-        preparing = partial(bootstrap, store, seed, run_time), partial(read_pending, store, landing, run_time)
-        _, deliveries = side_by_side(spark, preparing)
-        loading = partial(load_deliveries, store, deliveries, run_time), partial(card_owners, store)
-        loads, owners = side_by_side(spark, loading)
-        bank = Bank(store.read(TRANSACTIONS), owners, store.read(TERMINALS), store.read(BLACKLIST))
-        added = extend_report(store, all_hits(bank, settings, details=False), run_time)
+        files = list_files(spark, landing)
+        reading = partial(read_pending, store, landing, run_time, [TRANSACTION_LOADER], files)
+        _, deliveries = side_by_side(spark, [partial(bootstrap, store, seed, run_time), reading])
+        loads = load_deliveries(store, deliveries, run_time)
+        loads |= load_landing_folder(store, landing, run_time, [TERMINAL_LOADER, BLACKLIST_LOADER], files)
+        added = extend_report(store, all_hits(Bank.of(store), settings, details=False), run_time)
     return RunSummary(
         loaded_files=sum(load.loaded_files for load in loads.values()),
         rejected_files=sum(load.rejected_files for load in loads.values()),
