@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from cardwarden.concurrency import side_by_side
 from cardwarden.fraud import probing, travel
 from cardwarden.fraud.bank import Bank, HotSpots, with_blacklist_date, with_owner
-from cardwarden.functions.banking import TIME_ORDER
+from cardwarden.functions.banking import TIME_ORDER, rejected
 from cardwarden.functions.columns import union_all
-from cardwarden.functions.times import on_or_after
+from cardwarden.functions.times import day_of, moment, on_or_after
 from cardwarden.operators.joins import lookup, sifted
 from cardwarden.operators.sequences import first_rows
-from cardwarden.operators.skew import worth_sparing
+from cardwarden.operators.skew import in_probe, worth_sparing
 from cardwarden.operators.timelines import Timelines
 from cardwarden.scratch import materialize
 
@@ -77,12 +78,13 @@ def all_hits(
     """One row per transaction and rule that it trips. Nothing is merged.
 
     The transactions are read three times: to find hot keys, for the rules per card and for the rule per passport.
-    Two more narrow reads of a large table keep the cards that cannot trip a rule out of the shuffle by card.
+    The first read of a large table also serves to keep the cards that cannot trip a rule out of the shuffle by card.
     Without ``details``, hits lack the terminal, amount and result, which then stay out of the largest shuffles.
     Pass ``hot`` and the bank's ``hops`` between cities if they were found already.
     """
-    hot = hot or HotSpots.of(bank.transactions, bank.owners)
-    per_card = partial(_card_hits, bank, settings, hot, details)
+    excerpt = _excerpt(bank.transactions) if worth_sparing(bank.transactions) else bank.transactions
+    hot = hot or HotSpots.of(excerpt, bank.owners)
+    per_card = partial(_card_hits, bank, excerpt, settings, hot, details)
     per_passport = partial(city_hop_hits, bank.transactions, bank.owners, bank.terminals, settings, hot, details, hops)
     return union_all(side_by_side(bank.transactions.sparkSession, [per_card, per_passport]))
 
@@ -175,15 +177,31 @@ def as_details(hits: DataFrame) -> DataFrame:
     return hits.select("trans_id", "event_code", "event_dt", *EVIDENCE_COLUMNS)
 
 
-def _card_hits(bank: Bank, settings: RuleSettings, hot: HotSpots, details: bool) -> DataFrame:
+def _excerpt(transactions: DataFrame) -> DataFrame:
+    """What it takes to prepare the rules' shuffles, stored in one read.
+
+    The probe shows the hot keys and the rejects show the suspect cards. ``_last_day`` needs the stray
+    transactions that are dated after their delivery or have no delivery day.
+    """
+    is_stray = F.isnull("feed_date") | (day_of("trans_date") > F.col("feed_date"))
+    return materialize(transactions.where(in_probe("trans_id") | rejected() | is_stray).drop("oper_type", "feed_date"))
+
+
+def _last_day(transactions: DataFrame, excerpt: DataFrame) -> Column:
+    """The day of the newest transaction. Only deliveries after the excerpt's last day can hold a later one."""
+    latest = F.max(day_of("trans_date"))
+    seen = excerpt.agg(F.coalesce(latest, day_of(moment(date.min)))).scalar()
+    return F.greatest(seen, transactions.where(F.col("feed_date") > seen).agg(latest).scalar())
+
+
+def _card_hits(bank: Bank, excerpt: DataFrame, settings: RuleSettings, hot: HotSpots, details: bool) -> DataFrame:
     """The hits of the document rules and of amount probing, which share one shuffle by card."""
     transactions, owners, gap_test = bank.transactions, bank.owners, _retry_test(settings)
     first_bad_day = _first_bad_day(DOCUMENT_RULES).alias("first_bad_day")
     bad_days = with_blacklist_date(owners, bank.blacklist).select("card_num", first_bad_day).dropna()
     if worth_sparing(transactions):
-        newest = transactions.agg(F.max("trans_date")).scalar()
-        bad_days = materialize(bad_days.where(on_or_after(newest, "first_bad_day")))
-        at_risk = bad_days.select("card_num").union(probing.suspect_cards(transactions, gap_test, hot))
+        bad_days = materialize(bad_days.where(F.col("first_bad_day") <= _last_day(transactions, excerpt)))
+        at_risk = bad_days.select("card_num").union(probing.suspect_cards(excerpt, gap_test, hot))
         transactions, owners = (sifted(rows, at_risk, "card_num") for rows in (transactions, owners))
     else:
         bad_days = materialize(bad_days)

@@ -41,9 +41,13 @@ def fits_memory(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(width)).first()[0] or 0) <= min(heap * _HEAP_SHARE, _MAX_HASH_TABLE_BYTES)
 
 
+def in_probe(row_id: str) -> Column:
+    return F.pmod(F.hash(row_id), _ROWS_PER_PROBE) == 0
+
+
 def probe_of(rows: DataFrame, row_id: str) -> DataFrame:
     """A few of the rows. Unlike ``sample()``, a filter is pushed below any joins that lead up to them."""
-    return rows.where(F.pmod(F.hash(row_id), _ROWS_PER_PROBE) == 0)
+    return rows.where(in_probe(row_id))
 
 
 @dataclass(frozen=True)

@@ -122,6 +122,11 @@ def test_the_daily_job_sifts_the_cards_and_shuffles_no_terminals(run_as_if_large
     assert "bit_or" in by_card
 
 
+def test_the_rules_read_a_large_table_thrice_and_beyond_that_only_its_last_deliveries(run_as_if_large):
+    scans = transaction_scans("".join(run_as_if_large("fraud_report")))
+    assert len([scan for scan in scans if "GreaterThan(feed_date" not in scan]) == 3
+
+
 def test_a_cumulative_report_shuffles_no_terminals(run_as_if_large):
     assert_no_transaction_moves_with_its_terminal(run_as_if_large("accumulate_report"))
 

@@ -11,6 +11,7 @@ import pytest
 from cardwarden.fraud.bank import Bank
 from cardwarden.fraud.rules import RuleSettings, all_hits, hits_around_load
 from cardwarden.functions.times import OPEN_END
+from cardwarden.operators.skew import probe_of
 from cardwarden.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
 from tests.support.results import assert_same_rows
 from tests.support.tables import CURRENT, InMemory, frame
@@ -101,6 +102,25 @@ def test_case(hits, name):
     assert sorted(hits[name, True]) == (by_default if if_different is None else if_different)
 
 
+@pytest.mark.parametrize(
+    ("feed_date", "earlier_result"),
+    [(DEADLINE, "REJECT"), (DEADLINE, "SUCCESS"), (date(2024, 2, 1), "REJECT"), (None, "REJECT")],
+)
+def test_sifting_keeps_a_card_whose_document_runs_out_on_the_last_day(spark, configure, feed_date, earlier_result):
+    earlier = 1, *use(-1, result=earlier_result, card="c"), date(2024, 3, 1)
+    newest = 2, *use(0, card="c"), feed_date
+    tables = {
+        CLIENTS: [("c", "Иванов", None, None, None, "passport", DEADLINE, None, *CURRENT)],
+        ACCOUNTS: [("c", None, "c", *CURRENT)],
+        CARDS: [("c", "c", *CURRENT)],
+        TRANSACTIONS: [earlier, newest, newest, {"trans_id": 3, "card_num": "c"}, {}],
+    }
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    bank = Bank.of(InMemory(spark, tables))
+    assert probe_of(bank.transactions, "trans_id").isEmpty()
+    assert_same_rows(all_hits(bank).select("trans_id", "event_code"), [(2, 2), (2, 2)])
+
+
 def test_hits_around_a_load_equal_two_separate_runs_however_the_terminals_change(spark):
     changes = list(product(["Тверь", "Омск", None, "absent"], repeat=2))
     old, new = (
