stream_city_hops: search only the earlier visits

Symptom: Each micro-batch read its own visits five times and wrote them twice.
Evidence: The search for the stored visits that a batch affects also probed, joined and copied the batch's own visits, although all of them are affected. In the first batch it shuffled 978 thousand rows and kept every one.
Fix: Hand the new visits straight to the detection, and search only those that were stored before the batch, if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1385 -> 947 s, shuffle 4.59 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 5.80 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 438 -> 304 MB; at 6 GB of input CPU 6479 -> 4862 s, shuffle 38.82 -> 35.58 GB, spill 0.00 -> 0.00 GB, read 45.24 -> 41.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 541 MB; with hot keys, at 1 GB of input CPU 1383 -> 1199 s, shuffle 5.82 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 6.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 285 -> 251 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import deepcopy
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -21,7 +22,7 @@ from cardwarden.schemas import Table
 from cardwarden.scratch import materialize
 from cardwarden.streaming.revisions import RevisedTable
 from cardwarden.streaming.sink import by_day, into_store, partition_day
-from cardwarden.warehouse.store import Change, TableStore
+from cardwarden.warehouse.store import Change, TableStore, TableView
 
 _EVENT = {"trans_id": "bigint", "trans_date": "timestamp_ntz"}
 
@@ -73,7 +74,8 @@ class StandingAlerts:
     ``detect`` may look ``depth`` events back within a ``key``, and no further in time than ``lookback``, if that
     is given. A batch can only affect its own keys, each from its earliest new event on. Just those events, and
     the ``depth`` before them, are shuffled and worked out again, and only alerts that differ are written.
-    Before that, ``shortlist`` may drop all the events of keys in which ``detect`` would find nothing.
+    Before that, ``shortlist`` may drop all the events of keys in which ``detect`` would find nothing. It needs a
+    key's old and new events together. Without one, only the old events are searched: all new ones are affected.
     """
 
     events: Table
@@ -82,9 +84,10 @@ class StandingAlerts:
     depth: int
     detect: Callable[[DataFrame], DataFrame]
     lookback: timedelta | None = None
-    shortlist: Callable[[DataFrame], DataFrame] = lambda events: events
+    shortlist: Callable[[DataFrame], DataFrame] | None = None
 
     def update(self, change: Change, batch: DataFrame) -> None:
+        before = TableView(change.spark, change.root, deepcopy(change.manifest))
         usable = batch.where(all_filled(self.key, "trans_date"))
         added = change.append(self.events, by_day(usable, "trans_date"))
         reach = materialize(added.groupBy(self.key).agg(F.min("trans_date").alias("earliest")))
@@ -94,16 +97,27 @@ class StandingAlerts:
         if since is None:
             return
 
-        stored = self.shortlist(sifted(change.read(self.events, needed_since), reach, self.key))
-        events = lookup(stored, reach, self.key, salt_by="trans_id")
-        newest_first, is_affected = [F.desc(column) for column in TIME_ORDER], F.col("trans_date") >= earliest
-        lead_in = first_rows(events.where(~is_affected), [self.key], newest_first, self.depth)
-        found = self.detect(materialize(lead_in.union(events.where(is_affected)).drop("earliest", "day")))
+        if self.shortlist:
+            stored = self.shortlist(sifted(change.read(self.events, needed_since), reach, self.key))
+            events = self._within_reach(stored, reach)
+        else:
+            events = added.drop("day")
+            if before.was_written(self.events):
+                stored = sifted(before.read(self.events, needed_since), reach, self.key)
+                events = events.unionByName(self._within_reach(stored, reach))
+        found = self.detect(events)
 
         reach, in_reach = reach.withColumnRenamed(self.key, self.alerts.key), F.col("event_dt") >= earliest
         standing = self.alerts.within(change, reach, since, in_reach)
         self.alerts.revise(change, standing, lookup(found, reach, self.alerts.key, "left_semi", in_reach))
 
+    def _within_reach(self, stored: DataFrame, reach: DataFrame) -> DataFrame:
+        """Each key's ``stored`` events from its ``earliest`` time on, and the ``depth`` before them."""
+        events = lookup(stored, reach, self.key, salt_by="trans_id")
+        newest_first, is_affected = [F.desc(column) for column in TIME_ORDER], F.col("trans_date") >= F.col("earliest")
+        lead_in = first_rows(events.where(~is_affected), [self.key], newest_first, self.depth)
+        return materialize(lead_in.union(events.where(is_affected)).drop("earliest", "day"))
+
 
 def alert_on_city_hops(
     store: TableStore, transactions: DataFrame, owners: DataFrame, history: DataFrame

@@ -125,6 +125,31 @@ def test_a_late_row_makes_and_withdraws_city_hops(spark, store, inbox, owners):
     assert hops_after((4, DAY, "N"), (5, DAY + 60, "B")) == [(3, 5)]
 
 
+def test_only_earlier_visits_are_searched_and_odd_rows_change_no_hop(spark, store, inbox, monkeypatch):
+    places = {"A": "Тверь", "B": "Омск"}
+    history = frame(spark, TERMINALS, [(name, "ATM", city, None, *CURRENT) for name, city in places.items()])
+    owners = frame(spark, "card_num string, passport_num string", [("card", "passport"), ("nameless", None)])
+    searched, sift = [], sequence_alerts.sifted
+
+    def recording(rows, wanted, key):
+        searched.append(sorted(row.trans_id for row in rows.collect()))
+        return sift(rows, wanted, key)
+
+    def hops_after(*rows):
+        inbox.deliver(*rows)
+        catch_up(sequence_alerts.alert_on_city_hops(store, inbox.stream, owners, history))
+        return sorted(hop[:2] for hop in sequence_alerts.HOP_ALERTS.read(store).collect())
+
+    monkeypatch.setattr(sequence_alerts, "sifted", recording)
+    twice = use(2, 10, terminal="B")
+    unusable = [use(8, 5, card=card, terminal="B") for card in (None, "nameless")]
+    unusable.append({"trans_id": 9, "card_num": "card", "terminal": "B"})
+    assert hops_after(use(1, 0, terminal="A"), twice, twice, *unusable) == [(2, 1)]
+    assert hops_after(*unusable) == hops_after() == [(2, 1)]
+    assert hops_after(twice, use(3, 10, terminal="A")) == [(2, 1), (3, 2)]
+    assert searched == [[1, 2, 2]]
+
+
 def test_a_replay_in_many_batches_equals_the_batch_rules(spark, awkward_dir, tmp_path):
     extracts = Extracts(spark, awkward_dir)
     owners, history = card_owners(extracts), extracts.read(TERMINALS)
